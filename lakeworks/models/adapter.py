@@ -1,0 +1,111 @@
+"""A small language model with a low-rank adapter (Hu et al., 2021), which stands in for a pretrained network."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Protocol
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeworks.functions.tokens import IGNORED_LABEL
+
+# The number of wrong next tokens against which the right one is scored in a training step.
+SAMPLED_TOKENS = 128
+# The number of contexts whose exact normaliser is computed at a time.
+CONTEXTS_PER_STEP = 128
+
+
+class AdapterModel(Protocol):
+    """A frozen model with trainable adapter weights, held as one flat array. Its methods run inside tasks.
+
+    ``labels`` is a matrix of training rows, in which padding carries the ignored label.
+    """
+
+    def initial_weights(self) -> np.ndarray:
+        """Weights under which the model equals its base."""
+
+    def train(self, weights: np.ndarray, batches: Iterable[np.ndarray], seed: int) -> np.ndarray:
+        """The weights after one optimiser step on each batch of labels."""
+
+    def loss(self, weights: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
+        """The summed negative log probability of the predicted tokens, and their number."""
+
+
+def _next_token_pairs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    context, target = labels[:, :-1], labels[:, 1:]
+    real = (context != IGNORED_LABEL) & (target != IGNORED_LABEL)
+    return context[real], target[real]
+
+
+@dataclass(frozen=True)
+class LowRankBigram:
+    """Scores the next token as ``base[next] + alpha / rank * down[previous] . up[next]``, with ``base`` frozen."""
+
+    base: np.ndarray
+    rank: int = 16
+    alpha: float = 32.0
+    dropout: float = 0.1
+    weight_decay: float = 0.01
+    learning_rate: float = 0.02
+
+    @classmethod
+    def on_unigram_base(cls, rows: DataFrame, vocabulary_size: int) -> "LowRankBigram":
+        """Take as the base the add-one log frequencies of the ids in the rows' ``labels``."""
+        ids = rows.select(F.explode("labels").alias("id")).where(F.col("id").between(0, vocabulary_size - 1))
+        seen = ids.groupBy("id").count().toArrow()
+        counts = np.ones(vocabulary_size)
+        counts[seen["id"].to_numpy()] += seen["count"].to_numpy()
+        return cls(np.log(counts / counts.sum()))
+
+    def initial_weights(self) -> np.ndarray:
+        """Random ``down`` and zero ``up`` factors, whose product changes nothing yet."""
+        down = np.random.default_rng(0).normal(0, 1 / self.rank, (len(self.base), self.rank))
+        return np.concatenate([down, np.zeros_like(down)]).astype(np.float32).ravel()
+
+    def train(self, weights: np.ndarray, batches: Iterable[np.ndarray], seed: int) -> np.ndarray:
+        """AdamW on the rows that each batch touches."""
+        random = np.random.default_rng(seed)
+        factors = weights.reshape(-1, self.rank).copy()
+        mean, variance, steps = np.zeros_like(factors), np.zeros_like(factors), np.zeros((len(factors), 1), np.float32)
+        cumulative = np.exp(self.base).cumsum()
+        for labels in batches:
+            rivals = np.searchsorted(cumulative, random.random(SAMPLED_TOKENS) * cumulative[-1])
+            rows, gradient = self._gradient(factors, *_next_token_pairs(labels), rivals, random)
+            steps[rows] += 1
+            mean[rows] = 0.9 * mean[rows] + 0.1 * gradient
+            variance[rows] = 0.999 * variance[rows] + 0.001 * gradient**2
+            direction = mean[rows] / (1 - 0.9 ** steps[rows]) / (np.sqrt(variance[rows] / (1 - 0.999 ** steps[rows])) + 1e-8)
+            factors[rows] -= self.learning_rate * (direction + self.weight_decay * factors[rows])
+        return factors.ravel()
+
+    def _gradient(
+        self, factors: np.ndarray, context: np.ndarray, target: np.ndarray, rivals: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of a sampled softmax. The rivals are drawn from the base, which cancels its logits."""
+        target, rivals = target + len(self.base), rivals + len(self.base)
+        kept = random.random((len(context), self.rank), np.float32) >= self.dropout
+        scale = kept * np.float32(self.alpha / self.rank / (1 - self.dropout))
+        hidden = factors[context] * scale
+        logits = np.column_stack([(hidden * factors[target]).sum(axis=1), hidden @ factors[rivals].T])
+        chances = np.exp(logits - logits.max(axis=1, keepdims=True))
+        chances /= chances.sum(axis=1, keepdims=True)
+        right, wrong = chances[:, :1] - 1, chances[:, 1:]
+        pieces = [(right * factors[target] + wrong @ factors[rivals]) * scale, right * hidden, wrong.T @ hidden]
+        rows, owner = np.unique(np.concatenate([context, target, rivals]), return_inverse=True)
+        gradient = np.stack([np.bincount(owner, column) for column in np.concatenate(pieces).T], axis=1)
+        return rows, gradient / max(len(context), 1)
+
+    def loss(self, weights: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
+        """The exact loss, normalised over the whole vocabulary."""
+        down, up = weights.reshape(2, len(self.base), self.rank)
+        down, base = down * np.float32(self.alpha / self.rank), self.base.astype(np.float32)
+        context, target = _next_token_pairs(labels)
+        total = -(self.base[target] + np.einsum("ij,ij->i", down[context], up[target])).sum()
+        contexts, uses = np.unique(context, return_counts=True)
+        for first in range(0, len(contexts), CONTEXTS_PER_STEP):
+            part = slice(first, first + CONTEXTS_PER_STEP)
+            logits = down[contexts[part]] @ up.T + base
+            peak = logits.max(axis=1)
+            total += uses[part] @ (peak + np.log(np.exp(logits - peak[:, None]).sum(axis=1)))
+        return float(total), len(target)

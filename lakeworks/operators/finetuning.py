@@ -1,0 +1,103 @@
+"""Data-parallel fine-tuning of adapter weights by iterative parameter mixing (McDonald et al., 2010).
+
+In each epoch every task trains a copy of the adapter on its own shuffled share of the rows, and the copies
+are averaged. A lost task is simply run again, which synchronous all-reduce training does not allow.
+"""
+
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeworks.functions.vectors import sum_vectors
+from lakeworks.models.adapter import AdapterModel
+from lakeworks.operators.training_data import BATCH_SIZE, EPOCHS, TRAIN, VALIDATION, shuffle_key
+from lakeworks.sources.filesystem import join_path
+from lakeworks.sources.stored_table import StoredTable
+
+# Weights travel in blocks of this many, so that many tasks share the averaging.
+WEIGHTS_PER_BLOCK = 16_384
+MAX_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 200
+
+
+def _labels(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["labels"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def train_epoch(
+    rows: DataFrame, model: AdapterModel, weights: np.ndarray, epoch: int, batch_size: int = BATCH_SIZE, seed: int = 0
+) -> DataFrame:
+    """The weights after one pass over ``rows``, as ``(block, values)``. Each task counts by its number of rows."""
+    context, total = rows.sparkSession.sparkContext, rows.count()
+    tasks = max(ceil(total / MAX_ROWS_PER_TASK), min(context.defaultParallelism, total // MIN_ROWS_PER_TASK), 1)
+    shared = context.broadcast(weights)
+
+    def train_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+
+        def steps() -> Iterator[np.ndarray]:
+            nonlocal seen
+            for labels in map(_labels, filter(len, batches)):
+                seen += len(labels)
+                yield from np.split(labels, range(batch_size, len(labels), batch_size))
+
+        trained = model.train(shared.value, steps(), hash((seed, epoch, TaskContext.get().partitionId())) % 2**32)
+        weighted = trained * np.float32(seen / total if total else 1)
+        blocks = np.split(weighted, range(WEIGHTS_PER_BLOCK, len(weighted), WEIGHTS_PER_BLOCK))
+        yield pa.record_batch({"block": range(len(blocks)), "values": pa.array(blocks, pa.list_(pa.float32()))})
+
+    shuffled = rows.select(shuffle_key(seed, F.lit(epoch)).alias("key"), "labels").repartition(tasks, "key")
+    copies = shuffled.sortWithinPartitions("key").mapInArrow(train_share, "block bigint, values array<float>")
+    return copies.groupBy("block").agg(sum_vectors(F.col("values")).cast("array<float>").alias("values"))
+
+
+def evaluate(rows: DataFrame, model: AdapterModel, weights: np.ndarray) -> DataFrame:
+    """One row with the number of predicted tokens in ``rows``, their mean loss and its perplexity."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for labels in map(_labels, filter(len, batches)):
+            loss, tokens = model.loss(shared.value, labels)
+            yield pa.record_batch({"loss": [loss], "tokens": [tokens]})
+
+    scores = rows.select("labels").mapInArrow(score, "loss double, tokens bigint")
+    mean_loss = F.try_divide(F.sum("loss"), F.sum("tokens"))
+    return scores.agg(
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("validation_tokens"),
+        mean_loss.alias("mean_loss"),
+        F.exp(mean_loss).alias("perplexity"),
+    )
+
+
+def read_weights(checkpoint: StoredTable) -> np.ndarray:
+    """The adapter weights of a checkpoint. Their size is fixed by the model, not by the data."""
+    return checkpoint.read().toArrow().sort_by("block")["values"].combine_chunks().flatten().to_numpy()
+
+
+def finetune(
+    rows: DataFrame, model: AdapterModel, output_dir: str, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = 0
+) -> DataFrame:
+    """Train on the train split of prepared rows, saving a checkpoint and evaluating after each epoch.
+
+    Returns the validation loss by ``epoch``, where 0 is the base model. A rerun into the same folder resumes
+    after the last saved checkpoint.
+    """
+    spark = rows.sparkSession
+    train, validation = (rows.where(F.col("split") == name) for name in (TRAIN, VALIDATION))
+    history = StoredTable(spark, join_path(output_dir, "history"))
+    evaluated = history.read().count() if history.exists() else 0
+    weights = model.initial_weights()
+    for epoch in range(epochs + 1):
+        checkpoint = StoredTable(spark, join_path(output_dir, f"checkpoint-{epoch}"))
+        if epoch:
+            if not checkpoint.exists():
+                checkpoint.replace(train_epoch(train, model, weights, epoch, batch_size, seed))
+            weights = read_weights(checkpoint)
+        if epoch >= evaluated:
+            history.add(evaluate(validation, model, weights).select(F.lit(epoch).alias("epoch"), "*"))
+    return history.read()
