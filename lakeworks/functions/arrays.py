@@ -1,4 +1,8 @@
-"""Building blocks for array expressions."""
+"""Building blocks for array expressions.
+
+Spark 4.1 cannot plan a Python function whose argument holds a lambda that uses an enclosing lambda's variable.
+Expressions that feed models therefore line arrays up with ``zip_with`` and ``shifted`` instead of indexing them.
+"""
 
 from collections.abc import Callable
 
@@ -16,11 +20,16 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def shifted(values: Column, places: Column | int, filler: Column) -> Column:
+    """The array moved ``places`` towards its end, with ``filler`` in front and its length unchanged."""
+    return F.slice(F.concat(F.array_repeat(filler, places), values), 1, F.size(values))
+
+
 def running_sums(values: Column) -> Column:
     """Inclusive prefix sums of an integer array, in log2(n) passes of doubling stride."""
 
     def add_shifted(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - stride), F.lit(0)))
+        return F.zip_with(sums, shifted(sums, stride, F.lit(0)), lambda total, earlier: total + earlier)
 
     def scan(items: Column) -> Column:
         last_pass = F.floor(F.log2(F.greatest(F.size(items) - 1, F.lit(1))))

@@ -48,8 +48,9 @@ def locate_all(text: Column, pattern: str) -> Column:
     """
 
     def with_offsets(parts: Column) -> Column:
-        found, gaps = parts["found"], parts["gaps"]
-        ends = running_sums(F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match)))
+        found = parts["found"]
+        gaps = F.slice(parts["gaps"], 1, F.size(found))
+        ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
         return F.zip_with(
             found, ends, lambda match, end: F.struct((end - F.length(match)).alias("start_pos"), match.alias("text"))
         )

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.arrays import let
+from lakeworks.functions.arrays import let, shifted
 from lakeworks.functions.text import locate_all
 from lakeworks.models.naive_bayes import MAX_CLASSES, NaiveBayes, feature
 
@@ -20,21 +20,23 @@ TOKEN = r"(?U)[\p{L}\p{M}\p{Nd}]++(?:[-'@.][\p{L}\p{M}\p{Nd}]++)*+|\n++|\S"
 SPANS_TYPE = "array<struct<start_pos:int, text:string, label:string>>"
 OUTSIDE, CONTINUES, BEGINS = "O", "I", "B-"
 
-# Each feature combines attributes of the tokens at these offsets from the one being classified.
+NEIGHBOURS = ("earlier", "previous", "own", "next")
+NEIGHBOURHOODS_TYPE = f"array<struct<{', '.join(f'{n}:struct<word:int, shape:int, ending:int>' for n in NEIGHBOURS)}>>"
+
+# Each feature combines these attributes of the token being classified and of its neighbours.
 TEMPLATES = (
-    ((0, "word"),),
-    ((0, "shape"), (0, "ending")),
-    ((-1, "word"), (0, "shape")),
-    ((-1, "ending"), (-1, "shape"), (0, "shape")),
-    ((-1, "shape"), (0, "shape"), (1, "shape")),
-    ((0, "shape"), (1, "shape"), (1, "ending")),
-    ((0, "shape"), (1, "word")),
-    ((-2, "word"), (-1, "shape"), (0, "shape")),
+    [("own", "word")],
+    [("own", "shape"), ("own", "ending")],
+    [("previous", "word"), ("own", "shape")],
+    [("previous", "ending"), ("previous", "shape"), ("own", "shape")],
+    [("previous", "shape"), ("own", "shape"), ("next", "shape")],
+    [("own", "shape"), ("next", "shape"), ("next", "ending")],
+    [("own", "shape"), ("next", "word")],
+    [("earlier", "word"), ("previous", "shape"), ("own", "shape")],
 )
 
 
-def _attributes(token: Column) -> Column:
-    text = token["text"]
+def _attributes(text: Column) -> Column:
     shape = (
         F.when(text.rlike(r"\A\p{Ll}"), "lower")
         .when(text.rlike(r"\A\p{L}"), "capital")
@@ -47,18 +49,18 @@ def _attributes(token: Column) -> Column:
 
 
 def _features(tokens: Column) -> Column:
-    """An array of feature buckets for each token."""
+    """An array of feature buckets for each token's text."""
 
-    def describe(attributes: Column) -> Column:
-        def buckets(_: Column, i: Column) -> Column:
-            around = {offset: F.get(attributes, i + offset) for offset in {o for parts in TEMPLATES for o, _ in parts}}
-            return F.array(
-                *(feature(F.lit(n), *(around[offset][name] for offset, name in parts)) for n, parts in enumerate(TEMPLATES))
-            )
+    def neighbourhoods(attributes: Column) -> Column:
+        before = (shifted(attributes, places, F.lit(None)) for places in (2, 1))
+        return F.arrays_zip(*before, attributes, F.slice(attributes, 2, F.size(attributes))).cast(NEIGHBOURHOODS_TYPE)
 
-        return F.transform(attributes, buckets)
+    def buckets(around: Column) -> Column:
+        return F.array(
+            *(feature(F.lit(n), *(around[token][name] for token, name in parts)) for n, parts in enumerate(TEMPLATES))
+        )
 
-    return let(F.transform(tokens, _attributes), describe)
+    return F.transform(let(F.transform(tokens, _attributes), neighbourhoods), buckets)
 
 
 def _classes(tokens: Column, spans: Column) -> Column:
@@ -104,7 +106,7 @@ class SpanTagger:
         classes = [OUTSIDE, CONTINUES, *sorted(BEGINS + label for (label,) in labels)]
         examples = let(
             locate_all(F.col("text"), TOKEN),
-            lambda tokens: F.arrays_zip(_classes(tokens, F.col("spans")), _features(tokens)),
+            lambda tokens: F.arrays_zip(_classes(tokens, F.col("spans")), _features(tokens["text"])),
         )
         return cls(NaiveBayes.fit(labelled.select(F.inline(examples)).toDF("label", "features"), classes))
 
@@ -116,7 +118,7 @@ class SpanTagger:
 
         def described(tokens: Column) -> Column:
             ends = F.transform(tokens, lambda token: token["start_pos"] + F.length(token["text"]))
-            return F.struct(tokens["start_pos"].alias("starts"), ends.alias("ends"), _features(tokens).alias("features"))
+            return F.struct(tokens["start_pos"], ends, _features(tokens["text"]))
 
         return F.arrow_udf(tag, SPANS_TYPE)(let(locate_all(text, TOKEN), described), text)
 

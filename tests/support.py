@@ -7,6 +7,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,15 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write hand-built rows as a folder of input tables, with the schemas of the generated ones."""
+    for name, rows in tables.items():
+        schema = pq.read_schema(Path(scale_dir("sf0.001")) / f"{name}.parquet")
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
     """An instant in March 2024."""
     return datetime(2024, 3, day, hour, minute, tzinfo=UTC)
