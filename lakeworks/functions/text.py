@@ -41,21 +41,19 @@ def words(text: Column) -> Column:
     return F.transform(find_all(text, WORD), lambda word: F.lower(word))
 
 
-def locate_all(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` as ``struct<start_pos, text>``. The pattern must not match the empty string.
+def located_pieces(text: Column, pattern: str) -> Column:
+    """Cut a text by a pattern whose matches cover all of it, into ``struct<start_pos, text>``.
 
-    Offsets are the running length of the matches and the gaps between them, so no window or shuffle is needed.
+    An offset is the total length of the pieces before it, so no window or shuffle is needed.
     """
 
-    def with_offsets(parts: Column) -> Column:
-        found = parts["found"]
-        gaps = F.slice(parts["gaps"], 1, F.size(found))
-        ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        return F.zip_with(
-            found, ends, lambda match, end: F.struct((end - F.length(match)).alias("start_pos"), match.alias("text"))
-        )
+    def located(piece: Column, end: Column) -> Column:
+        return F.struct((end - F.length(piece)).alias("start_pos"), piece.alias("text"))
 
-    return let(F.struct(find_all(text, pattern).alias("found"), F.split(text, pattern).alias("gaps")), with_offsets)
+    def with_offsets(pieces: Column) -> Column:
+        return F.zip_with(pieces, running_sums(F.transform(pieces, lambda piece: F.length(piece))), located)
+
+    return let(find_all(text, pattern), with_offsets)
 
 
 def sentences(text: Column) -> Column:
@@ -66,11 +64,12 @@ def sentences(text: Column) -> Column:
 def located_sentences(text: Column) -> Column:
     """The same sentences as ``struct<start_pos, text>``."""
 
-    def stripped(match: Column) -> Column:
-        indent = F.length(match["text"]) - F.length(F.ltrim(match["text"], F.lit(WHITE_SPACE)))
-        return F.struct((match["start_pos"] + indent).alias("start_pos"), strip(match["text"]).alias("text"))
+    def stripped(piece: Column) -> Column:
+        indent = F.length(piece["text"]) - F.length(F.ltrim(piece["text"], F.lit(WHITE_SPACE)))
+        return F.struct((piece["start_pos"] + indent).alias("start_pos"), strip(piece["text"]).alias("text"))
 
-    return F.filter(F.transform(locate_all(text, SENTENCE), stripped), lambda sentence: sentence["text"] != "")
+    pieces = located_pieces(text, rf"{SENTENCE}|[.!?\n]+")
+    return F.transform(F.filter(pieces, lambda piece: piece["text"].rlike(r"(?U)\A(?![.!?\n])\s*+\S")), stripped)
 
 
 def fixed_slices(text: Column, length: int = SLICE_LENGTH) -> Column:

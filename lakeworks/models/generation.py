@@ -3,6 +3,7 @@
 A generator takes a list of prompts and a limit on tokens, and returns one completion per prompt.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,17 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import let
+from lakeworks.functions.text import SENTENCE
 from lakeworks.models.tokenizer import Tokenizer
 
 Generate = Callable[[list[str], int], Sequence[str]]
 LoadGenerator = Callable[[], Generate]
 
 
-def load_echo() -> Generate:
-    """A generator that repeats the prompt's first paragraph, cut to as many bytes as it may have tokens."""
-    return lambda prompts, max_tokens: [
-        prompt.partition("\n\n")[0].encode()[: max_tokens - 1].decode(errors="ignore") for prompt in prompts
-    ]
+def load_quoter() -> Generate:
+    """A generator that quotes the sentence before a prompt's ``Question:`` that shares most words with the question."""
+
+    def quote(prompt: str, max_tokens: int) -> str:
+        context, _, question = prompt.removeprefix("Context:").rpartition("Question:")
+        asked = set(re.findall(r"\w+", question.partition("\n\n")[0].lower()))
+        best = max(re.findall(SENTENCE, context), key=lambda text: len(asked & set(re.findall(r"\w+", text.lower()))), default="")
+        # No token is shorter than a byte, so this many bytes are within the limit under any vocabulary.
+        return best.strip().encode()[: max_tokens - 1].decode(errors="ignore")
+
+    return lambda prompts, max_tokens: [quote(prompt, max_tokens) for prompt in prompts]
 
 
 @dataclass(frozen=True)

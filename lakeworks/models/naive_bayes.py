@@ -7,23 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURE_BUCKETS = 1 << 20
+FEATURE_BUCKETS = 1 << 18
 MAX_CLASSES = 64
-
-
-def feature(*parts: Column) -> Column:
-    """The bucket of the feature that ``parts`` describe."""
-    return F.pmod(F.hash(*parts), F.lit(FEATURE_BUCKETS))
+# Every example is also counted in this bucket, which gives the classes' sizes in the same pass.
+EXAMPLE_BUCKET = -1
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Log weights of the buckets seen in training, in ascending order. Other buckets carry no evidence."""
+    """Log weights per class for the buckets seen in training. Other buckets carry no evidence."""
 
     classes: Sequence[str]
     log_priors: np.ndarray
@@ -31,17 +26,15 @@ class NaiveBayes:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: Sequence[str], smoothing: float = 1.0) -> "NaiveBayes":
-        """Count the ``features``, an array of buckets, of examples whose ``label`` is one of ``classes``.
+    def fit(cls, occurrences: DataFrame, classes: Sequence[str], smoothing: float = 1.0) -> "NaiveBayes":
+        """Sum up rows of ``(bucket, label, count)``.
 
         A bucket's counts are smoothed towards the classes' overall shares, with the weight of ``smoothing``
         observations. Unlike add-one smoothing, this gives rare classes no advantage on rare features.
         """
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"at most {MAX_CLASSES} classes are supported")
-        per_class = F.array(*(F.count_if(F.col("label") == name) for name in classes))
-        # The bucket -1 is added to every example, which counts the examples in the same pass.
-        occurrences = examples.select("label", F.explode(F.array_prepend("features", -1)).alias("bucket"))
+        per_class = F.array(*(F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0)) for name in classes))
         table = occurrences.groupBy("bucket").agg(per_class.alias("counts")).toArrow().sort_by("bucket")
         counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(classes))
         sizes, counts = counts[:1].sum(axis=0) + 1.0, counts[1:]
@@ -49,12 +42,8 @@ class NaiveBayes:
         weights = np.log1p(counts / (smoothing * shares)).astype(np.float32)
         return cls(tuple(classes), np.log(sizes / sizes.sum()), table["bucket"].to_numpy()[1:], weights)
 
-    def probabilities(self, features: pa.Array) -> np.ndarray:
-        """Inside a task: a row of class probabilities for each list of buckets."""
-        known = pc.index_in(features.flatten(), pa.array(self.buckets))
-        seen = known.is_valid()
-        owners = pc.list_parent_indices(features).filter(seen).to_numpy()
-        weights = self.weights[known.filter(seen).to_numpy()]
-        scores = self.log_priors + np.stack([np.bincount(owners, column, len(features)) for column in weights.T], axis=1)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def evidence(self) -> np.ndarray:
+        """A row of weights for every bucket. An example's log odds are its buckets' rows plus ``log_priors``."""
+        table = np.zeros((FEATURE_BUCKETS, len(self.classes)), np.float32)
+        table[self.buckets] = self.weights
+        return table

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeworks.functions.parsing import full_match
-from lakeworks.functions.text import WORD_CHARACTER, find_all, locate_all
+from lakeworks.functions.text import WORD_CHARACTER, find_all, located_pieces
 
-# An address starts where a run of mailbox characters does, or right after the previous match. Saying so keeps
-# the scan linear on very long words.
-_MAILBOX_START = r"(?:(?<![A-Za-z0-9._%+-])|\G(?=[._%+]))"
+# An address starts where a run of mailbox characters does, or at punctuation that ended the previous match.
+# Saying so keeps the scan linear on very long words.
+_MAILBOX_START = r"(?:(?<![A-Za-z0-9._%+-])|(?=[._%+]))"
 
 # Tried in this order at each position.
 ENTITY_PATTERNS = {
@@ -19,6 +19,10 @@ ENTITY_PATTERNS = {
     "NUMBER": r"[0-9]+(?:\.[0-9]+)?",
 }
 
+# Stretches in which no entity can start, taken in one step: all up to the last word before a digit or an @,
+# or else the rest of a word that has turned out not to be an address.
+_NO_ENTITY = r"[^0-9@]*[^A-Za-z0-9._%+@-]|[A-Za-z._%+-]++|@"
+
 # The words that separate candidate phrases.
 STOP_WORDS = tuple("a an and at by each for from in is its of on our the this to with".split())
 
@@ -26,24 +30,29 @@ STOP_WORDS = tuple("a an and at by each for from in is its of on our the this to
 def pattern_entities(text: Column) -> Column:
     """E-mail addresses, IP addresses and numbers as ``struct<start_pos, text, label>``, without overlap."""
 
-    def labelled(match: Column) -> Column:
-        fitting = (F.when(full_match(match["text"], pattern), label) for label, pattern in ENTITY_PATTERNS.items())
-        return match.withField("label", F.coalesce(*fitting))
+    def labelled(piece: Column) -> Column:
+        fitting = (F.when(full_match(piece["text"], pattern), label) for label, pattern in ENTITY_PATTERNS.items())
+        return piece.withField("label", F.coalesce(*fitting))
 
-    return F.transform(locate_all(text, "|".join(ENTITY_PATTERNS.values())), labelled)
+    pieces = located_pieces(text, "|".join([*ENTITY_PATTERNS.values(), _NO_ENTITY]))
+    return F.filter(F.transform(pieces, labelled), lambda piece: piece["label"].isNotNull())
 
 
-def _phrase_pattern(stop_words: Sequence[str]) -> str:
-    stop_word = "|".join(rf"\Q{word}\E" for word in stop_words)
-    content_word = f"(?!(?i:{stop_word})(?!{WORD_CHARACTER})){WORD_CHARACTER}++"
-    return f"(?<!{WORD_CHARACTER}){content_word}(?: {content_word})*+"
+def _word_patterns(stop_words: Sequence[str]) -> tuple[str, str]:
+    """Patterns for a stop word and for any other word."""
+    listed = "|".join(rf"\Q{word}\E" for word in stop_words)
+    stop_word = f"(?i:{listed})(?!{WORD_CHARACTER})"
+    return stop_word, f"(?!{stop_word}){WORD_CHARACTER}++"
 
 
 def candidate_phrases(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The runs of words between stop words and punctuation (Rose et al., 2010)."""
-    return find_all(text, _phrase_pattern(stop_words))
+    _, word = _word_patterns(stop_words)
+    return find_all(text, f"(?<!{WORD_CHARACTER}){word}(?: {word})*+")
 
 
 def located_candidate_phrases(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The same phrases as ``struct<start_pos, text>``."""
-    return locate_all(text, _phrase_pattern(stop_words))
+    stop_word, word = _word_patterns(stop_words)
+    pieces = located_pieces(text, f"{word}(?: {word})*+|(?:[^{WORD_CHARACTER}]++|{stop_word})++")
+    return F.filter(pieces, lambda piece: piece["text"].rlike(rf"\A{word}"))

@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import text_prefix, words
-from lakeworks.models.naive_bayes import NaiveBayes, feature
+from lakeworks.models.naive_bayes import EXAMPLE_BUCKET, FEATURE_BUCKETS, NaiveBayes
 
 SENTIMENTS = ("POSITIVE", "NEGATIVE")
 SENTIMENT_TYPE = "struct<label:string, score:double>"
@@ -16,33 +18,37 @@ OPENING_LENGTH = 512
 
 
 def opening(text: Column) -> Column:
-    """The part of a document from which its sentiment is judged."""
+    """The part of a document from which its sentiment is taken."""
     return text_prefix(text, OPENING_LENGTH)
 
 
-def _features(text: Column) -> Column:
-    return F.transform(words(text), lambda word: feature(word))
+def _word_buckets(text: Column) -> Column:
+    return F.transform(words(text), lambda word: F.pmod(F.hash(word), F.lit(FEATURE_BUCKETS)))
 
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Naive Bayes over words."""
+    """Naive Bayes over words. As usual for that model, its probabilities lean towards certainty."""
 
     classifier: NaiveBayes
 
     @classmethod
     def fit(cls, documents: DataFrame, smoothing: float = 10.0) -> "SentimentModel":
         """Learn from the openings of the documents whose ``sentiment`` is given."""
-        labelled = documents.where(F.col("sentiment").isin(*SENTIMENTS))
-        examples = labelled.select(F.col("sentiment").alias("label"), _features(opening(F.col("text"))).alias("features"))
-        return cls(NaiveBayes.fit(examples, SENTIMENTS, smoothing))
+        buckets = F.array_append(_word_buckets(opening(F.col("text"))), EXAMPLE_BUCKET)
+        occurrences = documents.where(F.col("sentiment").isin(*SENTIMENTS)).select(
+            F.explode(buckets).alias("bucket"), F.col("sentiment").alias("label"), F.lit(1).alias("count")
+        )
+        return cls(NaiveBayes.fit(occurrences, SENTIMENTS, smoothing))
 
     def __call__(self, text: Column) -> Column:
         """The likelier label and its probability."""
 
-        def classify(features: pa.Array) -> pa.Array:
-            chances = self.classifier.probabilities(features)
-            labels = pa.array(self.classifier.classes).take(chances.argmax(axis=1))
-            return pa.StructArray.from_arrays([labels, pa.array(chances.max(axis=1))], ["label", "score"])
+        def classify(buckets: pa.Array) -> pa.Array:
+            first, second = self.classifier.evidence()[buckets.flatten().to_numpy()].T
+            log_odds = np.bincount(pc.list_parent_indices(buckets), first - second, len(buckets))
+            log_odds = log_odds - np.diff(self.classifier.log_priors)
+            labels = pa.array(np.where(log_odds >= 0, *self.classifier.classes), pa.string())
+            return pa.StructArray.from_arrays([labels, 1 / (1 + np.exp(-np.abs(log_odds)))], ["label", "score"])
 
-        return F.arrow_udf(classify, SENTIMENT_TYPE)(_features(text))
+        return F.arrow_udf(classify, SENTIMENT_TYPE)(_word_buckets(text))

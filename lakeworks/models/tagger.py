@@ -1,10 +1,13 @@
 """A trainable span tagger, for entities and for noun phrases with their roles.
 
 Each token is classified as outside any span, as continuing one, or as beginning one with some label (Ramshaw
-and Marcus, 1995). Spark cuts the tokens, describes them and counts the training examples.
+and Marcus, 1995). Spark cuts the tokens and sums the training counts. Features are hashed with NumPy, once per
+distinct token of a batch, which is about ten times faster than array lambdas.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,76 +15,81 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.arrays import let, shifted
-from lakeworks.functions.text import locate_all
-from lakeworks.models.naive_bayes import MAX_CLASSES, NaiveBayes, feature
+from lakeworks.functions.text import WHITE_SPACE, find_all
+from lakeworks.models.naive_bayes import EXAMPLE_BUCKET, FEATURE_BUCKETS, MAX_CLASSES, NaiveBayes
 
-TOKEN = r"(?U)[\p{L}\p{M}\p{Nd}]++(?:[-'@.][\p{L}\p{M}\p{Nd}]++)*+|\n++|\S"
+# A token with the white space before it, so that the matches' lengths add up to offsets.
+SPACED_TOKEN = r"(?U)\G[\s&&[^\n]]*+(?:[\p{L}\p{M}\p{Nd}]++(?:[-'@.][\p{L}\p{M}\p{Nd}]++)*+|\n++|\S)"
 SPANS_TYPE = "array<struct<start_pos:int, text:string, label:string>>"
 OUTSIDE, CONTINUES, BEGINS = "O", "I", "B-"
+DOCUMENTS_PER_STEP = 256
 
-NEIGHBOURS = ("earlier", "previous", "own", "next")
-NEIGHBOURHOODS_TYPE = f"array<struct<{', '.join(f'{n}:struct<word:int, shape:int, ending:int>' for n in NEIGHBOURS)}>>"
-
-# Each feature combines these attributes of the token being classified and of its neighbours.
+WORD, SHAPE, ENDING = range(3)
+# Each feature combines attributes of the tokens at these offsets from the one being classified.
 TEMPLATES = (
-    [("own", "word")],
-    [("own", "shape"), ("own", "ending")],
-    [("previous", "word"), ("own", "shape")],
-    [("previous", "ending"), ("previous", "shape"), ("own", "shape")],
-    [("previous", "shape"), ("own", "shape"), ("next", "shape")],
-    [("own", "shape"), ("next", "shape"), ("next", "ending")],
-    [("own", "shape"), ("next", "word")],
-    [("earlier", "word"), ("previous", "shape"), ("own", "shape")],
+    [(0, WORD)],
+    [(0, SHAPE), (0, ENDING)],
+    [(-1, WORD), (0, SHAPE)],
+    [(-1, ENDING), (-1, SHAPE), (0, SHAPE)],
+    [(-1, SHAPE), (0, SHAPE), (1, SHAPE)],
+    [(0, SHAPE), (1, SHAPE), (1, ENDING)],
+    [(0, SHAPE), (1, WORD)],
+    [(-2, WORD), (-1, SHAPE), (0, SHAPE)],
 )
 
 
-def _attributes(text: Column) -> Column:
-    shape = (
-        F.when(text.rlike(r"\A\p{Ll}"), "lower")
-        .when(text.rlike(r"\A\p{L}"), "capital")
-        .when(text.rlike(r"\A\p{Nd}"), "digit")
-        .otherwise(F.substring(text, 1, 1))
-    )
-    return F.struct(
-        F.hash(F.lower(text)).alias("word"), F.hash(shape).alias("shape"), F.hash(F.right(text, F.lit(3))).alias("ending")
-    )
-
-
-def _features(tokens: Column) -> Column:
-    """An array of feature buckets for each token's text."""
-
-    def neighbourhoods(attributes: Column) -> Column:
-        before = (shifted(attributes, places, F.lit(None)) for places in (2, 1))
-        return F.arrays_zip(*before, attributes, F.slice(attributes, 2, F.size(attributes))).cast(NEIGHBOURHOODS_TYPE)
-
-    def buckets(around: Column) -> Column:
-        return F.array(
-            *(feature(F.lit(n), *(around[token][name] for token, name in parts)) for n, parts in enumerate(TEMPLATES))
-        )
-
-    return F.transform(let(F.transform(tokens, _attributes), neighbourhoods), buckets)
-
-
-def _classes(tokens: Column, spans: Column) -> Column:
-    """Each token's class under the given spans, found by merging the two in order of offset."""
-
-    def merge(ordered: Column) -> Column:
-        # Twice the offset marks a span, and twice the offset plus one a token, so spans come first on ties.
-        marks = F.concat(
-            F.transform(ordered, lambda span: span["start_pos"].cast("long") * 2),
-            F.transform(tokens, lambda token: token["start_pos"].cast("long") * 2 + 1),
-        )
-        token_places = F.array_compact(F.transform(F.sort_array(marks), lambda mark, i: F.when(mark % 2 == 1, i)))
-        latest_spans = F.transform(token_places, lambda place, i: F.get(ordered, place - i - 1))
-        return F.zip_with(tokens, latest_spans, classify)
-
-    def classify(token: Column, span: Column) -> Column:
-        into = token["start_pos"].cast("long") - span["start_pos"]
-        begins = F.concat(F.lit(BEGINS), span["label"])
-        return F.when(into == 0, begins).when(into < F.length(span["text"]), CONTINUES).otherwise(OUTSIDE)
-
-    return let(F.sort_array(spans), merge)
+def _attributes(token: str) -> list[int]:
+    first = token[0]
+    shape = "a" if first.islower() else "A" if first.isalpha() else "0" if first.isdigit() else first
+    return [crc32(value.encode()) for value in (token.lower(), shape, token[-3:])]
+
+
+class _Tokens:
+    """The tokens of several documents, end to end: each one's document, offsets and feature buckets."""
+
+    def __init__(self, documents: pa.Array):
+        spaced = documents.flatten()
+        tokens = pc.utf8_ltrim(spaced, WHITE_SPACE.replace("\n", ""))
+        self.document = pc.list_parent_indices(documents).to_numpy()
+        self.bounds = np.searchsorted(self.document, np.arange(len(documents) + 1))
+        passed = np.append(0, pc.utf8_length(spaced).to_numpy().cumsum())
+        self.ends = passed[1:] - passed[self.bounds[self.document]]
+        self.starts = self.ends - pc.utf8_length(tokens).to_numpy()
+
+        encoded = tokens.dictionary_encode()
+        distinct = np.array([_attributes(token) for token in encoded.dictionary.to_pylist()], np.uint32).reshape(-1, 3)
+        # Two blank places between documents keep a token's neighbours within its own document.
+        places = np.arange(len(tokens)) + 2 * (self.document + 1)
+        padded = np.zeros((3, len(tokens) + 2 * len(documents) + 2), np.uint32)
+        padded[:, places] = distinct[encoded.indices.to_numpy()].T
+        self.features = []
+        for number, template in enumerate(TEMPLATES):
+            mixed = np.full(len(tokens), number, np.uint32)
+            for offset, attribute in template:
+                mixed = mixed * np.uint32(1_000_003) + padded[attribute, places + offset]
+            self.features.append((mixed % FEATURE_BUCKETS).astype(np.int64))
+
+    def classes_under(self, spans: list[list[dict]], classes: Sequence[str]) -> np.ndarray:
+        """Each token's class number, given each document's labelled spans."""
+        numbers = np.full(len(self.starts), classes.index(OUTSIDE))
+        for low, high, own_spans in zip(self.bounds, self.bounds[1:], spans):
+            for start, end, label in (span.values() for span in own_spans):
+                first, stop = low + np.searchsorted(self.starts[low:high], (start, end))
+                numbers[first:stop] = classes.index(BEGINS + label)
+                numbers[first + 1 : stop] = classes.index(CONTINUES)
+        return numbers
+
+    def spans_under(self, numbers: np.ndarray, classes: Sequence[str], texts: list[str]) -> list[list[tuple]]:
+        """Each document's spans, given each token's class number."""
+        continues = (numbers == classes.index(CONTINUES)) & (np.diff(self.document, prepend=-1) == 0)
+        runs = np.append(np.flatnonzero(~continues), len(numbers))
+        begins = numbers[runs[:-1]] > classes.index(CONTINUES)
+        first, last = runs[:-1][begins], runs[1:][begins] - 1
+        found = [[] for _ in texts]
+        columns = (self.document[first], self.starts[first], self.ends[last], numbers[first])
+        for row, start, end, number in zip(*(column.tolist() for column in columns)):
+            found[row].append((start, texts[row][start:end], classes[number].removeprefix(BEGINS)))
+        return found
 
 
 @dataclass(frozen=True)
@@ -94,48 +102,39 @@ class SpanTagger:
     def fit(cls, documents: DataFrame, spans: str, label_field: str = "label") -> "SpanTagger":
         """Learn from documents whose column ``spans`` lists ``start_pos``, ``text`` and a label for each span."""
 
-        def normal(span: Column) -> Column:
-            fields = {"start_pos": span["start_pos"], "text": span["text"], "label": span[label_field]}
-            complete = fields["start_pos"].isNotNull() & fields["text"].isNotNull() & fields["label"].isNotNull()
-            return F.when(complete, F.struct(*(value.alias(name) for name, value in fields.items())))
+        def extent(span: Column) -> Column:
+            start, label = span["start_pos"].cast("long"), span[label_field]
+            end = start + F.length(span["text"])
+            return F.when(end.isNotNull() & label.isNotNull(), F.struct(start, end, label.alias("label")))
 
         labelled = documents.dropna(subset=["text", spans]).select(
-            "text", F.array_compact(F.transform(spans, normal)).alias("spans")
+            find_all(F.col("text"), SPACED_TOKEN).alias("tokens"), F.array_compact(F.transform(spans, extent)).alias("spans")
         )
         labels = labelled.select(F.explode("spans.label")).distinct().take(MAX_CLASSES)
         classes = [OUTSIDE, CONTINUES, *sorted(BEGINS + label for (label,) in labels)]
-        examples = let(
-            locate_all(F.col("text"), TOKEN),
-            lambda tokens: F.arrays_zip(_classes(tokens, F.col("spans")), _features(tokens["text"])),
-        )
-        return cls(NaiveBayes.fit(labelled.select(F.inline(examples)).toDF("label", "features"), classes))
+
+        def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tokens = _Tokens(batch["tokens"])
+                numbers = tokens.classes_under(batch["spans"].to_pylist(), classes)
+                for buckets in (EXAMPLE_BUCKET, *tokens.features):
+                    pairs, counts = np.unique(buckets * len(classes) + numbers, return_counts=True)
+                    bucket, number = np.divmod(pairs, len(classes))
+                    yield pa.record_batch({"bucket": bucket, "label": pa.array(classes).take(number), "count": counts})
+
+        return cls(NaiveBayes.fit(labelled.mapInArrow(count_features, "bucket long, label string, count long"), classes))
 
     def __call__(self, text: Column) -> Column:
         """The spans as ``struct<start_pos, text, label>``."""
 
-        def tag(tokens: pa.Array, texts: pa.Array) -> pa.Array:
-            return self._spans(*tokens.flatten(), texts)
-
-        def described(tokens: Column) -> Column:
-            ends = F.transform(tokens, lambda token: token["start_pos"] + F.length(token["text"]))
-            return F.struct(tokens["start_pos"], ends, _features(tokens["text"]))
-
-        return F.arrow_udf(tag, SPANS_TYPE)(let(locate_all(text, TOKEN), described), text)
-
-    def _spans(self, starts: pa.Array, ends: pa.Array, features: pa.Array, texts: pa.Array) -> pa.Array:
-        classes = self.classifier.classes
-        predicted = self.classifier.probabilities(features.flatten()).argmax(axis=1)
-        document = pc.list_parent_indices(starts).to_numpy()
-        continues = (predicted == classes.index(CONTINUES)) & (np.diff(document, prepend=-1) == 0)
-        first = np.flatnonzero(~continues)
-        last = np.append(first[1:], len(predicted))[: len(first)] - 1
-        begins = predicted[first] > classes.index(CONTINUES)
-        first, last = first[begins], last[begins]
-
-        whole_texts = texts.to_pylist()
-        found = [[] for _ in whole_texts]
-        bounds = zip(starts.flatten().take(first).to_pylist(), ends.flatten().take(last).to_pylist())
-        for row, label, (start, end) in zip(document[first], predicted[first], bounds):
-            found[row].append((start, whole_texts[row][start:end], classes[label].removeprefix(BEGINS)))
-        span = pa.struct([("start_pos", pa.int32()), ("text", pa.string()), ("label", pa.string())])
-        return pa.array(found, pa.list_(span))
+        def tag(documents: pa.Array, texts: pa.Array) -> pa.Array:
+            evidence, found = self.classifier.evidence(), []
+            for first in range(0, len(documents), DOCUMENTS_PER_STEP):
+                step = slice(first, first + DOCUMENTS_PER_STEP)
+                tokens = _Tokens(documents[step])
+                scores = sum(evidence.take(buckets, axis=0) for buckets in tokens.features) + self.classifier.log_priors
+                found += tokens.spans_under(scores.argmax(axis=1), self.classifier.classes, texts[step].to_pylist())
+            span = pa.struct([("start_pos", pa.int32()), ("text", pa.string()), ("label", pa.string())])
+            return pa.array(found, pa.list_(span))
+
+        return F.arrow_udf(tag, SPANS_TYPE)(find_all(text, SPACED_TOKEN), text)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.times import seconds_between, utc_hour
-from lakeworks.operators.joins import broadcast_if_small
+from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.ordered import asof_join, running_sum, slice_by_order
 from lakeworks.operators.telemetry import (
     IDLE_BELOW,
@@ -25,8 +25,8 @@ def _requests(jobs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _servable_counts(idle: Column) -> Column:
-    """One row for each request size that ``idle`` can serve, which turns "at least" into an equi-join."""
-    return F.explode(F.transform(idle, lambda _, position: position + 1)).alias("gpu_count")
+    """One row for each request size that ``idle`` devices can serve, which turns "at least" into an equi-join."""
+    return F.explode(F.when(idle > 0, F.sequence(F.lit(1), idle))).alias("gpu_count")
 
 
 def place_jobs(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW) -> DataFrame:
@@ -48,7 +48,8 @@ def place_jobs(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW)
 
 def wait_for_capacity(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW) -> DataFrame:
     """For each job, the first poll from its submission on in which its host had enough idle devices."""
-    capacity = distinct_polls(polls).select("host", *POLL_ORDER, _servable_counts(idle_device_numbers(idle_below)))
+    counted = polls.select("host", *POLL_ORDER, F.size(idle_device_numbers(idle_below)).alias("idle")).distinct()
+    capacity = counted.select("host", *POLL_ORDER, _servable_counts(F.col("idle")))
     requests = _requests(jobs, "host", "submitted_at")
     matched = asof_join(requests, capacity, ["host", "gpu_count"], "submitted_at", POLL_ORDER, "forward")
     wait = seconds_between(F.col("submitted_at"), F.col("polled_at"))
@@ -63,7 +64,7 @@ def fleet_fit(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW) -
     offers = (
         latest_polls(polls)
         .select("host", idle_device_numbers(idle_below).alias("idle"))
-        .select("*", _servable_counts(F.col("idle")))
+        .select("*", _servable_counts(F.size("idle")))
         .groupBy("gpu_count")
         .agg(
             F.count("*").alias("fitting_hosts"),
@@ -71,7 +72,7 @@ def fleet_fit(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW) -
             F.min_by(F.slice("idle", 1, F.col("gpu_count")), "host").alias("devices"),
         )
     )
-    fits = _requests(jobs).join(broadcast_if_small(offers), "gpu_count", "left")
+    fits = lookup_join(_requests(jobs), offers, ["gpu_count"], "left")
     return fits.select("job_id", "fitting_hosts", "first_host", "devices").fillna(0, "fitting_hosts")
 
 

@@ -107,24 +107,21 @@ def train_centroids(
     """Learn centroids by k-means over all valid vectors in ``embedding``.
 
     Training ends when moving every centroid to the mean of its members would lower the total squared error
-    by no more than the share ``tolerance``.
+    by no more than the share ``tolerance``. Each pass reads the vectors again, so pass stored ones.
     """
-    vectors = vectors.select("embedding").persist()
-    try:
-        total = vectors.count()
-        if not total:
-            return np.empty((0, 0))
-        cells = cell_count(total, max_cells)
-        centroids = _spread_seeds(_seed_candidates(vectors, total, cells), cells)
-        for _ in range(max_passes):
-            sums = cell_statistics(vectors, centroids).toArrow()
-            filled, members = sums["cell"].to_numpy(), sums["members"].to_numpy()
-            # Centroids are stored in single precision, so they are trained at values that survive storage.
-            means = (to_matrix(sums["total"]) / members[:, None]).astype(np.float32)
-            gain = members @ np.square(means - centroids[filled]).sum(axis=1)
-            if gain <= tolerance * sums["squared_error"].to_numpy().sum():
-                break
-            centroids[filled] = means
-        return centroids
-    finally:
-        vectors.unpersist()
+    vectors = vectors.select("embedding")
+    total = vectors.count()
+    if not total:
+        return np.empty((0, 0))
+    cells = cell_count(total, max_cells)
+    centroids = _spread_seeds(_seed_candidates(vectors, total, cells), cells)
+    for _ in range(max_passes):
+        sums = cell_statistics(vectors, centroids).toArrow()
+        filled, members = sums["cell"].to_numpy(), sums["members"].to_numpy()
+        # Centroids are stored in single precision, so they are trained at values that survive storage.
+        means = (to_matrix(sums["total"]) / members[:, None]).astype(np.float32)
+        gain = members @ np.square(means - centroids[filled]).sum(axis=1)
+        if gain <= tolerance * sums["squared_error"].to_numpy().sum():
+            break
+        centroids[filled] = means
+    return centroids

@@ -15,11 +15,13 @@ from lakeworks.operators.document_questions import SIMILARITY_DECIMALS, SIMILARI
 from lakeworks.operators.probing import probe
 
 HIT_SCHEMA = "question_id bigint, doc_id bigint, sentence_no int, similarity double, rank int"
-# How many dot products a task holds at a time.
-BLOCK_CELLS = 1 << 19
+# How many cosines a task holds at a time.
+BLOCK_CELLS = 1 << 18
 # The queries' commonest words are multiplied as a matrix, because their posting lists would cover most queries.
 COMMON_WORDS = 64
 DOCUMENTS_PER_STEP = 256
+# While the product of two norms is below this, a single-precision cosine still gives away the whole dot product.
+SINGLE_PRECISION_NORMS = 1_000
 
 
 def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -40,39 +42,43 @@ class _QueryIndex:
         self.common_row = np.full(len(self.vocabulary), -1)
         self.common_row[common] = np.arange(len(common))
         is_common = self.common_row[word] >= 0
+        weight = count / self.norms[query]
         self.common = np.zeros((len(common), len(queries)))
-        self.common[self.common_row[word[is_common]], query[is_common]] = count[is_common]
+        self.common[self.common_row[word[is_common]], query[is_common]] = weight[is_common]
         postings = np.flatnonzero(~is_common)[np.argsort(word[~is_common])]
-        self.posting_queries, self.posting_counts = query[postings], count[postings]
+        self.posting_queries, self.posting_weights = query[postings], weight[postings]
         self.posting_starts = np.searchsorted(word[postings], np.arange(len(self.vocabulary) + 1))
 
-    def _dot_products(self, texts: int, text: np.ndarray, word: np.ndarray, count: np.ndarray) -> np.ndarray:
+    def _cosines(self, common: np.ndarray, texts: int, text: np.ndarray, word: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The cosines of a block of texts with every query, flattened, in the precision of ``common``."""
         is_common = self.common_row[word] >= 0
-        dense = np.zeros((texts, len(self.common)))
-        dense[text[is_common], self.common_row[word[is_common]]] = count[is_common]
-        products = dense @ self.common
+        dense = np.zeros((texts, len(common)), common.dtype)
+        dense[text[is_common], self.common_row[word[is_common]]] = weight[is_common]
+        cosines = (dense @ common).ravel()
         entry = np.repeat(np.arange(len(word)), self.posting_starts[word + 1] - self.posting_starts[word])
         posting = self.posting_starts[word[entry]] + positions_in_runs(entry)
         cell = text[entry] * len(self.norms) + self.posting_queries[posting]
-        np.add.at(products.ravel(), cell, count[entry] * self.posting_counts[posting])
-        return products
+        np.add.at(cosines, cell, (weight[entry] * self.posting_weights[posting]).astype(common.dtype))
+        return cosines
 
     def similar(self, texts: pa.Array, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Arrays of text, query and rounded cosine for the pairs above ``threshold``."""
         text, word, count, vocabulary = _counted(texts)
         norms = np.sqrt(np.bincount(text, count**2, len(texts)))
         word = pc.index_in(vocabulary, self.vocabulary).fill_null(-1).to_numpy()[word]
-        text, count, word = text[word >= 0], count[word >= 0], word[word >= 0]
-        bars = max(threshold - 10.0**-SIMILARITY_DECIMALS, 0) * self.norms
+        text, weight, word = text[word >= 0], (count / norms[text])[word >= 0], word[word >= 0]
+        short = norms.max(initial=0) * self.norms.max() < SINGLE_PRECISION_NORMS
+        common = self.common.astype(np.float32 if short else np.float64)
         step = max(BLOCK_CELLS // len(self.norms), 1)
         for first in range(0, len(texts), step):
-            block_norms = norms[first : first + step]
             part = slice(*np.searchsorted(text, [first, first + step]))
-            products = self._dot_products(len(block_norms), text[part] - first, word[part], count[part])
-            row, query = np.nonzero(products > np.outer(block_norms, bars))
-            cosine = (products[row, query] / (block_norms[row] * self.norms[query])).round(SIMILARITY_DECIMALS)
+            rough = self._cosines(common, min(step, len(texts) - first), text[part] - first, word[part], weight[part])
+            close = np.flatnonzero(rough > 0.999 * threshold)
+            row, query = close // len(self.norms) + first, close % len(self.norms)
+            scale = norms[row] * self.norms[query]
+            cosine = (np.rint(rough[close] * scale) / scale).round(SIMILARITY_DECIMALS)
             above = cosine > threshold
-            yield row[above] + first, query[above], cosine[above]
+            yield row[above], query[above], cosine[above]
 
 
 @dataclass(frozen=True)

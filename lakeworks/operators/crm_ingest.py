@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import once
@@ -159,25 +159,26 @@ def infer_fields(records: DataFrame, declared: Declarations = DECLARED_OBJECTS)
         .when(json_type.startswith("ARRAY"), "array")
         .when(json_type != "VOID", "string")
     )
+    # A record is counted with its first field, or with a null field if it has none, so one pass gives the totals too.
     fields = (
-        undeclared.select("object_name", F.explode("record").alias("field", "value"))
+        undeclared.select("object_name", F.posexplode_outer("record").alias("place", "field", "value"))
         .groupBy("object_name", "field", kind.alias("kind"))
-        .count()
+        .agg(F.count("*").alias("values"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("opened"))
         .groupBy("object_name", "field")
         .agg(
             F.sort_array(F.collect_set("kind")).alias("kinds"),
-            F.sum(F.when(F.col("kind").isNotNull(), F.col("count")).otherwise(0)).alias("filled"),
+            F.sum(F.when(F.col("kind").isNotNull(), F.col("values")).otherwise(0)).alias("filled"),
+            F.sum("opened").alias("opened"),
         )
+        .withColumn("records", F.sum("opened").over(Window.partitionBy("object_name")))
+        .dropna(subset="field")
     )
     data_type = (
         F.when(F.size("kinds") == 1, F.col("kinds")[0])
         .when(F.col("kinds") == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    totals = undeclared.groupBy("object_name").agg(F.count("*").alias("records"))
-    return fields.join(totals, "object_name").select(
-        "object_name", "field", data_type.alias("data_type"), "filled", "records"
-    )
+    return fields.select("object_name", "field", data_type.alias("data_type"), "filled", "records")
 
 
 def inferred_records(records: DataFrame, object_name: str, field_types: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.amounts import ledger_columns, ledger_entry, ledger_total
 from lakeworks.functions.sketches import approx_distinct
 from lakeworks.operators.crm_store import VERSION_ORDER, ObjectStore
-from lakeworks.operators.joins import spread_join
+from lakeworks.operators.joins import lookup_join, spread_join
 from lakeworks.session import run_together
 from lakeworks.sources.workspace import materialize
 
@@ -81,16 +81,14 @@ def opportunity_detail(opportunities: DataFrame, quotes: DataFrame, orders: Data
 
 def orphan_children(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame) -> DataFrame:
     """The quotes and orders that no stage counts, because they name no opportunity or an unknown one."""
-    children = union_objects(
-        {
-            "Quote": quotes.select("id", "opportunity_id", F.col("total_price").alias("amount")),
-            "Order": orders.select("id", "opportunity_id", F.col("total_amount").alias("amount")),
-        }
-    )
-    # Spark splits a skewed join only when both sides come straight from a shuffle, not from an aggregation.
-    parents = materialize(opportunities.select(F.col("id").alias("opportunity_id")))
-    reason = F.when(F.col("opportunity_id").isNull(), "no_reference").otherwise("unknown_parent")
-    return children.join(parents, "opportunity_id", "left_anti").select(*children.columns, reason.alias("reason"))
+    quotes = quotes.select("id", "opportunity_id", F.col("total_price").alias("amount"))
+    orders = orders.select("id", "opportunity_id", F.col("total_amount").alias("amount"))
+    children = materialize(union_objects({"Quote": quotes, "Order": orders}))
+    parents = opportunities.select(F.col("id").alias("opportunity_id"))
+    unknown = children.select("opportunity_id").distinct().join(parents, "opportunity_id", "left_anti")
+    flagged = lookup_join(children, unknown.withColumn("reason", F.lit("unknown_parent")), ["opportunity_id"], "left")
+    reason = F.when(F.col("opportunity_id").isNull(), "no_reference").otherwise(F.col("reason"))
+    return flagged.select(*children.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def account_summary(store: ObjectStore) -> DataFrame:
@@ -135,6 +133,7 @@ def stage_history(feed: DataFrame) -> DataFrame:
         "stage_name",
         F.col("fetch_no").alias("since"),
         F.lead("fetch_no").over(in_order).alias("until"),
+        # One number per sync, however many records there are.
         feed.agg(F.collect_set("fetch_no")).scalar().alias("fetches"),
         *(F.sum(name).over(in_order).alias(name) for name in figures),
     )

@@ -4,8 +4,6 @@ Questions are ``(question_id, file_id, question)`` and documents ``(file_id, tex
 whole documents, so the text is shuffled at most once and never word by word.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,38 +12,17 @@ from lakeworks.functions.text import located_sentences, non_blank, sentences, wo
 from lakeworks.functions.vectors import cosine_similarity
 from lakeworks.functions.word_counts import word_count_cosine, word_counts
 from lakeworks.models.batch import ColumnModel
-from lakeworks.operators.joins import tile_count
+from lakeworks.operators.joins import How, salted_join
 
 SIMILARITY_THRESHOLD = 0.5
 SIMILARITY_DECIMALS = 6
 QUESTIONS_PER_TASK = 500
-BUSY_FILES = 10_000
 ANSWER_TYPE = "struct<answer:string, confidence:double, start_pos:int, end_pos:int>"
 
 
-def _with_document(
-    questions: DataFrame, documents: DataFrame, prepare: Callable[[Column], Column], how: str, per_task: int
-) -> DataFrame:
-    """Add to each question its ``document``, as ``prepare`` makes it from the text.
-
-    The busiest files are copied once for every ``per_task`` questions, so that their questions spread out.
-    """
-    busy = (
-        questions.groupBy("file_id")
-        .count()
-        .where(F.col("count") > per_task)
-        .orderBy(F.desc("count"), "file_id")
-        .limit(BUSY_FILES)
-        .select("file_id", tile_count(F.col("count"), per_task).alias("copies"))
-    )
-    copies = F.coalesce("copies", F.lit(1))
-    asking = questions.join(F.broadcast(busy), "file_id", "left").withColumn("copy", F.pmod(F.hash("question_id"), copies))
-    offered = (
-        documents.select("file_id", prepare(F.col("text")).alias("document"))
-        .join(F.broadcast(busy), "file_id", "left")
-        .select("file_id", "document", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
-    )
-    return asking.join(offered.hint("merge"), ["file_id", "copy"], how).drop("copy", "copies")
+def _with_document(questions: DataFrame, documents: DataFrame, prepared: Column, how: How, per_task: int) -> DataFrame:
+    """Add to each question its ``document``. A busy file is copied, so that its questions spread over tasks."""
+    return salted_join(questions, documents.select("file_id", prepared.alias("document")), ["file_id"], how, per_task)
 
 
 def _worded_sentences(text: Column) -> Column:
@@ -74,12 +51,12 @@ def answer_questions(
     answer is the first sentence with the largest share of the question's words, and that share its confidence.
     """
     asked = questions.select("question_id", "file_id", "question").dropna(subset="file_id")
-    question, document = F.col("question"), F.col("document")
+    question, text, document = F.col("question"), F.col("text"), F.col("document")
     if model:
-        paired = _with_document(asked, documents, lambda text: F.when(non_blank(text), text), "left", per_task)
+        paired = _with_document(asked, documents, F.when(non_blank(text), text), "left", per_task)
         found, has_document = model(question, document), document.isNotNull()
     else:
-        paired = _with_document(asked, documents, _worded_sentences, "left", per_task)
+        paired = _with_document(asked, documents, _worded_sentences(text), "left", per_task)
         found = let(F.array_distinct(words(question)), lambda asked_words: _best_sentence(asked_words, document))
         has_document = F.array_size(document) > 0
     status = F.when(F.col("found").isNotNull(), "ok").when(has_document, "no_answer").otherwise("no_document")
@@ -103,9 +80,6 @@ def search_documents(
     """
     vectors_of, cosine = (embed, cosine_similarity) if embed else (_word_count_vectors, word_count_cosine)
 
-    def prepare(text: Column) -> Column:
-        return F.struct(sentences(text).alias("texts"), vectors_of(sentences(text)).alias("vectors"))
-
     def ranked_hits(query: Column) -> Column:
         def scored(vector: Column, position: Column) -> Column:
             return F.struct((-F.round(cosine(query, vector), SIMILARITY_DECIMALS)).alias("sort_key"), position.alias("at"))
@@ -113,7 +87,8 @@ def search_documents(
         return F.sort_array(F.filter(F.transform("document.vectors", scored), lambda hit: -hit["sort_key"] > threshold))
 
     asked = questions.select("question_id", "file_id", "question").dropna()
-    paired = _with_document(asked, documents, prepare, "inner", per_task)
+    split = documents.withColumn("texts", sentences(F.col("text")))
+    paired = _with_document(asked, split, F.struct("texts", vectors_of(F.col("texts")).alias("vectors")), "inner", per_task)
     hits = F.transform(
         let(vectors_of(F.array("question"))[0], ranked_hits),
         lambda hit: hit.withField("text", F.col("document.texts")[hit["at"]]),

@@ -8,6 +8,7 @@ from lakeworks.functions.text import non_blank
 from lakeworks.models.batch import ColumnModel
 from lakeworks.models.paged_json import page_images, trailing_text
 from lakeworks.operators.documents import open_files
+from lakeworks.operators.joins import lookup_join
 from lakeworks.session import run_together
 from lakeworks.sources.files import write_files
 from lakeworks.sources.filesystem import join_path
@@ -98,4 +99,5 @@ def harvest(
         lambda: write_files(images, join_path(output_dir, "images"), path, F.col("data")),
     ]
     texts, *_ = run_together(files.sparkSession, lambda write: write(), writes)
-    return images.join(texts, "sha256").select(*images.drop("data").columns, "text")
+    listed, legible = images.drop("data"), texts.select("sha256", "text").dropna()
+    return lookup_join(listed, legible, ["sha256"], "left").select(*listed.columns, "text")

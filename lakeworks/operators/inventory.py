@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import once
-from lakeworks.operators.joins import spread_join
+from lakeworks.operators.joins import lookup_join, spread_join
 from lakeworks.sources.cloud_services import SERVICES, Services
 from lakeworks.sources.workspace import materialize
 
@@ -83,7 +83,7 @@ def usage_by_service(pages: DataFrame) -> DataFrame:
 def latest_scans(responses: DataFrame) -> DataFrame:
     """The responses of each account's most recent scan."""
     latest = responses.groupBy("cloud_account").agg(F.max("scan_no").alias("scan_no"))
-    return responses.join(materialize(latest), list(SCAN), "left_semi")
+    return lookup_join(responses, latest, SCAN)
 
 
 def state_counts(inventory: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def changes(pages: DataFrame) -> DataFrame:
         F.struct(F.col("next_scan_no").alias("compared_in"), F.lit(False).alias("is_new")),
     )
     compared = (
-        pages.join(materialize(_comparable_scans(pages)), [*SCAN, "service", "region"])
+        lookup_join(pages, _comparable_scans(pages), [*SCAN, "service", "region"])
         .select("*", F.inline(roles))
         .dropna(subset="compared_in")
         .withColumn("scan_no", F.col("compared_in"))

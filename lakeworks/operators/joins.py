@@ -13,6 +13,10 @@ from lakeworks.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.lakeworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# At most this many keys are spread out. No other key can then hold more than one such part of the work.
+HOT_KEYS = 10_000
+
+How = Literal["inner", "left"]
 
 
 def _field_bytes(field: T.StructField) -> Column:
@@ -43,12 +47,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and mark them for broadcast if they fit. Otherwise a join on them shuffles."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
-
-
 def outer_join_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer join that leaves ``table`` unshuffled when ``changes`` fit a broadcast."""
     keys, changes = list(keys), materialize(changes)
@@ -64,6 +62,33 @@ def tile_count(rows: Column, tile_rows: int) -> Column:
     return F.greatest(F.ceil(rows / tile_rows), F.lit(1)).cast("int")
 
 
+def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: How, per_task: int = 100_000) -> DataFrame:
+    """Many-to-one join in which a hot key's one row is copied for every ``per_task`` rows that ask for it."""
+    keys = list(keys)
+    hot = (
+        many.groupBy(*keys)
+        .count()
+        .where(F.col("count") > per_task)
+        .orderBy(F.desc("count"), *keys)
+        .limit(HOT_KEYS)
+        .select(F.struct(*keys).alias("hot_key"), tile_count(F.col("count"), per_task).alias("salt"))
+    )
+
+    def with_copies(side: DataFrame) -> DataFrame:
+        # Structs are equal when their nulls are, so a null key is spread like any other.
+        return side.join(F.broadcast(hot), F.struct(*keys) == F.col("hot_key"), "left").drop("hot_key").fillna(1, "salt")
+
+    asking = with_copies(many).withColumn("salt", F.pmod(F.hash(*many.columns), F.col("salt")))
+    offered = with_copies(one).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salt") - 1)))
+    return asking.join(offered.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def lookup_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: How = "inner") -> DataFrame:
+    """Many-to-one join: by broadcast if the one side is measured to fit, and salted if it is not."""
+    one = materialize(one)
+    return many.join(F.broadcast(one), list(keys), how) if fits_broadcast(one) else salted_join(many, one, keys, how)
+
+
 def assign_tiles(rows: DataFrame, identity: Sequence[str], own: str, axes: Sequence[str]) -> DataFrame:
     """Place one side of a join on a grid with an axis per side, so that partners meet in exactly one tile.
 
@@ -77,24 +102,17 @@ def assign_tiles(rows: DataFrame, identity: Sequence[str], own: str, axes: Seque
     return rows
 
 
-def spread_join(
-    sides: Sequence[DataFrame],
-    key: str,
-    how: Literal["inner", "left"] = "inner",
-    tile_rows: int = 2_000,
-    hot_keys: int = 10_000,
-) -> DataFrame:
-    """Join the first side with all others on ``key``, sharing the heaviest keys among many tasks.
+def spread_join(sides: Sequence[DataFrame], key: str, how: How = "inner", tile_rows: int = 2_000) -> DataFrame:
+    """Many-to-many join of the first side with all others, in which the heaviest keys are cut into tiles.
 
-    Adaptive execution sees only the size of a join's input, not the rows that a key multiplies into. Here
-    the ``hot_keys`` keys with the most output are cut into tiles. All others are joined as usual, and none
-    of them can hold more than one part in ``hot_keys`` of the output. Each side is read twice.
+    Adaptive execution cannot help here: it sees the size of a join's input, not the rows that a key
+    multiplies into. Each side is read twice.
     """
     axes = [f"tile_{number}" for number in range(len(sides))]
     keys = reduce(DataFrame.union, (side.select(key, F.lit(axis).alias("axis")) for side, axis in zip(sides, axes)))
     sizes = keys.groupBy(key).agg(*(F.count_if(F.col("axis") == axis).alias(axis) for axis in axes))
     output_rows = reduce(mul, (F.greatest(axis, F.lit(1.0)) for axis in axes))
-    grid = sizes.where(F.greatest(*axes) > tile_rows).orderBy(output_rows.desc(), key).limit(hot_keys)
+    grid = sizes.where(F.greatest(*axes) > tile_rows).orderBy(output_rows.desc(), key).limit(HOT_KEYS)
     most_tiles = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     extents = {axis: F.least(tile_count(F.col(axis), tile_rows), F.lit(most_tiles)) for axis in axes}
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import WORD, WORD_CHARACTER, find_all
-from lakeworks.operators.joins import broadcast_if_small
+from lakeworks.operators.joins import lookup_join
 
 NAME_LABELS = ("PERSON", "ORG", "GPE")
 
@@ -37,8 +37,7 @@ def count_mentions(documents: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy(F.get("atoms", 0).alias("atom"))
         .agg(F.collect_set(F.size("atoms")).alias("lengths"))
     )
-    openings = broadcast_if_small(openings)
-    longest = openings.agg(F.max(F.array_max("lengths"))).first()[0] or 0
+    longest = names.agg(F.max(F.size(_atoms(F.col("name"))))).first()[0] or 0
 
     at, length = F.col("at"), F.col("length")
     places = (
@@ -47,7 +46,7 @@ def count_mentions(documents: DataFrame, names: DataFrame) -> DataFrame:
         .select("doc_id", "atom", F.get("atoms", at - 1).alias("before"), F.slice("atoms", at + 1, longest + 1).alias("run"))
     )
     counts = (
-        places.join(openings, "atom")
+        lookup_join(places, openings, ["atom"])
         .withColumn("length", F.explode("lengths"))
         .where((length <= F.size("run")) & ~_is_word(F.col("before")) & ~_is_word(F.get("run", length)))
         .groupBy(F.array_join(F.slice("run", 1, length), "").alias("name"))

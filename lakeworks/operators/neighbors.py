@@ -15,9 +15,9 @@ from lakeworks.operators.probing import probe
 
 TOP_K = 3
 # How many distances a task holds at a time.
-BLOCK_CELLS = 1 << 21
-# A generous bound on the relative rounding error of a distance taken from a matrix product.
-PRODUCT_ERROR = 1e-11
+BLOCK_CELLS = 1 << 20
+# Squared lengths up to this cannot overflow in single precision.
+SINGLE_PRECISION_NORM = 1e30
 
 
 def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -28,33 +28,43 @@ def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
     return np.sort(order[positions_in_runs(kinds[order]) < k])
 
 
+def _shortlists(points: np.ndarray, targets: np.ndarray, k: int, margin: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of point and target positions that hold every target within ``margin`` of a point's ``k`` nearest.
+
+    They come from a fast matrix product, with an allowance for the most that its rounding can be off.
+    """
+    point_norms, target_norms = (np.einsum("ij,ij->i", matrix, matrix) for matrix in (points, targets))
+    precision = np.float32 if max(point_norms.max(), target_norms.max()) < SINGLE_PRECISION_NORM else np.float64
+    relative_error = (points.shape[1] + 4) * float(np.finfo(precision).eps)
+    factors, offsets = (-2 * targets).astype(precision).T, target_norms.astype(precision)
+    step = max(BLOCK_CELLS // len(targets), 1)
+    for start in range(0, len(points), step):
+        scores = points[start : start + step].astype(precision) @ factors
+        scores += offsets
+        kth = scores.min(axis=1) if k == 1 else np.partition(scores, k - 1, axis=1)[:, k - 1]
+        slack = relative_error * (10 * point_norms[start : start + step] + 2 * np.abs(kth)) + 1 / SINGLE_PRECISION_NORM
+        point, target = np.divmod(np.flatnonzero(scores <= (kth + slack + margin).astype(precision)[:, None]), len(targets))
+        yield point + start, target
+
+
 def closest(
     points: np.ndarray, targets: np.ndarray, k: int, decimals: int | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each point's ``k`` nearest targets as arrays of point, target and distance; ties go to the first target.
 
-    A matrix product shortlists the targets. Their distances are then taken directly, so that equal vectors
-    tie exactly wherever they lie.
+    The distances are taken directly and in double precision, so that equal vectors tie wherever they lie.
     """
-    k = min(k, len(targets))
-    target_norms = np.einsum("ij,ij->i", targets, targets)
-    rounding = 0 if decimals is None else 10.0**-decimals
-    step = max(BLOCK_CELLS // len(targets), 1)
+    contenders = _first_copies(targets, k)
     found = []
-    for start in range(0, len(points), step):
-        block = points[start : start + step]
-        scores = (-2 * block) @ targets.T
-        scores += target_norms
-        kth = scores.min(axis=1) if k == 1 else np.partition(scores, k - 1, axis=1)[:, k - 1]
-        slack = PRODUCT_ERROR * (np.einsum("ij,ij->i", block, block) + np.abs(kth)) + rounding
-        point, target = np.nonzero(scores <= (kth + slack)[:, None])
-        pieces = np.array_split(np.arange(len(point)), 1 + len(point) * points.shape[1] // BLOCK_CELLS)
-        distance = np.concatenate([np.square(block[point[at]] - targets[target[at]]).sum(axis=1) for at in pieces])
+    for point, place in _shortlists(points, targets[contenders], min(k, len(targets)), 0 if decimals is None else 10.0**-decimals):
+        target = contenders[place]
+        pieces = np.array_split(np.arange(len(point)), 1 + 16 * len(point) * points.shape[1] // BLOCK_CELLS)
+        distance = np.concatenate([np.square(points[point[at]] - targets[target[at]]).sum(axis=1) for at in pieces])
         if decimals is not None:
             distance = distance.round(decimals)
         order = np.lexsort((target, distance, point))
         order = order[positions_in_runs(point[order]) < k]
-        found.append((point[order] + start, target[order], distance[order]))
+        found.append((point[order], target[order], distance[order]))
     point, target, distance = map(np.concatenate, zip(*found))
     return point, target, distance
 
@@ -92,7 +102,6 @@ class _BestOfTask:
             found = []
             for cell in np.unique(cell_of_row):
                 askers, members = asker[asked_cell == cell], np.flatnonzero(cell_of_row == cell)
-                members = members[_first_copies(vectors[members], self.k)]
                 point, target, distance = closest(points[askers], vectors[members], self.k, self.decimals)
                 found.append((askers[point], members[target], distance))
             query, row, distance = map(np.concatenate, zip(*found))

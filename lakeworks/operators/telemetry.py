@@ -30,16 +30,19 @@ def device_lines() -> Column:
     return F.when(_has_readings(), F.split(strip(F.col("raw_text")), "\n")).otherwise(F.array())
 
 
-def _reading_field(line: Column, position: int) -> Column:
-    digits = F.regexp_extract(line, rf"(?U)\A{'[^,]*+,' * position}\s*+([0-9]{{1,9}}+)\s*+(?:,|\z)", 1)
-    return F.nullif(digits, F.lit("")).cast("int")
+def _number(field: Column) -> Column:
+    # The cast skips ASCII white space by itself, which is cheaper than stripping every field.
+    return F.when(field.rlike(r"(?U)\A\s*+[0-9]{1,9}+\s*+\z"), F.coalesce(field.try_cast("int"), strip(field).try_cast("int")))
+
+
+def idle_flags(idle_below: int = IDLE_BELOW) -> Column:
+    """Whether each device of the current poll is idle. One whose utilization is unreadable is not."""
+    return F.transform(device_lines(), lambda line: (_number(F.substring_index(line, ",", 1)) < idle_below).eqNullSafe(True))
 
 
 def idle_device_numbers(idle_below: int = IDLE_BELOW) -> Column:
-    """The current poll's idle devices, ascending. A device whose utilization is unreadable is not idle."""
-    return F.array_compact(
-        F.transform(device_lines(), lambda line, device: F.when(_reading_field(line, 0) < idle_below, device))
-    )
+    """The current poll's idle devices, ascending."""
+    return F.array_compact(F.transform(idle_flags(idle_below), lambda idle, device: F.when(idle, device)))
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -55,8 +58,9 @@ def latest_polls(polls: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def parse_readings(polls: DataFrame) -> DataFrame:
     """One typed row per poll and device. A field that is not a plain number is null and spoils no other."""
     lines = polls.select("*", F.posexplode(device_lines()).alias("device", "line"))
-    fields = {name: _reading_field(F.col("line"), position) for position, name in enumerate(READING_FIELDS)}
-    readings = lines.withColumns(fields).drop("line", "raw_text", "exit_code")
+    fields = {name: _number(F.get("fields", position)) for position, name in enumerate(READING_FIELDS)}
+    readings = lines.withColumn("fields", F.split("line", ",")).withColumns(fields)
+    readings = readings.drop("line", "fields", "raw_text", "exit_code")
     return readings.withColumn("available_memory", F.col("memory_total") - F.col("memory_used"))
 
 
@@ -79,11 +83,11 @@ def idle_spells(polls: DataFrame, idle_below: int = IDLE_BELOW) -> DataFrame:
     for a run that is still going on.
     """
     newest_first = [F.desc(name) for name in POLL_ORDER]
-    readings = parse_readings(slice_by_order(distinct_polls(polls), "host", *newest_first))
-    marked = readings.withColumn("interrupts", F.when(F.col("utilization") < idle_below, 0).otherwise(1))
-    counted = running_sum(marked, "later_interruptions", F.col("interrupts"), ["host", "device"], newest_first)
+    flagged = polls.select("host", *POLL_ORDER, idle_flags(idle_below).alias("flags")).distinct()
+    readings = slice_by_order(flagged, "host", *newest_first).select("*", F.posexplode("flags").alias("device", "idle"))
+    counted = running_sum(readings, "later_interruptions", (~F.col("idle")).cast("int"), ["host", "device"], newest_first)
     spells = (
-        counted.where(F.col("interrupts") == 0)
+        counted.where("idle")
         .groupBy("host", "device", "later_interruptions")
         .agg(
             F.min(F.struct(*POLL_ORDER)).alias("first"),

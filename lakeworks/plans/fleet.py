@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.operators import capacity, telemetry
 from lakeworks.sources.filesystem import join_path
-from lakeworks.sources.tables import read_table, write_parquet
+from lakeworks.sources.tables import read_table, spread, write_parquet
 from lakeworks.sources.workspace import output_folder
 
 
@@ -31,7 +31,7 @@ def idle_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches during which each device sat idle."""
-    return telemetry.idle_spells(_polls(spark, data_dir))
+    return telemetry.idle_spells(spread(_polls(spark, data_dir)))
 
 
 def load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def job_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_for_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each job had to wait for enough idle devices on its host."""
-    return capacity.wait_for_capacity(_jobs(spark, data_dir), _polls(spark, data_dir))
+    return capacity.wait_for_capacity(_jobs(spark, data_dir), spread(_polls(spark, data_dir)))
 
 
 def fleet_fit(spark: SparkSession, data_dir: str) -> DataFrame:

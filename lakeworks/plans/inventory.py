@@ -25,7 +25,8 @@ def json_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write the resources as JSON with a folder per service, each under its service's own field names."""
     resources = inventory.resources(inventory.parse_responses(spread(_responses(spark, data_dir))))
     report = resources.select(*inventory.RESOURCE, inventory.named_attributes().alias("document"))
-    return write_json(report, output_folder(spark, output_dir), ["service"]).withColumn("document", F.to_json("document"))
+    written = write_json(report, join_path(output_folder(spark, output_dir), "report"), ["service"])
+    return written.withColumn("document", F.to_json("document"))
 
 
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:

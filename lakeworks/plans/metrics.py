@@ -53,4 +53,5 @@ def write_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write one JSON response per request, valid or not."""
     datasets = _served_datasets(spark, data_dir)
     requests = validate_requests(read_table(spark, data_dir, "metric_requests"), datasets)
-    return write_json(response_envelopes(requests, answer_requests(requests, datasets)), output_folder(spark, output_dir))
+    responses = response_envelopes(requests, answer_requests(requests, datasets))
+    return write_json(responses, join_path(output_folder(spark, output_dir), "responses"))

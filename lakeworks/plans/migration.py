@@ -33,15 +33,23 @@ def migrate_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def export_polls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_file_bytes: int = MAX_FILE_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_file_bytes: int = MAX_FILE_BYTES, runs: int = 2
 ) -> DataFrame:
-    """Export the polls as files of bounded size, and list every exported row with its file."""
-    folder = join_path(output_folder(spark, output_dir), "gpu_polls")
-    exported = export_table(read_table(spark, data_dir, "gpu_polls"), folder, max_file_bytes)
+    """Export the polls as files of bounded size, and list every exported row with its file.
+
+    Making several ``runs`` rehearses a retry: the folder must end up holding the last export alone.
+    """
+    polls, folder = read_table(spark, data_dir, "gpu_polls"), join_path(output_folder(spark, output_dir), "gpu_polls")
+    *_, exported = (export_table(polls, folder, max_file_bytes) for _ in range(runs))
     return exported.withColumns({"export_file": F.col("_metadata.file_name"), "file_bytes": F.col("_metadata.file_size")})
 
 
-def load_staged_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the catalog's order table with the staged orders, renamed and distributed by account."""
-    warehouse = Warehouse(spark, NAMESPACE, output_folder(spark, output_dir))
-    return load_staged(warehouse, "crm_orders", table_path(data_dir, "crm_orders"), ORDER_RENAMES, ["account_id"])
+def load_staged_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+    """Replace the catalog's order table with the staged orders, renamed and distributed by account.
+
+    Making several ``runs`` rehearses a retry, which must not double any row.
+    """
+    warehouse = Warehouse(spark, NAMESPACE, join_path(output_folder(spark, output_dir), "warehouse"))
+    for _ in range(runs):
+        load_staged(warehouse, "crm_orders", table_path(data_dir, "crm_orders"), ORDER_RENAMES, ["account_id"])
+    return warehouse.read("crm_orders")

@@ -9,7 +9,7 @@ from lakeworks.functions.text import WORD
 from lakeworks.functions.vectors import l2_distance, squared_norm
 from lakeworks.models.batch import ColumnModel
 from lakeworks.models.embedding import hashed_embedding
-from lakeworks.models.generation import LoadGenerator, load_echo
+from lakeworks.models.generation import LoadGenerator, load_quoter
 from lakeworks.operators import clustering, retrieval
 from lakeworks.operators.chunking import chunk_documents
 from lakeworks.operators.neighbors import TOP_K, search_exact
@@ -45,12 +45,15 @@ def embed_texts(spark: SparkSession, data_dir: str, embed: ColumnModel = hashed_
     return retrieval.with_embedding(_texts(spark, data_dir), embed).select("doc_id", n_words, "embedding")
 
 
-def load_passages(spark: SparkSession, data_dir: str, output_dir: str | None = None, reset: bool = True) -> DataFrame:
-    """Append the delivered passages to a vector table, and report what the table holds for each of them."""
-    table, delivered = VectorTable(spark, output_folder(spark, output_dir)), read_table(spark, data_dir, "passage_vectors")
-    if reset:
-        table.reset()
-    table.append(delivered)
+def load_passages(spark: SparkSession, data_dir: str, output_dir: str | None = None, appends: int = 2) -> DataFrame:
+    """Load the delivered passages into an emptied vector table, and report what it holds for each of them.
+
+    Making several ``appends`` rehearses a repeated delivery, which must not store anything twice.
+    """
+    table = VectorTable(spark, output_folder(spark, output_dir))
+    table.reset()
+    for _ in range(appends):
+        table.append(read_table(spark, data_dir, "passage_vectors"))
     stored = table.read().groupBy("pk").agg(
         F.lit("stored").alias("status"),
         F.count("*").alias("stored_rows"),
@@ -121,7 +124,7 @@ def build_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEM
 
 
 def retrieve_and_answer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_generator: LoadGenerator = load_echo
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_generator: LoadGenerator = load_quoter
 ) -> DataFrame:
     """Index the passages and answer every question from them. The stored ``answers`` also hold each failure."""
     folder = output_folder(spark, output_dir)

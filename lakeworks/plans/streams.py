@@ -12,7 +12,7 @@ from lakeworks.plans.metrics import BY_EVENT_TYPE, event_datasets
 from lakeworks.session import run_together
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.stored_table import StoredTable
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.tables import read_table, table_path
 from lakeworks.sources.workspace import output_folder
 from lakeworks.streaming.crm import LiveStageReport, current_records
 from lakeworks.streaming.inventory import ResourceRegister
@@ -31,9 +31,8 @@ class _Run:
         self.spark, self.data_dir, self.folder = spark, data_dir, output_folder(spark, output_dir)
         self.table, self.checkpoint = join_path(self.folder, "table"), join_path(self.folder, "progress")
 
-    def stream(self, name: str, *columns: str) -> DataFrame:
-        rows = read_table(self.spark, self.data_dir, name)
-        return replay(rows.select(*columns or rows.columns), join_path(self.folder, "landing", name))
+    def stream(self, name: str) -> DataFrame:
+        return replay(self.spark, table_path(self.data_dir, name), join_path(self.folder, "landing", name))
 
 
 def upsert_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,8 +82,7 @@ def daily_metrics(
     """A standing request's answers by the day, from the stream of events."""
     run = _Run(spark, data_dir, output_dir)
     answers = StandingRequest(spark, run.table, request)
-    events = run.stream("events", "ts", "user_id", "event_type", "value")
-    answers.follow(event_datasets(events), run.checkpoint).awaitTermination()
+    answers.follow(event_datasets(run.stream("events")), run.checkpoint).awaitTermination()
     return answers.read()
 
 
@@ -92,7 +90,7 @@ def index_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     """A vector index of the chunks of a stream of documents."""
     run = _Run(spark, data_dir, output_dir)
     index = VectorIndex(spark, run.table, identity=["doc_id", "chunk_no"])
-    index_arriving_documents(run.stream("text_files", "doc_id", "text"), index, run.checkpoint).awaitTermination()
+    index_arriving_documents(run.stream("text_files").select("doc_id", "text"), index, run.checkpoint).awaitTermination()
     return index.read().select("doc_id", "chunk_no", "pk", "text", "embedding", "cell")
 
 
@@ -100,6 +98,5 @@ def retrieve(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """The nearest passages for each of a stream of questions."""
     run = _Run(spark, data_dir, output_dir)
     results, passages = StoredTable(spark, run.table), read_table(spark, data_dir, "passage_vectors")
-    questions = run.stream("questions", "question_id", "embedding")
-    retrieve_for_arriving_questions(questions, passages, results, run.checkpoint).awaitTermination()
+    retrieve_for_arriving_questions(run.stream("questions"), passages, results, run.checkpoint).awaitTermination()
     return results.read()

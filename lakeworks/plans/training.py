@@ -32,7 +32,7 @@ def prepare_training_set(
 ) -> DataFrame:
     """Store the corpus as rows of 512 ids with their mask and labels, in a folder per split."""
     rows = training_data.training_rows(assign_splits(spread(_corpus(spark, data_dir))), Tokenizer.from_file(vocabulary))
-    return write_parquet(rows, output_folder(spark, output_dir), ["split"])
+    return write_parquet(rows, join_path(output_folder(spark, output_dir), "training_set"), ["split"])
 
 
 def training_batches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -57,7 +57,7 @@ def finetune_adapter(
 ) -> DataFrame:
     """Prepare the corpus and fine-tune a model's adapter on it, giving the validation loss after each epoch."""
     folder = output_folder(spark, output_dir)
-    rows = prepare_training_set(spark, data_dir, join_path(folder, "rows"), vocabulary)
+    rows = prepare_training_set(spark, data_dir, folder, vocabulary)
     model = model or LowRankBigram.on_unigram_base(rows.where(F.col("split") == TRAIN), Tokenizer.from_file(vocabulary).size)
     return finetune(rows, model, folder)
 

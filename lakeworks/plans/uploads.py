@@ -58,7 +58,7 @@ def ask_files(
 ) -> DataFrame:
     """Answer each question about a file from that file, and write the answers as JSON."""
     answers = document_questions.answer_questions(read_table(spark, data_dir, "questions"), load_files(spark, data_dir), model)
-    return write_json(answers, output_folder(spark, output_dir))
+    return write_json(answers, join_path(output_folder(spark, output_dir), "answers"))
 
 
 def search_files(
@@ -71,7 +71,7 @@ def search_files(
     """Find the sentences of its file that resemble each question, and write the hits as JSON."""
     questions = read_table(spark, data_dir, "questions")
     hits = document_questions.search_documents(questions, load_files(spark, data_dir), threshold, embed)
-    return write_json(hits, output_folder(spark, output_dir))
+    return write_json(hits, join_path(output_folder(spark, output_dir), "hits"))
 
 
 def image_counts(spark: SparkSession, data_dir: str, extractor: ColumnModel = page_images) -> DataFrame:

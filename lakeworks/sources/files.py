@@ -12,8 +12,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.sources.filesystem import join_path, qualified, safe_name
+from lakeworks.sources.filesystem import folder_bytes, join_path, qualified, safe_name
 
+BYTES_PER_TASK = 16 << 20
 # Hadoop's names for the file systems that Arrow knows under another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -25,7 +26,9 @@ def _file_name() -> Column:
 def read_binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``(file_name, content, n_bytes)`` of each file in ``folder`` whose name matches the glob ``pattern``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select(_file_name(), "content", F.col("length").alias("n_bytes"))
+    # Spark books 4 MB for opening a file, which would give a folder of small files a task for every few dozen.
+    tasks = max(spark.sparkContext.defaultParallelism, folder_bytes(spark, folder) // BYTES_PER_TASK)
+    return files.select(_file_name(), "content", F.col("length").alias("n_bytes")).coalesce(tasks)
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.functions.amounts import ledger_columns, ledger_entry, ledger_total
 from lakeworks.operators.crm_reports import union_objects
 from lakeworks.operators.crm_store import VERSION_ORDER, current_rows
-from lakeworks.operators.joins import broadcast_if_small
+from lakeworks.operators.joins import fits_broadcast
 from lakeworks.operators.keyed import latest_per_key
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.stored_table import StoredTable
@@ -17,6 +17,8 @@ from lakeworks.sources.workspace import materialize
 from lakeworks.streaming.runner import for_each_batch
 
 RECORD_KEY = ("object_name", "id")
+# An opportunity has at most three totals: its own, which carries its stage, and those of its quotes and orders.
+DEAL_KEY = ("opportunity_id", "object_name", "stage_name")
 # For each object: the report's column for its count, and the one for its value.
 REPORTED = {
     "Opportunity": ("total_opportunities", "total_opportunity_amount"),
@@ -33,7 +35,8 @@ def current_records(spark: SparkSession, path: str) -> StoredTable:
 
 def _summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in FIGURES))
+        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in FIGURES))
+        return sums.where(" OR ".join(f"{name} <> 0" for name in FIGURES))
 
     return combine
 
@@ -44,7 +47,14 @@ def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def _booked(records: DataFrame) -> DataFrame:
     entry = ledger_entry("amount", F.col("amount"))
-    return records.dropna(subset="opportunity_id").select("opportunity_id", "object_name", F.lit(1).alias("records"), *entry)
+    return records.dropna(subset="opportunity_id").select(*DEAL_KEY, F.lit(1).alias("records"), *entry)
+
+
+def _staged(deals: DataFrame) -> DataFrame:
+    """The totals of the opportunities that exist, each under its opportunity's stage."""
+    own_stage = F.when((F.col("object_name") == "Opportunity") & (F.col("records") > 0), F.struct("stage_name"))
+    placed = deals.withColumn("parent", F.max(own_stage).over(Window.partitionBy("opportunity_id")))
+    return placed.dropna(subset="parent").select("parent.stage_name", "object_name", *FIGURES)
 
 
 class LiveStageReport:
@@ -59,7 +69,7 @@ class LiveStageReport:
         self.records = StoredTable(
             spark, join_path(path, "records"), lambda rows: latest_per_key(rows, RECORD_KEY, VERSION_ORDER)
         )
-        self.deals = StoredTable(spark, join_path(path, "deals"), _summed_by("opportunity_id", "object_name"))
+        self.deals = StoredTable(spark, join_path(path, "deals"), _summed_by(*DEAL_KEY))
         self.stages = StoredTable(spark, join_path(path, "stages"), _summed_by("stage_name", "object_name"))
 
     def follow(
@@ -81,28 +91,28 @@ class LiveStageReport:
         if self.records.holds(tag):
             return
         changes = materialize(self.records.combine(changes))
-        old_records = _look_up(self.records, changes.select(*RECORD_KEY), changes)
+        # A change touches at most two opportunities, so this one measurement bounds both sets of keys.
+        small = fits_broadcast(changes)
+
+        def stored(table: StoredTable, incoming: DataFrame, *keys: str) -> DataFrame:
+            if not table.exists():
+                return incoming.limit(0)
+            wanted = incoming.select(*keys)
+            return materialize(table.read(F.broadcast(wanted) if small else wanted))
+
+        old_records = stored(self.records, changes, *RECORD_KEY)
         new_records = self.records.combine(old_records.unionByName(changes))
         moves = materialize(self.deals.combine(_difference(_booked(new_records), _booked(old_records))))
 
         # Each table is written before those it is computed from, so a replay still finds their earlier state.
         if not self.stages.holds(tag):
-            self.stages.add(self._stage_moves(changes, moves), tag)
+            old_deals = stored(self.deals, moves, "opportunity_id")
+            new_deals = self.deals.combine(old_deals.unionByName(moves))
+            self.stages.add(_difference(_staged(new_deals), _staged(old_deals)), tag)
         if not self.deals.holds(tag):
             self.deals.add(moves, tag)
         self.records.add(changes, tag)
 
-    def _stage_moves(self, changes: DataFrame, moves: DataFrame) -> DataFrame:
-        touched = moves.select("opportunity_id").distinct()
-        parents = touched.select(F.lit("Opportunity").alias("object_name"), F.col("opportunity_id").alias("id"))
-        old_parents, old_deals = _look_up(self.records, parents, changes), _look_up(self.deals, touched, moves)
-        new_parents = self.records.combine(old_parents.unionByName(changes.where(F.col("object_name") == "Opportunity")))
-
-        def staged(deals: DataFrame, opportunities: DataFrame) -> DataFrame:
-            return deals.join(opportunities.select("opportunity_id", "stage_name"), "opportunity_id").drop("opportunity_id")
-
-        return _difference(staged(old_deals.unionByName(moves), new_parents), staged(old_deals, old_parents))
-
     def read(self) -> DataFrame:
         """The report as it stands: one row per stage that has opportunities."""
         columns = []
@@ -111,8 +121,3 @@ class LiveStageReport:
             columns.append(F.sum(F.when(own, F.col("records")).otherwise(0)).alias(count))
             columns.append(F.max(F.when(own, F.round(ledger_total("amount"), 2))).alias(value))
         return self.stages.read().groupBy("stage_name").agg(*columns).where(F.col("total_opportunities") > 0)
-
-
-def _look_up(table: StoredTable, keys: DataFrame, like: DataFrame) -> DataFrame:
-    """The stored rows with the given keys; none, with the columns of ``like``, before the first write."""
-    return materialize(table.read(broadcast_if_small(keys))) if table.exists() else like.limit(0)

@@ -13,6 +13,7 @@ from lakeworks.sources.stored_table import SUCCESS_FILE, StoredTable
 from lakeworks.sources.tables import write_parquet
 
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 # State lives on the executors' disks rather than in their heaps, and each batch uploads only its changes.
 STATE_SETTINGS = {
@@ -23,17 +24,21 @@ STATE_SETTINGS = {
 }
 
 
-def replay(table: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table's rows as a stream of about ``batches`` batches, to backfill a job that later follows live files.
+def replay(spark: SparkSession, path: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A Parquet table as a stream of several batches, to backfill a job that later follows live files.
 
-    The rows are copied into ``landing`` once; a restart finds them there.
+    A table of many files is read in place. One with too few to make ``batches`` is first cut up into
+    ``landing``, where a restart finds it again.
     """
-    spark = table.sparkSession
-    if not filesystem.exists(spark, join_path(landing, SUCCESS_FILE)):
-        files = batches * max(table.rdd.getNumPartitions(), 1)
-        write_parquet(table, landing, rows_per_file=ceil(table.count() / files))
-    files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", ceil(files / batches)).parquet(landing)
+    table = spark.read.parquet(path)
+    files = len(table.inputFiles())
+    if files < batches or filesystem.exists(spark, landing):
+        if not filesystem.exists(spark, join_path(landing, SUCCESS_FILE)):
+            pieces = batches * max(table.rdd.getNumPartitions(), 1)
+            write_parquet(table, landing, rows_per_file=ceil(table.count() / pieces))
+        path, files = landing, len(spark.read.schema(table.schema).parquet(landing).inputFiles())
+    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 @contextmanager

@@ -1,12 +1,13 @@
 """Skew-safe joins and running totals against their plain forms."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import broadcast_if_small, spread_join
+from lakeworks.operators.joins import lookup_join, salted_join, spread_join
 from lakeworks.operators.ordered import SLICE, asof_join, running_sum, slice_by_order
 from tests.support import assert_rows, rows_of
 
@@ -19,7 +20,7 @@ def test_a_spread_join_equals_the_plain_join(spark, how):
     parents = side("p", ["hot", "hot", "hot", "warm", "only_a", "none", None])
     first = side("a", ["hot"] * 30 + ["warm"] * 5 + ["only_a"] * 40 + ["stray", None, None, None])
     second = side("b", ["hot"] * 9 + ["warm"] * 3 + [None])
-    spread = spread_join([parents, first, second], "key", how, tile_rows=2, hot_keys=2)
+    spread = spread_join([parents, first, second], "key", how, tile_rows=4)
     assert_rows(spread, rows_of(parents.join(first, "key", how).join(second, "key", how)))
 
 
@@ -30,12 +31,21 @@ def test_a_spread_join_shares_a_hot_key_among_tasks(spark, no_broadcasts, many_s
     assert max(row["count"] for row in per_task) < 10_000
 
 
-@pytest.mark.parametrize(("limit", "join"), [("100000", "BroadcastHashJoin"), ("5000", "SortMergeJoin")])
-def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, settings, capsys, limit, join):
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_salted_join_keeps_every_row_and_shares_a_hot_key_among_tasks(spark, many_slices, hot_key):
+    many = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(hot_key)))
+    one = spark.range(2000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = rows_of(salted_join(many, one, ["key"], "left", per_task=50).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in joined).values()) < 750
+    assert_rows(joined, rows_of(many.join(one, "key", "left")))
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [("100000", False), ("5000", True)])
+def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, settings, capsys, limit, shuffles):
     settings("spark.lakeworks.broadcastBytes", limit)
     wide = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
-    spark.range(10**9).join(broadcast_if_small(wide), "id").explain()
-    assert join in capsys.readouterr().out
+    lookup_join(spark.range(10**9), wide, ["id"]).explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffles
 
 
 def test_slices_split_a_hot_key_and_running_sums_span_them(spark, many_slices):

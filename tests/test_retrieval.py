@@ -132,10 +132,9 @@ def test_indexing_a_directory_again_adds_only_what_is_missing(spark, tmp_path):
     assert_rows(index.refused.read().select("reason"), [("bad_length",)] * 6)
 
 
-def test_appending_the_same_passages_again_adds_nothing(spark, awkward_dir, tmp_path):
-    retrieval.load_passages(spark, awkward_dir, tmp_path)
-    again = retrieval.load_passages(spark, awkward_dir, tmp_path, reset=False)
-    assert_matches_sql(again, awkward_dir, retrieval_sql.LOADED_PASSAGES)
+def test_loading_passages_replaces_an_earlier_table(spark, awkward_dir, tmp_path):
+    retrieval.load_passages(spark, scale_dir("sf0.01"), tmp_path, appends=1)
+    assert_matches_sql(retrieval.load_passages(spark, awkward_dir, tmp_path), awkward_dir, retrieval_sql.LOADED_PASSAGES)
 
 
 def test_trained_centroids_have_settled(spark):
