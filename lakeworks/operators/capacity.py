@@ -1,7 +1,7 @@
 """Requests for devices set against what the fleet had free.
 
 A *job* is ``(job_id, host, submitted_at, priority, gpu_count)``; rows that share a ``job_id`` are copies.
-These are reports: each job is judged alone, nothing is reserved and no command is run.
+These are reports: each job is considered alone, nothing is reserved and no command is run.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,9 +39,9 @@ def place_jobs(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW)
         .when(F.size("idle") >= F.col("gpu_count"), "placed")
         .otherwise("requeued")
     )
-    judged = matched.withColumn("idle", idle_device_numbers(idle_below)).withColumn("status", status)
+    decided = matched.withColumn("idle", idle_device_numbers(idle_below)).withColumn("status", status)
     devices = F.array_join(F.slice("idle", 1, F.col("gpu_count")).cast("array<string>"), ",")
-    return judged.select(
+    return decided.select(
         "job_id", "host", "poll_id", "status", F.when(F.col("status") == "placed", devices).alias("devices")
     )
 

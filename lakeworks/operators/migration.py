@@ -107,6 +107,35 @@ def compare_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFram
     )
 
 
+def compare_contents(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Check a copy column by column, and row by row under the name ``*``, without joining or sorting it.
+
+    Each side is reduced to sums of hashes in one scan. Columns are paired by position, so renames do not matter.
+    """
+    if source.schema.simpleString() != target.toDF(*source.columns).schema.simpleString():
+        raise ValueError(f"the types differ: {source.schema.simpleString()} and {target.schema.simpleString()}")
+
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        values = [rows[position] for position in range(len(rows.columns))]
+        # The hash skips nulls, so a row is hashed together with where its nulls are.
+        whole_row = F.struct(*values, *(value.isNull() for value in values))
+        summaries = (
+            F.struct(F.count(value).alias("values"), F.sum(F.xxhash64(value).cast("decimal(38)")).alias("checksum"))
+            for value in (*values, whole_row)
+        )
+        by_name = F.map_from_arrays(F.lit([*target.columns, "*"]), F.array(*summaries))
+        return rows.agg(by_name.alias("digests")).select(F.explode("digests").alias("column_name", side))
+
+    both = digests(source, "source").unionByName(digests(target, "target"), allowMissingColumns=True)
+    paired = both.groupBy("column_name").agg(F.max("source").alias("source"), F.max("target").alias("target"))
+    return paired.select(
+        "column_name",
+        F.col("source.values").alias("source_values"),
+        F.col("target.values").alias("target_values"),
+        (F.col("source") == F.col("target")).alias("matched"),
+    )
+
+
 def file_census(spark: SparkSession, warehouse_path: str) -> DataFrame:
     """Rows, files and bytes in every folder of Parquet files under a warehouse, at any depth.
 

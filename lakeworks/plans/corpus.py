@@ -94,14 +94,24 @@ def classify_sentiment(spark: SparkSession, data_dir: str, model: ColumnModel |
     return texts.select("doc_id", classify(opening(F.col("text"))).alias("sentiment")).select("doc_id", "sentiment.*")
 
 
+def train_entity_tagger(spark: SparkSession, data_dir: str) -> SpanTagger:
+    """A tagger of entity mentions, learnt from the train split."""
+    return SpanTagger.fit(_labelled(spark, data_dir, "mentions"), "mentions")
+
+
+def train_role_tagger(spark: SparkSession, data_dir: str) -> SpanTagger:
+    """A tagger that labels noun phrases with their grammatical roles, learnt from the train split."""
+    return SpanTagger.fit(_labelled(spark, data_dir, "noun_phrases"), "noun_phrases", "role")
+
+
 def tag_entities(spark: SparkSession, data_dir: str, model: ColumnModel | None = None) -> DataFrame:
-    """Every document's mentions, by default from a tagger learnt on the train split."""
-    tagger = model or SpanTagger.fit(_labelled(spark, data_dir, "mentions"), "mentions")
+    """Every document's mentions of entities."""
+    tagger = model or train_entity_tagger(spark, data_dir)
     return _texts(spark, data_dir).select("doc_id", tagger(F.col("text")).alias("found"))
 
 
 def tag_key_phrases(spark: SparkSession, data_dir: str, model: ColumnModel | None = None) -> DataFrame:
     """Every document's subjects and objects, from a tagger that labels noun phrases with their roles."""
-    tagger = model or SpanTagger.fit(_labelled(spark, data_dir, "noun_phrases"), "noun_phrases", "role")
-    phrases = annotations.key_phrases(tagger(F.col("text")), "label")
-    return _texts(spark, data_dir).select("doc_id", F.transform(phrases, lambda span: span.dropFields("label")).alias("found"))
+    tagger = model or train_role_tagger(spark, data_dir)
+    phrases = F.transform(annotations.key_phrases(tagger(F.col("text")), "label"), lambda span: span.dropFields("label"))
+    return _texts(spark, data_dir).select("doc_id", phrases.alias("found"))

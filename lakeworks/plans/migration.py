@@ -1,12 +1,20 @@
 """Migration jobs: bounded exports, catalog loads and their checks."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.operators.migration import MAX_FILE_BYTES, TableMove, Warehouse, export_table, load_staged, migrate
+from lakeworks.operators.migration import (
+    MAX_FILE_BYTES,
+    TableMove,
+    Warehouse,
+    compare_contents,
+    export_table,
+    load_staged,
+    migrate,
+)
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.tables import read_table, table_path
 from lakeworks.sources.workspace import output_folder
@@ -32,6 +40,19 @@ def migrate_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     return migrate(_sales_moves(spark, data_dir), join_path(folder, "staging"), warehouse).drop("error")
 
 
+def verify_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Migrate the sales tables, then check every column's values, which equal row counts cannot vouch for."""
+    if failed := [row["table_name"] for row in migrate_tables(spark, data_dir, output_dir).collect() if not row["matched"]]:
+        raise RuntimeError(f"the migration of {failed} failed")
+    checks = (
+        compare_contents(read_table(spark, data_dir, name), spark.table(f"{NAMESPACE}.{name}")).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in SALES_TABLES
+    )
+    return reduce(DataFrame.unionByName, checks)
+
+
 def export_polls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_file_bytes: int = MAX_FILE_BYTES, runs: int = 2
 ) -> DataFrame:

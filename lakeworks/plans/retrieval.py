@@ -1,6 +1,7 @@
 """Retrieval jobs: chunking, embedding, vector tables, search and prompts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_vectors(read_table(spark, data_dir, "questions")).select("question_id", "question", "embedding")
 
 
+def _embedded_questions(spark: SparkSession, data_dir: str, embed: ColumnModel) -> DataFrame:
+    asked = read_table(spark, data_dir, "questions").where(F.col("file_id").isNull()).select("question_id", "question")
+    return materialize(retrieval.with_usable_embedding(asked, embed, "question"))
+
+
 def chunk_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as overlapping chunks of at most 500 characters."""
     return chunk_documents(_texts(spark, data_dir))
@@ -137,11 +143,21 @@ def retrieve_and_answer(
 
 def retrieve_from_text(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """For each question to the whole collection, the ``k`` nearest chunks of the raw documents."""
-
-    def embed(text):
-        return hashed_embedding(text, precision="double")
-
-    asked = read_table(spark, data_dir, "questions").where(F.col("file_id").isNull()).select("question_id", "question")
-    queries = materialize(retrieval.with_usable_embedding(asked, embed, "question"))
+    embed = partial(hashed_embedding, precision="double")
+    queries = _embedded_questions(spark, data_dir, embed)
     chunks = retrieval.with_usable_embedding(chunk_texts(spark, data_dir).drop("start_pos"), embed)
     return search_exact(queries, chunks, k, keys=["doc_id", "chunk_no"], decimals=DISTANCE_DECIMALS)
+
+
+def index_and_answer(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    embed: ColumnModel = hashed_embedding,
+    load_generator: LoadGenerator = load_quoter,
+) -> DataFrame:
+    """From raw text to answers: index the documents' chunks, and answer each question to the collection from them."""
+    index = VectorIndex(spark, output_folder(spark, output_dir), identity=["doc_id", "chunk_no"])
+    retrieval.index_documents(_texts(spark, data_dir), index, embed)
+    answers = retrieval.answer_from_index(_embedded_questions(spark, data_dir, embed), index, load_generator)
+    return answers.select("question_id", "question", "context", "response", "error")

@@ -20,6 +20,11 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_files").select("doc_id", "split_name", "text")
 
 
+def dataset_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of every text, and whether it was given or had to be drawn."""
+    return assign_splits(_corpus(spark, data_dir)).select("doc_id", "split", F.col("split_name").isNull().alias("drawn"))
+
+
 def tokenize_corpus(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every text's token ids, whole."""
     ids = Tokenizer.from_file(vocabulary).encode(F.col("text")).alias("token_ids")

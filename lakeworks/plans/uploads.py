@@ -1,13 +1,15 @@
 """Jobs over uploaded documents: their pages, images, analyses and the questions asked about them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.annotations import key_phrases
 from lakeworks.models.batch import ColumnModel
 from lakeworks.models.paged_json import page_images, page_texts, trailing_text
 from lakeworks.operators import document_questions, documents, images
 from lakeworks.operators.document_questions import SIMILARITY_THRESHOLD
-from lakeworks.plans.corpus import train_sentiment
+from lakeworks.plans.corpus import train_entity_tagger, train_role_tagger, train_sentiment
+from lakeworks.session import run_together
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.tables import read_table, spread, write_json, write_parquet
 from lakeworks.sources.workspace import materialize, output_folder
@@ -53,6 +55,17 @@ def analyze_files(
     )
 
 
+def analyze_files_with_taggers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same analysis with trained taggers: named people, places and the like, and subjects and objects as phrases."""
+    trainers = (train_sentiment, train_entity_tagger, train_role_tagger)
+    sentiment, entities, roles = run_together(spark, lambda train: train(spark, data_dir), trainers)
+
+    def phrases(text: Column) -> Column:
+        return key_phrases(roles(text), "label")["text"]
+
+    return analyze_files(spark, data_dir, output_dir, sentiment=sentiment, entities=entities, phrases=phrases)
+
+
 def ask_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: ColumnModel | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from lakeworks.operators import document_questions, documents
 from lakeworks.plans import corpus, uploads, uploads_sql
 from lakeworks.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, rows_of, scale_dir, table_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, scale_dir, table_rows, write_tables
 
 
 def test_every_file_is_loaded_or_has_an_error(spark, data_dir):
@@ -151,15 +151,26 @@ def test_every_model_of_the_analysis_can_be_replaced(spark, awkward_dir):
     assert_rows(analyses.drop("file_id"), [expected] * 10)
 
 
+def test_trained_taggers_give_an_analysis_named_entities_and_roles(spark, tmp_path):
+    rows = table_rows(scale_dir("sf0.01"), "text_files")
+    unseen = next(row for row in rows if row["split_name"] == "validation" and row["mentions"])
+    upload = (1, "unseen.pdf", json.dumps({"pages": [{"text": unseen["text"]}]}).encode())
+    data_dir = write_tables(tmp_path, {"text_files": [tuple(row.values()) for row in rows], "paged_files": [upload]})
+    analysis = uploads.analyze_files_with_taggers(spark, data_dir).first()
+    assert all(mention["text"] in analysis["entities"][mention["label"]] for mention in unseen["mentions"])
+    subjects = {phrase["text"] for phrase in unseen["noun_phrases"] if phrase["role"] == "nsubj"}
+    assert subjects <= set(analysis["key_phrases"])
+
+
 def held_out(labels):
     rows = table_rows(scale_dir("sf0.1"), "text_files")
     return {row["doc_id"]: row[labels] for row in rows if row["split_name"] == "validation" and row[labels] is not None}
 
 
 def test_sentiment_is_accurate_on_held_out_documents(spark):
-    truth, judged = held_out("sentiment"), rows_of(corpus.classify_sentiment(spark, scale_dir("sf0.1")))
-    assert all(0.5 <= row["score"] <= 1 for row in judged)
-    right = [row["label"] == truth[row["doc_id"]] for row in judged if row["doc_id"] in truth]
+    truth, predicted = held_out("sentiment"), rows_of(corpus.classify_sentiment(spark, scale_dir("sf0.1")))
+    assert all(0.5 <= row["score"] <= 1 for row in predicted)
+    right = [row["label"] == truth[row["doc_id"]] for row in predicted if row["doc_id"] in truth]
     assert len(right) > 100 and sum(right) >= 0.85 * len(right)
 
 

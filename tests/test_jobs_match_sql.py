@@ -17,6 +17,8 @@ from lakeworks.plans import (
     migration_sql,
     retrieval,
     retrieval_sql,
+    training,
+    training_sql,
     uploads,
     uploads_sql,
 )
@@ -62,6 +64,7 @@ STATED_JOBS = {
     corpus.count_known_entities: corpus_sql.KNOWN_ENTITY_COUNTS,
     corpus.entities_by_label: corpus_sql.ENTITIES_BY_LABEL,
     corpus.key_phrases_by_role: corpus_sql.KEY_PHRASES_BY_ROLE,
+    training.dataset_splits: training_sql.DATASET_SPLITS,
     inventory.resource_inventory: inventory_sql.RESOURCES,
     inventory.coverage: inventory_sql.COVERAGE,
     inventory.usage_by_service: inventory_sql.USAGE_BY_SERVICE,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.migration import (
     TableMove,
     Warehouse,
+    compare_contents,
     compare_counts,
     distribute_by,
     export_table,
@@ -65,6 +66,27 @@ def test_a_lost_row_shows_in_the_counts(spark):
     assert_rows(compare_counts(pairs), [("whole", 3, 3, 0, True), ("short", 3, 2, 1, False)])
 
 
+@pytest.mark.parametrize(
+    ("copied", "mismatched"),
+    [
+        ([(None, "x"), ("a", "b"), ("x", None), ("a", "b")], []),
+        ([("a", "b"), ("a", "B"), ("x", None), (None, "x")], ["*", "renamed"]),
+        ([("a", "b"), ("a", "b"), ("x", "x"), (None, None)], ["*"]),
+        ([("x", None), (None, "x")], ["*", "left", "renamed"]),
+    ],
+)
+def test_a_content_check_finds_altered_moved_and_lost_values(spark, copied, mismatched):
+    source = spark.createDataFrame([("a", "b"), ("a", "b"), ("x", None), (None, "x")], "left string, right string")
+    checks = rows_of(compare_contents(source, spark.createDataFrame(copied, "left string, renamed string")))
+    assert len(checks) == 3 and sorted(row["column_name"] for row in checks if not row["matched"]) == mismatched
+
+
+def test_migrated_tables_pass_the_content_check(spark):
+    checks = rows_of(migration.verify_migration(spark, scale_dir("sf0.001")))
+    assert all(row["matched"] and row["source_values"] for row in checks)
+    assert ("orders", "total_price") in {(row["table_name"], row["column_name"]) for row in checks}
+
+
 def test_the_census_counts_the_files_that_are_there(spark, tmp_path):
     root = tmp_path / "ware house"
     spark.range(10, numPartitions=2).withColumn("odd", F.col("id") % 2).write.partitionBy("odd").parquet(str(root / "split"))

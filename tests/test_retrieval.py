@@ -182,6 +182,12 @@ def test_a_failed_generation_is_recorded_for_its_question_alone(spark, awkward_d
     assert_rows(stored, [("1024", None)] * 5 + [(None, "ZeroDivisionError")])
 
 
+def test_raw_documents_are_indexed_and_quoted_in_answers(spark, awkward_dir):
+    answers = rows_of(retrieval.index_and_answer(spark, awkward_dir))
+    assert not any(row["error"] for row in answers)
+    assert {row["response"] for row in answers if "vendor" in row["question"]} == {"Was the good vendor paid?"}
+
+
 def test_the_prompt_template_can_be_replaced(spark, awkward_dir):
     for row in rows_of(retrieval.build_prompts(spark, awkward_dir, "{{{context}}} 5%")):
         assert row["prompt"] == "{" + row["context"] + "} 5%"
