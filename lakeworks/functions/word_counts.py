@@ -3,16 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeworks.functions.arrays import let
+from lakeworks.functions.arrays import array_sum, let, shifted
 from lakeworks.functions.text import words
 
 
 def _sum_of_squared_counts(ordered: Column) -> Column:
     run_ends = F.array_compact(F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i)))
-    squares = let(
-        run_ends, lambda ends: F.transform(ends, lambda end, i: F.pow(end - F.coalesce(F.get(ends, i - 1), F.lit(-1)), 2))
-    )
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    squares = let(run_ends, lambda ends: F.zip_with(ends, shifted(ends, 1, F.lit(-1)), lambda a, b: F.pow(a - b, 2)))
+    return array_sum(squares)
 
 
 def word_counts(text: Column) -> Column:

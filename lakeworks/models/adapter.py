@@ -14,6 +14,8 @@ from lakeworks.functions.tokens import IGNORED_LABEL
 SAMPLED_TOKENS = 128
 # The number of contexts whose exact normaliser is computed at a time.
 CONTEXTS_PER_STEP = 128
+# The decay rates of Adam's running moments.
+MEAN_DECAY, VARIANCE_DECAY = 0.9, 0.999
 
 
 class AdapterModel(Protocol):
@@ -73,14 +75,20 @@ class LowRankBigram:
             rivals = np.searchsorted(cumulative, random.random(SAMPLED_TOKENS) * cumulative[-1])
             rows, gradient = self._gradient(factors, *_next_token_pairs(labels), rivals, random)
             steps[rows] += 1
-            mean[rows] = 0.9 * mean[rows] + 0.1 * gradient
-            variance[rows] = 0.999 * variance[rows] + 0.001 * gradient**2
-            direction = mean[rows] / (1 - 0.9 ** steps[rows]) / (np.sqrt(variance[rows] / (1 - 0.999 ** steps[rows])) + 1e-8)
+            mean[rows] += (1 - MEAN_DECAY) * (gradient - mean[rows])
+            variance[rows] += (1 - VARIANCE_DECAY) * (gradient**2 - variance[rows])
+            deviation = np.sqrt(variance[rows] / (1 - VARIANCE_DECAY ** steps[rows])) + 1e-8
+            direction = mean[rows] / (1 - MEAN_DECAY ** steps[rows]) / deviation
             factors[rows] -= self.learning_rate * (direction + self.weight_decay * factors[rows])
         return factors.ravel()
 
     def _gradient(
-        self, factors: np.ndarray, context: np.ndarray, target: np.ndarray, rivals: np.ndarray, random: np.random.Generator
+        self,
+        factors: np.ndarray,
+        context: np.ndarray,
+        target: np.ndarray,
+        rivals: np.ndarray,
+        random: np.random.Generator,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a sampled softmax. The rivals are drawn from the base, which cancels its logits."""
         target, rivals = target + len(self.base), rivals + len(self.base)
@@ -109,3 +117,8 @@ class LowRankBigram:
             peak = logits.max(axis=1)
             total += uses[part] @ (peak + np.log(np.exp(logits - peak[:, None]).sum(axis=1)))
         return float(total), len(target)
+
+    def likeliest_after(self, weights: np.ndarray, token: int) -> int:
+        """The token that the model expects most after ``token``."""
+        down, up = weights.reshape(2, len(self.base), self.rank)
+        return int((self.base + self.alpha / self.rank * (up @ down[token])).argmax())

@@ -6,6 +6,7 @@ A generator takes a list of prompts and a limit on tokens, and returns one compl
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,13 @@ LoadGenerator = Callable[[], Generate]
 def load_quoter() -> Generate:
     """A generator that quotes the sentence before a prompt's ``Question:`` that shares most words with the question."""
 
+    def words(text: str) -> set[str]:
+        return set(re.findall(r"\w+", text.lower()))
+
     def quote(prompt: str, max_tokens: int) -> str:
         context, _, question = prompt.removeprefix("Context:").rpartition("Question:")
-        asked = set(re.findall(r"\w+", question.partition("\n\n")[0].lower()))
-        best = max(re.findall(SENTENCE, context), key=lambda text: len(asked & set(re.findall(r"\w+", text.lower()))), default="")
+        asked = words(question.partition("\n\n")[0])
+        best = max(re.findall(SENTENCE, context), key=lambda sentence: len(asked & words(sentence)), default="")
         # No token is shorter than a byte, so this many bytes are within the limit under any vocabulary.
         return best.strip().encode()[: max_tokens - 1].decode(errors="ignore")
 
@@ -33,10 +37,10 @@ def load_quoter() -> Generate:
 
 @dataclass(frozen=True)
 class BigramGenerator:
-    """Continues a prompt with the token that most often followed the last one, until it would repeat itself."""
+    """Continues a prompt with each token's likeliest ``successor``, until there is none or it would repeat itself."""
 
     tokenizer: Tokenizer
-    successors: dict[int, int]
+    successor: Callable[[int], int | None]
 
     @classmethod
     def fit(cls, documents: DataFrame, tokenizer: Tokenizer, column: str = "text") -> "BigramGenerator":
@@ -52,17 +56,16 @@ class BigramGenerator:
             .groupBy("token")
             .agg(F.max_by("successor", F.struct("count", "successor")))
         )
-        return cls(tokenizer, dict(following.take(tokenizer.size)))
+        return cls(tokenizer, dict(following.take(tokenizer.size)).get)
 
     def __call__(self) -> Generate:
         """Load the generator inside a task."""
-        processor = self.tokenizer.processor()
+        processor, successor = self.tokenizer.processor(), cache(self.successor)
 
         def complete(prompt: str, max_tokens: int) -> str:
-            known = [token for token in processor.encode(prompt) if token in self.successors]
-            token = known[-1] if known else self.tokenizer.start_id
-            completion: list[int] = []
-            while len(completion) < max_tokens and (token := self.successors.get(token)) not in (None, *completion):
+            known = (token for token in reversed(processor.encode(prompt)) if successor(token) is not None)
+            token, completion = next(known, self.tokenizer.start_id), []
+            while len(completion) < max_tokens and (token := successor(token)) not in (None, *completion):
                 completion.append(token)
             return processor.decode(completion) if completion else ""
 

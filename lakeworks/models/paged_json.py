@@ -19,7 +19,7 @@ PAGE_IMAGES_TYPE = "array<array<struct<ext:string, data:binary>>>"
 
 def _each_page(content: Column, page_type: str, extract: Callable[[Column], Column]) -> Column:
     pages = json_field(parse_utf8(content), "pages", f"array<{page_type}>")
-    fault = F.when(F.is_valid_utf8(content.cast("string")), "not a JSON object with a pages list").otherwise("not UTF-8")
+    fault = F.when(parse_utf8(content).isNull(), "not UTF-8").otherwise("not a JSON object with a pages list")
     return let(F.transform(pages, extract), lambda found: outcome(found, F.when(found.isNull(), fault)))
 
 

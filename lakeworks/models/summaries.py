@@ -15,8 +15,10 @@ MAX_WORDS = 130
 
 
 def _recurring(all_words: Column) -> Column:
-    repeats = let(F.sort_array(all_words), lambda ordered: F.filter(ordered, lambda word, i: word == F.get(ordered, i + 1)))
-    return F.array_except(repeats, F.lit(list(STOP_WORDS)))
+    def repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda word, i: word == F.get(ordered, i + 1))
+
+    return F.array_except(let(F.sort_array(all_words), repeats), F.lit(list(STOP_WORDS)))
 
 
 def _ranked_sentences(text: Column) -> Column:
@@ -48,7 +50,8 @@ def extractive_summary(text: Column, min_words: int = MIN_WORDS, max_words: int
 
     def choose(ranked: Column) -> Column:
         too_short = F.filter(running_sums(ranked["length"]), lambda total: total < min_words)
-        chosen = F.transform(F.slice(ranked, 1, F.size(too_short) + 1), lambda sentence: sentence.dropFields("sort_key"))
+        best = F.slice(ranked, 1, F.size(too_short) + 1)
+        chosen = F.transform(best, lambda sentence: sentence.dropFields("sort_key"))
         return F.array_join(F.sort_array(chosen)["text"], " ")
 
     leading_words = rf"(?U)\A\S++(?:\s++\S++){{0,{max_words - 1}}}+"

@@ -7,6 +7,7 @@ distinct token of a batch, which is about ten times faster than array lambdas.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +23,7 @@ from lakeworks.models.naive_bayes import EXAMPLE_BUCKET, FEATURE_BUCKETS, MAX_CL
 SPACED_TOKEN = r"(?U)\G[\s&&[^\n]]*+(?:[\p{L}\p{M}\p{Nd}]++(?:[-'@.][\p{L}\p{M}\p{Nd}]++)*+|\n++|\S)"
 SPANS_TYPE = "array<struct<start_pos:int, text:string, label:string>>"
 OUTSIDE, CONTINUES, BEGINS = "O", "I", "B-"
-DOCUMENTS_PER_STEP = 256
+DOCUMENTS_PER_STEP = 1024
 
 WORD, SHAPE, ENDING = range(3)
 # Each feature combines attributes of the tokens at these offsets from the one being classified.
@@ -108,13 +109,15 @@ class SpanTagger:
             return F.when(end.isNotNull() & label.isNotNull(), F.struct(start, end, label.alias("label")))
 
         labelled = documents.dropna(subset=["text", spans]).select(
-            find_all(F.col("text"), SPACED_TOKEN).alias("tokens"), F.array_compact(F.transform(spans, extent)).alias("spans")
+            find_all(F.col("text"), SPACED_TOKEN).alias("tokens"),
+            F.array_compact(F.transform(spans, extent)).alias("spans"),
         )
         labels = labelled.select(F.explode("spans.label")).distinct().take(MAX_CLASSES)
         classes = [OUTSIDE, CONTINUES, *sorted(BEGINS + label for (label,) in labels)]
 
         def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            steps = (pa.Table.from_batches([batch]).to_batches(DOCUMENTS_PER_STEP) for batch in batches)
+            for batch in chain.from_iterable(steps):
                 tokens = _Tokens(batch["tokens"])
                 numbers = tokens.classes_under(batch["spans"].to_pylist(), classes)
                 for buckets in (EXAMPLE_BUCKET, *tokens.features):
@@ -122,7 +125,8 @@ class SpanTagger:
                     bucket, number = np.divmod(pairs, len(classes))
                     yield pa.record_batch({"bucket": bucket, "label": pa.array(classes).take(number), "count": counts})
 
-        return cls(NaiveBayes.fit(labelled.mapInArrow(count_features, "bucket long, label string, count long"), classes))
+        occurrences = labelled.mapInArrow(count_features, "bucket long, label string, count long")
+        return cls(NaiveBayes.fit(occurrences, classes))
 
     def __call__(self, text: Column) -> Column:
         """The spans as ``struct<start_pos, text, label>``."""

@@ -13,7 +13,8 @@ from lakeworks.models.matrices import to_lists, to_matrix
 from lakeworks.operators.neighbors import closest, nearest_cells
 
 MAX_CELLS = 1024
-SEED_CANDIDATES_PER_CELL = 16
+SEED_CANDIDATES_PER_CELL = 32
+SEED_STEPS = 4
 
 
 def cell_count(vectors: int, max_cells: int = MAX_CELLS) -> int:
@@ -43,6 +44,16 @@ def assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return vectors.withColumn("cell", nearest_cells(F.col("embedding"), centroids, 1)[0])
 
 
+def _cell_sums(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each cell: how many of the points fall into it, their squared error and their sum."""
+    _, cells, distances = closest(points, centroids, 1)
+    order = np.argsort(cells)
+    filled, starts = np.unique(cells[order], return_index=True)
+    totals = np.zeros_like(centroids)
+    totals[filled] = [members.sum(axis=0) for members in np.split(points[order], starts[1:])]
+    return np.bincount(cells, minlength=len(centroids)), np.bincount(cells, distances, len(centroids)), totals
+
+
 def cell_statistics(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     """For each cell with members: their number, their ``squared_error`` and the ``total`` of their vectors.
 
@@ -50,17 +61,14 @@ def cell_statistics(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     """
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, errors, totals = np.zeros(len(centroids), np.int64), np.zeros(len(centroids)), np.zeros_like(centroids)
+        sums = None
         for batch in filter(len, batches):
-            points = to_matrix(batch["embedding"])
-            _, cells, distances = closest(points, centroids, 1)
-            order = np.argsort(cells)
-            present, starts = np.unique(cells[order], return_index=True)
-            totals[present] += np.add.reduceat(points[order], starts)
-            members += np.bincount(cells, minlength=len(centroids))
-            errors += np.bincount(cells, distances, len(centroids))
-        sums = {"cell": np.arange(len(centroids), dtype=np.int32), "members": members, "squared_error": errors}
-        yield pa.record_batch({**sums, "total": to_lists(totals)}).filter(members > 0)
+            more = _cell_sums(to_matrix(batch["embedding"]), centroids)
+            sums = more if sums is None else list(map(np.add, sums, more))
+        if sums is not None:
+            members, errors, totals = sums
+            columns = [np.arange(len(centroids), dtype=np.int32), members, errors, to_lists(totals)]
+            yield pa.record_batch(columns, ["cell", "members", "squared_error", "total"]).filter(members > 0)
 
     schema = "cell int, members bigint, squared_error double, total array<double>"
     return (
@@ -101,6 +109,21 @@ def _spread_seeds(candidates: np.ndarray, cells: int) -> np.ndarray:
     return candidates[chosen]
 
 
+def _first_centroids(candidates: np.ndarray, cells: int) -> np.ndarray:
+    """Seeds improved by a few k-means steps on the candidates, which saves passes over the whole table."""
+    centroids = _spread_seeds(candidates, cells)
+    for _ in range(SEED_STEPS):
+        members, _, totals = _cell_sums(candidates, centroids)
+        filled = members > 0
+        centroids[filled] = _storable(totals[filled] / members[filled, None])
+    return centroids
+
+
+def _storable(means: np.ndarray) -> np.ndarray:
+    """Centroids are stored in single precision, so they are trained at values that survive storage."""
+    return means.astype(np.float32)
+
+
 def train_centroids(
     vectors: DataFrame, max_cells: int = MAX_CELLS, tolerance: float = 0.01, max_passes: int = 50
 ) -> np.ndarray:
@@ -114,12 +137,11 @@ def train_centroids(
     if not total:
         return np.empty((0, 0))
     cells = cell_count(total, max_cells)
-    centroids = _spread_seeds(_seed_candidates(vectors, total, cells), cells)
+    centroids = _first_centroids(_seed_candidates(vectors, total, cells), cells)
     for _ in range(max_passes):
         sums = cell_statistics(vectors, centroids).toArrow()
         filled, members = sums["cell"].to_numpy(), sums["members"].to_numpy()
-        # Centroids are stored in single precision, so they are trained at values that survive storage.
-        means = (to_matrix(sums["total"]) / members[:, None]).astype(np.float32)
+        means = _storable(to_matrix(sums["total"]) / members[:, None])
         gain = members @ np.square(means - centroids[filled]).sum(axis=1)
         if gain <= tolerance * sums["squared_error"].to_numpy().sum():
             break

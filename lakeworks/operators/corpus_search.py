@@ -28,7 +28,8 @@ def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Ar
     """Lists of words as arrays of text, word and count, sorted by text, and the vocabulary that the words index."""
     encoded = texts.flatten().dictionary_encode()
     size = max(len(encoded.dictionary), 1)
-    pairs, counts = np.unique(pc.list_parent_indices(texts).to_numpy() * size + encoded.indices.to_numpy(), return_counts=True)
+    occurrences = pc.list_parent_indices(texts).to_numpy() * size + encoded.indices.to_numpy()
+    pairs, counts = np.unique(occurrences, return_counts=True)
     return pairs // size, pairs % size, counts.astype(np.float64), encoded.dictionary
 
 
@@ -49,7 +50,9 @@ class _QueryIndex:
         self.posting_queries, self.posting_weights = query[postings], weight[postings]
         self.posting_starts = np.searchsorted(word[postings], np.arange(len(self.vocabulary) + 1))
 
-    def _cosines(self, common: np.ndarray, texts: int, text: np.ndarray, word: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def _cosines(
+        self, common: np.ndarray, texts: int, text: np.ndarray, word: np.ndarray, weight: np.ndarray
+    ) -> np.ndarray:
         """The cosines of a block of texts with every query, flattened, in the precision of ``common``."""
         is_common = self.common_row[word] >= 0
         dense = np.zeros((texts, len(common)), common.dtype)

@@ -131,7 +131,12 @@ def rejected_records(records: DataFrame, declared: Declarations = DECLARED_OBJEC
         fault = fault.when(F.col("object_name") == name, _first_fault(fields))
     refused = records.withColumn("fault", once(fault)).dropna(subset="fault")
     return refused.select(
-        "response_id", "position", "object_name", _record_id().alias("id"), "fault.*", F.to_json("record").alias("record")
+        "response_id",
+        "position",
+        "object_name",
+        _record_id().alias("id"),
+        "fault.*",
+        F.to_json("record").alias("record"),
     )
 
 

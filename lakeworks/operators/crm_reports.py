@@ -44,7 +44,8 @@ def union_objects(objects: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _per_opportunity(children: DataFrame, amount: str, count: str) -> DataFrame:
-    return children.groupBy(F.col("opportunity_id").alias("id")).agg(F.count("*").alias(count), F.sum(amount).alias(amount))
+    totals = children.groupBy("opportunity_id").agg(F.count("*").alias(count), F.sum(amount).alias(amount))
+    return totals.withColumnRenamed("opportunity_id", "id")
 
 
 def stage_report(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame, net: bool = True) -> DataFrame:
@@ -76,7 +77,9 @@ def opportunity_detail(opportunities: DataFrame, quotes: DataFrame, orders: Data
         orders.select(F.col("id").alias("order_id"), "opportunity_id", "total_amount"),
     ]
     detail = spread_join(run_together(opportunities.sparkSession, materialize, sides), "opportunity_id", "left")
-    return detail.select("opportunity_id", "quote_id", "order_id", "stage_name", "amount", "total_price", "total_amount")
+    return detail.select(
+        "opportunity_id", "quote_id", "order_id", "stage_name", "amount", "total_price", "total_amount"
+    )
 
 
 def orphan_children(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame) -> DataFrame:
@@ -120,7 +123,8 @@ def stage_history(feed: DataFrame) -> DataFrame:
         .withColumn("old", F.max("new").over(earlier_fetches))
         .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
     )
-    moves = F.array_compact(F.array(F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1))))
+    enters, leaves = F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1))
+    moves = F.array_compact(F.array(enters, leaves))
     figures = ["total_opportunities", *ledger_columns("amount")]
     steps = (
         takeovers.select("fetch_no", F.inline(moves))

@@ -12,7 +12,7 @@ from lakeworks.functions.text import located_sentences, non_blank, sentences, wo
 from lakeworks.functions.vectors import cosine_similarity
 from lakeworks.functions.word_counts import word_count_cosine, word_counts
 from lakeworks.models.batch import ColumnModel
-from lakeworks.operators.joins import How, salted_join
+from lakeworks.operators.joins import How, fits_broadcast, salted_join
 
 SIMILARITY_THRESHOLD = 0.5
 SIMILARITY_DECIMALS = 6
@@ -20,6 +20,12 @@ QUESTIONS_PER_TASK = 500
 ANSWER_TYPE = "struct<answer:string, confidence:double, start_pos:int, end_pos:int>"
 
 
+def asked_files(files: DataFrame, questions: DataFrame) -> DataFrame:
+    """Leave out, before any is opened, the files that nobody asks about, provided that this takes no shuffle."""
+    asked = questions.select("file_id")
+    return files.join(F.broadcast(asked), "file_id", "left_semi") if fits_broadcast(asked) else files
+
+
 def _with_document(questions: DataFrame, documents: DataFrame, prepared: Column, how: How, per_task: int) -> DataFrame:
     """Add to each question its ``document``. A busy file is copied, so that its questions spread over tasks."""
     return salted_join(questions, documents.select("file_id", prepared.alias("document")), ["file_id"], how, per_task)
@@ -80,15 +86,22 @@ def search_documents(
     """
     vectors_of, cosine = (embed, cosine_similarity) if embed else (_word_count_vectors, word_count_cosine)
 
+    def sortable(hit: Column) -> Column:
+        return F.struct((-F.round(hit["cosine"], SIMILARITY_DECIMALS)).alias("sort_key"), hit["at"].alias("at"))
+
     def ranked_hits(query: Column) -> Column:
         def scored(vector: Column, position: Column) -> Column:
-            return F.struct((-F.round(cosine(query, vector), SIMILARITY_DECIMALS)).alias("sort_key"), position.alias("at"))
+            return F.struct(cosine(query, vector).alias("cosine"), position.alias("at"))
 
-        return F.sort_array(F.filter(F.transform("document.vectors", scored), lambda hit: -hit["sort_key"] > threshold))
+        # Rounding is slow, so it is kept for the sentences that can still pass.
+        lowest = threshold - 10.0**-SIMILARITY_DECIMALS
+        close = F.filter(F.transform("document.vectors", scored), lambda hit: hit["cosine"] > lowest)
+        return F.sort_array(F.filter(F.transform(close, sortable), lambda hit: -hit["sort_key"] > threshold))
 
     asked = questions.select("question_id", "file_id", "question").dropna()
     split = documents.withColumn("texts", sentences(F.col("text")))
-    paired = _with_document(asked, split, F.struct("texts", vectors_of(F.col("texts")).alias("vectors")), "inner", per_task)
+    prepared = F.struct("texts", vectors_of(F.col("texts")).alias("vectors"))
+    paired = _with_document(asked, split, prepared, "inner", per_task)
     hits = F.transform(
         let(vectors_of(F.array("question"))[0], ranked_hits),
         lambda hit: hit.withField("text", F.col("document.texts")[hit["at"]]),

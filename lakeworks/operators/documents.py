@@ -28,7 +28,11 @@ def check_folder(
 ) -> DataFrame:
     """Each matching file of a folder with its size and digest, and whether it can be read."""
     return open_files(read_binary_files(spark, folder, pattern), extractor).select(
-        "file_name", "n_bytes", F.sha2("content", 256).alias("sha256"), F.col("error").isNull().alias("readable"), "error"
+        "file_name",
+        "n_bytes",
+        F.sha2("content", 256).alias("sha256"),
+        F.col("error").isNull().alias("readable"),
+        "error",
     )
 
 

@@ -10,7 +10,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.vectors import sum_vectors
@@ -74,13 +74,23 @@ def evaluate(rows: DataFrame, model: AdapterModel, weights: np.ndarray) -> DataF
     )
 
 
+def epoch_checkpoint(spark: SparkSession, output_dir: str, epoch: int) -> StoredTable:
+    """Where the weights after an epoch are saved."""
+    return StoredTable(spark, join_path(output_dir, f"checkpoint-{epoch}"))
+
+
 def read_weights(checkpoint: StoredTable) -> np.ndarray:
     """The adapter weights of a checkpoint. Their size is fixed by the model, not by the data."""
     return checkpoint.read().toArrow().sort_by("block")["values"].combine_chunks().flatten().to_numpy()
 
 
 def finetune(
-    rows: DataFrame, model: AdapterModel, output_dir: str, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = 0
+    rows: DataFrame,
+    model: AdapterModel,
+    output_dir: str,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    seed: int = 0,
 ) -> DataFrame:
     """Train on the train split of prepared rows, saving a checkpoint and evaluating after each epoch.
 
@@ -93,7 +103,7 @@ def finetune(
     evaluated = history.read().count() if history.exists() else 0
     weights = model.initial_weights()
     for epoch in range(epochs + 1):
-        checkpoint = StoredTable(spark, join_path(output_dir, f"checkpoint-{epoch}"))
+        checkpoint = epoch_checkpoint(spark, output_dir, epoch)
         if epoch:
             if not checkpoint.exists():
                 checkpoint.replace(train_epoch(train, model, weights, epoch, batch_size, seed))

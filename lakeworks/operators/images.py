@@ -25,7 +25,8 @@ def extract_images(files: DataFrame, extractor: ColumnModel = page_images) -> Da
             lambda image, index: image.withField("page", position + 1).withField("image_index", index),
         )
 
-    entries = open_files(files, extractor).select("file_id", "error", F.flatten(F.transform("pages", placed)).alias("all"))
+    every_entry = F.flatten(F.transform("pages", placed)).alias("all")
+    entries = open_files(files, extractor).select("file_id", "error", every_entry)
     kept = F.coalesce(F.filter("all", lambda image: F.length(image["data"]) > 0), F.array())
     return entries.withColumn("images", kept).select(
         "file_id", "error", "images", F.coalesce(F.array_size("all") - F.size("images"), F.lit(0)).alias("skipped")

@@ -33,9 +33,9 @@ def parse_responses(responses: DataFrame, services: Services = SERVICES) -> Data
     return responses.withColumn("region", region).withColumn("entries", once(entries)).drop("payload")
 
 
-def distinct_pages(responses: DataFrame, services: Services = SERVICES) -> DataFrame:
-    """Each response once, parsed. Only reports that count listings need to pay for this shuffle."""
-    return parse_responses(responses.dropDuplicates(["response_id"]), services)
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once. Only reports that count listings need to pay for this shuffle."""
+    return pages.dropDuplicates(["response_id"])
 
 
 def listings(pages: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _listing() -> Column:
 
 
 def resources(pages: DataFrame) -> DataFrame:
-    """One row per resource and scan, as its last listing describes it."""
+    """One row per resource and scan, as its last listing describes it. ``times_listed`` needs distinct pages."""
     listed = listings(pages).groupBy(*RESOURCE).agg(F.max(_listing()).alias("last"), F.count("*").alias("times_listed"))
     return listed.select(*RESOURCE, "last.kind", "last.state", "times_listed")
 
@@ -72,7 +72,7 @@ def named_attributes(services: Services = SERVICES) -> Column:
 
 def usage_by_service(pages: DataFrame) -> DataFrame:
     """For each scan, the services that have resources: how many, and in which regions."""
-    distinct = listings(pages).groupBy(*RESOURCE).count()
+    distinct = listings(distinct_pages(pages)).groupBy(*RESOURCE).count()
     return distinct.groupBy(*SCAN, "service").agg(
         F.sum("count").alias("listed"),
         F.count("*").alias("resources"),
@@ -96,11 +96,12 @@ def state_counts(inventory: DataFrame) -> DataFrame:
 def coverage(pages: DataFrame, services: Services = SERVICES) -> DataFrame:
     """The outcome of every call that a scan should have made: each service in each region seen anywhere."""
     call = [*SCAN, "service", "region_name"]
+    sizes = distinct_pages(pages.select("response_id", *call, F.array_size("entries").alias("entries")))
     made = materialize(
-        pages.groupBy(*call).agg(
+        sizes.groupBy(*call).agg(
             F.count("*").alias("pages"),
             F.count_if(F.col("entries").isNull()).alias("bad_pages"),
-            F.sum(F.array_size("entries")).alias("entries"),
+            F.sum("entries").alias("entries"),
         )
     )
     each_service = F.explode(F.lit(list(services))).alias("service")

@@ -76,7 +76,8 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: How,
 
     def with_copies(side: DataFrame) -> DataFrame:
         # Structs are equal when their nulls are, so a null key is spread like any other.
-        return side.join(F.broadcast(hot), F.struct(*keys) == F.col("hot_key"), "left").drop("hot_key").fillna(1, "salt")
+        sized = side.join(F.broadcast(hot), F.struct(*keys) == F.col("hot_key"), "left")
+        return sized.drop("hot_key").fillna(1, "salt")
 
     asking = with_copies(many).withColumn("salt", F.pmod(F.hash(*many.columns), F.col("salt")))
     offered = with_copies(one).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salt") - 1)))

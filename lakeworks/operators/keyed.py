@@ -81,9 +81,11 @@ def upsert(
         .otherwise("updated")
     )
     applies = F.col("_action").isin("inserted", "updated")
-    merged = [F.when(applies, change[name]).otherwise(F.col(name)).alias(name) if name in taken else name for name in columns]
+    merged = paired.withColumn("_action", action).withColumns(
+        {name: F.when(applies, change[name]).otherwise(F.col(name)) for name in taken}
+    )
     audit = [F.col("_action").alias(action_column)] if action_column else []
-    return paired.withColumn("_action", action).select(*merged, *audit)
+    return merged.select(*columns, *audit)
 
 
 def merge_into(changes: DataFrame, table_name: str, keys: Sequence[str], sequence_by: Sequence[str] = ()) -> None:

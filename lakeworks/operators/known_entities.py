@@ -40,10 +40,11 @@ def count_mentions(documents: DataFrame, names: DataFrame) -> DataFrame:
     longest = names.agg(F.max(F.size(_atoms(F.col("name"))))).first()[0] or 0
 
     at, length = F.col("at"), F.col("length")
+    before, run = F.get("atoms", at - 1), F.slice("atoms", at + 1, longest + 1)
     places = (
         documents.select("doc_id", _atoms(F.col("text")).alias("atoms"))
         .select("doc_id", "atoms", F.posexplode_outer("atoms").alias("at", "atom"))
-        .select("doc_id", "atom", F.get("atoms", at - 1).alias("before"), F.slice("atoms", at + 1, longest + 1).alias("run"))
+        .select("doc_id", "atom", before.alias("before"), run.alias("run"))
     )
     counts = (
         lookup_join(places, openings, ["atom"])

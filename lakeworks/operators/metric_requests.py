@@ -88,7 +88,8 @@ def _rollup(data: Dataset, dimensions: list[str], shapes: DataFrame) -> DataFram
     )
     filters = [F.when(F.col("filtered")[i], F.col("texts")[i]) for i in range(len(dimensions))]
     labels = [
-        F.when(F.col("grouped")[i], F.concat_ws("=", F.lit(name), F.col("texts")[i])) for i, name in enumerate(dimensions)
+        F.when(F.col("grouped")[i], F.concat_ws("=", F.lit(name), F.col("texts")[i]))
+        for i, name in enumerate(dimensions)
     ]
     return (
         facts.select("second", "measure", "texts", F.inline("shapes"))
@@ -127,7 +128,8 @@ def _partial_results(requests: DataFrame, data: Dataset) -> DataFrame:
     )
     shape = ["grain", "grouped", "filtered"]
     shapes = lookups.groupBy(*shape).agg(F.min("block").alias("first_block"), F.max("block").alias("last_block"))
-    return lookups.join(_rollup(data, dimensions, shapes), [*shape, "block", "filters"]).drop(*shape, "block", "filters")
+    cell = [*shape, "block", "filters"]
+    return lookups.join(_rollup(data, dimensions, shapes), cell).drop(*cell)
 
 
 def answer_requests(validated: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lakeworks.models.matrices import positions_in_runs, to_lists, to_matrix
 from lakeworks.operators.probing import probe
@@ -28,7 +28,9 @@ def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
     return np.sort(order[positions_in_runs(kinds[order]) < k])
 
 
-def _shortlists(points: np.ndarray, targets: np.ndarray, k: int, margin: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _shortlists(
+    points: np.ndarray, targets: np.ndarray, k: int, margin: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of point and target positions that hold every target within ``margin`` of a point's ``k`` nearest.
 
     They come from a fast matrix product, with an allowance for the most that its rounding can be off.
@@ -43,7 +45,8 @@ def _shortlists(points: np.ndarray, targets: np.ndarray, k: int, margin: float)
         scores += offsets
         kth = scores.min(axis=1) if k == 1 else np.partition(scores, k - 1, axis=1)[:, k - 1]
         slack = relative_error * (10 * point_norms[start : start + step] + 2 * np.abs(kth)) + 1 / SINGLE_PRECISION_NORM
-        point, target = np.divmod(np.flatnonzero(scores <= (kth + slack + margin).astype(precision)[:, None]), len(targets))
+        bars = (kth + slack + margin).astype(precision)
+        point, target = np.divmod(np.flatnonzero(scores <= bars[:, None]), len(targets))
         yield point + start, target
 
 
@@ -56,7 +59,8 @@ def closest(
     """
     contenders = _first_copies(targets, k)
     found = []
-    for point, place in _shortlists(points, targets[contenders], min(k, len(targets)), 0 if decimals is None else 10.0**-decimals):
+    margin = 0 if decimals is None else 10.0**-decimals
+    for point, place in _shortlists(points, targets[contenders], min(k, len(targets)), margin):
         target = contenders[place]
         pieces = np.array_split(np.arange(len(point)), 1 + 16 * len(point) * points.shape[1] // BLOCK_CELLS)
         distance = np.concatenate([np.square(points[point[at]] - targets[target[at]]).sum(axis=1) for at in pieces])
@@ -105,7 +109,8 @@ class _BestOfTask:
                 point, target, distance = closest(points[askers], vectors[members], self.k, self.decimals)
                 found.append((askers[point], members[target], distance))
             query, row, distance = map(np.concatenate, zip(*found))
-            hits = rows.select(self.kept).take(row).append_column("distance", [distance]).append_column("query", [query])
+            hits = rows.select(self.kept).take(row)
+            hits = hits.append_column("distance", [distance]).append_column("query", [query])
             best = self._first_k(hits if best is None else pa.concat_tables([best, hits]))
         if best is not None:
             query_keys = queries[self.query_key].take(best["query"])
@@ -136,9 +141,9 @@ def search_cells(
     columns and the ``distance``, rounded to ``decimals`` if given. Ties go to the lowest ``keys``.
     """
     kept = [name for name in vectors.columns if name != "embedding"]
-    fields = [queries.schema[query_key], *(vectors.schema[name] for name in kept), StructField("distance", DoubleType())]
+    schema = StructType([queries.schema[query_key], *vectors.select(*kept).schema]).add("distance", "double")
     matcher = _BestOfTask(query_key, keys, kept, k, decimals)
-    hits = probe(vectors, queries.select(query_key, "embedding", "cells"), matcher, StructType(fields))
+    hits = probe(vectors, queries.select(query_key, "embedding", "cells"), matcher, schema)
     return top_k_per_query(hits, [query_key], ["distance", *keys], k).select(query_key, "rank", *kept, "distance")
 
 

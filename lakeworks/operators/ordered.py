@@ -78,5 +78,5 @@ def asof_join(
     order = [sort("at"), F.col("ask").isNotNull()]
     timeline = slice_by_order(offers.unionByName(asks, allowMissingColumns=True), *keys, *order, F.hash("ask", "offer"))
     matched = _running(timeline, "nearest", F.col("offer"), keys, order, aggregate, merge)
-    answered = matched.where(F.col("ask").isNotNull())
-    return answered.withColumn("nearest", F.when(F.col("at").isNotNull(), F.col("nearest"))).select("ask.*", "nearest.*")
+    answered = matched.withColumn("nearest", F.when(F.col("at").isNotNull(), F.col("nearest")))
+    return answered.dropna(subset="ask").select("ask.*", "nearest.*")

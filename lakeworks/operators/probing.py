@@ -28,7 +28,8 @@ def probe(rows: DataFrame, probes: DataFrame, matcher: Matcher, schema: StructTy
     table = probes.toArrow()
     probed_cells = table["cells"].combine_chunks().flatten().unique().to_pylist()
     shared = rows.sparkSession.sparkContext.broadcast(table)
-    return rows.where(F.col("cell").isin(probed_cells)).mapInArrow(lambda batches: matcher(shared.value, batches), schema)
+    probed = rows.where(F.col("cell").isin(probed_cells))
+    return probed.mapInArrow(lambda batches: matcher(shared.value, batches), schema)
 
 
 def _probe_in_tiles(rows: DataFrame, probes: DataFrame, matcher: Matcher, schema: StructType | str) -> DataFrame:

@@ -102,10 +102,11 @@ def recall_by_probes(
     Distances inside a cell are exact, so a true neighbour is found if and only if its cell is probed. One
     exact search therefore scores every setting.
     """
-    placed = materialize(assign_cells(vectors.select("pk", "embedding"), centroids).withColumnRenamed("cell", "home"))
+    placed = assign_cells(vectors.select("pk", "embedding"), centroids).withColumnRenamed("cell", "home")
     probed = nearest_cells(F.col("embedding"), centroids, max(settings))
     probes = materialize(queries.select("question_id", "embedding", probed.alias("probed")))
     homes = search_exact(probes, placed, k).groupBy("question_id").agg(F.collect_list("home").alias("homes"))
+    # One entry per centroid, however many passages there are.
     cell_sizes = placed.groupBy("home").count().agg(F.map_from_entries(F.collect_list(F.struct("home", "count"))))
 
     within = F.slice("probed", 1, F.col("nprobe"))

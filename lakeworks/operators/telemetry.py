@@ -32,12 +32,14 @@ def device_lines() -> Column:
 
 def _number(field: Column) -> Column:
     # The cast skips ASCII white space by itself, which is cheaper than stripping every field.
-    return F.when(field.rlike(r"(?U)\A\s*+[0-9]{1,9}+\s*+\z"), F.coalesce(field.try_cast("int"), strip(field).try_cast("int")))
+    value = F.coalesce(field.try_cast("int"), strip(field).try_cast("int"))
+    return F.when(field.rlike(r"(?U)\A\s*+[0-9]{1,9}+\s*+\z"), value)
 
 
 def idle_flags(idle_below: int = IDLE_BELOW) -> Column:
     """Whether each device of the current poll is idle. One whose utilization is unreadable is not."""
-    return F.transform(device_lines(), lambda line: (_number(F.substring_index(line, ",", 1)) < idle_below).eqNullSafe(True))
+    utilizations = F.transform(device_lines(), lambda line: _number(F.substring_index(line, ",", 1)))
+    return F.transform(utilizations, lambda utilization: (utilization < idle_below).eqNullSafe(True))
 
 
 def idle_device_numbers(idle_below: int = IDLE_BELOW) -> Column:
@@ -85,7 +87,8 @@ def idle_spells(polls: DataFrame, idle_below: int = IDLE_BELOW) -> DataFrame:
     newest_first = [F.desc(name) for name in POLL_ORDER]
     flagged = polls.select("host", *POLL_ORDER, idle_flags(idle_below).alias("flags")).distinct()
     readings = slice_by_order(flagged, "host", *newest_first).select("*", F.posexplode("flags").alias("device", "idle"))
-    counted = running_sum(readings, "later_interruptions", (~F.col("idle")).cast("int"), ["host", "device"], newest_first)
+    interrupts = (~F.col("idle")).cast("int")
+    counted = running_sum(readings, "later_interruptions", interrupts, ["host", "device"], newest_first)
     spells = (
         counted.where("idle")
         .groupBy("host", "device", "later_interruptions")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.vectors import VECTOR_WIDTH, all_finite, has_width
-from lakeworks.operators.clustering import assign_cells, centroid_matrix, centroid_rows, train_centroids
+from lakeworks.operators.clustering import MAX_CELLS, assign_cells, centroid_matrix, centroid_rows, train_centroids
 from lakeworks.operators.neighbors import TOP_K, nearest_cells, search_cells
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.stored_table import StoredTable
@@ -115,7 +115,9 @@ class VectorIndex(VectorTable):
         self.store_centroids(np.empty((0, 0)))
 
     def store_centroids(self, centroids: np.ndarray) -> None:
-        """Set the centroids that later appends and searches use."""
+        """Set the centroids that later appends and searches use. Every task gets a copy, so their number is limited."""
+        if len(centroids) > MAX_CELLS:
+            raise ValueError(f"an index has at most {MAX_CELLS} cells")
         self.centroid_table.replace(centroid_rows(self.spark, centroids).coalesce(1))
 
     def build(self, vectors: DataFrame, centroids: np.ndarray | None = None) -> None:

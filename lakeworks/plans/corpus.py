@@ -61,7 +61,8 @@ def find_candidate_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of words between stop words and punctuation."""
     each = F.posexplode(located_candidate_phrases(F.col("text"))).alias("phrase_no", "found")
     phrase, n_words = F.col("found.text").alias("phrase"), F.size(F.split("found.text", " ")).alias("n_words")
-    return _texts(spark, data_dir).select("doc_id", each).select("doc_id", "phrase_no", "found.start_pos", phrase, n_words)
+    phrases = _texts(spark, data_dir).select("doc_id", each)
+    return phrases.select("doc_id", "phrase_no", "found.start_pos", phrase, n_words)
 
 
 def count_known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +114,6 @@ def tag_entities(spark: SparkSession, data_dir: str, model: ColumnModel | None =
 def tag_key_phrases(spark: SparkSession, data_dir: str, model: ColumnModel | None = None) -> DataFrame:
     """Every document's subjects and objects, from a tagger that labels noun phrases with their roles."""
     tagger = model or train_role_tagger(spark, data_dir)
-    phrases = F.transform(annotations.key_phrases(tagger(F.col("text")), "label"), lambda span: span.dropFields("label"))
-    return _texts(spark, data_dir).select("doc_id", phrases.alias("found"))
+    phrases = annotations.key_phrases(tagger(F.col("text")), "label")
+    found = F.transform(phrases, lambda span: span.dropFields("label"))
+    return _texts(spark, data_dir).select("doc_id", found.alias("found"))

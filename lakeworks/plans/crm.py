@@ -76,7 +76,8 @@ def infer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current quotes, then set the table back to the full extract."""
-    store, quotes = ObjectStore(spark, output_folder(spark, output_dir)), read_table(spark, data_dir, "crm_quotes")
+    quotes = read_table(spark, data_dir, "crm_quotes")
+    store = ObjectStore(spark, output_folder(spark, output_dir))
     store.load({"Quote": current_rows(quotes)})
     store.load({"Quote": full_extract(quotes)})
     return store.read("Quote").drop("record_no", "fetch_no")
@@ -84,15 +85,18 @@ def snapshot_overwrite(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def recent_changes(spark: SparkSession, data_dir: str, days: float = 7, as_of: datetime = AS_OF) -> DataFrame:
     """Every delivered version of an opportunity, quote or order that was modified in the last ``days``."""
-    recent = {name: modified_since(feed, days, as_of) for name, feed in _feeds(spark, data_dir).items()}
-    return crm_reports.union_objects(
-        {name: rows.select("record_no", "id", _shared_column(rows, "name"), "last_modified") for name, rows in recent.items()}
-    )
+
+    def recent(feed: DataFrame) -> DataFrame:
+        name = _shared_column(feed, "name")
+        return modified_since(feed, days, as_of).select("record_no", "id", name, "last_modified")
+
+    return crm_reports.union_objects({name: recent(feed) for name, feed in _feeds(spark, data_dir).items()})
 
 
 def upsert_by_arrival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored opportunities after applying the fetches as they came, with ambiguous changes quarantined."""
-    store, feed = ObjectStore(spark, output_folder(spark, output_dir)), read_table(spark, data_dir, "crm_opportunities")
+    feed = read_table(spark, data_dir, "crm_opportunities")
+    store = ObjectStore(spark, output_folder(spark, output_dir))
     table, refused = apply_in_arrival_order(feed, KEY, "fetch_no", ignore=["record_no"])
     store.quarantine("Opportunity").replace(refused)
     store.load({"Opportunity": table})
@@ -101,7 +105,8 @@ def upsert_by_arrival(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def upsert_by_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored orders after merging all changes that are not older than them, with what happened to each."""
-    store, feed = ObjectStore(spark, output_folder(spark, output_dir)), read_table(spark, data_dir, "crm_orders")
+    feed = read_table(spark, data_dir, "crm_orders")
+    store = ObjectStore(spark, output_folder(spark, output_dir))
     store.load({"Order": full_extract(feed).drop("record_no", "fetch_no")})
     store.merge("Order", current_rows(change_sets(feed)), ["last_modified"], action_column="action")
     return store.read("Order")
@@ -111,7 +116,8 @@ def upsert_some_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: tuple[str, ...] = ("name",)
 ) -> DataFrame:
     """The stored opportunities after merging only the given ``columns`` of their changes."""
-    store, feed = ObjectStore(spark, output_folder(spark, output_dir)), read_table(spark, data_dir, "crm_opportunities")
+    feed = read_table(spark, data_dir, "crm_opportunities")
+    store = ObjectStore(spark, output_folder(spark, output_dir))
     store.load({"Opportunity": full_extract(feed).drop("record_no", "fetch_no")})
     store.merge("Opportunity", current_rows(change_sets(feed)), ["last_modified"], update_columns=columns)
     return store.read("Opportunity")
@@ -163,8 +169,14 @@ def stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store accounts, contacts, opportunities and orders, and sum them up per account in SQL."""
-    store, records = ObjectStore(spark, output_folder(spark, output_dir)), crm_ingest.unwrap_pages(_pages(spark, data_dir))
-    from_pages = {name: crm_ingest.typed_records(records, name) for name in ("Account", "Contact")}
-    from_feeds = {name: current_rows(read_table(spark, data_dir, FEED_TABLES[name])) for name in ("Opportunity", "Order")}
-    store.load(from_pages | from_feeds)
+    records = crm_ingest.unwrap_pages(_pages(spark, data_dir))
+    store = ObjectStore(spark, output_folder(spark, output_dir))
+    store.load(
+        {
+            "Account": crm_ingest.typed_records(records, "Account"),
+            "Contact": crm_ingest.typed_records(records, "Contact"),
+            "Opportunity": current_rows(read_table(spark, data_dir, "crm_opportunities")),
+            "Order": current_rows(read_table(spark, data_dir, "crm_orders")),
+        }
+    )
     return crm_reports.account_summary(store)

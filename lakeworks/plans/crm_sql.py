@@ -159,13 +159,15 @@ FROM kept
 
 REJECTED_RECORDS = f"""
 WITH {_RECORDS}
-SELECT response_id, position, object_name, id, fault[1] AS field, fault[2] AS reason FROM checked WHERE fault IS NOT NULL
+SELECT response_id, position, object_name, id, fault[1] AS field, fault[2] AS reason
+FROM checked WHERE fault IS NOT NULL
 UNION ALL SELECT response_id, -1, object_name, NULL, NULL, 'bad_page' FROM page WHERE records IS NULL
 """
 
 INFERRED_SCHEMAS = f"""
 WITH {_RECORDS},
-other AS (SELECT *, count(*) OVER (PARTITION BY object_name) AS records FROM record ANTI JOIN declared USING (object_name)),
+other AS (SELECT *, count(*) OVER (PARTITION BY object_name) AS records
+          FROM record ANTI JOIN declared USING (object_name)),
 cell AS (SELECT object_name, records, field, nullif(json_type(r -> field), 'NULL') AS kind, r ->> field AS text
          FROM (SELECT *, unnest(json_keys(r)) AS field FROM other))
 SELECT object_name, field,

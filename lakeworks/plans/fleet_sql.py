@@ -26,7 +26,8 @@ job AS (SELECT DISTINCT job_id, host, submitted_at, priority, coalesce(gpu_count
 seen AS (SELECT poll_id, poll.host, poll.polled_at, count(device) AS devices,
                 coalesce(list(device ORDER BY device) FILTER (utilization < 50), []) AS idle
          FROM poll LEFT JOIN reading USING (poll_id) GROUP BY ALL),
-latest AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY host ORDER BY polled_at DESC, poll_id DESC) = 1)"""
+latest AS (SELECT * FROM seen
+           QUALIFY row_number() OVER (PARTITION BY host ORDER BY polled_at DESC, poll_id DESC) = 1)"""
 
 PARSED_READINGS = f"WITH {READINGS} SELECT * FROM reading"
 

@@ -10,20 +10,24 @@ from lakeworks.sources.workspace import materialize, output_folder
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cloud_responses")
+    return spread(read_table(spark, data_dir, "cloud_responses"))
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.parse_responses(_responses(spark, data_dir))
 
 
 def resource_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the resources of every scan with a folder per service, and the failed calls beside them."""
     folder = output_folder(spark, output_dir)
-    pages = materialize(inventory.distinct_pages(_responses(spark, data_dir)))
+    pages = materialize(inventory.distinct_pages(_pages(spark, data_dir)))
     write_parquet(inventory.failed_calls(pages), join_path(folder, "errors"))
     return write_parquet(inventory.resources(pages), join_path(folder, "resources"), ["service"])
 
 
 def json_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the resources as JSON with a folder per service, each under its service's own field names."""
-    resources = inventory.resources(inventory.parse_responses(spread(_responses(spark, data_dir))))
+    resources = inventory.resources(_pages(spark, data_dir))
     report = resources.select(*inventory.RESOURCE, inventory.named_attributes().alias("document"))
     written = write_json(report, join_path(output_folder(spark, output_dir), "report"), ["service"])
     return written.withColumn("document", F.to_json("document"))
@@ -31,20 +35,20 @@ def json_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each call of each scan succeeded, found nothing, failed or was never made."""
-    return inventory.coverage(inventory.distinct_pages(_responses(spark, data_dir)))
+    return inventory.coverage(_pages(spark, data_dir))
 
 
 def usage_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which services each account used in each scan, how heavily and where."""
-    return inventory.usage_by_service(inventory.distinct_pages(_responses(spark, data_dir)))
+    return inventory.usage_by_service(_pages(spark, data_dir))
 
 
 def state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources in every account's latest scan, counted by service, region, kind and state."""
-    pages = inventory.parse_responses(inventory.latest_scans(spread(_responses(spark, data_dir))))
+    pages = inventory.parse_responses(inventory.latest_scans(_responses(spark, data_dir)))
     return inventory.state_counts(inventory.resources(pages))
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What appeared, vanished or changed between consecutive scans."""
-    return inventory.changes(inventory.parse_responses(spread(_responses(spark, data_dir))))
+    return inventory.changes(_pages(spark, data_dir))

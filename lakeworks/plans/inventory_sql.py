@@ -52,7 +52,8 @@ FROM listing GROUP BY ALL
 STATE_COUNTS = f"""
 WITH {LISTINGS}
 SELECT service, region, kind, state, count(*) AS resources, count(DISTINCT cloud_account) AS accounts
-FROM resource WHERE scan_no = (SELECT max(scan_no) FROM cloud_responses r WHERE r.cloud_account = resource.cloud_account)
+FROM resource
+WHERE scan_no = (SELECT max(scan_no) FROM cloud_responses r WHERE r.cloud_account = resource.cloud_account)
 GROUP BY ALL
 """
 

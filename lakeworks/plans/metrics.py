@@ -24,10 +24,11 @@ def event_datasets(events: DataFrame) -> dict[str, Dataset]:
 
 def _served_datasets(spark: SparkSession, data_dir: str) -> dict[str, Dataset]:
     jobs = read_table(spark, data_dir, "gpu_jobs").drop("host", "command").distinct()
-    orders = current_rows(read_table(spark, data_dir, "crm_orders"), "effective_date", "total_amount", "status", "account_id")
+    order_feed = read_table(spark, data_dir, "crm_orders")
+    orders = current_rows(order_feed, "effective_date", "total_amount", "status", "account_id")
     return {
-        "gpu_jobs": Dataset(jobs, time="submitted_at", measure="gpu_count", dimensions=["team", "priority"]),
-        "crm_orders": Dataset(orders, time="effective_date", measure="total_amount", dimensions=["status", "account_id"]),
+        "gpu_jobs": Dataset(jobs, "submitted_at", "gpu_count", dimensions=["team", "priority"]),
+        "crm_orders": Dataset(orders, "effective_date", "total_amount", dimensions=["status", "account_id"]),
     }
 
 

@@ -42,19 +42,23 @@ def migrate_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def verify_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate the sales tables, then check every column's values, which equal row counts cannot vouch for."""
-    if failed := [row["table_name"] for row in migrate_tables(spark, data_dir, output_dir).collect() if not row["matched"]]:
+    report = migrate_tables(spark, data_dir, output_dir).take(len(SALES_TABLES))
+    if failed := [row["table_name"] for row in report if not row["matched"]]:
         raise RuntimeError(f"the migration of {failed} failed")
-    checks = (
-        compare_contents(read_table(spark, data_dir, name), spark.table(f"{NAMESPACE}.{name}")).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in SALES_TABLES
-    )
-    return reduce(DataFrame.unionByName, checks)
+
+    def check(name: str) -> DataFrame:
+        columns = compare_contents(read_table(spark, data_dir, name), spark.table(f"{NAMESPACE}.{name}"))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(check, SALES_TABLES))
 
 
 def export_polls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_file_bytes: int = MAX_FILE_BYTES, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+    runs: int = 2,
 ) -> DataFrame:
     """Export the polls as files of bounded size, and list every exported row with its file.
 
@@ -62,7 +66,8 @@ def export_polls(
     """
     polls, folder = read_table(spark, data_dir, "gpu_polls"), join_path(output_folder(spark, output_dir), "gpu_polls")
     *_, exported = (export_table(polls, folder, max_file_bytes) for _ in range(runs))
-    return exported.withColumns({"export_file": F.col("_metadata.file_name"), "file_bytes": F.col("_metadata.file_size")})
+    file = F.col("_metadata")
+    return exported.withColumns({"export_file": file["file_name"], "file_bytes": file["file_size"]})
 
 
 def load_staged_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:

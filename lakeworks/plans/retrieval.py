@@ -75,12 +75,16 @@ def reindex_edited_files(spark: SparkSession, data_dir: str, output_dir: str | N
     """Index each text file's first version, then replace the chunks of the files edited since."""
     version = F.struct("modified_at", "doc_id", "text")
     versions = read_table(spark, data_dir, "text_files").where(F.col("file_name").endswith(".txt"))
-    files = materialize(versions.groupBy("file_name").agg(F.min(version).alias("first"), F.max(version).alias("last")))
-    edited = files.where(F.col("first.doc_id") != F.col("last.doc_id"))
+    ends = versions.groupBy("file_name").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    files = materialize(ends.withColumn("last", F.nullif("last", "first")))
+
+    def documents(end: str) -> DataFrame:
+        replaced = F.lit(end == "last").alias("replaced")
+        return files.dropna(subset=end).select("file_name", f"{end}.doc_id", f"{end}.text", replaced)
 
     table = VectorTable(spark, output_folder(spark, output_dir), identity=["file_name", "chunk_no"])
-    retrieval.index_documents(files.select("file_name", "first.doc_id", "first.text", F.lit(False).alias("replaced")), table)
-    retrieval.reindex_documents(edited.select("file_name", "last.doc_id", "last.text", F.lit(True).alias("replaced")), table)
+    retrieval.index_documents(documents("first"), table)
+    retrieval.reindex_documents(documents("last"), table)
     return table.read().select("file_name", "chunk_no", "doc_id", "text", "embedding", "replaced")
 
 
@@ -118,7 +122,8 @@ def search_index(
 def recall_by_probes(spark: SparkSession, data_dir: str, settings: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:
     """How recall and work grow with the number of cells probed."""
     passages = _passages(spark, data_dir)
-    return retrieval.recall_by_probes(_questions(spark, data_dir), passages, clustering.leading_vectors(passages), settings)
+    centroids = clustering.leading_vectors(passages)
+    return retrieval.recall_by_probes(_questions(spark, data_dir), passages, centroids, settings)
 
 
 def build_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEMPLATE) -> DataFrame:

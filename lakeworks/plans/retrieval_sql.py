@@ -48,8 +48,9 @@ probe AS (SELECT question_id, cell,
 candidate AS (SELECT nprobe, question_id, pk,
                      row_number() OVER (PARTITION BY nprobe, question_id ORDER BY measured.distance, pk) AS place
               FROM setting JOIN probe ON turn <= nprobe JOIN placed USING (cell) JOIN measured USING (question_id, pk))
-SELECT nprobe, (SELECT count(*) FROM query) AS questions, count(place) AS candidates, (SELECT count(*) FROM hit) AS wanted,
-       count(rank) FILTER (place <= 3) AS found, count(rank) FILTER (place <= 3) / nullif((SELECT count(*) FROM hit), 0) AS recall
+SELECT nprobe, (SELECT count(*) FROM query) AS questions, count(place) AS candidates,
+       (SELECT count(*) FROM hit) AS wanted, count(rank) FILTER (place <= 3) AS found,
+       count(rank) FILTER (place <= 3) / nullif((SELECT count(*) FROM hit), 0) AS recall
 FROM setting LEFT JOIN candidate USING (nprobe) LEFT JOIN hit USING (question_id, pk) GROUP BY nprobe
 """
 
@@ -57,7 +58,8 @@ LOADED_PASSAGES = f"""
 SELECT pk, CASE WHEN text IS NULL THEN 'no_text' WHEN length(text) > 65535 THEN 'text_too_long'
                 WHEN len(embedding) IS DISTINCT FROM 384 THEN 'bad_length' WHEN {_FINITE_VALUES} < 384 THEN 'bad_value'
                 ELSE 'stored' END AS status, (status = 'stored')::BIGINT AS stored_rows,
-       CASE WHEN status = 'stored' THEN list_sum(list_transform(embedding, lambda value: value::DOUBLE ** 2)) END AS squared_norm
+       CASE WHEN status = 'stored'
+            THEN list_sum(list_transform(embedding, lambda value: value::DOUBLE ** 2)) END AS squared_norm
 FROM passage_vectors
 """
 

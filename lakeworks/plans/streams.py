@@ -90,7 +90,8 @@ def index_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     """A vector index of the chunks of a stream of documents."""
     run = _Run(spark, data_dir, output_dir)
     index = VectorIndex(spark, run.table, identity=["doc_id", "chunk_no"])
-    index_arriving_documents(run.stream("text_files").select("doc_id", "text"), index, run.checkpoint).awaitTermination()
+    documents = run.stream("text_files").select("doc_id", "text")
+    index_arriving_documents(documents, index, run.checkpoint).awaitTermination()
     return index.read().select("doc_id", "chunk_no", "pk", "text", "embedding", "cell")
 
 

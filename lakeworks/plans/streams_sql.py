@@ -9,7 +9,8 @@ CURRENT_QUOTES = f"SELECT * EXCLUDE (record_no, fetch_no), record_no FROM {newes
 
 ROUNDED_STAGE_REPORT = f"""
 SELECT * REPLACE (round(total_opportunity_amount, 2) AS total_opportunity_amount,
-                  round(total_quote_value, 2) AS total_quote_value, round(total_order_revenue, 2) AS total_order_revenue)
+                  round(total_quote_value, 2) AS total_quote_value,
+                  round(total_order_revenue, 2) AS total_order_revenue)
 FROM ({STAGE_REPORT_NET})
 """
 

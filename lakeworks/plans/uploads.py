@@ -56,7 +56,7 @@ def analyze_files(
 
 
 def analyze_files_with_taggers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The same analysis with trained taggers: named people, places and the like, and subjects and objects as phrases."""
+    """The same analysis with trained taggers, which find named entities, and subjects and objects as phrases."""
     trainers = (train_sentiment, train_entity_tagger, train_role_tagger)
     sentiment, entities, roles = run_together(spark, lambda train: train(spark, data_dir), trainers)
 
@@ -66,11 +66,21 @@ def analyze_files_with_taggers(spark: SparkSession, data_dir: str, output_dir: s
     return analyze_files(spark, data_dir, output_dir, sentiment=sentiment, entities=entities, phrases=phrases)
 
 
+def _questions_and_documents(spark: SparkSession, data_dir: str, extractor: ColumnModel) -> tuple[DataFrame, DataFrame]:
+    questions = read_table(spark, data_dir, "questions")
+    files = document_questions.asked_files(_files(spark, data_dir), questions)
+    return questions, documents.load_documents(files, extractor)
+
+
 def ask_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: ColumnModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extractor: ColumnModel = page_texts,
+    model: ColumnModel | None = None,
 ) -> DataFrame:
     """Answer each question about a file from that file, and write the answers as JSON."""
-    answers = document_questions.answer_questions(read_table(spark, data_dir, "questions"), load_files(spark, data_dir), model)
+    answers = document_questions.answer_questions(*_questions_and_documents(spark, data_dir, extractor), model)
     return write_json(answers, join_path(output_folder(spark, output_dir), "answers"))
 
 
@@ -78,12 +88,12 @@ def search_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    extractor: ColumnModel = page_texts,
     threshold: float = SIMILARITY_THRESHOLD,
     embed: ColumnModel | None = None,
 ) -> DataFrame:
     """Find the sentences of its file that resemble each question, and write the hits as JSON."""
-    questions = read_table(spark, data_dir, "questions")
-    hits = document_questions.search_documents(questions, load_files(spark, data_dir), threshold, embed)
+    hits = document_questions.search_documents(*_questions_and_documents(spark, data_dir, extractor), threshold, embed)
     return write_json(hits, join_path(output_folder(spark, output_dir), "hits"))
 
 

@@ -9,7 +9,8 @@ opened AS (SELECT file_id, CASE WHEN json_valid(body) THEN
 
 _PAGES = f"""{OPENED_FILES},
 sheet AS (SELECT file_id, generate_subscripts(pages, 1)::INT AS page, unnest(pages) AS body FROM opened),
-document AS (SELECT file_id, count(page)::INT AS n_pages, coalesce(string_agg(body ->> 'text', '' ORDER BY page), '') AS text
+document AS (SELECT file_id, count(page)::INT AS n_pages,
+                    coalesce(string_agg(body ->> 'text', '' ORDER BY page), '') AS text
              FROM opened LEFT JOIN sheet USING (file_id) WHERE pages IS NOT NULL GROUP BY file_id)"""
 
 LOADED_FILES = f"""
@@ -26,7 +27,8 @@ UNION ALL SELECT file_id, 0, NULL, false FROM opened WHERE pages IS NULL
 
 BEST_ANSWERS = f"""
 WITH {_PAGES}, sentence AS {sentences_of("document", "file_id")},
-asked AS (SELECT question_id, file_id, list_distinct({words_of("question")}) AS words FROM questions WHERE file_id IS NOT NULL),
+asked AS (SELECT question_id, file_id, list_distinct({words_of("question")}) AS words
+          FROM questions WHERE file_id IS NOT NULL),
 best AS (SELECT question_id, text AS answer, len(list_intersect(words, {words_of("text")})) / len(words) AS confidence,
                 start_pos, (start_pos + length(text))::INT AS end_pos
          FROM asked JOIN sentence USING (file_id) WHERE list_has_any(words, {words_of("text")})
@@ -59,7 +61,8 @@ image AS (SELECT *, sha256(data) AS digest, if({stripped("legible")} <> '', legi
 
 IMAGE_COUNTS = f"""
 WITH {_IMAGES}
-SELECT file_id, pages IS NOT NULL AS readable, count(data)::INT AS n_images, count(DISTINCT data)::INT AS distinct_images,
+SELECT file_id, pages IS NOT NULL AS readable, count(data)::INT AS n_images,
+       count(DISTINCT data)::INT AS distinct_images,
        coalesce(sum(octet_length(data)), 0)::BIGINT AS image_bytes, (count(page) - count(data))::INT AS skipped
 FROM opened LEFT JOIN entry USING (file_id) GROUP BY ALL
 """
@@ -73,7 +76,8 @@ FROM image GROUP BY ALL
 
 HARVESTED_IMAGES = f"""
 WITH {_IMAGES},
-numbered AS (SELECT *, (row_number() OVER (PARTITION BY file_id ORDER BY page, image_index) - 1)::INT AS image_no FROM image)
+numbered AS (SELECT *, (row_number() OVER (PARTITION BY file_id ORDER BY page, image_index) - 1)::INT AS image_no
+             FROM image)
 SELECT file_id, image_no, page, image_index, 'image_' || image_no || '.' || coalesce(ext, 'bin') AS image_name,
        octet_length(data)::INT AS n_bytes, digest AS sha256, text
 FROM numbered

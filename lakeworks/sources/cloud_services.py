@@ -48,7 +48,8 @@ class Service:
 
         def uniform(entry: Column) -> Column:
             absent = F.lit(None).cast("string")
-            return F.struct(*((found.of(entry) if found else absent).alias(name) for name, found in self._columns().items()))
+            values = {name: found.of(entry) if found else absent for name, found in self._columns().items()}
+            return F.struct(*(value.alias(name) for name, value in values.items()))
 
         return F.transform(listed, uniform)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 FETCH_ROWS = 10_000
 
 
-def range_options(column: str, low: object, high: object, rows: int, rows_per_task: int) -> dict[str, str]:
+def _range_options(column: str, low: object, high: object, rows: int, rows_per_task: int) -> dict[str, str]:
     """Reader options that cut ``column`` into ranges of about ``rows_per_task`` rows; none if it has no values."""
     if low is None:
         return {}
@@ -34,4 +34,4 @@ def read_jdbc_table(
 
     bounds = f"SELECT min({split_column}) AS lo, max({split_column}) AS hi, count(*) AS n FROM {table}"
     low, high, rows = reader().option("query", bounds).load().first()
-    return reader().options(dbtable=table, **range_options(split_column, low, high, rows, rows_per_task)).load()
+    return reader().options(dbtable=table, **_range_options(split_column, low, high, rows, rows_per_task)).load()

@@ -1,6 +1,6 @@
 """CRM tables and the stage report, kept current from change feeds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,20 +41,32 @@ def _summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
-def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
-    return new.unionByName(old.withColumns({name: -F.col(name) for name in FIGURES}))
+def _before_and_after(table: StoredTable, incoming: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
+    """The stored rows that ``incoming`` touches, once as they were and once, marked ``after``, together with it."""
+    after = incoming.withColumn("after", F.lit(True))
+    if not table.exists():
+        return after
+    touched = incoming.select(*keys)
+    stored = table.read(F.broadcast(touched) if small else touched)
+    return after.unionByName(stored.withColumn("after", F.explode(F.lit([False, True]))))
 
 
-def _booked(records: DataFrame) -> DataFrame:
+def _difference(states: DataFrame) -> DataFrame:
+    """Figures whose sum is the state after less the state before."""
+    return states.withColumns({name: F.expr(f"if(after, {name}, -{name})") for name in FIGURES}).drop("after")
+
+
+def _deal_moves(records: DataFrame) -> DataFrame:
+    current = latest_per_key(records, [*RECORD_KEY, "after"], VERSION_ORDER).dropna(subset="opportunity_id")
     entry = ledger_entry("amount", F.col("amount"))
-    return records.dropna(subset="opportunity_id").select(*DEAL_KEY, F.lit(1).alias("records"), *entry)
+    return _difference(current.select(*DEAL_KEY, "after", F.lit(1).alias("records"), *entry))
 
 
-def _staged(deals: DataFrame) -> DataFrame:
-    """The totals of the opportunities that exist, each under its opportunity's stage."""
+def _stage_moves(deals: DataFrame) -> DataFrame:
     own_stage = F.when((F.col("object_name") == "Opportunity") & (F.col("records") > 0), F.struct("stage_name"))
-    placed = deals.withColumn("parent", F.max(own_stage).over(Window.partitionBy("opportunity_id")))
-    return placed.dropna(subset="parent").select("parent.stage_name", "object_name", *FIGURES)
+    parent = F.max(own_stage).over(Window.partitionBy("opportunity_id", "after"))
+    placed = _summed_by(*DEAL_KEY, "after")(deals.repartition("opportunity_id")).withColumn("parent", parent)
+    return _difference(placed.dropna(subset="parent").select("parent.stage_name", "object_name", "after", *FIGURES))
 
 
 class LiveStageReport:
@@ -73,13 +85,19 @@ class LiveStageReport:
         self.stages = StoredTable(spark, join_path(path, "stages"), _summed_by("stage_name", "object_name"))
 
     def follow(
-        self, opportunities: DataFrame, quotes: DataFrame, orders: DataFrame, checkpoint: str, interval: str | None = None
+        self,
+        opportunities: DataFrame,
+        quotes: DataFrame,
+        orders: DataFrame,
+        checkpoint: str,
+        interval: str | None = None,
     ) -> StreamingQuery:
         """Start applying the three change streams."""
         shared, no_stage = ["id", *VERSION_ORDER], F.lit(None).cast("string").alias("stage_name")
+        own_id = F.col("id").alias("opportunity_id")
         changes = union_objects(
             {
-                "Opportunity": opportunities.select(*shared, F.col("id").alias("opportunity_id"), "stage_name", "amount"),
+                "Opportunity": opportunities.select(*shared, own_id, "stage_name", "amount"),
                 "Quote": quotes.select(*shared, "opportunity_id", no_stage, F.col("total_price").alias("amount")),
                 "Order": orders.select(*shared, "opportunity_id", no_stage, F.col("total_amount").alias("amount")),
             }
@@ -93,22 +111,12 @@ class LiveStageReport:
         changes = materialize(self.records.combine(changes))
         # A change touches at most two opportunities, so this one measurement bounds both sets of keys.
         small = fits_broadcast(changes)
-
-        def stored(table: StoredTable, incoming: DataFrame, *keys: str) -> DataFrame:
-            if not table.exists():
-                return incoming.limit(0)
-            wanted = incoming.select(*keys)
-            return materialize(table.read(F.broadcast(wanted) if small else wanted))
-
-        old_records = stored(self.records, changes, *RECORD_KEY)
-        new_records = self.records.combine(old_records.unionByName(changes))
-        moves = materialize(self.deals.combine(_difference(_booked(new_records), _booked(old_records))))
+        records = _before_and_after(self.records, changes, RECORD_KEY, small)
+        moves = materialize(self.deals.combine(_deal_moves(records)))
 
         # Each table is written before those it is computed from, so a replay still finds their earlier state.
         if not self.stages.holds(tag):
-            old_deals = stored(self.deals, moves, "opportunity_id")
-            new_deals = self.deals.combine(old_deals.unionByName(moves))
-            self.stages.add(_difference(_staged(new_deals), _staged(old_deals)), tag)
+            self.stages.add(_stage_moves(_before_and_after(self.deals, moves, ["opportunity_id"], small)), tag)
         if not self.deals.holds(tag):
             self.deals.add(moves, tag)
         self.records.add(changes, tag)

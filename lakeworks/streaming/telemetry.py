@@ -37,7 +37,9 @@ class HourlyLoad:
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("host", "device").agg(F.max("latest").alias("latest"), F.max("last_busy_at").alias("last_busy_at"))
+    return states.groupBy("host", "device").agg(
+        F.max("latest").alias("latest"), F.max("last_busy_at").alias("last_busy_at")
+    )
 
 
 class DeviceStates:

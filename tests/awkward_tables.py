@@ -25,7 +25,9 @@ def _feeds(draw: random.Random) -> dict[str, list[tuple]]:
         return draw.choice([None, 0.0, -12.5, 100.25, 0.1, 7e5])
 
     stages = ["Open", "open", "Open ", "", None]
-    opportunities = feed(deals, lambda: (draw.choice(["x", None]), amount(), draw.choice(stages), at(5), draw.choice(accounts)))
+    opportunities = feed(
+        deals, lambda: (draw.choice(["x", None]), amount(), draw.choice(stages), at(5), draw.choice(accounts))
+    )
     opportunities += [
         (100, "nan", None, NAN, "Unsure", None, None, at(1), 0),
         (101, "nan", None, 5.0, "Unsure", None, None, at(3), 2),
@@ -34,7 +36,9 @@ def _feeds(draw: random.Random) -> dict[str, list[tuple]]:
     ]
     return {
         "crm_opportunities": opportunities,
-        "crm_quotes": feed([f"q{n}" for n in range(25)], lambda: ("Q", draw.choice(parents), amount(), None, at(9), None)),
+        "crm_quotes": feed(
+            [f"q{n}" for n in range(25)], lambda: ("Q", draw.choice(parents), amount(), None, at(9), None)
+        ),
         "crm_orders": feed(
             [f"o{n}" for n in range(25)],
             lambda: (
@@ -56,11 +60,23 @@ def _crm_responses() -> list[tuple]:
     bodies = [
         ("Account", page({"Id": "acc1", "Name": "One", "AnnualRevenue": "12.5"}, {"Id": "acc2", "Industry": "Oil"})),
         ("Account", page({"Id": "acc1", "Name": "Uno"}, {"Id": "acc1", "Name": "Eins", "AnnualRevenue": 1e21})),
-        ("Account", page({"Id": "acc2", "AnnualRevenue": "NaN"}, {"Id": "acc3", "AnnualRevenue": "1\n"}, {"id": "low"})),
+        (
+            "Account",
+            page({"Id": "acc2", "AnnualRevenue": "NaN"}, {"Id": "acc3", "AnnualRevenue": "1\n"}, {"id": "low"}),
+        ),
         ("Contact", page({"Id": "c1", "LastName": "Ünal", "AccountId": "acc1"}, {"Id": "c2", "AccountId": "ACC1"})),
-        ("Opportunity", page({"Id": "", "Amount": "x"}, {"Id": None}, None, {"Id": "p", "Amount": "01", "CloseDate": "x"})),
-        ("Opportunity", page({"Id": "p", "CloseDate": "2023-02-29"}, {"Id": "P", "CloseDate": "2024-02-29", "Amount": -0.5})),
-        ("Quote", page({"Id": "q", "IsSyncing": "TRUE"}, {"Id": "q", "IsSyncing": 1}, {"Id": "r", "IsSyncing": "false"})),
+        (
+            "Opportunity",
+            page({"Id": "", "Amount": "x"}, {"Id": None}, None, {"Id": "p", "Amount": "01", "CloseDate": "x"}),
+        ),
+        (
+            "Opportunity",
+            page({"Id": "p", "CloseDate": "2023-02-29"}, {"Id": "P", "CloseDate": "2024-02-29", "Amount": -0.5}),
+        ),
+        (
+            "Quote",
+            page({"Id": "q", "IsSyncing": "TRUE"}, {"Id": "q", "IsSyncing": 1}, {"Id": "r", "IsSyncing": "false"}),
+        ),
         ("Quote", page({"Id": "s", "TotalPrice": True}, {"Id": "t", "TotalPrice": "1e3", "AccountId": "undeclared"})),
         ("Order", page()),
         ("Order", page({"Id": "whole"}, {"Id": "cut"})[:-9]),
@@ -99,10 +115,20 @@ def _text_files() -> list[tuple]:
         ("x" * 1024, None, None),
         ("a " * 499 + "\n" + "b" * 499 + " " + "c" * 500, None, None),
     ]
-    file_names = ["a.txt", "a.txt", "b c.txt", "b c.txt", "d.txt", "e.txt", "f.txt", "g.TXT", "h.txt", "i.txt", "i.txt", "j.md"]
+    file_names = [
+        "a.txt", "a.txt", "b c.txt", "b c.txt", "d.txt", "e.txt", "f.txt", "g.TXT", "h.txt", "i.txt", "i.txt", "j.md"
+    ]
     splits = ["train", "train", "validation", "train", "validation", None, None, "test", None, "train", None, None]
     return [
-        (number, file_names[number], at(1 + number // 4), splits[number], text, ["POSITIVE", "NEGATIVE"][number % 2], *labels)
+        (
+            number,
+            file_names[number],
+            at(1 + number // 4),
+            splits[number],
+            text,
+            ["POSITIVE", "NEGATIVE"][number % 2],
+            *labels,
+        )
         for number, (text, *labels) in enumerate(texts)
     ]
 
@@ -118,7 +144,9 @@ def _paged_files() -> list[tuple]:
     broken = [{"ext": "png", "data": data} for data in (None, "", "not base64!", "QUJD=", "QQ")]
     unusual = [image(b"no zero", None), image(b"\xe2\0\xff\xfe", "../up"), image(b"x\0 \n", "gz"), image(b"\0")]
     contents = [
-        file({"text": "🙂 The red fox jum", "images": [logo, *broken, logo]}, {"text": "ps. The red fox. A red red hen!"}),
+        file(
+            {"text": "🙂 The red fox jum", "images": [logo, *broken, logo]}, {"text": "ps. The red fox. A red red hen!"}
+        ),
         file({"text": None}, {}, {"text": " \n", "images": [None, *unusual, {**logo, "ext": "jpeg"}]}),
         file(),
         file({"text": "?!."}),
@@ -160,7 +188,9 @@ def _cloud_responses(draw: random.Random) -> list[tuple]:
         return draw.choice([{**full, "State": {"Name": draw.choice(["on", "off"])}}, full, {"State": {}}, None])
 
     payloads = {
-        "EC2": lambda: {"Reservations": [{"Instances": [instance(), instance()]}, {}, None, {"Instances": [instance()]}]},
+        "EC2": lambda: {
+            "Reservations": [{"Instances": [instance(), instance()]}, {}, None, {"Instances": [instance()]}]
+        },
         "S3": lambda: {"Buckets": [{"Name": name} for name in draw.sample(["a", "b", "", None], 2)]},
         "EKS": lambda: {"clusters": draw.choices(["k", "K", None], k=draw.randint(0, 3))},
         "CloudWatch": lambda: {"MetricAlarms": [{"AlarmName": "z", "StateValue": draw.choice(["OK", None])}]},
@@ -170,7 +200,9 @@ def _cloud_responses(draw: random.Random) -> list[tuple]:
     for number in range(130):
         service = draw.choice(list(payloads))
         whole = json.dumps(payloads[service]())
-        payload = draw.choice([whole] * 25 + [None, whole[:-1], f"[{whole}]", "{}", '{"Buckets": null, "clusters": "k"}'])
+        payload = draw.choice(
+            [whole] * 25 + [None, whole[:-1], f"[{whole}]", "{}", '{"Buckets": null, "clusters": "k"}']
+        )
         scan = draw.choice([("one", 1), ("one", 2), ("one", 9), ("two", 2)])
         region, error = draw.choice(["north", "south"]), None if payload else "denied"
         rows.append((number, *scan, service, region, at(draw.randint(1, 9)), payload, error))
@@ -178,11 +210,23 @@ def _cloud_responses(draw: random.Random) -> list[tuple]:
 
 
 def _fleet(draw: random.Random) -> dict[str, list[tuple]]:
-    lines = ["0, 1, 9", "49,20,9", "50, 1, 9", " 7 ,\t2,3\r", "100, 5, 9, extra", "[N/A], 1, 9", "12.5, -1, 1234567890", "", "3"]
+    lines = [
+        "0, 1, 9",
+        "49,20,9",
+        "50, 1, 9",
+        " 7 ,\t2,3\r",
+        "100, 5, 9, extra",
+        "[N/A], 1, 9",
+        "12.5, -1, 1234567890",
+        "",
+        "3",
+    ]
     hosts = ["hot", "hot", "hot", "Hot", "é", "z"]
 
     def output() -> str | None:
-        return draw.choice(["\n".join(draw.choices(lines, k=draw.randint(1, 4))) + "\n"] * 8 + [None, " \n", "\n\n007, ٣, 9"])
+        return draw.choice(
+            ["\n".join(draw.choices(lines, k=draw.randint(1, 4))) + "\n"] * 8 + [None, " \n", "\n\n007, ٣, 9"]
+        )
 
     def moment() -> datetime:
         return at(4, draw.randint(0, 3), draw.choice([0, 30]))
@@ -237,7 +281,10 @@ def _metric_requests() -> list[tuple]:
         *(("gpu_jobs", every, dimensions, march) for dimensions in dimension_lists),
         *(("gpu_jobs", every, [], time_range) for time_range in ranges),
         *(("gpu_jobs", metrics, [], march) for metrics in (None, [], ["sum", None], ["Sum"])),
-        *((dataset, every, [("status", "*")], "2024-03-04/2024-03-20") for dataset in ("crm_orders", "CRM_orders", None)),
+        *(
+            (dataset, every, [("status", "*")], "2024-03-04/2024-03-20")
+            for dataset in ("crm_orders", "CRM_orders", None)
+        ),
     ]
     return [(number, *request) for number, request in enumerate(requests)]
 
@@ -247,7 +294,14 @@ def _events(draw: random.Random) -> list[tuple]:
     times = [start, end, start - timedelta(microseconds=1), end - timedelta(microseconds=1), None]
     values = [1.5, -2.0, 9.0, None, NAN, INFINITY]
     rows = [
-        (n % 40, draw.choice(times), draw.choice([1, 2, None]), draw.choice(["buy", "Buy", None]), draw.choice(values), None)
+        (
+            n % 40,
+            draw.choice(times),
+            draw.choice([1, 2, None]),
+            draw.choice(["buy", "Buy", None]),
+            draw.choice(values),
+            None,
+        )
         for n in range(80)
     ]
     return [*rows, (99, start, None, "unmeasured", NAN, None)]

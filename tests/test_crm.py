@@ -32,7 +32,12 @@ def test_an_upsert_by_sequence_ignores_late_changes_and_keeps_other_columns(spar
     partial = spark.createDataFrame(changes, "id string, value int, version int")
     assert_rows(
         upsert(table, partial, ["id"], ["version"], ["value"], "action"),
-        [("a", 1, "x", 5, "stale"), ("b", None, "y", 5, "updated"), ("c", 3, "z", 5, "untouched"), ("d", 6, None, 0, "inserted")],
+        [
+            ("a", 1, "x", 5, "stale"),
+            ("b", None, "y", 5, "updated"),
+            ("c", 3, "z", 5, "untouched"),
+            ("d", 6, None, 0, "inserted"),
+        ],
     )
 
 
@@ -74,8 +79,12 @@ def test_an_ambiguous_fetch_is_refused_and_the_earlier_row_stays(spark):
 
 @pytest.mark.parametrize(("net", "sums"), [(False, (600.0, 90.0, 14.0)), (True, (100.0, 30.0, 7.0))])
 def test_gross_amounts_repeat_and_net_amounts_do_not(spark, net, sums):
-    deals = spark.createDataFrame([("a", "Won", 100.0), ("b", None, None)], "id string, stage_name string, amount double")
-    quotes = spark.createDataFrame([("a", 10.0), ("a", 20.0), ("gone", 5.0)], "opportunity_id string, total_price double")
+    deals = spark.createDataFrame(
+        [("a", "Won", 100.0), ("b", None, None)], "id string, stage_name string, amount double"
+    )
+    quotes = spark.createDataFrame(
+        [("a", 10.0), ("a", 20.0), ("gone", 5.0)], "opportunity_id string, total_price double"
+    )
     orders = spark.createDataFrame([("a", 3.0), ("a", 4.0), ("a", None)], "opportunity_id string, total_amount double")
     expected = [("Won", 1, sums[0], 2, sums[1], 3, sums[2]), (None, 1, None, 0, None, 0, None)]
     assert_rows(stage_report(deals, quotes, orders, net), expected)

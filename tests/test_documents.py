@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-from itertools import combinations
 
 import pytest
 import regex
@@ -27,10 +26,16 @@ def test_every_file_is_loaded_or_has_an_error(spark, data_dir):
 
 
 def test_an_extractor_that_raises_spoils_only_its_file(spark):
-    lines = guarded_model(lambda: lambda contents: [content.decode().splitlines() for content in contents], PAGE_TEXTS_TYPE)
-    files = spark.createDataFrame([(1, b"ab\n\nc"), (2, b"\xff"), (3, None), (4, b"")], "file_id long, content binary").coalesce(1)
+    lines = guarded_model(
+        lambda: lambda contents: [content.decode().splitlines() for content in contents], PAGE_TEXTS_TYPE
+    )
+    files = spark.createDataFrame(
+        [(1, b"ab\n\nc"), (2, b"\xff"), (3, None), (4, b"")], "file_id long, content binary"
+    ).coalesce(1)
     loaded = documents.load_documents(files, lines).select("n_pages", "text", F.substring_index("error", ":", 1))
-    expected = [(3, "abc", None), (None, None, "UnicodeDecodeError"), (None, None, "the file has no content"), (0, "", None)]
+    expected = [
+        (3, "abc", None), (None, None, "UnicodeDecodeError"), (None, None, "the file has no content"), (0, "", None)
+    ]
     assert_rows(loaded, expected)
 
 
@@ -44,14 +49,18 @@ def test_a_folder_is_checked_file_by_file(spark, tmp_path):
     contents = {"good.pdf": b'{"pages": []}', "bad.pdf": b"\xff", "notes.txt": b"x"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    expected = [(n, len(c), hashlib.sha256(c).hexdigest(), n == "good.pdf") for n, c in contents.items() if n != "notes.txt"]
+    expected = [
+        (n, len(c), hashlib.sha256(c).hexdigest(), n == "good.pdf") for n, c in contents.items() if n != "notes.txt"
+    ]
     assert_rows(documents.check_folder(spark, str(tmp_path)).drop("error"), expected)
 
 
 def test_harvesting_twice_saves_each_image_once_and_reports_failures(spark, awkward_dir, tmp_path):
     uploads.harvest_images(spark, awkward_dir, tmp_path)
     images = rows_of(uploads.harvest_images(spark, awkward_dir, tmp_path))
-    saved = [(int(path.parent.name), hashlib.sha256(path.read_bytes()).hexdigest()) for path in tmp_path.glob("images/*/*")]
+    saved = [
+        (int(path.parent.name), hashlib.sha256(path.read_bytes()).hexdigest()) for path in tmp_path.glob("images/*/*")
+    ]
     assert sorted(saved) == sorted((image["file_id"], image["sha256"]) for image in images)
     assert (tmp_path / "images" / "1" / "image_0.bin").read_bytes() == b"no zero"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "files")).drop("error"), awkward_dir, uploads_sql.IMAGE_COUNTS)
@@ -81,7 +90,9 @@ def test_a_busy_file_is_copied_without_changing_its_answers(spark, awkward_dir):
 
 @pytest.fixture
 def one_document(spark):
-    questions = spark.createDataFrame([(1, 1, "aab"), (2, 1, None), (3, 2, "b")], "question_id long, file_id long, question string")
+    questions = spark.createDataFrame(
+        [(1, 1, "aab"), (2, 1, None), (3, 2, "b")], "question_id long, file_id long, question string"
+    )
     return questions, spark.createDataFrame([(1, "b. ab! aab? ab. 1")], "file_id long, text string")
 
 
@@ -89,7 +100,9 @@ def test_the_answering_model_can_be_replaced(one_document):
     def find(questions, texts):
         return [(q, 1.0, text.index(q), text.index(q) + len(q)) for q, text in zip(questions, texts)]
 
-    answers = document_questions.answer_questions(*one_document, batch_model(lambda: find, document_questions.ANSWER_TYPE))
+    answers = document_questions.answer_questions(
+        *one_document, batch_model(lambda: find, document_questions.ANSWER_TYPE)
+    )
     assert_rows(answers.select("status", "start_pos"), [("ok", 7), ("no_answer", None), ("no_document", None)])
 
 
@@ -109,12 +122,18 @@ def is_summary_of(summary, text):
     sentences, length = brute_force.sentences(text), len(summary.split())
     if length < 30:
         return summary == " ".join(sentences)
-    choices = (" ".join(chosen) for count in range(1, len(sentences) + 1) for chosen in combinations(sentences, count))
-    return any(regex.match(r"\S+(\s+\S+){0,129}", choice)[0] == summary for choice in choices)
+    unexplained = {summary + " "}
+    for sentence in sentences:
+        if length == 130 and any(rest and sentence.startswith(rest) for rest in unexplained):
+            return True
+        unexplained |= {rest.removeprefix(sentence + " ") for rest in unexplained}
+    return length <= 130 and "" in unexplained
 
 
 def test_summaries_are_made_of_each_slices_own_sentences(spark, data_dir):
-    texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "text_files") if brute_force.strip(row["text"] or "")}
+    texts = {
+        row["doc_id"]: row["text"] for row in table_rows(data_dir, "text_files") if brute_force.strip(row["text"] or "")
+    }
     summaries = rows_of(corpus.summarize_texts(spark, data_dir))
     assert sorted(row["doc_id"] for row in summaries) == sorted(texts)
     for row in summaries:
@@ -181,7 +200,9 @@ def test_sentiment_depends_on_the_opening_alone(spark, awkward_dir):
 
 
 def f1(tagged, truth):
-    found = {(row["doc_id"], *span.values()) for row in rows_of(tagged) if row["doc_id"] in truth for span in row["found"]}
+    found = {
+        (row["doc_id"], *span.values()) for row in rows_of(tagged) if row["doc_id"] in truth for span in row["found"]
+    }
     wanted = {(doc_id, *span) for doc_id, spans in truth.items() for span in spans}
     return 2 * len(found & wanted) / (len(found) + len(wanted))
 
@@ -207,5 +228,6 @@ def test_tagged_spans_are_ordered_stretches_of_the_text(spark, awkward_dir, job)
     for doc_id, spans in tagged.items():
         end = 0
         for span in spans:
-            assert span["text"] and span["start_pos"] >= end and texts[doc_id].startswith(span["text"], span["start_pos"])
+            assert span["text"] and span["start_pos"] >= end
+            assert texts[doc_id].startswith(span["text"], span["start_pos"])
             end = span["start_pos"] + len(span["text"])

@@ -57,7 +57,8 @@ def test_very_long_texts_take_neither_quadratic_time_nor_deep_recursion(spark, f
 def test_mentions_are_grouped_in_text_order_with_repeats(spark):
     mentions = [(9, "x", "ORG"), (4, "y", "PERSON"), (0, "z", "ORG"), (0, "x", "ORG")]
     frame = spark.createDataFrame([(mentions,)], "m array<struct<start_pos:int, text:string, label:string>>")
-    assert frame.select(annotations.entities_by_label(F.col("m"))).first()[0] == {"ORG": ["z", "x", "x"], "PERSON": ["y"]}
+    grouped = frame.select(annotations.entities_by_label(F.col("m"))).first()[0]
+    assert grouped == {"ORG": ["z", "x", "x"], "PERSON": ["y"]}
 
 
 def test_distance_and_cosine(spark):
@@ -92,6 +93,8 @@ def test_an_amount_taken_out_of_a_ledger_leaves_no_trace(spark, passing):
 
 def test_a_distinct_estimate_is_close_and_ignores_repeats_and_order(spark):
     values = spark.range(200_000, numPartitions=1)
-    estimates = {rows.agg(approx_distinct(F.col("id"))).first()[0] for rows in (values, values.union(values).repartition(7))}
+    estimates = {
+        rows.agg(approx_distinct(F.col("id"))).first()[0] for rows in (values, values.union(values).repartition(7))
+    }
     assert len(estimates) == 1
     assert estimates.pop() == pytest.approx(200_000, rel=0.05)

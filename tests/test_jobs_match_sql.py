@@ -99,7 +99,20 @@ def test_ordered_jobs_carry_a_hot_host_across_slices(spark, awkward_dir, many_sl
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATED_JOBS[job])
 
 
-@pytest.mark.parametrize("job", [crm.upsert_by_time, corpus.count_known_entities, fleet.fleet_fit, metrics.serve_requests])
+@pytest.mark.parametrize(
+    "job",
+    [
+        crm.upsert_by_time,
+        crm.orphan_children,
+        corpus.count_known_entities,
+        fleet.fleet_fit,
+        inventory.state_counts,
+        inventory.changes,
+        metrics.serve_requests,
+        uploads.ask_files,
+        uploads.harvest_images,
+    ],
+)
 def test_jobs_give_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcasts, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATED_JOBS[job])
 

@@ -22,15 +22,22 @@ def test_migrating_twice_keeps_every_row_once(spark, tmp_path):
     migration.migrate_tables(spark, data_dir, tmp_path)
     report = migration.migrate_tables(spark, data_dir, tmp_path)
     assert_matches_sql(report.drop("target_columns", "data_files"), data_dir, migration_sql.MIGRATED_ROW_COUNTS)
-    assert_matches_sql(spark.table("lakehouse.orders"), data_dir, "SELECT * RENAME (o_totalprice AS total_price) FROM orders")
+    assert_matches_sql(
+        spark.table("lakehouse.orders"), data_dir, "SELECT * RENAME (o_totalprice AS total_price) FROM orders"
+    )
     for row in rows_of(report):
         assert row["target_columns"] == spark.table(f"lakehouse.{row['table_name']}").columns
         assert row["data_files"] == len(list((tmp_path / "warehouse" / row["table_name"]).glob("*.parquet")))
 
 
 def test_a_failed_table_is_reported_and_the_others_go_on(spark, tmp_path):
-    moves = [TableMove("absent", lambda: spark.read.parquet(str(tmp_path / "nowhere"))), TableMove("empty", lambda: spark.range(0))]
-    absent, empty = rows_of(migrate(moves, str(tmp_path / "staging"), Warehouse(spark, "trial", str(tmp_path / "tables"))))
+    moves = [
+        TableMove("absent", lambda: spark.read.parquet(str(tmp_path / "nowhere"))),
+        TableMove("empty", lambda: spark.range(0)),
+    ]
+    absent, empty = rows_of(
+        migrate(moves, str(tmp_path / "staging"), Warehouse(spark, "trial", str(tmp_path / "tables")))
+    )
     assert not absent["matched"] and "PATH_NOT_FOUND" in absent["error"]
     assert (empty["source_rows"], empty["target_rows"], empty["matched"], empty["error"]) == (0, 0, True, None)
 
@@ -46,7 +53,9 @@ def test_an_export_replaces_the_last_and_respects_the_cap(spark, tmp_path):
 
 
 def test_the_cap_holds_when_the_first_rows_are_unusually_small(spark, tmp_path):
-    rows = spark.range(4000, numPartitions=1).select(F.when(F.col("id") > 2000, F.sha2(F.col("id").cast("string"), 512)).alias("x"))
+    rows = spark.range(4000, numPartitions=1).select(
+        F.when(F.col("id") > 2000, F.sha2(F.col("id").cast("string"), 512)).alias("x")
+    )
     assert export_table(rows, str(tmp_path), 50_000).count() == 4000
     assert max(path.stat().st_size for path in tmp_path.glob("*.parquet")) <= 50_000
     with pytest.raises(ValueError, match="one row"):
@@ -89,7 +98,8 @@ def test_migrated_tables_pass_the_content_check(spark):
 
 def test_the_census_counts_the_files_that_are_there(spark, tmp_path):
     root = tmp_path / "ware house"
-    spark.range(10, numPartitions=2).withColumn("odd", F.col("id") % 2).write.partitionBy("odd").parquet(str(root / "split"))
+    numbers = spark.range(10, numPartitions=2).withColumn("odd", F.col("id") % 2)
+    numbers.write.partitionBy("odd").parquet(str(root / "split"))
     spark.range(0).write.parquet(str(root / "empty"))
 
     def expected(table, subfolder, rows):

@@ -77,7 +77,8 @@ def test_every_request_gets_one_response(spark, data_dir):
     for row in rows_of(responses):
         for group, values in json.loads(row["results"]).items():
             unpacked[row["request_no"]] += [(row["request_no"], group, *value) for value in values.items()]
-        assert row["n_results"] == len(unpacked[row["request_no"]]) and started <= row["processed_at"] <= datetime.now(UTC)
+        assert row["n_results"] == len(unpacked[row["request_no"]])
+        assert started <= row["processed_at"] <= datetime.now(UTC)
     expected = [tuple(row.values()) for row in sql_rows(data_dir, metrics_sql.SERVED_RESULTS)]
     assert_rows([result for results in unpacked.values() for result in results], expected)
     assert len({uuid.UUID(row["request_id"]) for row in rows_of(responses)}) == len(unpacked)
@@ -92,8 +93,8 @@ def test_invalid_requests_are_set_aside(spark, awkward_dir, tmp_path):
 def test_unreadable_responses_are_set_aside(spark, awkward_dir, tmp_path):
     inventory.resource_inventory(spark, awkward_dir, tmp_path)
     errors = spark.read.parquet(str(tmp_path / "errors")).select("response_id", "service", "region_name")
-    unreadable = f"WITH {inventory_sql.LISTINGS} SELECT response_id, service, region_name FROM page WHERE entries IS NULL"
-    assert_matches_sql(errors, awkward_dir, unreadable)
+    unreadable = "SELECT response_id, service, region_name FROM page WHERE entries IS NULL"
+    assert_matches_sql(errors, awkward_dir, f"WITH {inventory_sql.LISTINGS} {unreadable}")
     services = {path.name.removeprefix("service=") for path in tmp_path.glob("resources/service=*")}
     assert services == {"EC2", "S3", "EKS", "CloudWatch"}
 

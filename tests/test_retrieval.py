@@ -40,7 +40,11 @@ def test_hand_worked_chunks(text, expected):
 
 
 @hypothesis.settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a", "bcd", "🙂" * 9, " ", "\n", "\n\n", "\t"]), max_size=60), st.integers(2, 20), st.data())
+@given(
+    st.lists(st.sampled_from(["a", "bcd", "🙂" * 9, " ", "\n", "\n\n", "\t"]), max_size=60),
+    st.integers(2, 20),
+    st.data(),
+)
 def test_chunks_equal_those_of_an_explicit_buffer(pieces, size, data):
     text, overlap = "".join(pieces), data.draw(st.integers(0, size - 1))
     assert chunk_text(text, size, overlap) == brute_force.chunks(text, size, overlap)
@@ -101,7 +105,9 @@ def constant_model(value, width=384):
 
 def test_reindexing_embeds_only_edited_files_and_survives_a_failure(spark, tmp_path):
     table = VectorTable(spark, str(tmp_path), CHUNK)
-    documents = spark.createDataFrame([("a", "x " * 400), ("b", "kept"), ("c", "emptied")], "file_name string, text string")
+    documents = spark.createDataFrame(
+        [("a", "x " * 400), ("b", "kept"), ("c", "emptied")], "file_name string, text string"
+    )
     edited = spark.createDataFrame([("a", "short"), ("c", None)], documents.schema)
     index_documents(documents, table, constant_model(1.0))
     with pytest.raises(PySparkException):
@@ -134,18 +140,24 @@ def test_indexing_a_directory_again_adds_only_what_is_missing(spark, tmp_path):
 
 def test_loading_passages_replaces_an_earlier_table(spark, awkward_dir, tmp_path):
     retrieval.load_passages(spark, scale_dir("sf0.01"), tmp_path, appends=1)
-    assert_matches_sql(retrieval.load_passages(spark, awkward_dir, tmp_path), awkward_dir, retrieval_sql.LOADED_PASSAGES)
+    assert_matches_sql(
+        retrieval.load_passages(spark, awkward_dir, tmp_path), awkward_dir, retrieval_sql.LOADED_PASSAGES
+    )
 
 
 def test_trained_centroids_have_settled(spark):
     data_dir = scale_dir("sf0.01")
-    points = np.array([r["embedding"] for r in table_rows(data_dir, "passage_vectors") if brute_force.is_valid(r["embedding"])])
+    points = np.array(
+        [r["embedding"] for r in table_rows(data_dir, "passage_vectors") if brute_force.is_valid(r["embedding"])]
+    )
     cells = rows_of(retrieval.train_index(spark, data_dir).orderBy("cell"))
     assert [cell["cell"] for cell in cells] == list(range(isqrt(len(points))))
     distances = np.array([brute_force.squared_distances(cell["centroid"], points) for cell in cells])
     members = [distances.argmin(axis=0) == number for number in range(len(cells))]
     assert [cell["n_passages"] for cell in cells] == [own.sum() for own in members]
-    assert [cell["squared_error"] for cell in cells] == pytest.approx([distances.min(axis=0)[own].sum() for own in members])
+    assert [cell["squared_error"] for cell in cells] == pytest.approx(
+        [distances.min(axis=0)[own].sum() for own in members]
+    )
     assert sum(own.any() for own in members) >= 0.8 * len(cells)
     at_the_means = sum(np.square(points[own] - points[own].mean(axis=0)).sum() for own in members if own.any())
     assert at_the_means >= 0.98 * distances.min(axis=0).sum()

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.crm_ingest import select_fields, unwrap_pages
 from lakeworks.operators.keyed import latest_per_key
 from lakeworks.sources.files import list_data_files, read_text_files, write_files
-from lakeworks.sources.jdbc import range_options
+from lakeworks.sources.jdbc import read_jdbc_table
 from lakeworks.sources.paged_api import fetch_pages
 from lakeworks.sources.stored_table import StoredTable
 from lakeworks.sources.tables import spread, write_json, write_parquet
@@ -114,7 +115,16 @@ def test_every_page_is_fetched_and_a_failed_call_is_kept(spark):
     assert_rows(pages.where("body IS NULL").select("error"), [("TimeoutError: slow",)])
 
 
-def test_a_jdbc_read_is_cut_into_ranges_by_its_size():
-    assert range_options("id", None, None, 0, 10) == {}
-    expected = {"partitionColumn": "id", "lowerBound": "5", "upperBound": "90", "numPartitions": "3"}
-    assert range_options("id", 5, 90, 21, 10) == expected
+@pytest.mark.parametrize(
+    ("bounds", "ranges"),
+    [
+        ((None, None, 0), {}),
+        ((5, 90, 21), {"partitionColumn": "id", "lowerBound": "5", "upperBound": "90", "numPartitions": "3"}),
+    ],
+)
+def test_a_jdbc_read_is_cut_into_ranges_by_its_size(bounds, ranges):
+    reader = Mock()
+    reader.format.return_value = reader.option.return_value = reader.options.return_value = reader
+    reader.load().first.return_value = bounds
+    read_jdbc_table(Mock(read=reader), "jdbc:example", "orders", "id", rows_per_task=10)
+    reader.options.assert_called_with(dbtable="orders", **ranges)

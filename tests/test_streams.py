@@ -55,6 +55,18 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_pa
     assert_matches_sql(result, awkward_dir, STATED_STREAMS[job])
 
 
+def test_the_stage_report_takes_batches_too_large_to_broadcast(spark, awkward_dir, no_broadcasts):
+    assert_matches_sql(streams.stage_report(spark, awkward_dir), awkward_dir, streams_sql.ROUNDED_STAGE_REPORT)
+
+
+def test_a_table_of_many_files_is_streamed_in_place_in_any_order(spark, awkward_dir, tmp_path):
+    quotes = spark.read.parquet(f"{awkward_dir}/crm_quotes.parquet")
+    quotes.repartition(5, "record_no").write.parquet(str(tmp_path / "crm_quotes.parquet"))
+    merged = streams.upsert_quotes(spark, str(tmp_path), tmp_path / "out")
+    assert_matches_sql(merged, awkward_dir, streams_sql.CURRENT_QUOTES)
+    assert not (tmp_path / "out" / "landing").exists()
+
+
 def test_a_restarted_index_holds_each_chunk_once_in_its_nearest_cell(spark, awkward_dir, tmp_path, monkeypatch):
     indexed = run_with_stops(streams.index_documents, spark, awkward_dir, tmp_path, monkeypatch, (1, 2))
     expected = [
@@ -70,7 +82,8 @@ def test_a_restarted_index_holds_each_chunk_once_in_its_nearest_cell(spark, awkw
 
 @pytest.mark.parametrize(("max_delay", "polls_of_first_hour"), [(None, 2), ("1 day", 1)])
 def test_late_polls_count_unless_a_delay_bounds_the_state(spark, tmp_path, max_delay, polls_of_first_hour):
-    schema, landing = "poll_id long, host string, polled_at timestamp, exit_code int, raw_text string", str(tmp_path / "in")
+    schema = "poll_id long, host string, polled_at timestamp, exit_code int, raw_text string"
+    landing = str(tmp_path / "landing")
     figures = HourlyLoad(spark, str(tmp_path / "table"))
     for arrivals in ([(1, at(1)), (2, at(9))], [(2, at(9)), (3, at(1, 0, 5))]):
         polls = spark.createDataFrame([(poll_id, "h", time, 0, "1, 2, 3") for poll_id, time in arrivals], schema)

@@ -17,7 +17,7 @@ from lakeworks.operators.finetuning import finetune, train_epoch
 from lakeworks.operators.generation import generate
 from lakeworks.plans import training
 from tests import brute_force
-from tests.support import assert_rows, rows_of, scale_dir, table_rows
+from tests.support import assert_rows, at, rows_of, scale_dir, table_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,8 @@ def test_training_rows_are_cut_padded_and_stored_by_split(spark, data_dir, encod
         kept, pads = ids[:512], max(512 - len(ids), 0)
         expected.append((doc_id, split, [2] * pads + kept, [0] * pads + [1] * len(kept), [-100] * pads + kept))
     assert_rows(training.prepare_training_set(spark, data_dir, tmp_path), expected)
-    assert {path.name for path in tmp_path.glob("training_set/split=*")} == {f"split={split}" for _, split, _ in encoded}
+    folders = {path.name for path in tmp_path.glob("training_set/split=*")}
+    assert folders == {f"split={split}" for _, split, _ in encoded}
 
 
 def test_decoding_undoes_encoding_and_marks_a_cut_character(spark, tokenizer):
@@ -50,8 +51,12 @@ def test_decoding_undoes_encoding_and_marks_a_cut_character(spark, tokenizer):
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
     rows = frame.withColumn("input_ids", tokenizer.encode(F.col("text")))
     assert_rows(training_data.decode_rows(rows, tokenizer).select("text", "decoded"), [(text, text) for text in texts])
-    cut = spark.range(1).select(F.lit([2, 1, *tokenizer.processor().encode("a\N{DNA DOUBLE HELIX}")[:-2]]).alias("input_ids"))
-    assert_rows(training_data.decode_rows(cut, tokenizer).drop("input_ids"), [("a" + "\N{REPLACEMENT CHARACTER}" * 2, 3)])
+    cut = spark.range(1).select(
+        F.lit([2, 1, *tokenizer.processor().encode("a\N{DNA DOUBLE HELIX}")[:-2]]).alias("input_ids")
+    )
+    assert_rows(
+        training_data.decode_rows(cut, tokenizer).drop("input_ids"), [("a" + "\N{REPLACEMENT CHARACTER}" * 2, 3)]
+    )
 
 
 def test_named_splits_are_kept_and_copies_share_a_drawn_one(spark):
@@ -78,7 +83,9 @@ def test_batches_are_full_gapless_and_shuffled_anew(spark):
     rows = [row for row in table_rows(data_dir, "text_files") if row["text"] is not None]
     examples = sorted(row["doc_id"] for row in rows if brute_force.split_of(row) == "train")
     dealt = rows_of(training.training_batches(spark, data_dir))
-    assert sorted((row["epoch"], row["doc_id"]) for row in dealt) == [(e, doc_id) for e in range(3) for doc_id in examples]
+    assert sorted((row["epoch"], row["doc_id"]) for row in dealt) == [
+        (e, doc_id) for e in range(3) for doc_id in examples
+    ]
 
     places, batches = defaultdict(list), defaultdict(set)
     for row in dealt:
@@ -103,15 +110,19 @@ def test_one_seed_deals_the_same_batches_on_any_cluster(spark, settings):
 
 def test_fine_tuning_starts_at_the_base_loss_and_lowers_it_in_every_epoch(spark, tmp_path):
     data_dir = scale_dir("sf0.01")
-    losses = [row["mean_loss"] for row in rows_of(training.finetune_adapter(spark, data_dir, tmp_path).orderBy("epoch"))]
+    losses = [
+        row["mean_loss"] for row in rows_of(training.finetune_adapter(spark, data_dir, tmp_path).orderBy("epoch"))
+    ]
     assert losses[0] == pytest.approx(training.heldout_loss(spark, data_dir).first()["mean_loss"], abs=0.01)
     assert len(losses) == 4 and losses == sorted(losses, reverse=True) and losses[3] < 0.8 * losses[0]
-    assert sorted(path.name for path in tmp_path.glob("checkpoint-*")) == ["checkpoint-1", "checkpoint-2", "checkpoint-3"]
+    assert {path.name for path in tmp_path.glob("checkpoint-*")} == {"checkpoint-1", "checkpoint-2", "checkpoint-3"}
 
 
 def test_resumed_fine_tuning_ends_where_an_unbroken_run_does(spark, tmp_path):
     examples = [(n, "train" if n % 5 else "validation", [-100, 1, 3 + n % 3, 6 + n % 3]) for n in range(40)]
-    rows = spark.createDataFrame([*examples, (40, "train", [-100] * 3 + [1])], "doc_id long, split string, labels array<int>")
+    rows = spark.createDataFrame(
+        [*examples, (40, "train", [-100] * 3 + [1])], "doc_id long, split string, labels array<int>"
+    )
     model = LowRankBigram(np.full(9, -math.log(9)), rank=2, alpha=2)
     unbroken = rows_of(finetune(rows, model, str(tmp_path / "unbroken"), epochs=2, batch_size=1))
     finetune(rows, model, str(tmp_path / "resumed"), epochs=1, batch_size=1)
@@ -119,6 +130,12 @@ def test_resumed_fine_tuning_ends_where_an_unbroken_run_does(spark, tmp_path):
     assert_rows(finetune(rows, replace(model, learning_rate=0), str(tmp_path / "resumed"), epochs=2), unbroken, 1e-6)
 
 
+def test_a_fine_tuned_model_continues_prompts_as_its_corpus_does(spark, tmp_path):
+    corpus = [(n, "a.txt", at(1), "train", "one two three four " * 20, None, None, None) for n in range(60)]
+    data_dir = write_tables(tmp_path, {"text_files": corpus, "questions": [(1, at(1), None, "two", None)]})
+    assert training.finetune_and_generate(spark, data_dir).first()["response"] == "three four one two"
+
+
 def test_tasks_are_averaged_by_their_share_of_the_rows(spark):
     class MeanOfLabels:
         def train(self, weights, batches, seed):
@@ -135,4 +152,6 @@ def test_generation_is_capped_and_records_failures_per_row(spark, tokenizer, awk
 
     completions = rows_of(training.complete_questions(spark, awkward_dir))
     assert len(completions) == len(table_rows(awkward_dir, "questions"))
-    assert all((row["response"] is None) == (row["error"] is not None) == (row["prompt"] is None) for row in completions)
+    assert all(
+        (row["response"] is None) == (row["error"] is not None) == (row["prompt"] is None) for row in completions
+    )
