@@ -16,6 +16,7 @@ from lakeworks.operators.keyed import latest_per_key
 
 # In the order in which a record's faults are reported.
 PARSERS = {"number": parse_number, "date": parse_day, "flag": parse_flag}
+COLUMN_TYPES = {"text": "string", "number": "double", "date": "timestamp", "flag": "boolean"}
 WHOLE_PAGE = -1
 
 

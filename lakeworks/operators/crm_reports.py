@@ -4,9 +4,10 @@ Arguments named after an object hold one row per id. A *feed* holds every delive
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.amounts import ledger_columns, ledger_entry, ledger_total
@@ -69,6 +70,15 @@ def stage_report(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame,
     )
 
 
+def sync_and_report(
+    spark: SparkSession, feeds: Mapping[str, DataFrame], base_path: str, lookback_days: float, as_of: datetime
+) -> DataFrame:
+    """Store and merge each object's feed under ``base_path``, then give the gross report from the stored tables."""
+    store = ObjectStore(spark, base_path)
+    store.sync(feeds, lookback_days, as_of)
+    return stage_report(store.read("Opportunity"), store.read("Quote"), store.read("Order"), net=False)
+
+
 def opportunity_detail(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame) -> DataFrame:
     """Every opportunity with each combination of its quotes and orders; nulls where it lacks either."""
     sides = [

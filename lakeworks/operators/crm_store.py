@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import crm_ingest
@@ -19,6 +19,14 @@ KEY = ("id",)
 VERSION_ORDER = ("last_modified", "record_no")
 FULL_EXTRACT = 0
 MAX_INFERRED_FIELDS = 100_000
+STAGING_FOLDERS = 256
+
+
+def feed_schema(object_name: str) -> str:
+    """The columns of a declared object's change feed: its fields, then those that order its versions."""
+    fields = crm_ingest.DECLARED_OBJECTS[object_name]
+    columns = (f"{field.column} {crm_ingest.COLUMN_TYPES[field.kind]}" for field in fields)
+    return ", ".join([*columns, "last_modified timestamp", "record_no bigint"])
 
 
 def current_rows(feed: DataFrame, *columns: str) -> DataFrame:
@@ -84,18 +92,18 @@ class ObjectStore:
 
     def ingest(self, pages: DataFrame, declared: crm_ingest.Declarations = crm_ingest.DECLARED_OBJECTS) -> None:
         """Store one typed table per object found in response pages, and quarantine the rest as ``pages``."""
-        # Pages are parsed once, into a folder per declared object, so that each table reads only its own records.
-        group = F.when(F.col("object_name").isin(*declared), F.col("object_name"))
-        parsed = crm_ingest.unwrap_pages(pages).withColumn("group", group)
-        records = write_parquet(parsed, output_folder(self.spark), ["group"])
-        undeclared = records.where(F.col("group").isNull())
+        # Pages are parsed once, into folders by object, so that each table reads little but its own records.
+        parsed = crm_ingest.unwrap_pages(pages).withColumn("folder", _staging_folder(F.col("object_name")))
+        records = write_parquet(parsed, output_folder(self.spark), ["folder"])
+
+        def staged(name: str) -> DataFrame:
+            return records.where(F.col("folder") == _staging_folder(F.lit(name)))
 
         writes = [(self.quarantine("pages"), crm_ingest.rejected_records(records, declared))]
         for name in declared:
-            own = records.where(F.col("group") == name)
-            writes.append((self.table(name), crm_ingest.typed_records(own, name, declared)))
-        for name, field_types in _inferred_schemas(undeclared, declared).items():
-            writes.append((self.table(name), crm_ingest.inferred_records(undeclared, name, field_types)))
+            writes.append((self.table(name), crm_ingest.typed_records(staged(name), name, declared)))
+        for name, field_types in _inferred_schemas(records, declared).items():
+            writes.append((self.table(name), crm_ingest.inferred_records(staged(name), name, field_types)))
         run_together(self.spark, lambda write: write[0].replace(write[1]), writes)
 
     def create_views(self, views: Mapping[str, str]) -> None:
@@ -104,6 +112,10 @@ class ObjectStore:
             self.read(object_name).createOrReplaceTempView(view)
 
 
+def _staging_folder(object_name: Column) -> Column:
+    return F.pmod(F.hash(object_name), F.lit(STAGING_FOLDERS))
+
+
 def _inferred_schemas(records: DataFrame, declared: crm_ingest.Declarations) -> dict[str, dict[str, str]]:
     fields = crm_ingest.infer_fields(records, declared).take(MAX_INFERRED_FIELDS + 1)
     if len(fields) > MAX_INFERRED_FIELDS:

@@ -20,7 +20,7 @@ from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.stored_table import StoredTable
 
 # Weights travel in blocks of this many, so that many tasks share the averaging.
-WEIGHTS_PER_BLOCK = 16_384
+WEIGHTS_PER_BLOCK = 8_192
 MAX_ROWS_PER_TASK = 20_000
 MIN_ROWS_PER_TASK = 200
 

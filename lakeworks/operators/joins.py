@@ -5,10 +5,11 @@ from functools import reduce
 from operator import mul
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.session import shuffle_partitions
 from lakeworks.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.lakeworks.broadcastBytes"
@@ -62,16 +63,21 @@ def tile_count(rows: Column, tile_rows: int) -> Column:
     return F.greatest(F.ceil(rows / tile_rows), F.lit(1)).cast("int")
 
 
+def _useful_tiles(rows: Column, tile_rows: int, spark: SparkSession) -> Column:
+    """Once a key covers every shuffle partition a few times over, more tiles would only copy more."""
+    return F.least(tile_count(rows, tile_rows), F.lit(4 * shuffle_partitions(spark)))
+
+
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: How, per_task: int = 100_000) -> DataFrame:
     """Many-to-one join in which a hot key's one row is copied for every ``per_task`` rows that ask for it."""
-    keys = list(keys)
+    copies = _useful_tiles(F.col("count"), per_task, many.sparkSession)
     hot = (
         many.groupBy(*keys)
         .count()
         .where(F.col("count") > per_task)
         .orderBy(F.desc("count"), *keys)
         .limit(HOT_KEYS)
-        .select(F.struct(*keys).alias("hot_key"), tile_count(F.col("count"), per_task).alias("salt"))
+        .select(F.struct(*keys).alias("hot_key"), copies.alias("salt"))
     )
 
     def with_copies(side: DataFrame) -> DataFrame:
@@ -109,18 +115,20 @@ def spread_join(sides: Sequence[DataFrame], key: str, how: How = "inner", tile_r
     Adaptive execution cannot help here: it sees the size of a join's input, not the rows that a key
     multiplies into. Each side is read twice.
     """
+    spark = sides[0].sparkSession
     axes = [f"tile_{number}" for number in range(len(sides))]
     keys = reduce(DataFrame.union, (side.select(key, F.lit(axis).alias("axis")) for side, axis in zip(sides, axes)))
     sizes = keys.groupBy(key).agg(*(F.count_if(F.col("axis") == axis).alias(axis) for axis in axes))
     output_rows = reduce(mul, (F.greatest(axis, F.lit(1.0)) for axis in axes))
     grid = sizes.where(F.greatest(*axes) > tile_rows).orderBy(output_rows.desc(), key).limit(HOT_KEYS)
-    most_tiles = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    extents = {axis: F.least(tile_count(F.col(axis), tile_rows), F.lit(most_tiles)) for axis in axes}
+    extents = {axis: _useful_tiles(F.col(axis), tile_rows, spark) for axis in axes}
 
     def tiled(side: DataFrame, own: str) -> DataFrame:
         keyed = side if own == axes[0] else side.dropna(subset=key)
         sized = keyed.join(F.broadcast(grid), key, "left").withColumn(f"{own}_sizes", F.struct(*axes))
-        return assign_tiles(sized.withColumns(extents), side.columns, own, axes)
+        placed = assign_tiles(sized.withColumns(extents), side.columns, own, axes)
+        # A stated number of partitions keeps Spark from merging tiles because their input is small.
+        return placed.repartition(shuffle_partitions(spark), key, *axes)
 
     joined = reduce(lambda rows, side: rows.join(side, [key, *axes], how), map(tiled, sides, axes))
     for axis in axes[1:]:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import outer_join_changes
+from lakeworks.operators.joins import lookup_join, outer_join_changes
 from lakeworks.sources.workspace import materialize
 
 
@@ -113,5 +113,5 @@ def apply_in_arrival_order(
     """
     per_batch = materialize(collapse_copies(changes.drop(*ignore), [*keys, batch]))
     table = latest_per_key(per_batch.where(~F.col("ambiguous")).drop("ambiguous"), keys, [batch])
-    refused = changes.join(per_batch.where("ambiguous"), [*keys, batch], "left_semi")
+    refused = lookup_join(changes, per_batch.where("ambiguous").select(*keys, batch), [*keys, batch])
     return table, refused.select(*changes.columns)

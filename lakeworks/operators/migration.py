@@ -68,7 +68,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create the catalog table from ``rows``, or replace it."""
-        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.namespace})
+        create = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path"
+        self.spark.sql(create, args={"name": self.namespace, "path": self.path})
         writer = rows.write.format(self.table_format).mode("overwrite").option("path", self.location(name))
         writer.saveAsTable(f"{self.namespace}.{name}")
 

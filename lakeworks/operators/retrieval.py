@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from string import Formatter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import once
@@ -47,12 +47,14 @@ def index_documents(documents: DataFrame, table: VectorTable, embed: ColumnModel
 
 
 def index_directory(
-    directory: str, table: VectorTable, embed: ColumnModel = hashed_embedding, reset: bool = False
-) -> None:
-    """Index a directory's ``*.txt`` files into a table whose identity is ``(file_name, chunk_no)``."""
+    spark: SparkSession, directory: str, place: str, embed: ColumnModel = hashed_embedding, reset: bool = False
+) -> VectorIndex:
+    """Add a directory's ``*.txt`` files to the index at ``place``, which is created if absent and emptied if asked."""
+    index = VectorIndex(spark, place, identity=["file_name", "chunk_no"])
     if reset:
-        table.reset("file_name string, chunk_no int, start_pos int, text string, embedding array<float>, pk bigint")
-    index_documents(read_text_files(table.spark, directory).select("file_name", "text"), table, embed)
+        index.reset("file_name string, chunk_no int, start_pos int, text string, embedding array<float>, pk bigint")
+    index_documents(read_text_files(spark, directory).select("file_name", "text"), index, embed)
+    return index
 
 
 def reindex_documents(

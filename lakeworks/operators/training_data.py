@@ -11,6 +11,8 @@ from lakeworks.functions.tokens import SEQUENCE_LENGTH, Side, attention_mask, ca
 from lakeworks.models.batch import ColumnModel
 from lakeworks.models.tokenizer import Tokenizer
 from lakeworks.operators.ordered import SLICE, running_sum
+from lakeworks.session import shuffle_partitions
+from lakeworks.sources.workspace import materialize
 
 TRAIN, VALIDATION = "train", "validation"
 VALIDATION_PERCENT = 10
@@ -65,9 +67,10 @@ def deal_batches(
 ) -> DataFrame:
     """Give each example, in each ``epoch``, a device's ``shard``, a ``batch_no`` there and a ``slot`` in the batch."""
     # The key is uniform, so its leading bits cut a shard into even slices without a look at the data.
-    slice_bits = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    slice_bits = shuffle_partitions(examples.sparkSession).bit_length()
     drawn = (
-        examples.select(F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"), "doc_id")
+        materialize(examples.select("doc_id"))
+        .select(F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"), "doc_id")
         .withColumn("key", shuffle_key(seed, F.col("epoch")))
         .withColumns({"shard": F.pmod("key", F.lit(devices)).cast("int"), SLICE: F.shiftright("key", 64 - slice_bits)})
     )

@@ -132,9 +132,7 @@ def sync_and_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: float = 30, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Load and merge the three sales objects, then give the gross stage report from the stored tables."""
-    store = ObjectStore(spark, output_folder(spark, output_dir))
-    store.sync(_feeds(spark, data_dir), days, as_of)
-    return crm_reports.stage_report(*map(store.read, FEED_TABLES), net=False)
+    return crm_reports.sync_and_report(spark, _feeds(spark, data_dir), output_folder(spark, output_dir), days, as_of)
 
 
 def stage_report_gross(spark: SparkSession, data_dir: str) -> DataFrame:

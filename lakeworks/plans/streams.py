@@ -5,6 +5,7 @@ Called again with the same ``output_dir``, each resumes from its saved progress.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.operators.crm_store import feed_schema
 from lakeworks.operators.metrics import MetricRequest
 from lakeworks.operators.vector_store import VectorIndex
 from lakeworks.plans.crm import FEED_TABLES
@@ -31,17 +32,17 @@ class _Run:
         self.spark, self.data_dir, self.folder = spark, data_dir, output_folder(spark, output_dir)
         self.table, self.checkpoint = join_path(self.folder, "table"), join_path(self.folder, "progress")
 
-    def stream(self, name: str) -> DataFrame:
-        return replay(self.spark, table_path(self.data_dir, name), join_path(self.folder, "landing", name))
+    def stream(self, name: str, schema: str | None = None) -> DataFrame:
+        """An input table as a stream."""
+        return replay(self.spark, table_path(self.data_dir, name), join_path(self.folder, "landing", name), schema)
 
 
 def upsert_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quote table, merged from its change stream."""
     run = _Run(spark, data_dir, output_dir)
     quotes = current_records(spark, run.table)
-    keep_current(run.stream("crm_quotes").drop("fetch_no"), quotes, run.checkpoint).awaitTermination()
-    stored = quotes.read()
-    return stored.select(*stored.drop("record_no").columns, "record_no")
+    keep_current(run.stream("crm_quotes", feed_schema("Quote")), quotes, run.checkpoint).awaitTermination()
+    return quotes.read()
 
 
 def stage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

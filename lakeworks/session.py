@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams and training loops run the same plans again and again, and outgrow the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,6 +31,11 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lakeworks").config(map=options).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -50,10 +50,11 @@ class StoredTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows; with ``keys``, only the records that match one of its rows."""
-        rows = self._scan(self._live_parts())
+        parts = self._live_parts()
+        rows = self._scan(parts)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        return self.combine(rows)
+        return self.combine(rows) if len(parts) > 1 else rows
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest write stored."""
@@ -61,7 +62,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        self._write(rows, "whole", tag)
+        self._write(self.combine(rows), "whole", tag)
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
         """Merge ``rows`` into the table.
@@ -71,11 +72,11 @@ class StoredTable:
         """
         parts = self._live_parts()
         if not parts:
-            self._write(self.combine(rows), "whole", tag)
+            self.replace(rows, tag)
             return
         whole, *added = (filesystem.folder_bytes(self.spark, part.path) for part in parts)
         if len(added) >= self.max_additions or 2 * sum(added) >= whole:
-            self._write(self.combine(self._scan(parts).unionByName(rows)), "whole", tag)
+            self.replace(self._scan(parts).unionByName(rows), tag)
         else:
             self._write(self.combine(rows), "added", tag)
 

@@ -8,6 +8,7 @@ from lakeworks.operators.inventory import failed_calls, listings, parse_response
 from lakeworks.session import run_together
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.stored_table import StoredTable
+from lakeworks.sources.tables import spread
 from lakeworks.sources.workspace import materialize
 from lakeworks.streaming.runner import for_each_batch
 
@@ -39,10 +40,10 @@ class ResourceRegister:
 
     def follow(self, responses: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start merging a stream of responses."""
-        return for_each_batch(parse_responses(responses), self._apply, checkpoint, interval)
+        return for_each_batch(responses, self._apply, checkpoint, interval)
 
-    def _apply(self, pages: DataFrame, tag: str) -> None:
-        pages = materialize(pages)
+    def _apply(self, responses: DataFrame, tag: str) -> None:
+        pages = materialize(parse_responses(spread(responses)))
         outputs = {self.sightings: _sightings(pages), self.errors: failed_calls(pages)}
         pending = [table for table in outputs if not table.holds(tag)]
         run_together(pages.sparkSession, lambda table: table.add(outputs[table], tag), pending)

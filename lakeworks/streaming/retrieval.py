@@ -10,6 +10,7 @@ from lakeworks.operators.neighbors import TOP_K, search_exact
 from lakeworks.operators.retrieval import valid_vectors, with_context, with_embedding
 from lakeworks.operators.vector_store import VectorTable
 from lakeworks.sources.stored_table import StoredTable
+from lakeworks.sources.tables import spread
 from lakeworks.sources.workspace import materialize
 from lakeworks.streaming.runner import for_each_batch
 
@@ -23,11 +24,11 @@ def index_arriving_documents(
 ) -> StreamingQuery:
     """Start adding the chunks of a stream of new documents to a vector table."""
 
-    def append(chunks: DataFrame, tag: str) -> None:
+    def append(batch: DataFrame, tag: str) -> None:
         if not table.passages.holds(tag):
-            table.append_new(chunks, tag)
+            table.append_new(with_embedding(chunk_documents(spread(batch)), embed), tag)
 
-    return for_each_batch(with_embedding(chunk_documents(documents), embed), append, checkpoint, interval)
+    return for_each_batch(documents, append, checkpoint, interval)
 
 
 def retrieve_for_arriving_questions(

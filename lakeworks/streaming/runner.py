@@ -24,11 +24,13 @@ STATE_SETTINGS = {
 }
 
 
-def replay(spark: SparkSession, path: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, landing: str, schema: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A Parquet table as a stream of several batches, to backfill a job that later follows live files.
 
     A table of many files is read in place. One with too few to make ``batches`` is first cut up into
-    ``landing``, where a restart finds it again.
+    ``landing``, where a restart finds it again. Without a declared ``schema`` the files' own is used.
     """
     table = spark.read.parquet(path)
     files = len(table.inputFiles())
@@ -38,7 +40,8 @@ def replay(spark: SparkSession, path: str, landing: str, batches: int = REPLAY_B
             write_parquet(table, landing, rows_per_file=ceil(table.count() / pieces))
         path, files = landing, len(spark.read.schema(table.schema).parquet(landing).inputFiles())
     files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema or table.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 @contextmanager

@@ -24,7 +24,7 @@ def test_a_spread_join_equals_the_plain_join(spark, how):
     assert_rows(spread, rows_of(parents.join(first, "key", how).join(second, "key", how)))
 
 
-def test_a_spread_join_shares_a_hot_key_among_tasks(spark, no_broadcasts, many_slices):
+def test_a_spread_join_shares_a_hot_key_among_tasks(spark):
     left, right = (spark.range(200).select(F.lit("hot").alias("key"), F.col("id").alias(name)) for name in "ab")
     per_task = spread_join([left, right], "key", tile_rows=20).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 40_000

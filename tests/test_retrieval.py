@@ -1,5 +1,6 @@
 """Chunking, vector tables, the index and answering, against brute force."""
 
+from functools import partial
 from math import isqrt
 
 import hypothesis
@@ -118,22 +119,23 @@ def test_reindexing_embeds_only_edited_files_and_survives_a_failure(spark, tmp_p
 
 
 def test_indexing_a_directory_again_adds_only_what_is_missing(spark, tmp_path):
-    directory, index = tmp_path / "texts", VectorIndex(spark, str(tmp_path / "index"), CHUNK)
+    directory = tmp_path / "texts"
+    run = partial(index_directory, spark, str(directory), str(tmp_path / "index"))
     directory.mkdir()
     for number in range(5):
         (directory / f"{number}.txt").write_text(f"document {number}")
-    index_directory(str(directory), index)
+    index = run()
     centroids = index.centroids()
     (directory / "new.txt").write_text("one more")
-    index_directory(str(directory), index, constant_model(9.0))
-    index_directory(str(directory), index, constant_model(7.0))
+    run(constant_model(9.0))
+    run(constant_model(7.0))
     stored = rows_of(index.read())
     assert len({row["pk"] for row in stored}) == len(stored) == 6
     assert [row["file_name"] for row in stored if row["embedding"][0] > 1] == ["new.txt"]
     assert len(centroids) == 2 and (index.centroids() == centroids).all()
     assert all(row["cell"] == brute_force.squared_distances(row["embedding"], centroids).argmin() for row in stored)
 
-    index_directory(str(directory), index, constant_model(1.0, width=3), reset=True)
+    run(constant_model(1.0, width=3), reset=True)
     assert index.read().count() == 0
     assert_rows(index.refused.read().select("reason"), [("bad_length",)] * 6)
 
