@@ -124,10 +124,10 @@ def search_corpus(questions: DataFrame, documents: DataFrame, threshold: float =
     """
     if threshold < 0:
         raise ValueError("the threshold must not be negative")
-    queries = questions.dropna(subset="question").select(
+    queries = questions.where("question IS NOT NULL").select(
         F.col("question_id").cast("long"), words(F.col("question")).alias("words"), F.array(F.lit(0)).alias("cells")
     )
-    worded = documents.dropna(subset="text").select(
+    worded = documents.where("text IS NOT NULL").select(
         F.col("doc_id").cast("long"),
         F.transform(sentences(F.col("text")), lambda sentence: words(sentence)).alias("sentences"),
         F.lit(0).alias("cell"),

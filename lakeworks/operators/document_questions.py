@@ -56,7 +56,7 @@ def answer_questions(
     ``model`` takes the question and the document's text, and gives an ``ANSWER_TYPE`` or null. By default the
     answer is the first sentence with the largest share of the question's words, and that share its confidence.
     """
-    asked = questions.select("question_id", "file_id", "question").dropna(subset="file_id")
+    asked = questions.select("question_id", "file_id", "question").where("file_id IS NOT NULL")
     question, text, document = F.col("question"), F.col("text"), F.col("document")
     if model:
         paired = _with_document(asked, documents, F.when(non_blank(text), text), "left", per_task)

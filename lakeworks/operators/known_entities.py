@@ -16,10 +16,6 @@ def _atoms(text: Column) -> Column:
     return find_all(text, f"(?s){WORD}|.")
 
 
-def _is_word(atom: Column) -> Column:
-    return F.coalesce(atom.rlike(WORD_CHARACTER), F.lit(False))
-
-
 def known_names(documents: DataFrame, labels: Sequence[str] = NAME_LABELS) -> DataFrame:
     """The distinct ``(label, name)`` pairs among the documents' labelled ``mentions``."""
     mentions = documents.select(F.inline("mentions")).where(F.col("label").isin(*labels) & (F.col("text") != ""))
@@ -46,10 +42,11 @@ def count_mentions(documents: DataFrame, names: DataFrame) -> DataFrame:
         .select("doc_id", "atoms", F.posexplode_outer("atoms").alias("at", "atom"))
         .select("doc_id", "atom", before.alias("before"), run.alias("run"))
     )
+    neighbours = F.concat_ws("", "before", F.get("run", length))
     counts = (
         lookup_join(places, openings, ["atom"])
         .withColumn("length", F.explode("lengths"))
-        .where((length <= F.size("run")) & ~_is_word(F.col("before")) & ~_is_word(F.get("run", length)))
+        .where((length <= F.size("run")) & ~neighbours.rlike(WORD_CHARACTER))
         .groupBy(F.array_join(F.slice("run", 1, length), "").alias("name"))
         .agg(F.count("*").alias("n_mentions"), F.count_distinct("doc_id").alias("n_documents"))
     )

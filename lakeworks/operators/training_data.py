@@ -34,7 +34,7 @@ def assign_splits(corpus: DataFrame, validation_percent: int = VALIDATION_PERCEN
     draw = F.conv(F.substring(F.md5("text"), 1, 8), 16, 10).cast("long") % 100
     drawn = F.when(draw < validation_percent, VALIDATION).otherwise(TRAIN)
     split = F.coalesce("split_name", drawn) if "split_name" in corpus.columns else drawn
-    return corpus.dropna(subset="text").withColumn("split", split)
+    return corpus.where("text IS NOT NULL").withColumn("split", split)
 
 
 def training_rows(

@@ -23,7 +23,7 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_corpus(spark, data_dir).select("doc_id", "text").dropna(subset="text"))
+    return spread(_corpus(spark, data_dir).select("doc_id", "text").where("text IS NOT NULL"))
 
 
 def _labelled(spark: SparkSession, data_dir: str, labels: str) -> DataFrame:
@@ -79,7 +79,7 @@ def entities_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_phrases_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed document's subjects and objects."""
     phrases = annotations.key_phrases(F.col("noun_phrases"))["text"].alias("key_phrases")
-    parsed = _corpus(spark, data_dir).dropna(subset="noun_phrases")
+    parsed = _corpus(spark, data_dir).where("noun_phrases IS NOT NULL")
     return parsed.select("doc_id", phrases).withColumn("n_phrases", F.size("key_phrases"))
 
 

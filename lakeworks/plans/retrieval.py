@@ -24,7 +24,7 @@ DISTANCE_DECIMALS = 6
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "text_files").select("doc_id", "text").dropna(subset="text"))
+    return spread(read_table(spark, data_dir, "text_files").select("doc_id", "text").where("text IS NOT NULL"))
 
 
 def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def recall_by_probes(spark: SparkSession, data_dir: str, settings: Sequence[int]
 
 def build_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Each question's prompt, with its exact nearest passages as the context."""
-    questions = _questions(spark, data_dir).dropna(subset="question")
+    questions = _questions(spark, data_dir).where("question IS NOT NULL")
     contexts = retrieval.with_context(questions, search_exact(questions, _passages(spark, data_dir)))
     prompt = retrieval.fill_template(template).alias("prompt")
     return contexts.select("question_id", F.size("pks").alias("n_hits"), "context", prompt)
@@ -141,7 +141,8 @@ def retrieve_and_answer(
     folder = output_folder(spark, output_dir)
     index = VectorIndex(spark, join_path(folder, "index"))
     index.build(_passages(spark, data_dir))
-    answers = retrieval.answer_from_index(_questions(spark, data_dir).dropna(subset="question"), index, load_generator)
+    questions = _questions(spark, data_dir).where("question IS NOT NULL")
+    answers = retrieval.answer_from_index(questions, index, load_generator)
     stored = write_parquet(answers, join_path(folder, "answers"))
     return stored.select("question_id", "question", "pks", "context", "prompt", "response")
 

@@ -35,7 +35,7 @@ def dataset_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_corpus(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every text's token ids, whole."""
     ids = Tokenizer.from_file(vocabulary).encode(F.col("text")).alias("token_ids")
-    texts = spread(_corpus(spark, data_dir)).dropna(subset="text")
+    texts = spread(_corpus(spark, data_dir)).where("text IS NOT NULL")
     return texts.select("doc_id", ids).withColumn("n_tokens", F.size("token_ids"))
 
 
@@ -44,7 +44,9 @@ def prepare_training_set(
 ) -> DataFrame:
     """Store the corpus as rows of 512 ids with their mask and labels, in a folder per split."""
     rows = training_data.training_rows(assign_splits(spread(_corpus(spark, data_dir))), Tokenizer.from_file(vocabulary))
-    return write_parquet(rows, join_path(output_folder(spark, output_dir), "training_set"), ["split"])
+    stored = write_parquet(rows, join_path(output_folder(spark, output_dir), "training_set"), ["split"])
+    # A folder name cannot hold the empty string, so a split of that name reads back as null.
+    return stored.fillna("", "split")
 
 
 def training_batches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

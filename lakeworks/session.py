@@ -1,5 +1,6 @@
 """Session set-up and helpers for submitting work."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,6 +32,11 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lakeworks").config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,11 @@
 """The shared folder for checkpoints and default outputs. What lies there survives the loss of an executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.session import is_local
 from lakeworks.sources.filesystem import join_path
 
 
@@ -14,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="lakeworks-")
     if not context.getCheckpointDir():

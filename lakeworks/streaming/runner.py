@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeworks.session import is_local
 from lakeworks.sources import filesystem
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.stored_table import SUCCESS_FILE, StoredTable
@@ -45,8 +46,12 @@ def replay(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream copies the session's settings as it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves unset. A stream copies the session's settings as it starts."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition keeps a store of its own, and the default 200 swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -72,7 +77,7 @@ def for_each_batch(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_tagged).trigger(**trigger)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -118,7 +118,7 @@ def _text_files() -> list[tuple]:
     file_names = [
         "a.txt", "a.txt", "b c.txt", "b c.txt", "d.txt", "e.txt", "f.txt", "g.TXT", "h.txt", "i.txt", "i.txt", "j.md"
     ]
-    splits = ["train", "train", "validation", "train", "validation", None, None, "test", None, "train", None, None]
+    splits = ["train", "train", "validation", "train", "validation", None, None, "test", None, "train", "", None]
     return [
         (
             number,

@@ -31,7 +31,9 @@ def embedding(text: str) -> np.ndarray:
 
 def split_of(row: dict) -> str:
     drawn = int(hashlib.md5(row["text"].encode()).hexdigest()[:8], 16) % 100
-    return row["split_name"] or ("validation" if drawn < 10 else "train")
+    if row["split_name"] is not None:
+        return row["split_name"]
+    return "validation" if drawn < 10 else "train"
 
 
 def is_valid(vector: list | None) -> bool:

@@ -43,7 +43,7 @@ def test_training_rows_are_cut_padded_and_stored_by_split(spark, data_dir, encod
         expected.append((doc_id, split, [2] * pads + kept, [0] * pads + [1] * len(kept), [-100] * pads + kept))
     assert_rows(training.prepare_training_set(spark, data_dir, tmp_path), expected)
     folders = {path.name for path in tmp_path.glob("training_set/split=*")}
-    assert folders == {f"split={split}" for _, split, _ in encoded}
+    assert folders == {f"split={split or '__HIVE_DEFAULT_PARTITION__'}" for _, split, _ in encoded}
 
 
 def test_decoding_undoes_encoding_and_marks_a_cut_character(spark, tokenizer):
