@@ -33,9 +33,17 @@ def centroid_rows(spark: SparkSession, centroids: np.ndarray) -> DataFrame:
 
 
 def leading_vectors(vectors: DataFrame, key: str = "pk") -> np.ndarray:
-    """Centroids without training: the vectors with the lowest keys."""
-    leading = vectors.select(key, "embedding").orderBy(key).limit(cell_count(vectors.count()))
-    return centroid_matrix(leading.toArrow()["embedding"])
+    """Centroids without training: the vectors with the lowest keys.
+
+    The lowest keys of some hash buckets bound the last key wanted. Without that filter, every task would send a
+    full set of vectors to the one that picks the winners.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(8 * MAX_CELLS))
+    buckets = vectors.groupBy(bucket).agg(F.min(key).alias("lowest"), F.count("*").alias("size")).toArrow()
+    cells = cell_count(sum(buckets["size"].to_pylist()))
+    if 0 < cells <= len(buckets):
+        vectors = vectors.where(F.col(key) <= sorted(buckets["lowest"].to_pylist())[cells - 1])
+    return centroid_matrix(vectors.select(key, "embedding").orderBy(key).limit(cells).toArrow()["embedding"])
 
 
 def assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Finding, in a whole corpus, every sentence that is similar to each query."""
+"""Finding, in a whole corpus, every sentence that is similar to each query.
+
+Common words count too, so most pairs of query and sentence share a word, and a join on words would turn nearly
+all pairs into rows. The corpus is scanned against an index of the queries instead, and is never shuffled by word.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

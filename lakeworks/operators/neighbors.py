@@ -16,6 +16,8 @@ from lakeworks.operators.probing import probe
 TOP_K = 3
 # How many distances a task holds at a time.
 BLOCK_CELLS = 1 << 20
+# How many pairs of vectors it subtracts at a time.
+PAIRS_PER_STEP = 256
 # Squared lengths up to this cannot overflow in single precision.
 SINGLE_PRECISION_NORM = 1e30
 
@@ -62,7 +64,7 @@ def closest(
     margin = 0 if decimals is None else 10.0**-decimals
     for point, place in _shortlists(points, targets[contenders], min(k, len(targets)), margin):
         target = contenders[place]
-        pieces = np.array_split(np.arange(len(point)), 1 + 16 * len(point) * points.shape[1] // BLOCK_CELLS)
+        pieces = np.array_split(np.arange(len(point)), 1 + len(point) // PAIRS_PER_STEP)
         distance = np.concatenate([np.square(points[point[at]] - targets[target[at]]).sum(axis=1) for at in pieces])
         if decimals is not None:
             distance = distance.round(decimals)

@@ -3,9 +3,9 @@
 import json
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 from lakeworks.sources import filesystem
 from lakeworks.sources.filesystem import join_path
 
-FOLDER_NAME = re.compile(r"(?P<number>\d{10})\.(?P<kind>whole|added)\.(?P<tag>.+)")
+# A folder holds the whole table, one addition, or all additions since the last whole table.
+Kind = Literal["whole", "added", "gathered"]
+
+FOLDER_NAME = re.compile(r"(?P<number>\d{10})\.(?P<kind>whole|added|gathered)\.(?P<tag>.+)")
 SCHEMA_FILE = "_schema.json"
 SUCCESS_FILE = "_SUCCESS"
 
@@ -22,13 +25,13 @@ class Part(NamedTuple):
     """One finished write."""
 
     path: str
-    whole: bool
+    kind: Kind
     tag: str
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class StoredTable:
-    """A table with one writer, kept as numbered folders of which each holds the whole table or an addition.
+    """A table with one writer, kept as numbered folders.
 
     A write never touches an existing folder, and counts only once Spark has marked its folder complete. A
     stop at any moment therefore leaves the earlier table in place. Readers see the latest whole table and
@@ -40,9 +43,10 @@ class StoredTable:
 
     spark: SparkSession
     path: str
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    combine: Callable[[DataFrame], DataFrame] | None = None
     cluster_by: str | None = None
-    max_additions: int = 64
+    max_additions: int = 32
+    _sizes: dict[Part, int] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -54,7 +58,7 @@ class StoredTable:
         rows = self._scan(parts)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        return self.combine(rows) if len(parts) > 1 else rows
+        return self.combine(rows) if self.combine and len(parts) > 1 else rows
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest write stored."""
@@ -62,23 +66,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        self._write(self.combine(rows), "whole", tag)
+        self._write(rows, "whole", tag)
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
         """Merge ``rows`` into the table.
 
-        Only ``rows`` are written until the additions reach half the table's size or ``max_additions``;
-        then all are folded into a new whole table. A small batch thus rarely pays for a large table.
+        The table is rewritten only once its additions have reached half its size, so a small batch does not pay
+        for a large table. Until then, additions that grow too many are gathered into one.
         """
         parts = self._live_parts()
+        crowded = len(parts) > self.max_additions
         if not parts:
             self.replace(rows, tag)
-            return
-        whole, *added = (filesystem.folder_bytes(self.spark, part.path) for part in parts)
-        if len(added) >= self.max_additions or 2 * sum(added) >= whole:
+        elif (self.combine or crowded) and self._is_outgrown(parts):
             self.replace(self._scan(parts).unionByName(rows), tag)
+        elif crowded:
+            self._write(self._scan(parts[1:]).unionByName(rows), "gathered", tag)
         else:
-            self._write(self.combine(rows), "added", tag)
+            self._write(rows, "added", tag)
 
     def holds(self, tag: str) -> bool:
         """Whether a write with this tag has finished. Streams use it to recognise a replayed batch."""
@@ -86,23 +91,29 @@ class StoredTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader will open. Removing them is left to the owner's retention policy."""
-        parts = self._live_parts()
+        live = [part.path for part in self._live_parts()]
         folders = (join_path(self.path, name.string) for name in self._folder_names())
-        return [folder for folder in folders if parts and folder < parts[0].path]
+        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
 
-    def _folder_names(self):
+    def _folder_names(self) -> Iterator[re.Match]:
         return filter(None, map(FOLDER_NAME.fullmatch, filesystem.names_descending(self.spark, self.path)))
 
     def _live_parts(self) -> list[Part]:
-        parts = []
+        parts: list[Part] = []
         for name in self._folder_names():
-            folder = join_path(self.path, name.string)
-            if filesystem.exists(self.spark, join_path(folder, SUCCESS_FILE)):
-                parts.insert(0, Part(folder, name["kind"] == "whole", name["tag"]))
-                if parts[0].whole:
+            part = Part(join_path(self.path, name.string), name["kind"], name["tag"])
+            superseded = parts and parts[0].kind == "gathered" and part.kind != "whole"
+            if not superseded and filesystem.exists(self.spark, join_path(part.path, SUCCESS_FILE)):
+                parts.insert(0, part)
+                if part.kind == "whole":
                     break
         return parts
 
+    def _is_outgrown(self, parts: list[Part]) -> bool:
+        self._sizes = {part: self._sizes.get(part) or filesystem.folder_bytes(self.spark, part.path) for part in parts}
+        whole, *additions = self._sizes.values()
+        return 2 * sum(additions) >= whole
+
     def _scan(self, parts: list[Part]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"no table is stored at {self.path}")
@@ -111,14 +122,16 @@ class StoredTable:
         rows = self.spark.read.schema(schema).parquet(first)
         return rows.unionByName(self.spark.read.schema(schema).parquet(*later)) if later else rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: Kind, tag: str | None) -> None:
         number = next((int(name["number"]) for name in self._folder_names()), 0) + 1
         folder = join_path(self.path, f"{number:010d}.{kind}.{tag or uuid.uuid4().hex}")
-        filesystem.write_text(self.spark, join_path(folder, SCHEMA_FILE), rows.schema.json())
+        if self.combine:
+            rows = self.combine(rows)
         if self.cluster_by:
             # Rebalancing splits a value that holds too many rows for one task.
             rows = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
         # Additions are only sorted: a folder per value would shatter a small batch into tiny files.
         folders = [self.cluster_by] if self.cluster_by and kind == "whole" else []
+        filesystem.write_text(self.spark, join_path(folder, SCHEMA_FILE), rows.schema.json())
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=folders)

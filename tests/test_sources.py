@@ -32,18 +32,32 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert len(table.obsolete_folders()) == 2
 
 
-def test_small_additions_leave_the_table_alone_until_they_are_folded(spark, tmp_path):
+def test_the_table_is_rewritten_only_once_its_additions_outgrow_it(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), lambda rows: latest_per_key(rows, ["id"], ["version"]), max_additions=2)
-    table.add(spark.range(50_000).withColumn("version", F.lit(0)))
-    for version in (2, 1, 3):
-        table.add(spark.range(version, version + 2).withColumn("version", F.lit(version)), f"batch-{version}")
+
+    def add(first, stop, version):
+        table.add(spark.range(first, stop).withColumn("version", F.lit(version)), f"batch-{version}")
         assert table.holds(f"batch-{version}")
-    assert [folder.name.split(".")[1] for folder in sorted(tmp_path.iterdir())] == ["whole", "added", "added", "whole"]
-    assert_rows(table.read(spark.range(6)), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 0)])
+        return max(tmp_path.iterdir()).name.split(".")[1]
+
+    assert [add(0, 50_000, 0), add(2, 4, 2), add(1, 3, 1), add(3, 5, 3)] == ["whole", "added", "added", "gathered"]
+    expected = [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 0)]
+    assert_rows(table.read(spark.range(6)), expected)
+    assert [folder.split(".")[-1] for folder in table.obsolete_folders()] == ["batch-1", "batch-2"]
+    assert [add(10, 60_000, 4), add(7, 8, 5)] == ["added", "whole"]
+    assert_rows(table.read(spark.range(6)), expected)
+    assert table.read().count() == 60_000
+
+
+def test_gathered_additions_count_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_additions=2)
+    for rows in (50_000, 1, 1, 1, 1, 1):
+        table.add(spark.range(rows))
+    assert table.read().count() == 50_005
 
 
 def test_a_clustered_table_can_be_empty_and_take_additions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), cluster_by="cell")
+    table = StoredTable(spark, str(tmp_path), cluster_by="cell", max_additions=1)
     rows = spark.range(4).withColumn("cell", (F.col("id") % 2).cast("int"))
     table.replace(rows.limit(0))
     assert table.read().count() == 0
