@@ -8,6 +8,8 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a double-precision matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if vectors.null_count or len(vectors.value_lengths().unique()) > 1:
+        raise ValueError("the vectors are null or differ in length")
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
 
 

@@ -10,6 +10,7 @@ from lakeworks.functions.arrays import let, running_sums
 from lakeworks.functions.text import sentences, words
 from lakeworks.models.patterns import STOP_WORDS
 
+# The shortest and the longest summary of a slice.
 MIN_WORDS = 30
 MAX_WORDS = 130
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import SLICE_LENGTH, WHITE_SPACE, fixed_slices, located_sentences
 
+# The longest chunk, and the most that two chunks share, in characters.
 CHUNK_SIZE = 500
 CHUNK_OVERLAP = 50
 # Boundaries from the most natural to the least. Where none occurs, text is cut between characters.

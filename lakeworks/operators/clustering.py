@@ -27,9 +27,11 @@ def centroid_matrix(centroids: pa.ChunkedArray) -> np.ndarray:
 
 
 def centroid_rows(spark: SparkSession, centroids: np.ndarray) -> DataFrame:
-    """A matrix of centroids as ``(cell, centroid)``."""
-    cells = np.arange(len(centroids), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"cell": cells, "centroid": to_lists(centroids.astype(np.float32))}))
+    """A matrix of centroids as ``(cell, centroid)``. Every task gets a copy of them, so their number is limited."""
+    if len(centroids) > MAX_CELLS:
+        raise ValueError(f"an index has at most {MAX_CELLS} cells")
+    columns = {"cell": np.arange(len(centroids), dtype=np.int32), "centroid": to_lists(centroids.astype(np.float32))}
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
 def leading_vectors(vectors: DataFrame, key: str = "pk") -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.parsing import parse_instant
+from lakeworks.operators.joins import fits_broadcast
 from lakeworks.operators.metrics import GROUP_BY, Dataset
 from lakeworks.sources.workspace import materialize
 
@@ -52,6 +53,7 @@ def _blocks(requests: DataFrame) -> DataFrame:
     levels = F.arrays_zip(F.lit(list(GRAINS)).alias("grain"), F.lit([*GRAINS[1:], None]).alias("longer"))
     first, stop = F.ceil(start / grain), F.floor(end / grain)
     ratio = (longer / grain).cast("long")
+    # The longest grain has a null ``longer``, which least and greatest skip, so its head takes all that is left.
     head_stop = F.least(F.ceil(start / longer) * ratio, stop)
     tail_first = F.greatest(F.floor(end / longer) * ratio, head_stop)
 
@@ -78,6 +80,7 @@ def _shaped(requests: DataFrame, dimensions: list[str]) -> DataFrame:
 
 
 def _rollup(data: Dataset, dimensions: list[str], shapes: DataFrame) -> DataFrame:
+    """For each shape of request: the dataset's totals per block of time, filtered values and group."""
     texts = [F.col(name).cast("string") for name in dimensions]
     facts = data.rows.where(F.col(data.time).isNotNull()).select(
         F.unix_seconds(data.instant()).alias("second"),
@@ -114,6 +117,7 @@ def _rollup(data: Dataset, dimensions: list[str], shapes: DataFrame) -> DataFram
 
 
 def _partial_results(requests: DataFrame, data: Dataset) -> DataFrame:
+    """For each request about ``data``: the totals of each of its groups in each of its blocks."""
     dimensions = sorted(data.dimensions)
     shaped = _shaped(requests, dimensions)
     satisfiable = shaped.where(F.forall("demanded", lambda values: F.size(values) <= 1))
@@ -129,6 +133,8 @@ def _partial_results(requests: DataFrame, data: Dataset) -> DataFrame:
     shape = ["grain", "grouped", "filtered"]
     shapes = lookups.groupBy(*shape).agg(F.min("block").alias("first_block"), F.max("block").alias("last_block"))
     cell = [*shape, "block", "filters"]
+    # Spark would go by the size of the requests, and miss that each has become many blocks.
+    lookups = lookups.hint("broadcast" if fits_broadcast(lookups) else "merge")
     return lookups.join(_rollup(data, dimensions, shapes), cell).drop(*cell)
 
 

@@ -17,9 +17,11 @@ from lakeworks.operators.clustering import assign_cells
 from lakeworks.operators.generation import generate
 from lakeworks.operators.neighbors import TOP_K, nearest_cells, search_exact
 from lakeworks.operators.vector_store import VectorIndex, VectorTable
+from lakeworks.session import shuffle_partitions
 from lakeworks.sources.files import read_text_files
 from lakeworks.sources.workspace import materialize
 
+# The prompt that puts retrieved passages before a question, and the longest answer to it.
 PROMPT_TEMPLATE = (
     "Context: {context}\n\nQuestion: {question}\n\nBased on the context, provide a detailed and accurate response:"
 )
@@ -93,7 +95,9 @@ def answer_from_index(
 ) -> DataFrame:
     """For each ``(question_id, question, embedding)``: its context, ``prompt`` and ``response`` or ``error``."""
     contexts = with_context(questions.drop("embedding"), index.search(questions, columns=["text"]))
-    return generate(contexts.withColumn("prompt", fill_template(template)), load_generator, max_tokens)
+    # Prompts are small but costly, so they are dealt out by their number rather than by their size.
+    prompts = contexts.repartition(shuffle_partitions(index.spark), "question_id")
+    return generate(prompts.withColumn("prompt", fill_template(template)), load_generator, max_tokens)
 
 
 def recall_by_probes(

@@ -6,13 +6,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.vectors import VECTOR_WIDTH, all_finite, has_width
-from lakeworks.operators.clustering import MAX_CELLS, assign_cells, centroid_matrix, centroid_rows, train_centroids
+from lakeworks.functions.arrays import once
+from lakeworks.functions.vectors import VECTOR_WIDTH, all_finite, has_width, is_valid_vector
+from lakeworks.operators.clustering import assign_cells, centroid_matrix, centroid_rows, train_centroids
 from lakeworks.operators.neighbors import TOP_K, nearest_cells, search_cells
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.stored_table import StoredTable
 from lakeworks.sources.workspace import materialize
 
+# The longest passage that may be stored, in characters.
 MAX_TEXT_LENGTH = 65_535
 PROBED_CELLS = 10
 PASSAGE_SCHEMA = "pk bigint, text string, embedding array<float>"
@@ -21,7 +23,8 @@ PASSAGE_SCHEMA = "pk bigint, text string, embedding array<float>"
 class VectorTable:
     """Passages ``(pk, text, embedding, ...)`` stored under ``place``, beside the ones that were refused.
 
-    ``identity`` names the columns that tell passages apart. Passages that come without a ``pk`` are given one.
+    ``identity`` names the columns that tell passages apart. Either all passages come with a ``pk``, or none
+    does and each is given one.
     """
 
     cluster_by: str | None = None
@@ -112,19 +115,21 @@ class VectorIndex(VectorTable):
     def reset(self, schema: str = PASSAGE_SCHEMA) -> None:
         """Start again from an empty table without centroids."""
         super().reset(schema)
-        self.store_centroids(np.empty((0, 0)))
+        self._store_centroids(np.empty((0, 0)))
 
-    def store_centroids(self, centroids: np.ndarray) -> None:
-        """Set the centroids that later appends and searches use. Every task gets a copy, so their number is limited."""
-        if len(centroids) > MAX_CELLS:
-            raise ValueError(f"an index has at most {MAX_CELLS} cells")
-        self.centroid_table.replace(centroid_rows(self.spark, centroids).coalesce(1))
+    def set_centroids(self, centroids: np.ndarray) -> None:
+        """Adopt centroids for later appends and searches. Stored passages move to their new cells."""
+        if self.passages.exists():
+            self.build(self.read().drop("cell"), centroids)
+        else:
+            self._store_centroids(centroids)
 
     def build(self, vectors: DataFrame, centroids: np.ndarray | None = None) -> None:
         """Replace the index by one over valid ``vectors``, whatever their texts. Run it again if it is stopped."""
         centroids = train_centroids(vectors) if centroids is None else centroids
+        rows = centroid_rows(self.spark, centroids)
         self.passages.replace(assign_cells(vectors, centroids))
-        self.store_centroids(centroids)
+        self.centroid_table.replace(rows)
 
     def search(
         self,
@@ -134,14 +139,22 @@ class VectorIndex(VectorTable):
         columns: Sequence[str] = (),
         query_key: str = "question_id",
     ) -> DataFrame:
-        """Each query's ``k`` nearest passages in its ``probed_cells`` nearest cells, with their ``columns``."""
-        cells = nearest_cells(F.col("embedding"), self.centroids(), probed_cells)
-        probes = materialize(queries.select(query_key, "embedding", cells.alias("cells")))
+        """Each query's ``k`` nearest passages in its ``probed_cells`` nearest cells, with their ``columns``.
+
+        A query without a valid ``embedding`` has no hits.
+        """
+        embedding = F.col("embedding")
+        embedded = queries.select(query_key, once(embedding).alias("embedding"))
+        valid = embedded.where(is_valid_vector(embedding, self.width))
+        probes = materialize(valid.withColumn("cells", nearest_cells(embedding, self.centroids(), probed_cells)))
         return search_cells(probes, self.read().select("pk", "cell", "embedding", *columns), k, query_key).drop("cell")
 
     def _arranged(self, passages: DataFrame) -> DataFrame:
         centroids = self.centroids()
         if not len(centroids):
             centroids = train_centroids(passages)
-            self.store_centroids(centroids)
+            self._store_centroids(centroids)
         return assign_cells(passages, centroids)
+
+    def _store_centroids(self, centroids: np.ndarray) -> None:
+        self.centroid_table.replace(centroid_rows(self.spark, centroids))

@@ -27,8 +27,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "text_files").select("doc_id", "text").where("text IS NOT NULL"))
 
 
-def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_vectors(read_table(spark, data_dir, "passage_vectors"))
+def _passages(spark: SparkSession, data_dir: str, reread: bool = False) -> DataFrame:
+    return valid_vectors(spread(read_table(spark, data_dir, "passage_vectors"), reread))
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,16 +95,18 @@ def exact_neighbors(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
 
 def train_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store an index's centroids, and show how the passages divide among them."""
-    index, passages = VectorIndex(spark, output_folder(spark, output_dir)), _passages(spark, data_dir)
+    passages = _passages(spark, data_dir, reread=True)
+    index = VectorIndex(spark, output_folder(spark, output_dir))
     centroids = clustering.train_centroids(passages)
-    index.store_centroids(centroids)
+    index.set_centroids(centroids)
     cells = index.centroid_table.read().join(clustering.cell_statistics(passages, centroids), "cell", "left")
     return cells.select("cell", "centroid", F.col("members").alias("n_passages"), "squared_error").fillna(0)
 
 
 def assign_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index the passages with the first of them as centroids, and give each one's cell and distance to it."""
-    index, passages = VectorIndex(spark, output_folder(spark, output_dir)), _passages(spark, data_dir)
+    passages = _passages(spark, data_dir, reread=True)
+    index = VectorIndex(spark, output_folder(spark, output_dir))
     index.build(passages, clustering.leading_vectors(passages))
     placed = index.read().join(F.broadcast(index.centroid_table.read()), "cell")
     return placed.select("pk", "cell", l2_distance(F.col("embedding"), F.col("centroid")).alias("distance"))
@@ -115,13 +117,13 @@ def search_index(
 ) -> DataFrame:
     """Build an index of the passages, and find each question's ``k`` nearest in its nearest cells."""
     index = VectorIndex(spark, output_folder(spark, output_dir))
-    index.build(_passages(spark, data_dir))
+    index.build(_passages(spark, data_dir, reread=True))
     return index.search(_questions(spark, data_dir), k, probed_cells)
 
 
 def recall_by_probes(spark: SparkSession, data_dir: str, settings: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:
     """How recall and work grow with the number of cells probed."""
-    passages = _passages(spark, data_dir)
+    passages = _passages(spark, data_dir, reread=True)
     centroids = clustering.leading_vectors(passages)
     return retrieval.recall_by_probes(_questions(spark, data_dir), passages, centroids, settings)
 
@@ -140,7 +142,7 @@ def retrieve_and_answer(
     """Index the passages and answer every question from them. The stored ``answers`` also hold each failure."""
     folder = output_folder(spark, output_dir)
     index = VectorIndex(spark, join_path(folder, "index"))
-    index.build(_passages(spark, data_dir))
+    index.build(_passages(spark, data_dir, reread=True))
     questions = _questions(spark, data_dir).where("question IS NOT NULL")
     answers = retrieval.answer_from_index(questions, index, load_generator)
     stored = write_parquet(answers, join_path(folder, "answers"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.sources.filesystem import join_path
+from lakeworks.sources.workspace import materialize
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -19,13 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, reread: bool = False) -> DataFrame:
     """Deal a scan that is too small to occupy every core over all of them, ahead of costly per-row work.
 
-    A scan with more splits than cores is returned as it is, so large inputs are never shuffled for this.
+    If it will be ``reread``, the result is stored. A scan with more splits than cores is returned as it is, so
+    large inputs are neither shuffled nor copied for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
+    return materialize(scan.repartition(cores)) if reread else scan.repartition(cores)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:

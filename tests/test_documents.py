@@ -26,6 +26,7 @@ def test_every_file_is_loaded_or_has_an_error(spark, data_dir):
 
 
 def test_an_extractor_that_raises_spoils_only_its_file(spark):
+    # The second file is deliberately corrupt; it is made up for the test.
     lines = guarded_model(
         lambda: lambda contents: [content.decode().splitlines() for content in contents], PAGE_TEXTS_TYPE
     )
@@ -46,6 +47,7 @@ def test_a_model_that_loses_rows_is_caught(spark):
 
 
 def test_a_folder_is_checked_file_by_file(spark, tmp_path):
+    # The corrupt file is made up for the test.
     contents = {"good.pdf": b'{"pages": []}', "bad.pdf": b"\xff", "notes.txt": b"x"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)

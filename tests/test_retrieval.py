@@ -16,8 +16,8 @@ from lakeworks.models.batch import batch_model
 from lakeworks.operators.chunking import chunk_text
 from lakeworks.operators.clustering import train_centroids
 from lakeworks.operators.neighbors import closest
-from lakeworks.operators.retrieval import index_directory, index_documents, reindex_documents, valid_vectors
-from lakeworks.operators.vector_store import VectorIndex, VectorTable
+from lakeworks.operators.retrieval import index_directory, index_documents, reindex_documents
+from lakeworks.operators.vector_store import PASSAGE_SCHEMA, VectorIndex, VectorTable
 from lakeworks.plans import retrieval, retrieval_sql
 from lakeworks.sources.tables import read_table
 from tests import brute_force
@@ -165,6 +165,15 @@ def test_trained_centroids_have_settled(spark):
     assert at_the_means >= 0.98 * distances.min(axis=0).sum()
 
 
+def test_new_centroids_move_the_stored_passages(spark, tmp_path):
+    index = VectorIndex(spark, str(tmp_path), width=1)
+    index.append(spark.createDataFrame([(1, "a", [0.0]), (2, "b", [9.0])], PASSAGE_SCHEMA))
+    index.set_centroids(np.array([[8.0], [1.0]]))
+    assert_rows(index.read().select("pk", "cell"), [(1, 1), (2, 0)])
+    with pytest.raises(ValueError, match="at most"):
+        index.set_centroids(np.zeros((1025, 1)))
+
+
 def test_there_are_fewer_centroids_only_for_want_of_distinct_vectors(spark):
     copies = spark.range(50_000).select(F.array(F.least("id", F.lit(4)).cast("float")).alias("embedding"))
     assert sorted(train_centroids(copies).ravel()) == [0, 1, 2, 3, 4]
@@ -179,7 +188,7 @@ def test_the_index_recalls_most_neighbours_and_all_when_every_cell_is_probed(spa
     search.explain("formatted")
     assert "PartitionFilters: [cell#" in capsys.readouterr().out
 
-    index, questions = VectorIndex(spark, str(tmp_path)), valid_vectors(read_table(spark, data_dir, "questions"))
+    index, questions = VectorIndex(spark, str(tmp_path)), read_table(spark, data_dir, "questions")
     assert_rows(index.search(questions, probed_cells=1024), exact)
     settings("spark.lakeworks.broadcastBytes", "20000")
     assert_rows(index.search(questions), rows_of(search))

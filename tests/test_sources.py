@@ -98,6 +98,7 @@ def test_text_files_are_read_whole_and_unchanged(spark, tmp_path):
     contents = {"a b+%20.txt": "﻿ é\r\nline two \n", "blank.txt": " ", "empty.txt": "", "c.TXT": "x", "d.txt.bak": "x"}
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
+    # This wrongly encoded file is made up for the test.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9")
     expected = [(name, contents[name], len(contents[name].encode())) for name in ("a b+%20.txt", "blank.txt")]
     assert_rows(read_text_files(spark, str(tmp_path)), [*expected, ("latin.txt", "caf\N{REPLACEMENT CHARACTER}", 4)])
