@@ -1,0 +1,130 @@
+"""Real parsers and pretrained models in place of the defaults.
+
+Each package is imported only inside a task, so it must be installed on the executors and nowhere else.
+``name`` is whatever that package accepts as a model's name or folder.
+"""
+
+from importlib import import_module
+from io import BytesIO
+from pathlib import PurePosixPath
+
+from lakeworks.models.answers import ANSWER_TYPE
+from lakeworks.models.batch import ColumnModel, batch_model, elementwise_model, guarded_model
+from lakeworks.models.generation import LoadGenerator
+from lakeworks.models.paged_json import PAGE_IMAGES_TYPE, PAGE_TEXTS_TYPE
+from lakeworks.models.sentiment import SENTIMENT_TYPE
+from lakeworks.models.summaries import MAX_WORDS, MIN_WORDS
+from lakeworks.models.tagger import SPANS_TYPE
+
+
+def _pdf_extractor(read_page, result_type: str) -> ColumnModel:
+    def load():
+        reader = import_module("pypdf").PdfReader
+        return lambda files: [list(map(read_page, reader(BytesIO(content)).pages)) for content in files]
+
+    # Files gain nothing from batching, and one at a time means that a broken file is parsed only once.
+    return guarded_model(load, result_type, batch_size=1)
+
+
+def pdf_page_texts() -> ColumnModel:
+    """A page extractor for PDF. Needs ``pypdf``."""
+    return _pdf_extractor(lambda page: page.extract_text(), PAGE_TEXTS_TYPE)
+
+
+def pdf_page_images() -> ColumnModel:
+    """An image extractor for PDF. Needs ``pypdf``."""
+
+    def images(page) -> list[tuple[str | None, bytes]]:
+        return [(PurePosixPath(image.name).suffix[1:] or None, image.data) for image in page.images]
+
+    return _pdf_extractor(images, PAGE_IMAGES_TYPE)
+
+
+def ocr_reader() -> ColumnModel:
+    """A reader of the text in images. Needs ``pytesseract`` and ``pillow``."""
+
+    def load():
+        decode, recognise = import_module("PIL.Image").open, import_module("pytesseract").image_to_string
+        return lambda images: [recognise(decode(BytesIO(image))) for image in images]
+
+    return guarded_model(load, "string", batch_size=1)
+
+
+def embedder(name: str) -> ColumnModel:
+    """An embedding model. Needs ``sentence-transformers``."""
+
+    def load():
+        model = import_module("sentence_transformers").SentenceTransformer(name)
+        return lambda texts: model.encode(texts).tolist()
+
+    return batch_model(load, "array<float>")
+
+
+def _parser(name: str, spans_of) -> ColumnModel:
+    def load():
+        parser = import_module("spacy").load(name)
+        return lambda texts: list(map(spans_of, parser.pipe(texts)))
+
+    return batch_model(load, SPANS_TYPE)
+
+
+def entity_tagger(name: str) -> ColumnModel:
+    """A tagger of entity mentions. Needs ``spacy``."""
+    return _parser(name, lambda parsed: [(span.start_char, span.text, span.label_) for span in parsed.ents])
+
+
+def role_tagger(name: str) -> ColumnModel:
+    """A tagger that labels noun phrases with their grammatical roles. Needs ``spacy``."""
+    return _parser(name, lambda parsed: [(span.start_char, span.text, span.root.dep_) for span in parsed.noun_chunks])
+
+
+def _transformer(task: str, name: str):
+    return import_module("transformers").pipeline(task, model=name)
+
+
+def sentiment_classifier(name: str) -> ColumnModel:
+    """A sentiment model. Needs ``transformers``."""
+
+    def load():
+        classify = _transformer("text-classification", name)
+        return lambda texts: classify(texts, truncation=True)
+
+    return batch_model(load, SENTIMENT_TYPE)
+
+
+def summarizer(name: str, min_tokens: int = MIN_WORDS, max_tokens: int = MAX_WORDS) -> ColumnModel:
+    """A summarizer of slices, without sampling. Needs ``transformers`` 4."""
+
+    def load():
+        summarize = _transformer("summarization", name)
+        limits = {"min_length": min_tokens, "max_length": max_tokens, "do_sample": False}
+        return lambda slices: [result["summary_text"] for result in summarize(slices, **limits)]
+
+    return elementwise_model(load, "string")
+
+
+def answerer(name: str) -> ColumnModel:
+    """A model that answers with a span of the document. Needs ``transformers`` 4."""
+
+    def load():
+        find = _transformer("question-answering", name)
+
+        def answer(questions: list[str], texts: list[str]) -> list[tuple]:
+            spans = (find(question=question, context=text) for question, text in zip(questions, texts))
+            return [(span["answer"], span["score"], span["start"], span["end"]) for span in spans]
+
+        return answer
+
+    return batch_model(load, ANSWER_TYPE)
+
+
+def generator(name: str) -> LoadGenerator:
+    """A generating language model. Needs ``transformers``."""
+
+    def load():
+        complete = _transformer("text-generation", name)
+        return lambda prompts, max_tokens: [
+            best["generated_text"] for best, *_ in complete(prompts, max_new_tokens=max_tokens, return_full_text=False)
+        ]
+
+    return load

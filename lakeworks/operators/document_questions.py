@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import let, once
-from lakeworks.functions.text import located_sentences, non_blank, sentences, words
+from lakeworks.functions.text import non_blank, sentences
 from lakeworks.functions.vectors import cosine_similarity
 from lakeworks.functions.word_counts import word_count_cosine, word_counts
+from lakeworks.models.answers import best_sentence, worded_sentences
 from lakeworks.models.batch import ColumnModel
 from lakeworks.operators.joins import How, fits_broadcast, salted_join
 
 SIMILARITY_THRESHOLD = 0.5
 SIMILARITY_DECIMALS = 6
 QUESTIONS_PER_TASK = 500
-ANSWER_TYPE = "struct<answer:string, confidence:double, start_pos:int, end_pos:int>"
 
 
 def asked_files(files: DataFrame, questions: DataFrame) -> DataFrame:
@@ -31,23 +31,6 @@ def _with_document(questions: DataFrame, documents: DataFrame, prepared: Column,
     return salted_join(questions, documents.select("file_id", prepared.alias("document")), ["file_id"], how, per_task)
 
 
-def _worded_sentences(text: Column) -> Column:
-    return F.transform(located_sentences(text), lambda sentence: sentence.withField("words", words(sentence["text"])))
-
-
-def _best_sentence(asked: Column, candidates: Column) -> Column:
-    def overlap(sentence: Column, position: Column) -> Column:
-        return F.struct(F.size(F.array_intersect(sentence["words"], asked)).alias("shared"), (-position).alias("early"))
-
-    def answer(best: Column) -> Column:
-        sentence = F.get(candidates, -best["early"])
-        start = sentence["start_pos"]
-        found = F.struct(sentence["text"], best["shared"] / F.size(asked), start, start + F.length(sentence["text"]))
-        return F.when(best["shared"] > 0, found.cast(ANSWER_TYPE))
-
-    return let(F.array_max(F.transform(candidates, overlap)), answer)
-
-
 def answer_questions(
     questions: DataFrame, documents: DataFrame, model: ColumnModel | None = None, per_task: int = QUESTIONS_PER_TASK
 ) -> DataFrame:
@@ -60,11 +43,10 @@ def answer_questions(
     question, text, document = F.col("question"), F.col("text"), F.col("document")
     if model:
         paired = _with_document(asked, documents, F.when(non_blank(text), text), "left", per_task)
-        found, has_document = model(question, document), document.isNotNull()
+        found, has_document = model(F.when(non_blank(question), question), document), document.isNotNull()
     else:
-        paired = _with_document(asked, documents, _worded_sentences(text), "left", per_task)
-        found = let(F.array_distinct(words(question)), lambda asked_words: _best_sentence(asked_words, document))
-        has_document = F.array_size(document) > 0
+        paired = _with_document(asked, documents, worded_sentences(text), "left", per_task)
+        found, has_document = best_sentence(question, document), F.array_size(document) > 0
     status = F.when(F.col("found").isNotNull(), "ok").when(has_document, "no_answer").otherwise("no_document")
     return paired.withColumn("found", once(found)).select("question_id", "file_id", status.alias("status"), "found.*")
 

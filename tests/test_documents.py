@@ -7,6 +7,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from lakeworks.models.answers import ANSWER_TYPE
 from lakeworks.models.batch import batch_model, elementwise_model, guarded_model
 from lakeworks.models.paged_json import PAGE_IMAGES_TYPE, PAGE_TEXTS_TYPE
 from lakeworks.models.sentiment import SENTIMENT_TYPE
@@ -102,9 +103,7 @@ def test_the_answering_model_can_be_replaced(one_document):
     def find(questions, texts):
         return [(q, 1.0, text.index(q), text.index(q) + len(q)) for q, text in zip(questions, texts)]
 
-    answers = document_questions.answer_questions(
-        *one_document, batch_model(lambda: find, document_questions.ANSWER_TYPE)
-    )
+    answers = document_questions.answer_questions(*one_document, batch_model(lambda: find, ANSWER_TYPE))
     assert_rows(answers.select("status", "start_pos"), [("ok", 7), ("no_answer", None), ("no_document", None)])
 
 

@@ -1,0 +1,66 @@
+"""The optional models fit the jobs' types. The packages behind them are made-up doubles of the real ones."""
+
+from types import SimpleNamespace as Thing
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from lakeworks.models import optional
+from lakeworks.operators import documents, images
+from lakeworks.operators.document_questions import answer_questions
+from lakeworks.operators.generation import generate
+from tests.support import assert_rows
+
+
+@pytest.fixture(autouse=True)
+def doubles(monkeypatch):
+    def import_double(package):
+        def read_pdf(stream):
+            image = Thing(name="Im1.png", data=b"logo")
+            return Thing(pages=[Thing(extract_text=stream.read().decode().strip, images=[image])])
+
+        def parse(text):
+            span = Thing(start_char=0, text=text, label_="ORG", root=Thing(dep_="nsubj"))
+            return Thing(ents=[span], noun_chunks=[span])
+
+        tasks = {
+            "text-classification": lambda texts, **_: [{"label": "POSITIVE", "score": 0.75} for _ in texts],
+            "summarization": lambda texts, **_: [{"summary_text": text.upper()} for text in texts],
+            "question-answering": lambda question, context: {"answer": context, "score": 0.5, "start": 0, "end": 4},
+            "text-generation": lambda prompts, max_new_tokens, **_: [[{"generated_text": str(max_new_tokens)}]],
+        }
+        return {
+            "pypdf": Thing(PdfReader=read_pdf),
+            "PIL.Image": Thing(open=lambda stream: stream.read()),
+            "pytesseract": Thing(image_to_string=bytes.decode),
+            "sentence_transformers": Thing(SentenceTransformer=lambda _: Thing(encode=lambda t: np.ones((len(t), 2)))),
+            "spacy": Thing(load=lambda _: Thing(pipe=lambda texts: map(parse, texts))),
+            "transformers": Thing(pipeline=lambda task, model: tasks[task]),
+        }[package]
+
+    monkeypatch.setattr(optional, "import_module", import_double)
+
+
+def test_pages_images_and_their_text_come_from_the_parser(spark):
+    files = spark.createDataFrame([(1, b"Acme"), (2, b"\xff")], "file_id long, content binary")
+    assert_rows(documents.page_rows(files, optional.pdf_page_texts()), [(1, 1, "Acme", True), (2, 0, None, False)])
+    read = images.read_images(images.extract_images(files, optional.pdf_page_images()), optional.ocr_reader())
+    assert_rows(read.select("uses", "text"), [(1, "logo")])
+
+
+def test_the_language_models_plug_into_their_jobs(spark):
+    texts = spark.createDataFrame([(1, "Acme")], "file_id long, text string")
+    analysis = documents.analyze(
+        texts.withColumn("embedding", optional.embedder("any")(F.col("text"))),
+        optional.sentiment_classifier("any"),
+        optional.entity_tagger("any"),
+        lambda text: optional.role_tagger("any")(text)["label"],
+        optional.summarizer("any"),
+    )
+    assert_rows(analysis, [(1, [1.0, 1.0], [("ORG", ["Acme"])], ["nsubj"], ("POSITIVE", 0.75), "ACME")])
+
+    questions = texts.select(F.lit(7).alias("question_id"), "file_id", F.lit("Who?").alias("question"))
+    assert_rows(answer_questions(questions, texts, optional.answerer("any")), [(7, 1, "ok", "Acme", 0.5, 0, 4)])
+    prompts = texts.select(F.col("text").alias("prompt"))
+    assert_rows(generate(prompts, optional.generator("any")), [("Acme", "200", None)])
