@@ -79,7 +79,9 @@ def fleet_fit(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW) -
 def backlog_order(jobs: DataFrame) -> DataFrame:
     """Each job's place across the fleet and in its host's queue: lowest priority number first, then lowest id."""
     order = [F.asc_nulls_last("priority"), "job_id"]
-    queued = slice_by_order(jobs.select("job_id", "host", "priority").distinct().withColumn("fleet", F.lit(0)), *order)
+    # The fleet is numbered as one more queue, which every job is in.
+    members = jobs.select("job_id", "host", "priority").distinct().withColumn("fleet", F.lit(0))
+    queued = slice_by_order(members, *order)
     queued = running_sum(queued, "fleet_position", F.lit(1), ["fleet"], order)
     queued = running_sum(queued, "host_position", F.lit(1), ["host"], order)
     return queued.select("job_id", "host", "priority", "fleet_position", "host_position")

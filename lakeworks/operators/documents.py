@@ -69,10 +69,11 @@ def slice_summaries(text: Column, summarizer: ColumnModel = summarize_slices) ->
 
 def summarize(documents: DataFrame, summarizer: ColumnModel = summarize_slices) -> DataFrame:
     """Replace each non-blank ``text`` by its slices' summaries and the ``summary`` that joins them."""
-    summaries = documents.where(non_blank(F.col("text"))).withColumn("text", slice_summaries(F.col("text"), summarizer))
-    return summaries.withColumns(
-        {"n_slices": F.size("text"), "slice_summaries": F.col("text"), "summary": F.array_join("text", " ")}
-    ).drop("text")
+    text, each = F.col("text"), F.col("each")
+    summarized = documents.where(non_blank(text)).withColumn("each", slice_summaries(text, summarizer))
+    return summarized.withColumns(
+        {"n_slices": F.size(each), "slice_summaries": each, "summary": F.array_join(each, " ")}
+    ).drop("text", "each")
 
 
 def analyze(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import crm_ingest, crm_reports
-from lakeworks.operators.crm_store import KEY, ObjectStore, change_sets, current_rows, full_extract
+from lakeworks.operators.crm_store import KEY, ObjectStore, change_sets, current_rows, feed_schema, full_extract
 from lakeworks.operators.keyed import apply_in_arrival_order, modified_since
 from lakeworks.sources.tables import read_table, spread
 from lakeworks.sources.workspace import output_folder
@@ -31,8 +31,12 @@ def _shared_column(rows: DataFrame, name: str) -> Column:
     return own.cast(data_type).alias(name)
 
 
+def _feed(spark: SparkSession, data_dir: str, object_name: str) -> DataFrame:
+    return read_table(spark, data_dir, FEED_TABLES[object_name], f"{feed_schema(object_name)}, fetch_no int")
+
+
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, table) for name, table in FEED_TABLES.items()}
+    return {name: _feed(spark, data_dir, name) for name in FEED_TABLES}
 
 
 def _current_deals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -76,7 +80,7 @@ def infer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current quotes, then set the table back to the full extract."""
-    quotes = read_table(spark, data_dir, "crm_quotes")
+    quotes = _feed(spark, data_dir, "Quote")
     store = ObjectStore(spark, output_folder(spark, output_dir))
     store.load({"Quote": current_rows(quotes)})
     store.load({"Quote": full_extract(quotes)})
@@ -95,7 +99,7 @@ def recent_changes(spark: SparkSession, data_dir: str, days: float = 7, as_of: d
 
 def upsert_by_arrival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored opportunities after applying the fetches as they came, with ambiguous changes quarantined."""
-    feed = read_table(spark, data_dir, "crm_opportunities")
+    feed = _feed(spark, data_dir, "Opportunity")
     store = ObjectStore(spark, output_folder(spark, output_dir))
     table, refused = apply_in_arrival_order(feed, KEY, "fetch_no", ignore=["record_no"])
     store.quarantine("Opportunity").replace(refused)
@@ -105,7 +109,7 @@ def upsert_by_arrival(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def upsert_by_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored orders after merging all changes that are not older than them, with what happened to each."""
-    feed = read_table(spark, data_dir, "crm_orders")
+    feed = _feed(spark, data_dir, "Order")
     store = ObjectStore(spark, output_folder(spark, output_dir))
     store.load({"Order": full_extract(feed).drop("record_no", "fetch_no")})
     store.merge("Order", current_rows(change_sets(feed)), ["last_modified"], action_column="action")
@@ -116,7 +120,7 @@ def upsert_some_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: tuple[str, ...] = ("name",)
 ) -> DataFrame:
     """The stored opportunities after merging only the given ``columns`` of their changes."""
-    feed = read_table(spark, data_dir, "crm_opportunities")
+    feed = _feed(spark, data_dir, "Opportunity")
     store = ObjectStore(spark, output_folder(spark, output_dir))
     store.load({"Opportunity": full_extract(feed).drop("record_no", "fetch_no")})
     store.merge("Opportunity", current_rows(change_sets(feed)), ["last_modified"], update_columns=columns)
@@ -157,12 +161,12 @@ def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many opportunities and accounts have passed through each stage."""
-    return crm_reports.stage_reach(read_table(spark, data_dir, "crm_opportunities"))
+    return crm_reports.stage_reach(_feed(spark, data_dir, "Opportunity"))
 
 
 def stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stage stood after every fetch."""
-    return crm_reports.stage_history(read_table(spark, data_dir, "crm_opportunities"))
+    return crm_reports.stage_history(_feed(spark, data_dir, "Opportunity"))
 
 
 def account_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -173,8 +177,8 @@ def account_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
         {
             "Account": crm_ingest.typed_records(records, "Account"),
             "Contact": crm_ingest.typed_records(records, "Contact"),
-            "Opportunity": current_rows(read_table(spark, data_dir, "crm_opportunities")),
-            "Order": current_rows(read_table(spark, data_dir, "crm_orders")),
+            "Opportunity": current_rows(_feed(spark, data_dir, "Opportunity")),
+            "Order": current_rows(_feed(spark, data_dir, "Order")),
         }
     )
     return crm_reports.account_summary(store)
