@@ -48,8 +48,8 @@ def count_images(extracted: DataFrame) -> DataFrame:
 
 def image_rows(extracted: DataFrame) -> DataFrame:
     """One row per image, numbered from 0 through its file and named after that number."""
-    images = extracted.select("file_id", F.posexplode_outer("images").alias("image_no", "image"))
-    return images.dropna(subset="image_no").select(
+    images = extracted.select("file_id", F.posexplode("images").alias("image_no", "image"))
+    return images.select(
         "file_id",
         "image_no",
         "image.page",

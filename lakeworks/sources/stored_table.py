@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 
 from lakeworks.sources import filesystem
 from lakeworks.sources.filesystem import join_path
+from lakeworks.sources.tables import MARK_SUCCESS, SUCCESS_FILE
 
 # A folder holds the whole table, one addition, or all additions since the last whole table.
 Kind = Literal["whole", "added", "gathered"]
 
 FOLDER_NAME = re.compile(r"(?P<number>\d{10})\.(?P<kind>whole|added|gathered)\.(?P<tag>.+)")
 SCHEMA_FILE = "_schema.json"
-SUCCESS_FILE = "_SUCCESS"
 
 
 class Part(NamedTuple):
@@ -133,5 +133,4 @@ class StoredTable:
         # Additions are only sorted: a folder per value would shatter a small batch into tiny files.
         folders = [self.cluster_by] if self.cluster_by and kind == "whole" else []
         filesystem.write_text(self.spark, join_path(folder, SCHEMA_FILE), rows.schema.json())
-        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=folders)
+        rows.write.mode("append").options(**MARK_SUCCESS).parquet(folder, partitionBy=folders)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.workspace import materialize
 
+# Spark writes this file once a folder is complete. Restarts rely on it, so every Parquet write asks for it.
+SUCCESS_FILE = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -36,7 +39,7 @@ def spread(scan: DataFrame, reread: bool = False) -> DataFrame:
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
     """Replace the folder with ``rows`` and return a scan of what was written. No limit per file is 0."""
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

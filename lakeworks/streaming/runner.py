@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeworks.session import is_local
 from lakeworks.sources import filesystem
 from lakeworks.sources.filesystem import join_path
-from lakeworks.sources.stored_table import SUCCESS_FILE, StoredTable
-from lakeworks.sources.tables import write_parquet
+from lakeworks.sources.stored_table import StoredTable
+from lakeworks.sources.tables import SUCCESS_FILE, write_parquet
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000

@@ -67,6 +67,12 @@ def test_a_table_of_many_files_is_streamed_in_place_in_any_order(spark, awkward_
     assert not (tmp_path / "out" / "landing").exists()
 
 
+def test_a_finished_stream_adds_nothing_when_rerun_on_a_cluster_without_markers(spark, awkward_dir, tmp_path, settings):
+    settings("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    streams.daily_metrics(spark, awkward_dir, tmp_path)
+    assert_matches_sql(streams.daily_metrics(spark, awkward_dir, tmp_path), awkward_dir, streams_sql.DAILY_VALUES)
+
+
 def test_a_restarted_index_holds_each_chunk_once_in_its_nearest_cell(spark, awkward_dir, tmp_path, monkeypatch):
     indexed = run_with_stops(streams.index_documents, spark, awkward_dir, tmp_path, monkeypatch, (1, 2))
     expected = [
