@@ -68,8 +68,18 @@ def _useful_tiles(rows: Column, tile_rows: int, spark: SparkSession) -> Column:
     return F.least(tile_count(rows, tile_rows), F.lit(4 * shuffle_partitions(spark)))
 
 
-def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: How, per_task: int = 100_000) -> DataFrame:
-    """Many-to-one join in which a hot key's one row is copied for every ``per_task`` rows that ask for it."""
+def salted_join(
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    how: How,
+    per_task: int = 100_000,
+    identity: Sequence[str] = (),
+) -> DataFrame:
+    """Many-to-one join in which a hot key's one row is copied for every ``per_task`` rows that ask for it.
+
+    The asking rows are dealt to those copies by their ``identity`` columns, or else by all their columns.
+    """
     copies = _useful_tiles(F.col("count"), per_task, many.sparkSession)
     hot = (
         many.groupBy(*keys)
@@ -85,15 +95,19 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: How,
         sized = side.join(F.broadcast(hot), F.struct(*keys) == F.col("hot_key"), "left")
         return sized.drop("hot_key").fillna(1, "salt")
 
-    asking = with_copies(many).withColumn("salt", F.pmod(F.hash(*many.columns), F.col("salt")))
+    asking = with_copies(many).withColumn("salt", F.pmod(F.hash(*(identity or many.columns)), F.col("salt")))
     offered = with_copies(one).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salt") - 1)))
     return asking.join(offered.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def lookup_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: How = "inner") -> DataFrame:
+def lookup_join(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: How = "inner", identity: Sequence[str] = ()
+) -> DataFrame:
     """Many-to-one join: by broadcast if the one side is measured to fit, and salted if it is not."""
     one = materialize(one)
-    return many.join(F.broadcast(one), list(keys), how) if fits_broadcast(one) else salted_join(many, one, keys, how)
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), list(keys), how)
+    return salted_join(many, one, keys, how, identity=identity)
 
 
 def assign_tiles(rows: DataFrame, identity: Sequence[str], own: str, axes: Sequence[str]) -> DataFrame:

@@ -48,13 +48,18 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which a task's Arrow file system finds what Spark knows as ``path``."""
+    target = urlsplit(quote(qualified(spark, path), safe="/:@"))
+    return target._replace(scheme=ARROW_SCHEMES.get(target.scheme, target.scheme)).geturl()
+
+
 def write_files(rows: DataFrame, folder: str, segments: list[Column], content: Column) -> None:
     """Write each row's ``content`` to the file that its path ``segments`` name inside ``folder``.
 
     Tasks write the files themselves. A retried task or a rerun writes the same files again.
     """
-    target = urlsplit(quote(qualified(rows.sparkSession, folder), safe="/:@"))
-    uri = target._replace(scheme=ARROW_SCHEMES.get(target.scheme, target.scheme)).geturl()
+    uri = arrow_uri(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = fs.FileSystem.from_uri(uri)
