@@ -14,17 +14,6 @@ def full_match(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def json_field(document: Column, field: str, data_type: str) -> Column:
-    """A top-level field of a JSON object, as ``data_type``.
-
-    A cut-off or otherwise malformed document gives null, while a list entry of the wrong shape only
-    nulls that entry. The parser stops at the end of the first value, so the document is nested in
-    brackets to make it notice trailing text.
-    """
-    nested = F.concat(F.lit('[{"document":'), document, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(nested), f"$[0].document.{field}", data_type)
-
-
 def parse_number(text: Column) -> Column:
     """A JSON numeral as a double."""
     return F.when(full_match(text, JSON_NUMERAL), text.try_cast("double"))

@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import let
-from lakeworks.functions.parsing import json_field, parse_base64, parse_utf8
+from lakeworks.functions.json_documents import json_list
+from lakeworks.functions.parsing import parse_base64, parse_utf8
 from lakeworks.models.batch import outcome
 
 PAGE_TEXTS_TYPE = "array<string>"
@@ -18,7 +19,7 @@ PAGE_IMAGES_TYPE = "array<array<struct<ext:string, data:binary>>>"
 
 
 def _each_page(content: Column, page_type: str, extract: Callable[[Column], Column]) -> Column:
-    pages = json_field(parse_utf8(content), "pages", f"array<{page_type}>")
+    pages = json_list(content, "pages", page_type)
     fault = F.when(parse_utf8(content).isNull(), "not UTF-8").otherwise("not a JSON object with a pages list")
     return let(F.transform(pages, extract), lambda found: outcome(found, F.when(found.isNull(), fault)))
 

@@ -7,17 +7,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import once
-from lakeworks.functions.parsing import json_field, parse_day, parse_flag, parse_number
+from lakeworks.functions.json_documents import Numeral, json_list, json_text
+from lakeworks.functions.parsing import parse_day, parse_flag, parse_number
+from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.keyed import latest_per_key
+from lakeworks.sources.workspace import materialize
 
 # In the order in which a record's faults are reported.
 PARSERS = {"number": parse_number, "date": parse_day, "flag": parse_flag}
 COLUMN_TYPES = {"text": "string", "number": "double", "date": "timestamp", "flag": "boolean"}
 WHOLE_PAGE = -1
+RECORD_TYPE = "map<string, struct<kind:string, text:string>>"
+VALUE_KINDS = {str: "string", bool: "boolean", dict: "struct", list: "array"}
 
 
 @dataclass(frozen=True)
@@ -85,12 +90,29 @@ DECLARED_OBJECTS: Declarations = {
 
 def field_text(name: str) -> Column:
     """A field of the current record as text, whether or not it was quoted. Names are case-sensitive."""
-    return F.col("record")[name].try_cast("string")
+    return F.col("record")[name]["text"]
+
+
+def _kind(value: object) -> str | None:
+    if not isinstance(value, Numeral):
+        return VALUE_KINDS.get(type(value))
+    is_short_integer = value.lstrip("-").isdigit() and len(value) <= len(str(-(2**63)))
+    return "bigint" if is_short_integer and -(2**63) <= int(value) < 2**63 else "double"
+
+
+def _record(entry: object) -> list[tuple] | None:
+    if not isinstance(entry, dict):
+        return None
+    return [(json_text(name), (_kind(value), json_text(value))) for name, value in entry.items()]
+
+
+def _field_texts() -> Column:
+    return F.transform_values("record", lambda _, value: value["text"])
 
 
 def unwrap_pages(pages: DataFrame) -> DataFrame:
     """One row per record, with its ``position`` on the page. An unreadable page gives one row at ``WHOLE_PAGE``."""
-    records = json_field(F.col("body"), "records", "array<map<string,variant>>")
+    records = json_list(F.col("body"), "records", RECORD_TYPE, _record)
     entries = pages.select("response_id", "object_name", once(records).alias("records")).select(
         "response_id",
         "object_name",
@@ -137,7 +159,7 @@ def rejected_records(records: DataFrame, declared: Declarations = DECLARED_OBJEC
         "object_name",
         _record_id().alias("id"),
         "fault.*",
-        F.to_json("record").alias("record"),
+        F.to_json(_field_texts()).alias("record"),
     )
 
 
@@ -156,19 +178,10 @@ def typed_records(records: DataFrame, object_name: str, declared: Declarations =
 def infer_fields(records: DataFrame, declared: Declarations = DECLARED_OBJECTS) -> DataFrame:
     """For each field of each undeclared object: the narrowest type that holds all its values, and how many it has."""
     undeclared = records.where(~F.col("object_name").isin(*declared) & (F.col("position") != WHOLE_PAGE))
-    json_type = F.schema_of_variant("value")
-    kind = (
-        F.when(json_type == "BIGINT", "bigint")
-        .when(json_type == "BOOLEAN", "boolean")
-        .when((json_type == "DOUBLE") | json_type.startswith("DECIMAL"), "double")
-        .when(json_type.startswith("OBJECT"), "struct")
-        .when(json_type.startswith("ARRAY"), "array")
-        .when(json_type != "VOID", "string")
-    )
     # A record is counted with its first field, or with a null field if it has none, so one pass gives the totals too.
-    fields = (
+    fields = materialize(
         undeclared.select("object_name", F.posexplode_outer("record").alias("place", "field", "value"))
-        .groupBy("object_name", "field", kind.alias("kind"))
+        .groupBy("object_name", "field", "value.kind")
         .agg(F.count("*").alias("values"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("opened"))
         .groupBy("object_name", "field")
         .agg(
@@ -176,27 +189,30 @@ def infer_fields(records: DataFrame, declared: Declarations = DECLARED_OBJECTS)
             F.sum(F.when(F.col("kind").isNotNull(), F.col("values")).otherwise(0)).alias("filled"),
             F.sum("opened").alias("opened"),
         )
-        .withColumn("records", F.sum("opened").over(Window.partitionBy("object_name")))
-        .dropna(subset="field")
     )
+    totals = fields.groupBy("object_name").agg(F.sum("opened").alias("records"))
     data_type = (
         F.when(F.size("kinds") == 1, F.col("kinds")[0])
         .when(F.col("kinds") == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    return fields.select("object_name", "field", data_type.alias("data_type"), "filled", "records")
+    counted = lookup_join(fields.dropna(subset="field"), totals, ["object_name"])
+    return counted.select("object_name", "field", data_type.alias("data_type"), "filled", "records")
 
 
 def inferred_records(records: DataFrame, object_name: str, field_types: Mapping[str, str]) -> DataFrame:
-    """An undeclared object's records under inferred types. Objects and lists stay semi-structured.
+    """An undeclared object's records under inferred types. Objects and lists stay JSON text.
 
     Column names are case-insensitive, so a field whose name is already taken gets underscores appended.
+    Without ``field_types``, the map ``fields`` holds the text of every field.
     """
     columns = {"response_id": F.col("response_id"), "position": F.col("position")}
     for field, data_type in sorted(field_types.items()):
         name = field or "_"
         while name.lower() in columns:
             name += "_"
-        value = F.col("record")[field]
+        value = field_text(field)
         columns[name.lower()] = (value if data_type in ("struct", "array") else value.try_cast(data_type)).alias(name)
+    if not field_types:
+        columns["fields"] = _field_texts().alias("fields")
     return _records_of(records, object_name).select(*columns.values())

@@ -18,7 +18,8 @@ from lakeworks.sources.workspace import output_folder
 KEY = ("id",)
 VERSION_ORDER = ("last_modified", "record_no")
 FULL_EXTRACT = 0
-MAX_INFERRED_FIELDS = 100_000
+# An undeclared object with more fields than this, as one with dynamic keys has, keeps them in one map column.
+MAX_INFERRED_COLUMNS = 1_000
 STAGING_FOLDERS = 256
 
 
@@ -117,10 +118,11 @@ def _staging_folder(object_name: Column) -> Column:
 
 
 def _inferred_schemas(records: DataFrame, declared: crm_ingest.Declarations) -> dict[str, dict[str, str]]:
-    fields = crm_ingest.infer_fields(records, declared).take(MAX_INFERRED_FIELDS + 1)
-    if len(fields) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"the undeclared objects have over {MAX_INFERRED_FIELDS} fields; declare the ones you need")
-    schemas: dict[str, dict[str, str]] = {}
-    for row in fields:
-        schemas.setdefault(row["object_name"], {})[row["field"]] = row["data_type"]
+    """Each undeclared object's field types; none for one that is too wide for a column per field."""
+    fields = crm_ingest.infer_fields(records, declared)
+    widths = dict(fields.groupBy("object_name").count().collect())
+    schemas: dict[str, dict[str, str]] = {name: {} for name in widths}
+    narrow = [name for name, width in widths.items() if width <= MAX_INFERRED_COLUMNS]
+    for row in fields.where(F.col("object_name").isin(narrow)).collect():
+        schemas[row["object_name"]][row["field"]] = row["data_type"]
     return schemas

@@ -26,7 +26,8 @@ def parse_responses(responses: DataFrame, services: Services = SERVICES) -> Data
 
     ``region`` is where the resources live: the region called, except for services that every region repeats.
     """
-    listed = _by_service({name: service.entries(F.col("payload")) for name, service in services.items()})
+    payloads = {name: F.when(F.col("service") == name, F.col("payload")) for name in services}
+    listed = F.coalesce(*(service.entries(payloads[name]) for name, service in services.items()))
     entries = F.filter(listed, lambda entry: entry["resource_id"].isNotNull())
     is_global = F.col("service").isin([name for name, service in services.items() if service.is_global])
     region = F.when(is_global, GLOBAL_REGION).otherwise(F.col("region_name"))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeworks.functions.parsing import json_field
+from lakeworks.functions.json_documents import json_list
 
 
 class Attribute(NamedTuple):
@@ -39,12 +39,11 @@ class Service:
 
     def entries(self, payload: Column) -> Column:
         """The payload's resources as ``struct<resource_id, kind, state>``; null if it does not hold the list."""
-        entry_list = f"array<{self.entry_schema}>"
         if self.inner_list:
-            groups = json_field(payload, self.list_field, f"array<struct<{self.inner_list}:{entry_list}>>")
+            groups = json_list(payload, self.list_field, f"struct<{self.inner_list}:array<{self.entry_schema}>>")
             listed = F.flatten(F.array_compact(groups[self.inner_list]))
         else:
-            listed = json_field(payload, self.list_field, entry_list)
+            listed = json_list(payload, self.list_field, self.entry_schema)
 
         def uniform(entry: Column) -> Column:
             absent = F.lit(None).cast("string")
