@@ -1,18 +1,14 @@
-"""Language-model jobs: tokens, training rows, batches, fine-tuning, evaluation and generation."""
-
-from functools import partial
+"""Language-model jobs: tokens, training rows, batches, evaluation and generation."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.models.adapter import AdapterModel, LowRankBigram
 from lakeworks.models.batch import ColumnModel
 from lakeworks.models.generation import BigramGenerator, LoadGenerator
 from lakeworks.models.tokenizer import Tokenizer
 from lakeworks.operators import training_data
-from lakeworks.operators.finetuning import epoch_checkpoint, finetune, read_weights
 from lakeworks.operators.generation import generate
-from lakeworks.operators.training_data import EPOCHS, TRAIN, assign_splits
+from lakeworks.operators.training_data import TRAIN, assign_splits
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.tables import read_table, spread, write_parquet
 from lakeworks.sources.workspace import output_folder
@@ -22,10 +18,6 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_files").select("doc_id", "split_name", "text")
 
 
-def _stand_in_model(rows: DataFrame, tokenizer: Tokenizer) -> LowRankBigram:
-    return LowRankBigram.on_unigram_base(rows.where(F.col("split") == TRAIN), tokenizer.size)
-
-
 def dataset_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of every text, and whether it was given or had to be drawn."""
     drawn = F.col("split_name").isNull().alias("drawn")
@@ -62,32 +54,7 @@ def heldout_loss(
     return training_data.validation_loss(examples, Tokenizer.from_file(vocabulary), model)
 
 
-def finetune_adapter(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model: AdapterModel | None = None,
-    vocabulary: str | None = None,
-) -> DataFrame:
-    """Prepare the corpus and fine-tune a model's adapter on it, giving the validation loss after each epoch."""
-    folder = output_folder(spark, output_dir)
-    rows = prepare_training_set(spark, data_dir, folder, vocabulary)
-    return finetune(rows, model or _stand_in_model(rows, Tokenizer.from_file(vocabulary)), folder)
-
-
 def complete_questions(spark: SparkSession, data_dir: str, load_generator: LoadGenerator | None = None) -> DataFrame:
     """A completion of every question, or its error. The default model is a bigram table of the questions."""
     prompts = spread(read_table(spark, data_dir, "questions").select("question_id", F.col("question").alias("prompt")))
     return generate(prompts, load_generator or BigramGenerator.fit(prompts, Tokenizer.from_file(), "prompt"))
-
-
-def finetune_and_generate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, vocabulary: str | None = None
-) -> DataFrame:
-    """Fine-tune the stand-in model on the corpus, then complete every question from its last checkpoint."""
-    folder, tokenizer = output_folder(spark, output_dir), Tokenizer.from_file(vocabulary)
-    rows = prepare_training_set(spark, data_dir, folder, vocabulary)
-    model = _stand_in_model(rows, tokenizer)
-    finetune(rows, model, folder)
-    weights = read_weights(epoch_checkpoint(spark, folder, EPOCHS))
-    return complete_questions(spark, data_dir, BigramGenerator(tokenizer, partial(model.likeliest_after, weights)))
