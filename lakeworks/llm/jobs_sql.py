@@ -32,3 +32,33 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+LICENSE_MENTIONS = rf"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(coalesce({_LOWERED}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents),
+places AS (
+    SELECT doc_id, unnest(range(len(words))) AS place,
+        unnest(list_transform(range(len(words)), lambda n: array_to_string(words[n + 1:n + 4], ' ') || ' ')) AS ahead
+    FROM worded),
+phrases(phrase, label) AS (
+    VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'), ('cc by ', 'cc-by'),
+        ('mit license ', 'mit')),
+mentions AS (SELECT doc_id, place, label FROM places JOIN phrases ON starts_with(ahead, phrase))
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN mentions USING (doc_id) GROUP BY doc_id
+"""
+
+FITTING_SITE_RULES = f"""
+WITH parts AS (
+    SELECT page_id, unnest(regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['text', 'path'])) FROM pages),
+urls AS (SELECT page_id, {_LOWERED} AS host, path FROM parts),
+rules(site, prefix) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/'))
+SELECT page_id, host, path, max_by(site || prefix, length(site || prefix)) AS rule
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix) GROUP BY ALL
+"""
+
+VERBATIM_LEAKS = """
+SELECT DISTINCT doc_id FROM documents JOIN benchmark ON contains(lower(documents.text), lower(benchmark.text))
+"""

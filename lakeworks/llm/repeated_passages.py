@@ -121,7 +121,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
         partial(_apply, width=window_words),
         "struct<n_words long, n_removed long, kept binary>",
         "row.text",
-        "starts",
+        F.when(F.isnotnull("doc_id"), F.col("starts")),
         "stops",
         F.col("doc_id") > F.col("first_id"),
     )
