@@ -87,8 +87,9 @@ def capture_history(captures: DataFrame, range_rows: int = 100_000) -> DataFrame
     )
     count = max(shuffle_partitions(captures.sparkSession), entries.count() // range_rows + 1)
     ranged = entries.repartitionByRange(count, "url_key", "time", "run", "row.offset")
-    runs = ranged.withColumn("range", F.spark_partition_id()).sortWithinPartitions("run", "url_key", "time", "row.offset")
-    merged = materialize(runs.mapInArrow(_merge_range, StructType([*runs.schema]).add("place", "long").add("url_start", "long")))
+    runs = ranged.sortWithinPartitions("run", "url_key", "time", "row.offset")
+    numbered = StructType([*runs.schema]).add("place", "long").add("url_start", "long")
+    merged = materialize(runs.mapInArrow(_merge_range, numbered).withColumn("range", F.spark_partition_id()))
 
     # One row per range says how many captures precede it, and where the URL that it ends with began.
     ends = merged.groupBy("range").agg(F.max(F.struct("place", "url_key", "url_start")).alias("last"))

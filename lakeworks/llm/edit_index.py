@@ -129,7 +129,8 @@ class EditIndex:
             rounded, edits = 1 << (size - 1).bit_length(), int(size * edit_share)
             walks = walks_for_recall(rounded, math.ceil(rounded * edit_share) if edits else 0, recall)
             items = np.flatnonzero(words.counts == size)
-            batches = np.array_split(np.stack([self.items[item] for item in items]), len(items) * size // EMBEDDED_WORDS + 1)
+            sequences = np.stack([self.items[item] for item in items])
+            batches = np.array_split(sequences, sequences.size // EMBEDDED_WORDS + 1)
             keys = np.concatenate([lsh_keys(batch, walks).ravel() for batch in batches])
             order = np.argsort(keys)
             self.tables[size] = _SizeTable(edits, walks, keys[order], items[order // (walks * KEYS_PER_WALK)])
@@ -138,9 +139,9 @@ class EditIndex:
         """For each text, the items that occur in it. Every match is verified by its exact edit distance."""
         words = normal_words(texts)
         hashes, found = words.hashes(), [{} for _ in texts]
+        known = self.known_pairs[fold_windows(hashes, 2) >> self.pair_shift]
         # Beyond the last word the count stays level, so that a window may reach past it.
-        known = np.pad(self.known_pairs[fold_windows(hashes, 2) >> self.pair_shift], (1, 2 * max(self.tables, default=0)))
-        known_before = np.cumsum(known, dtype=np.int32)
+        known_before = np.cumsum(np.pad(known, (1, 2 * max(self.tables, default=0))), dtype=np.int32)
         for size, table in self.tables.items():
             # An edit breaks at most two of an item's word pairs, so no occurrence starts where too few follow.
             reach = size + table.edits - 1

@@ -88,5 +88,6 @@ def locate_edits(versions: DataFrame, key: str, old: str, new: str) -> DataFrame
         return nodes.join(sides.where("one_sided"), ["pair", "hash"], "left_semi")
 
     sections = unmatched(changed.dropDuplicates(["pair", "change"]).select("pair", "change", F.inline("sections")))
-    leaves = unmatched(sections.select("pair", "change", "first_paragraph", F.posexplode("leaves").alias("place", "hash")))
-    return leaves.select(F.col("pair.key").alias(key), "change", (F.col("first_paragraph") + F.col("place")).alias("paragraph"))
+    leaves = sections.select("pair", "change", "first_paragraph", F.posexplode("leaves").alias("place", "hash"))
+    paragraph = F.col("first_paragraph") + F.col("place")
+    return unmatched(leaves).select(F.col("pair.key").alias(key), "change", paragraph.alias("paragraph"))

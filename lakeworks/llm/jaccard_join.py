@@ -90,8 +90,8 @@ def _compare(probes: DataFrame, members: DataFrame, texts: DataFrame, scheme: Pa
     sized = lookup_join(seats, grids.where(F.greatest("rows", "columns") > 1), ["group"], "left")
     placed = sized.fillna(1, ["rows", "columns"]).join(texts.select("key", "data"), "key")
     for axis, is_own in (("rows", is_probe), ("columns", ~is_probe)):
-        own = F.array(F.pmod(F.hash("key"), F.col(axis)))
-        placed = placed.withColumn(axis, F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(axis) - 1))))
+        one, every = F.array(F.pmod(F.hash("key"), F.col(axis))), F.sequence(F.lit(0), F.col(axis) - 1)
+        placed = placed.withColumn(axis, F.explode(F.when(is_own, one).otherwise(every)))
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_probe", "descending")])

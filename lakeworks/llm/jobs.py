@@ -132,8 +132,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its source's target and how many of its words the training mix takes."""
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return plan_mix(read_documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    mix = plan_mix(read_documents(spark, data_dir)).withColumn("taken", F.col("copies") * F.col("size"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

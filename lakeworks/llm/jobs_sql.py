@@ -7,7 +7,8 @@ SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS.format(_LOWERED)} AS words FROM documents),
 sets AS (
     SELECT doc_id, CASE WHEN len(words) = 0 THEN [] ELSE list_distinct(list_transform(
-        range(1, greatest(len(words) - 1, 2)), lambda first: array_to_string(words[first:first + 2], ' '))) END AS members
+        range(1, greatest(len(words) - 1, 2)),
+        lambda first: array_to_string(words[first:first + 2], ' '))) END AS members
     FROM worded),
 shingles AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
 links AS (

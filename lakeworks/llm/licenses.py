@@ -106,7 +106,8 @@ class LicenseScanner:
             needed = size * (self.min_coverage if size >= MIN_PARTIAL_WORDS else 1)
             for chain in _chains(found):
                 if chain.covered >= needed:
-                    candidates.append((-chain.covered, size, Span(chain.start, chain.stop, label, chain.covered / size)))
+                    span = Span(chain.start, chain.stop, label, chain.covered / size)
+                    candidates.append((-chain.covered, size, span))
         # Related licenses share most of their wording, so a stretch goes to the template that explains most of it.
         notices, claimed = [], set()
         for *_, span in sorted(candidates):
@@ -132,5 +133,5 @@ def scan_licenses(
     equally well, the shorter one wins, and then the first label.
     """
     scanner = LicenseScanner(phrases, templates, min_coverage)
-    scanned = pack(docs, found=map_texts(scanner.scan, f"struct<n_words long, mentions {SPANS}, notices {SPANS}>", "text"))
-    return unpack(scanned, {name: F.col("found")[name] for name in ("n_words", "mentions", "notices")})
+    found = map_texts(scanner.scan, f"struct<n_words long, mentions {SPANS}, notices {SPANS}>", "text")
+    return unpack(pack(docs, found=found), {name: F.col("found")[name] for name in ("n_words", "mentions", "notices")})

@@ -48,7 +48,8 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: float) -> Colu
     while True:
         is_capped = (weight > 0) & (cap <= weight * level)
         left = F.sum(F.col("source_size") * float(budget_share) - F.when(is_capped, cap).otherwise(0))
-        raised, count = sources.agg(F.try_divide(left, F.sum(F.when(~is_capped, weight))), F.count_if(is_capped)).first()
+        per_weight = F.try_divide(left, F.sum(F.when(~is_capped, weight)))
+        raised, count = sources.agg(per_weight, F.count_if(is_capped)).first()
         if raised is None or count == capped:
             return F.least(cap, weight * level)
         level, capped = max(level, raised), count
@@ -74,7 +75,8 @@ def mix_sources(
     count in full. Documents with a null, zero or negative quality come last. Rows with the same id, text and
     quality tie, and are taken or left together.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - MANTISSA_BITS) + 0.5) / 2.0**MANTISSA_BITS
+    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - MANTISSA_BITS)
+    uniform = (random_bits + 0.5) / 2.0**MANTISSA_BITS
     rate = F.greatest(F.nanvl(F.lit(1.0) if quality is None else quality, F.lit(0.0)), F.lit(LEAST_QUALITY))
     # Structs are equal when their nulls are.
     drawn = pack(

@@ -86,7 +86,8 @@ class PartEnum:
             parts = self._groups(band) * self.parts
             cuts = np.arange(parts + 1, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
             groups = np.arange(parts).reshape(-1, self.parts)
-            choices = np.vstack([groups[:, kept] for kept in combinations(range(self.parts), self.parts - self.omitted)])
+            subsets = combinations(range(self.parts), self.parts - self.omitted)
+            choices = np.vstack([groups[:, subset] for subset in subsets])
             salts = scramble(np.arange(len(choices), dtype=np.uint64) + np.uint64(band << 32))
             self._layouts[band] = cuts, choices.T.copy(), salts
         return self._layouts[band]

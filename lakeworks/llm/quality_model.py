@@ -94,8 +94,8 @@ class QualityModel:
         chosen = known.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
         described = map_texts(lambda texts: list(text_features(texts)), "array<double>", "text")
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike(NON_SPACE))
-        examples = texts.withColumn("features", described).groupBy("doc_id", "target").agg(F.min("features").alias("row"))
-        table = examples.toArrow().sort_by("doc_id")
+        examples = texts.withColumn("features", described).groupBy("doc_id", "target")
+        table = examples.agg(F.min("features").alias("row")).toArrow().sort_by("doc_id")
         features = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
         targets, seen = table["target"].to_numpy(), features if len(features) else np.zeros((1, FEATURES))
         knots, scale = np.quantile(seen, (0, *KNOT_QUANTILES, 1), axis=0), seen.std(axis=0) + 1e-9
@@ -104,4 +104,8 @@ class QualityModel:
 
     def log_odds(self, text: Column | str) -> Column:
         """The log odds that a text is good."""
-        return map_texts(lambda texts: _design(text_features(texts), self.knots, self.scale) @ self.weights, "double", text)
+
+        def score(texts: list[bytes]) -> np.ndarray:
+            return _design(text_features(texts), self.knots, self.scale) @ self.weights
+
+        return map_texts(score, "double", text)

@@ -47,7 +47,8 @@ def distinct_texts(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """Extend each request, of which there is one per ``key``, by that text's ``data`` and its smallest ``doc_id``."""
     texts = docs.select(text_key().alias("key"), "doc_id", utf8("text").alias("data"))
     wanted = lookup_join(texts, requests.select("key"), ["key"], identity=["doc_id"])
-    return wanted.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("data").alias("data")).join(requests, "key")
+    distinct = wanted.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("data").alias("data"))
+    return distinct.join(requests, "key")
 
 
 def with_holders(rows: DataFrame, scouted: DataFrame, key: str, holder: Column | str) -> DataFrame:

@@ -84,7 +84,8 @@ def _anchors(fragments: DataFrame, window: int, anchor_length: int) -> DataFrame
 def _shared_stretches(fragments: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """``(key, home, start, stop)``: the spans of window starts whose anchors occur elsewhere too."""
     anchors = partial(_anchors, window=window, anchor_length=anchor_length)
-    place = F.shiftright(F.xxhash64("key"), 32) * 2**32 + F.col("start")
+    # Each text begins at a random block of one long line, on which every window then has its own place.
+    place = F.pmod(F.xxhash64("key"), F.lit(2**62 // BLOCK_WINDOWS)) * BLOCK_WINDOWS + F.col("start")
     held = with_holders(anchors(fragments), anchors(fragments.sample(SCOUTING_FRACTION, 0)), "anchor", place)
     shared = held.where(F.col("shared") | F.col("recurs")).withColumns(
         {"home": F.col("leader") - F.pmod("leader", F.lit(BLOCK_WINDOWS)), "stop": F.col("start") + F.col("windows")}
@@ -100,7 +101,8 @@ def _marks(stretches: list[dict], window: int) -> Iterator[dict]:
     before, after = index.matching_statistics()
     in_cut_home = np.repeat([stretch["tile"] is not None for stretch in stretches], np.diff(index.starts))
     fits = np.arange(len(before)) + window < np.repeat(index.starts[1:], np.diff(index.starts))
-    for passed_on, mask in ((False, np.maximum(before, after) >= window), (True, in_cut_home & fits & (before < window))):
+    repeated, first_of_its_kind = np.maximum(before, after) >= window, fits & (before < window)
+    for passed_on, mask in ((False, repeated), (True, in_cut_home & first_of_its_kind)):
         starts, stops = true_runs(mask)
         owners = index.starts.searchsorted(starts, "right") - 1
         spans = np.stack([starts, stops + window - 1], axis=1) - index.starts[owners, None]

@@ -48,7 +48,11 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_url_rules(
-    labeled: DataFrame, min_support: float = 0.005, min_count: int = 5, min_confidence: float = 0.9, max_tokens: int = 10
+    labeled: DataFrame,
+    min_support: float = 0.005,
+    min_count: int = 5,
+    min_confidence: float = 0.9,
+    max_tokens: int = 10,
 ) -> DataFrame:
     """Mine ``(tokens, verdict, confidence, support, index_token)`` from the examples ``(url, verdict)``.
 
@@ -83,8 +87,8 @@ def mine_url_rules(
     )
     parts = lookup_join(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
     simpler = rules.select(F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("without"))
-    compared = parts.withColumn("rest", F.array_remove("tokens", F.col("token"))).join(simpler, ["rest", "verdict"], "left")
-    judged = compared.groupBy(*rules.columns).agg(
+    shortened = parts.withColumn("rest", F.array_remove("tokens", F.col("token")))
+    judged = shortened.join(simpler, ["rest", "verdict"], "left").groupBy(*rules.columns).agg(
         F.min(F.struct("uses", "token"))["token"].alias("index_token"), F.max("without").alias("without")
     )
     return judged.where(F.isnull("without") | (F.col("confidence") > F.col("without"))).drop("without")
@@ -95,7 +99,8 @@ def _best_mined_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     strength = (-F.col("confidence"), -F.col("support"))
     postings = rules.select("index_token", F.struct(*strength, "verdict", "tokens", "confidence").alias("mined"))
     probes = token_sets.withColumn("index_token", F.explode("tokens"))
-    matches = lookup_join(probes, postings, ["index_token"]).where(F.size(F.array_except("mined.tokens", "tokens")) == 0)
+    is_contained = F.size(F.array_except("mined.tokens", "tokens")) == 0
+    matches = lookup_join(probes, postings, ["index_token"]).where(is_contained)
     return matches.groupBy("tokens").agg(F.min("mined").alias("mined"))
 
 
@@ -111,10 +116,10 @@ def _longest_site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) ->
 def judge_urls(
     pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame, default: Verdict = "allow"
 ) -> DataFrame:
-    """Add ``host``, ``path``, the fitting site ``rule``, the ``verdict``, ``mined_rule`` and its ``confidence``.
+    """Add to each ``(page_id, url)`` its ``host``, ``path``, site ``rule``, ``verdict`` and best ``mined_rule``.
 
     The longest fitting site rule decides, or the first listed among equally long ones. Without one, the mined
-    rule with the most confidence decides, then that with the most support, then ``allow``. Without either, the
+    rule with the most ``confidence`` decides, then that with the most support, then ``allow``. Without either, the
     verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. URLs count in full, and rows are judged one by one.

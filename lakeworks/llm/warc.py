@@ -130,7 +130,8 @@ def write_archives(
                         break
             yield pa.record_batch({"archive": [join_path(uri, name)], "records": [count], "bytes": [size]})
 
-    return write_parquet(records.mapInArrow(write, "archive string, records long, bytes long"), join_path(folder, "manifest"))
+    manifest = records.mapInArrow(write, "archive string, records long, bytes long")
+    return write_parquet(manifest, join_path(folder, "manifest"))
 
 
 def _members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
@@ -162,7 +163,11 @@ def _capture(record: bytes) -> dict | None:
     http, payload = _head_and_body(rest[: int(fields["content-length"])])
     algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
     numbers = {"page_id": fields.get("page-id"), "refers_to": fields.get("refers-to-page-id")}
-    capture = {"url": fields.get("warc-target-uri"), "fetched_at": fields["warc-date"], "record_type": fields["warc-type"]}
+    capture = {
+        "url": fields.get("warc-target-uri"),
+        "fetched_at": fields["warc-date"],
+        "record_type": fields["warc-type"],
+    }
     if fields["warc-type"] == "revisit":
         capture["payload_digest"], numbers["payload_bytes"] = stated, http.get("content-length")
     else:

@@ -30,7 +30,8 @@ def test_the_bit_vector_distance_is_exact(item, text):
 @pytest.mark.parametrize("size", [3, 10, 16, 45, 64, 200])
 def test_recall_reaches_its_target_at_the_most_edits_allowed(size):
     items = [prose(seed, size) for seed in range(300)]
-    texts = [f"{prose(1000 + n, n % 7)} {reworded(item, size // 5, n)} {prose(2000 + n, n % 5)}" for n, item in enumerate(items)]
+    leaks = (reworded(item, size // 5, seed) for seed, item in enumerate(items))
+    texts = [f"{prose(1000 + n, n % 7)} {leak} {prose(2000 + n, n % 5)}" for n, leak in enumerate(leaks)]
     index = EditIndex([item.encode() for item in items], edit_share=0.2, recall=0.99)
     found = index.search([text.encode() for text in texts])
     assert sum(map(bool, found)) >= 0.97 * len(items)
@@ -52,6 +53,7 @@ def test_leaks_among_odd_rows(spark, block_bytes):
         (24, " ".join(words[15:]), []),
     ]
     docs = documents(spark, odd_rows() + [row[:2] for row in leaky])
-    marked = find_benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    marked = find_benchmark_leaks(docs, benchmark, block_bytes=block_bytes)
     assert marked.columns == [*docs.columns, "leaks"]
     assert_rows(marked.select("doc_id", "leaks"), [(row[0], []) for row in odd_rows()] + [row[::2] for row in leaky])

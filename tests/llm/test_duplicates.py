@@ -89,7 +89,7 @@ def test_groups_of_odd_rows_without_broadcasts(spark, no_broadcasts):
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = prose(0, 20).split()
-    rows = [(1, " ".join(words[:10])), (2, " ".join(words[:9])), (3, " ".join(words[10:19])), (4, " ".join(words[10:18]))]
+    rows = list(enumerate(map(" ".join, [words[:10], words[:9], words[10:19], words[10:18]]), 1))
     grouped = group_near_duplicates(documents(spark, rows), threshold=0.9, shingle_words=1)
     assert_rows(grouped.select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3), (4, 4)])
 
@@ -148,8 +148,8 @@ def test_the_sketch_keeps_every_repeat_and_few_other_rows(spark):
 
 def test_repeated_passages_in_odd_rows_without_broadcasts(spark, no_broadcasts):
     words = prose(0, 120).split()
-    rows = [(20, " ".join(words)), (21, " ".join(words[:49])), (22, "\n".join(words[60:110]) + " end"), (23, "la " * 200)]
-    assert_passages_removed(spark, odd_rows() + rows, 50)
+    texts = [" ".join(words), " ".join(words[:49]), "\n".join(words[60:110]) + " end", "la " * 200, "la " * 60 + "di"]
+    assert_passages_removed(spark, [*odd_rows(), *enumerate(texts, 20)], 50)
 
 
 def test_passages_over_a_tiny_vocabulary(spark, many_slices):

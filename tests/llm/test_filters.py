@@ -80,7 +80,7 @@ def mined(spark):
 
 def test_mining_keeps_the_shortest_confident_and_supported_rules(mined):
     expected = [(["host:bets", "host:free"], "block"), (["host:books"], "allow"), (["host:science"], "allow")]
-    assert_rows(mined.select("tokens", "verdict", "confidence", "support"), [(*rule, 1.0, 20 / 61) for rule in expected])
+    assert_rows(mined.drop("index_token"), [(*rule, 1.0, 20 / 61) for rule in expected])
 
 
 def test_long_repeated_urls_do_not_blow_up_the_mining(spark):
@@ -110,7 +110,8 @@ def test_mentions_and_edited_notices(spark):
     texts = ["Cc-by CC_BY; the MIT\nlicense, not the apache licenses", f"(c) Somebody. {edited}", notices["lgpl"]]
     texts += [notices["bsd"][:90], f"{prose(0, 50_000)} GNU general public license", "apache", "license"]
     scanned = rows_of(scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id"))
-    mentions, found = ([[tuple(span.values()) for span in row[name]] for row in scanned] for name in ("mentions", "notices"))
+    mentions = [[tuple(span.values()) for span in row["mentions"]] for row in scanned]
+    found = [[tuple(span.values()) for span in row["notices"]] for row in scanned]
     assert mentions[0] == [(0, 2, "cc-by", 1.0), (2, 4, "cc-by", 1.0), (5, 7, "mit", 1.0)]
     assert mentions[1:] == [[], [], [], [(50_000, 50_004, "gpl", 1.0)], [], []]
     assert found == [[], [(2, 43, "bsd", 37 / 39)], [(0, 43, "lgpl", 1.0)], [], [], [], []]

@@ -77,9 +77,9 @@ def test_archived_pages_keep_their_digests(spark, tables):
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, tables):
     mix = jobs.source_mix(spark, tables).groupBy("source", "source_size", "target")
-    sources = mix.agg(F.sum("taken").alias("taken"), F.max("size").alias("largest"), F.max("copies").alias("most")).collect()
+    sources = mix.agg(F.sum("taken"), F.max("size"), F.max("copies")).collect()
     assert sum(row.target for row in sources) == pytest.approx(1.5 * sum(row.source_size for row in sources))
-    assert all(abs(row.taken - row.target) <= row.largest / 2 and row.most <= 2 for row in sources)
+    assert all(abs(taken - target) <= largest / 2 and copies <= 2 for *_, target, taken, largest, copies in sources)
 
 
 def test_each_stage_removes_its_own_planted_case(spark, tables, tmp_path):
@@ -98,14 +98,15 @@ def test_each_stage_removes_its_own_planted_case(spark, tables, tmp_path):
         2005: f"{fresh[5]}\n{passage}",
         2006: f"{fresh[6]} {question}",
     }
+    added = [(doc_id, text, "en", "src0", len(text)) for doc_id, text in planted.items()]
     inputs = {
-        "documents": [tuple(row.values()) for row in docs] + [(n, text, "en", "src0", len(text)) for n, text in planted.items()],
+        "documents": [tuple(row.values()) for row in docs] + added,
         "labels": [tuple(row.values()) for row in labels],
         "benchmark": [tuple(row.values()) for row in items] + [(1000, question)],
     }
     mix = corpus_pipeline.run(spark, write_tables(tmp_path, inputs), str(tmp_path / "out"))
-    stored = [spark.read.parquet(str(tmp_path / "out" / name)).where("doc_id >= 2000") for name, _ in corpus_pipeline.STAGES]
-    kept = [{row.doc_id: row.text for row in stage.collect()} for stage in stored]
+    stored = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    kept = [{row.doc_id: row.text for row in stage.where("doc_id >= 2000").collect()} for stage in stored]
     assert [sorted(set(planted) - set(ids)) for ids in kept[:4]] == [
         [2001],
         [2001, 2002, 2003],

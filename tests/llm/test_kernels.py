@@ -82,7 +82,7 @@ def test_sets_right_at_the_threshold_share_the_promised_signatures(threshold, pa
         elements = np.array([draw.getrandbits(64) for _ in range(union)], np.uint64)
         apart = int(union * (1 - scheme.threshold))
         only_first = draw.choice([0, apart // 2, apart])
-        first, second = np.sort(elements[: union - apart + only_first]), np.sort(np.roll(elements, apart - only_first)[: union - only_first])
+        first, second = np.sort(elements[: union - apart + only_first]), np.sort(elements[only_first:])
         assert any(
             len(np.intersect1d(ours, theirs)) >= max(our_overlap, their_overlap, 1)
             for our_overlap, ours in scheme.signatures(first)

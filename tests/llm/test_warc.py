@@ -27,7 +27,8 @@ def test_round_trip_of_odd_pages(spark, tmp_path, no_broadcasts):
     long = prose(0, 200_000)
     rows = [(1, "http://a/", LOOKALIKE), (5, "http://b/ é\r\nX: y", LOOKALIKE), (None, "http://c/", LOOKALIKE)]
     rows += [(2, None, None), (3, "", ""), (4, "http://d/", long), (4, "http://d/", long)]
-    manifest = write_archives(documents(spark, rows, PAGES), str(tmp_path / "a b"), F.lit(at(2, 23, 30)), archive_bytes=600)
+    pages = documents(spark, rows, PAGES)
+    manifest = write_archives(pages, str(tmp_path / "a b"), F.lit(at(2, 23, 30)), archive_bytes=600)
     captures = read_archives(manifest).checkpoint()
     size = len(LOOKALIKE.encode())
     assert_rows(
