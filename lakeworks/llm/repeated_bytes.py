@@ -188,9 +188,11 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("stops").alias("stop"))
+    untouched, text = F.isnull("starts"), utf8("row.text")
+    cutting = (F.when(~untouched, text), "starts", "stops")
     added = {
         "removed_spans": F.coalesce(spans, F.array()),
-        "kept_bytes": map_texts(_kept_bytes, "binary", "row.text", "starts", "stops"),
-        "kept_text": map_texts(_kept_text, "string", "row.text", "starts", "stops"),
+        "kept_bytes": F.when(untouched, text).otherwise(map_texts(_kept_bytes, "binary", *cutting)),
+        "kept_text": F.when(untouched, text.cast("string")).otherwise(map_texts(_kept_text, "string", *cutting)),
     }
     return unpack(with_findings(docs, _repeated_spans(docs, min_bytes)), added)
