@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.arrays import once
 from lakeworks.llm.decontamination import find_benchmark_leaks
 from lakeworks.llm.jaccard_join import drop_near_duplicates
 from lakeworks.llm.jobs import plan_mix, rate_documents, read_documents
@@ -29,14 +30,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all 200-byte strings that occur twice, and drop the documents that this leaves without a word."""
-    untouched = F.size("removed_spans") == 0
-    cleaned = remove_repeated_bytes(docs.select(DOCUMENT_COLUMNS), min_bytes=200).withColumns(
-        {
-            "text": F.when(untouched, F.col("text")).otherwise(F.col("kept_text")),
-            "n_chars": F.when(untouched, F.col("n_chars")).otherwise(F.length("kept_text")),
-        }
-    )
-    return cleaned.where(untouched | F.col("text").rlike(NON_SPACE)).select(DOCUMENT_COLUMNS)
+    cleaned, untouched = remove_repeated_bytes(docs, min_bytes=200), F.size("removed_spans") == 0
+    cut = cleaned.withColumn("text", once(F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))))
+    counted = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+    return counted.where(untouched | F.col("text").rlike(NON_SPACE)).select(DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
