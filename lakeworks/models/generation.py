@@ -5,7 +5,7 @@ A generator takes a list of prompts and a limit on tokens, and returns one compl
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -19,20 +19,27 @@ Generate = Callable[[list[str], int], Sequence[str]]
 LoadGenerator = Callable[[], Generate]
 
 
-def load_quoter() -> Generate:
-    """A generator that quotes the sentence before a prompt's ``Question:`` that shares most words with the question."""
+@dataclass(frozen=True)
+class Quoter:
+    """Quotes the sentence before a prompt's ``Question:`` that shares most words with the question."""
+
+    tokenizer: Tokenizer = field(default_factory=Tokenizer.from_file)
+
+    def __call__(self) -> Generate:
+        """Load the generator inside a task."""
+        processor = self.tokenizer.processor()
 
-    def words(text: str) -> set[str]:
-        return set(re.findall(r"\w+", text.lower()))
+        def words(text: str) -> set[str]:
+            return set(re.findall(r"\w+", text.lower()))
 
-    def quote(prompt: str, max_tokens: int) -> str:
-        context, _, question = prompt.removeprefix("Context:").rpartition("Question:")
-        asked = words(question.partition("\n\n")[0])
-        best = max(re.findall(SENTENCE, context), key=lambda sentence: len(asked & words(sentence)), default="")
-        # No token is shorter than a byte, so this many bytes are within the limit under any vocabulary.
-        return best.strip().encode()[: max_tokens - 1].decode(errors="ignore")
+        def quote(prompt: str, max_tokens: int) -> str:
+            context, _, question = prompt.removeprefix("Context:").rpartition("Question:")
+            asked = words(question.partition("\n\n")[0])
+            best = max(re.findall(SENTENCE, context), key=lambda sentence: len(asked & words(sentence)), default="")
+            tokens = processor.encode(best.strip())
+            return best.strip() if len(tokens) <= max_tokens else processor.decode(tokens[:max_tokens])
 
-    return lambda prompts, max_tokens: [quote(prompt, max_tokens) for prompt in prompts]
+        return lambda prompts, max_tokens: [quote(prompt, max_tokens) for prompt in prompts]
 
 
 @dataclass(frozen=True)

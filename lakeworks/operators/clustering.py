@@ -14,6 +14,7 @@ from lakeworks.operators.neighbors import closest, nearest_cells
 
 MAX_CELLS = 1024
 SEED_CANDIDATES_PER_CELL = 4
+MIN_FILLED_SHARE = 0.9
 
 
 def cell_count(vectors: int, max_cells: int = MAX_CELLS) -> int:
@@ -48,6 +49,12 @@ def leading_vectors(vectors: DataFrame, key: str = "pk") -> np.ndarray:
     return centroid_matrix(vectors.select(key, "embedding").orderBy(key).limit(cells).toArrow()["embedding"])
 
 
+def random_directions(cells: int, width: int) -> np.ndarray:
+    """Centroids that need no data: unit vectors that divide embeddings by their direction."""
+    directions = np.random.default_rng(0).standard_normal((cells, width))
+    return (directions / np.linalg.norm(directions, axis=1, keepdims=True)).astype(np.float32)
+
+
 def assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add each vector's nearest ``cell``, the lowest on ties."""
     return vectors.withColumn("cell", nearest_cells(F.col("embedding"), centroids, 1)[0])
@@ -118,13 +125,27 @@ def _spread_seeds(candidates: np.ndarray, cells: int) -> np.ndarray:
     return candidates[chosen]
 
 
+def _worst_served(vectors: DataFrame, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct vectors that lie far from every centroid: the farthest of each hash bucket."""
+
+    def gaps(embeddings: pa.Array) -> pa.Array:
+        return pa.array(closest(to_matrix(embeddings), centroids, 1)[2])
+
+    apart = vectors.withColumn("gap", F.arrow_udf(gaps, "double")("embedding")).where("gap > 0")
+    buckets = apart.groupBy(F.pmod(F.xxhash64("embedding"), F.lit(count)).alias("bucket"))
+    farthest = buckets.agg(F.max(F.struct("gap", "embedding"))["embedding"].alias("vector")).toArrow()
+    return centroid_matrix(farthest.sort_by("bucket")["vector"]).reshape(-1, centroids.shape[1])
+
+
 def train_centroids(
-    vectors: DataFrame, max_cells: int = MAX_CELLS, tolerance: float = 0.01, max_passes: int = 50
+    vectors: DataFrame, max_cells: int = MAX_CELLS, tolerance: float = 0.01, max_passes: int = 200
 ) -> np.ndarray:
     """Learn centroids by k-means over all valid vectors in ``embedding``.
 
     Training ends when moving every centroid to the mean of its members would lower the total squared error
-    by no more than the share ``tolerance``. Each pass reads the vectors again, so pass stored ones.
+    by no more than the share ``tolerance``, and nearly all cells have members. Empty cells start again from
+    the worst-served vectors. It raises if ``max_passes`` do not get there. Each pass reads the vectors again, so
+    pass stored ones.
     """
     vectors = vectors.select("embedding")
     total = vectors.count()
@@ -138,7 +159,11 @@ def train_centroids(
         # Centroids are stored in single precision, so they are trained at values that survive storage.
         means = (to_matrix(sums["total"]) / members[:, None]).astype(np.float32)
         gain = members @ np.square(means - centroids[filled]).sum(axis=1)
-        if gain <= tolerance * sums["squared_error"].to_numpy().sum():
-            break
-        centroids[filled] = means
-    return centroids
+        if len(filled) < MIN_FILLED_SHARE * len(centroids):
+            kept = means[np.argsort(filled)].astype(float)
+            centroids = np.vstack([kept, _worst_served(vectors, kept, cells - len(kept))])
+        elif gain <= tolerance * sums["squared_error"].to_numpy().sum():
+            return centroids
+        else:
+            centroids[filled] = means
+    raise RuntimeError(f"the centroids have not settled after {max_passes} passes")

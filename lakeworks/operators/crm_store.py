@@ -1,16 +1,17 @@
 """The stored CRM objects: loading them, keeping them current and naming them for SQL."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import crm_ingest
-from lakeworks.operators.keyed import latest_per_key, modified_since, upsert
+from lakeworks.operators.keyed import latest_per_key, merge_into, modified_since, upsert
+from lakeworks.operators.migration import Warehouse
 from lakeworks.session import run_together
-from lakeworks.sources.filesystem import join_path, safe_name
+from lakeworks.sources.filesystem import join_path, remove, safe_name
 from lakeworks.sources.stored_table import StoredTable
 from lakeworks.sources.tables import write_parquet
 from lakeworks.sources.workspace import output_folder
@@ -21,6 +22,8 @@ FULL_EXTRACT = 0
 # An undeclared object with more fields than this, as one with dynamic keys has, keeps them in one map column.
 MAX_INFERRED_COLUMNS = 1_000
 STAGING_FOLDERS = 256
+# These formats cannot merge in place. Any other is taken to support MERGE INTO, as Delta Lake and Iceberg do.
+FILE_FORMATS = ("parquet", "orc", "avro")
 
 
 def feed_schema(object_name: str) -> str:
@@ -49,26 +52,66 @@ def change_sets(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """One stored table per CRM object, in ``base_path/<object name>``."""
+    """One table per CRM object, in ``base_path/<object name>`` and, with a ``namespace``, in the catalog.
+
+    A file format is kept as whole versions, of which ``keep_versions`` stay. A transactional format needs a
+    namespace and is merged in place.
+    """
 
     spark: SparkSession
     base_path: str
+    table_format: str = "parquet"
+    namespace: str | None = None
+    keep_versions: int = 2
+    _tables: dict[str, StoredTable] = field(default_factory=dict, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.namespace:
+            self._warehouse().create_namespace()
+        elif self._merges_in_place():
+            raise ValueError(f"tables in the format {self.table_format} need a namespace")
 
     def table(self, object_name: str) -> StoredTable:
-        """The table of an object."""
-        return StoredTable(self.spark, join_path(self.base_path, safe_name(object_name)))
+        """The table of an object that is kept in a file format."""
+        table = StoredTable(
+            self.spark,
+            join_path(self.base_path, safe_name(object_name)),
+            name=self.namespace and self.catalog_name(object_name),
+            file_format=self.table_format,
+            keep_versions=self.keep_versions,
+        )
+        return self._tables.setdefault(object_name, table)
+
+    def catalog_name(self, object_name: str) -> str:
+        """The name under which any reader finds an object's table."""
+        return f"{self.namespace}.{object_name}"
 
     def quarantine(self, name: str) -> StoredTable:
         """A table of refused input. No object's escaped name contains ``+``, so the two cannot clash."""
         return StoredTable(self.spark, join_path(self.base_path, f"quarantine+{safe_name(name)}"))
 
+    def open(self, object_name: str) -> bool:
+        """Whether an object is stored. If so, its catalog name is brought up to date, as a stop may have left it."""
+        if self._merges_in_place():
+            return self.spark.catalog.tableExists(self.catalog_name(object_name))
+        if stored := self.table(object_name).exists():
+            self.table(object_name).publish()
+        return stored
+
     def read(self, object_name: str) -> DataFrame:
         """An object's stored records."""
-        return self.table(object_name).read()
+        return self._warehouse().read(object_name) if self._merges_in_place() else self.table(object_name).read()
+
+    def replace(self, object_name: str, records: DataFrame) -> None:
+        """Make ``records`` an object's whole table."""
+        if self._merges_in_place():
+            self._warehouse().replace(object_name, records)
+        else:
+            self.table(object_name).replace(records)
 
     def load(self, objects: Mapping[str, DataFrame]) -> None:
         """Replace each object's table with the given records."""
-        run_together(self.spark, lambda name: self.table(name).replace(objects[name]), objects)
+        run_together(self.spark, lambda name: self.replace(name, objects[name]), objects)
 
     def merge(
         self,
@@ -78,15 +121,24 @@ class ObjectStore:
         update_columns: Sequence[str] | None = None,
         action_column: str | None = None,
     ) -> None:
-        """Upsert ``changes`` by id. The earlier table stays readable until the merged one is complete."""
-        table = self.table(object_name)
-        table.replace(upsert(table.read(), changes, KEY, sequence_by, update_columns, action_column))
+        """Upsert ``changes`` by id. The earlier table stays readable until the merged one is complete.
+
+        Without changes nothing is written, unless an ``action_column`` is to mark every row.
+        """
+        if action_column is None and changes.isEmpty():
+            return
+        stored = self.read(object_name)
+        if action_column is None and self._merges_in_place():
+            taken = stored.columns if update_columns is None else dict.fromkeys([*KEY, *update_columns, *sequence_by])
+            merge_into(changes.select(*taken), self.catalog_name(object_name), KEY, sequence_by)
+        else:
+            self.replace(object_name, upsert(stored, changes, KEY, sequence_by, update_columns, action_column))
 
     def sync(self, feeds: Mapping[str, DataFrame], lookback_days: float, as_of: datetime) -> None:
         """Load each feed's full extract, then merge its changes of the ``lookback_days`` before ``as_of``."""
 
         def sync_object(name: str) -> None:
-            self.table(name).replace(full_extract(feeds[name]))
+            self.replace(name, full_extract(feeds[name]))
             self.merge(name, current_rows(modified_since(change_sets(feeds[name]), lookback_days, as_of)))
 
         run_together(self.spark, sync_object, feeds)
@@ -95,23 +147,35 @@ class ObjectStore:
         """Store one typed table per object found in response pages, and quarantine the rest as ``pages``."""
         # Pages are parsed once, into folders by object, so that each table reads little but its own records.
         parsed = crm_ingest.unwrap_pages(pages).withColumn("folder", _staging_folder(F.col("object_name")))
-        records = write_parquet(parsed, output_folder(self.spark), ["folder"])
+        staging = output_folder(self.spark)
+        records = write_parquet(parsed, staging, ["folder"])
 
         def staged(name: str) -> DataFrame:
             return records.where(F.col("folder") == _staging_folder(F.lit(name)))
 
-        writes = [(self.quarantine("pages"), crm_ingest.rejected_records(records, declared))]
-        for name in declared:
-            writes.append((self.table(name), crm_ingest.typed_records(staged(name), name, declared)))
-        for name, field_types in _inferred_schemas(records, declared).items():
-            writes.append((self.table(name), crm_ingest.inferred_records(staged(name), name, field_types)))
-        run_together(self.spark, lambda write: write[0].replace(write[1]), writes)
+        def store_undeclared() -> None:
+            schemas = _inferred_schemas(records, declared)
+            self.load({name: crm_ingest.inferred_records(staged(name), name, schemas[name]) for name in schemas})
+
+        writes = [
+            lambda: self.load({name: crm_ingest.typed_records(staged(name), name, declared) for name in declared}),
+            lambda: self.quarantine("pages").replace(crm_ingest.rejected_records(records, declared)),
+            store_undeclared,
+        ]
+        run_together(self.spark, lambda write: write(), writes)
+        remove(self.spark, staging)
 
     def create_views(self, views: Mapping[str, str]) -> None:
         """Make stored objects queryable in SQL; ``views`` maps object names to view names."""
         for object_name, view in views.items():
             self.read(object_name).createOrReplaceTempView(view)
 
+    def _merges_in_place(self) -> bool:
+        return self.table_format not in FILE_FORMATS
+
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.namespace, self.base_path, self.table_format)
+
 
 def _staging_folder(object_name: Column) -> Column:
     return F.pmod(F.hash(object_name), F.lit(STAGING_FOLDERS))

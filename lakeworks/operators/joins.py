@@ -43,9 +43,14 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """Roughly the memory that all rows take; 0 only if there are none."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit."""
-    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows)
+    return measured_bytes(rows) <= broadcast_limit(rows)
 
 
 def outer_join_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,17 +80,21 @@ def salted_join(
     how: How,
     per_task: int = 100_000,
     identity: Sequence[str] = (),
+    cost: str | None = None,
 ) -> DataFrame:
     """Many-to-one join in which a hot key's one row is copied for every ``per_task`` rows that ask for it.
 
-    The asking rows are dealt to those copies by their ``identity`` columns, or else by all their columns.
+    The asking rows are dealt to those copies by their ``identity`` columns, or else by all their columns. Where
+    the one side has a column ``cost``, each row that asks for a key counts that many times; the side is then read
+    twice.
     """
-    copies = _useful_tiles(F.col("count"), per_task, many.sparkSession)
+    asks, work = many.groupBy(*keys).count(), F.col("count")
+    if cost:
+        asks, work = asks.join(one.select(*keys, cost), list(keys), "left"), work * F.greatest(cost, F.lit(1))
+    copies = F.least(_useful_tiles(work, per_task, many.sparkSession), "count").cast("int")
     hot = (
-        many.groupBy(*keys)
-        .count()
-        .where(F.col("count") > per_task)
-        .orderBy(F.desc("count"), *keys)
+        asks.where(work > per_task)
+        .orderBy(work.desc(), *keys)
         .limit(HOT_KEYS)
         .select(F.struct(*keys).alias("hot_key"), copies.alias("salt"))
     )

@@ -5,13 +5,14 @@ import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import run_together
 from lakeworks.sources.files import list_data_files
-from lakeworks.sources.filesystem import join_path, safe_name
+from lakeworks.sources.filesystem import join_path, remove, safe_name
 from lakeworks.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,7 @@ MAX_FILE_BYTES = 100 * 1024 * 1024
 # Files are aimed this far below the cap, because their size can only be steered by their number of rows.
 HEADROOM = 0.7
 ESTIMATE_ROWS = 1_000
+FILES_PER_SPLIT = 10_000
 REPORT_SCHEMA = (
     "table_name string, source_rows bigint, target_rows bigint, matched boolean, "
     "target_columns array<string>, data_files bigint, error string"
@@ -34,18 +36,25 @@ def _estimated_row_bytes(rows: DataFrame) -> float:
 def export_table(rows: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Replace ``folder`` with ``rows`` as Parquet files of at most ``max_file_bytes``, and return a scan of them.
 
-    The rows per file are estimated, then checked against the files written. If one is too large, the
-    export is repeated with fewer.
+    The source is exported once, with an estimated number of rows per file. Only the files that come out too large
+    are read again and replaced by smaller ones.
     """
-    rows_per_file = max(int(HEADROOM * max_file_bytes / _estimated_row_bytes(rows)), 1)
-    while True:
-        exported = write_parquet(rows, folder, rows_per_file=rows_per_file)
-        largest = list_data_files(rows.sparkSession, folder).agg(F.max("bytes")).first()[0] or 0
-        if largest <= max_file_bytes:
-            return exported
-        if rows_per_file == 1:
-            raise ValueError(f"a file with one row takes {largest} bytes, over the cap of {max_file_bytes}")
-        rows_per_file = max(int(HEADROOM * rows_per_file * max_file_bytes / largest), 1)
+    spark = rows.sparkSession
+    write_parquet(rows, folder, rows_per_file=max(int(HEADROOM * max_file_bytes / _estimated_row_bytes(rows)), 1))
+    while oversized := list_data_files(spark, folder).where(F.col("bytes") > max_file_bytes).take(FILES_PER_SPLIT):
+        _split_files(spark, [unquote(file.uri) for file in oversized], folder, max_file_bytes)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _split_files(spark: SparkSession, just_written: list[str], folder: str, max_file_bytes: int) -> None:
+    rows = spark.read.parquet(*just_written)
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    fewest_rows, row_bytes = files.agg(F.min("count"), F.max(F.col("file_size") / F.col("count"))).first()
+    if (fewest_rows or 1) == 1:
+        raise ValueError(f"a file with one row is over the cap of {max_file_bytes} bytes")
+    rows.write.option("maxRecordsPerFile", max(int(HEADROOM * max_file_bytes / row_bytes), 1)).parquet(folder, "append")
+    for path in just_written:
+        remove(spark, path)
 
 
 def distribute_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,10 +75,14 @@ class Warehouse:
         """The folder of a table's files."""
         return join_path(self.path, safe_name(name))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the catalog table from ``rows``, or replace it."""
+    def create_namespace(self) -> None:
+        """Make sure that the namespace exists."""
         create = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path"
         self.spark.sql(create, args={"name": self.namespace, "path": self.path})
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Create the catalog table from ``rows``, or replace it."""
+        self.create_namespace()
         writer = rows.write.format(self.table_format).mode("overwrite").option("path", self.location(name))
         writer.saveAsTable(f"{self.namespace}.{name}")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeworks.models.matrices import positions_in_runs, to_lists, to_matrix
+from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.probing import probe
 
 TOP_K = 3
@@ -160,3 +161,9 @@ def search_exact(
     """Each query's ``k`` nearest among all vectors, with the columns of ``search_cells``."""
     everywhere = queries.withColumn("cells", F.array(F.lit(0)))
     return search_cells(everywhere, vectors.withColumn("cell", F.lit(0)), k, query_key, keys, decimals).drop("cell")
+
+
+def with_details(hits: DataFrame, details: DataFrame, keys: Sequence[str] = ("pk",)) -> DataFrame:
+    """Add columns such as a passage's text after the search, so that only the winners' are ever moved."""
+    added = [name for name in details.columns if name not in keys]
+    return lookup_join(details, hits, keys, identity=keys).select(*hits.columns, *added)

@@ -15,8 +15,8 @@ from lakeworks.models.generation import LoadGenerator
 from lakeworks.operators.chunking import chunk_documents
 from lakeworks.operators.clustering import assign_cells
 from lakeworks.operators.generation import generate
-from lakeworks.operators.neighbors import TOP_K, nearest_cells, search_exact
-from lakeworks.operators.vector_store import VectorIndex, VectorTable
+from lakeworks.operators.neighbors import TOP_K, nearest_cells, search_exact, with_details
+from lakeworks.operators.vector_store import PROBED_CELLS, VectorIndex, VectorTable
 from lakeworks.session import shuffle_partitions
 from lakeworks.sources.files import read_text_files
 from lakeworks.sources.workspace import materialize
@@ -46,6 +46,8 @@ def valid_vectors(rows: DataFrame) -> DataFrame:
 def index_documents(documents: DataFrame, table: VectorTable, embed: ColumnModel = hashed_embedding) -> None:
     """Chunk, embed and store documents. Chunks that are already stored are not embedded again."""
     table.append_new(with_embedding(table.missing(chunk_documents(documents)), embed))
+    if isinstance(table, VectorIndex):
+        table.retrain_if_outgrown()
 
 
 def index_directory(
@@ -66,13 +68,24 @@ def reindex_documents(
     table.replace_documents(edited.select(key), with_embedding(chunk_documents(edited), embed))
 
 
-def with_context(questions: DataFrame, hits: DataFrame, query_key: str = "question_id") -> DataFrame:
-    """Add each question's ``pks``, ``nearest_distance`` and ``context``, its hits' texts joined in rank order."""
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "pk", "distance", "text")))
+def nearest_passages(questions: DataFrame, passages: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each question's ``k`` nearest of the valid ``(pk, text, embedding)`` by exact search, with their texts."""
+    hits = search_exact(questions, valid_vectors(passages).select("pk", "embedding"), k)
+    return with_details(hits, passages.select("pk", "text"))
+
+
+def with_context(
+    questions: DataFrame, hits: DataFrame, listed: Sequence[str] = ("pk",), query_key: str = "question_id"
+) -> DataFrame:
+    """Add each question's ``nearest_distance`` and ``context``, its hits' texts joined in rank order.
+
+    Each ``listed`` column of the hits becomes an array in that order, named by its plural.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["rank", "distance", "text", *listed]))))
     ranked = questions.join(hits.groupBy(query_key).agg(in_order.alias("hits")), query_key, "left")
     return ranked.select(
         *questions.columns,
-        F.coalesce("hits.pk", F.array()).alias("pks"),
+        *(F.coalesce(F.col("hits")[name], F.array()).alias(f"{name}s") for name in listed),
         F.get("hits.distance", 0).alias("nearest_distance"),
         F.concat_ws(" ", "hits.text").alias("context"),
     )
@@ -86,6 +99,12 @@ def fill_template(template: str = PROMPT_TEMPLATE) -> Column:
     return F.concat(*pieces)
 
 
+def _respond(contexts: DataFrame, load_generator: LoadGenerator, template: str, max_tokens: int) -> DataFrame:
+    # Prompts are small but costly, so they are dealt out by their number rather than by their size.
+    prompts = contexts.repartition(shuffle_partitions(contexts.sparkSession), "question_id")
+    return generate(prompts.withColumn("prompt", fill_template(template)), load_generator, max_tokens)
+
+
 def answer_from_index(
     questions: DataFrame,
     index: VectorIndex,
@@ -95,9 +114,29 @@ def answer_from_index(
 ) -> DataFrame:
     """For each ``(question_id, question, embedding)``: its context, ``prompt`` and ``response`` or ``error``."""
     contexts = with_context(questions.drop("embedding"), index.search(questions, columns=["text"]))
-    # Prompts are small but costly, so they are dealt out by their number rather than by their size.
-    prompts = contexts.repartition(shuffle_partitions(index.spark), "question_id")
-    return generate(prompts.withColumn("prompt", fill_template(template)), load_generator, max_tokens)
+    return _respond(contexts, load_generator, template, max_tokens)
+
+
+def answer_from_directory_index(
+    questions: DataFrame,
+    place: str,
+    load_generator: LoadGenerator,
+    embed: ColumnModel = hashed_embedding,
+    k: int = TOP_K,
+    probed_cells: int = PROBED_CELLS,
+    template: str = PROMPT_TEMPLATE,
+    max_tokens: int = MAX_ANSWER_TOKENS,
+) -> DataFrame:
+    """Answer ``(question_id, question)`` from the index that ``index_directory`` left at ``place``, naming sources.
+
+    The index is only read, and a missing one raises. Each question gets the ``file_names``, ``chunk_nos`` and
+    ``distances`` of its hits, its ``context`` and ``prompt``, and a ``response`` or ``error``.
+    """
+    index, asked = VectorIndex(questions.sparkSession, place), questions.select("question_id", "question").dropna()
+    sources = ["file_name", "chunk_no"]
+    hits = index.search(with_embedding(asked, embed, "question"), k, probed_cells, [*sources, "text"], match_zero=False)
+    contexts = with_context(asked, hits, [*sources, "distance"]).drop("nearest_distance")
+    return _respond(contexts, load_generator, template, max_tokens)
 
 
 def recall_by_probes(

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import once
-from lakeworks.functions.vectors import VECTOR_WIDTH, all_finite, has_width, is_valid_vector
-from lakeworks.operators.clustering import assign_cells, centroid_matrix, centroid_rows, train_centroids
-from lakeworks.operators.neighbors import TOP_K, nearest_cells, search_cells
+from lakeworks.functions.vectors import VECTOR_WIDTH, all_finite, has_width, is_valid_vector, is_zero
+from lakeworks.operators.clustering import assign_cells, cell_count, centroid_matrix, centroid_rows, train_centroids
+from lakeworks.operators.neighbors import TOP_K, nearest_cells, search_cells, with_details
 from lakeworks.sources.filesystem import join_path
-from lakeworks.sources.stored_table import StoredTable
+from lakeworks.sources.stored_table import AppendedTable, StoredTable
 from lakeworks.sources.workspace import materialize
 
 # The longest passage that may be stored, in characters.
@@ -31,7 +31,7 @@ class VectorTable:
 
     def __init__(self, spark: SparkSession, place: str, identity: Sequence[str] = ("pk",), width: int = VECTOR_WIDTH):
         self.spark, self.identity, self.width = spark, list(identity), width
-        self.passages = StoredTable(spark, join_path(place, "passages"), cluster_by=self.cluster_by)
+        self.passages = AppendedTable(spark, join_path(place, "passages"), self.cluster_by)
         self.refused = StoredTable(spark, join_path(place, "refused"), lambda rows: rows.dropDuplicates(self.identity))
 
     def reset(self, schema: str = PASSAGE_SCHEMA) -> None:
@@ -97,7 +97,8 @@ class VectorTable:
 class VectorIndex(VectorTable):
     """A vector table stored by ``cell``, the nearest of its stored centroids, so that a search reads few cells.
 
-    Unless centroids are given, they are learnt from the first passages stored. They then stay as they are.
+    Unless centroids are given, they are learnt from the first passages stored. Appending leaves them as they are;
+    ``retrain_if_outgrown`` adapts them to what has been added.
     """
 
     cluster_by = "cell"
@@ -131,6 +132,11 @@ class VectorIndex(VectorTable):
         self.passages.replace(assign_cells(vectors, centroids))
         self.centroid_table.replace(rows)
 
+    def retrain_if_outgrown(self) -> None:
+        """Learn the centroids anew once the passages call for twice as many cells, so each time they quadruple."""
+        if cell_count(self.read().count()) >= 2 * max(len(self.centroids()), 1):
+            self.build(self.read().drop("cell"))
+
     def search(
         self,
         queries: DataFrame,
@@ -138,16 +144,24 @@ class VectorIndex(VectorTable):
         probed_cells: int = PROBED_CELLS,
         columns: Sequence[str] = (),
         query_key: str = "question_id",
+        match_zero: bool = True,
     ) -> DataFrame:
         """Each query's ``k`` nearest passages in its ``probed_cells`` nearest cells, with their ``columns``.
 
-        A query without a valid ``embedding`` has no hits.
+        A query without a valid ``embedding`` has no hits. Without ``match_zero``, neither has a zero vector on
+        either side. The search reads only keys and vectors; the ``columns`` are fetched for the winners.
         """
-        embedding = F.col("embedding")
+        embedding, stored = F.col("embedding"), self.read()
+        usable = F.lit(True) if match_zero else ~is_zero(embedding)
         embedded = queries.select(query_key, once(embedding).alias("embedding"))
-        valid = embedded.where(is_valid_vector(embedding, self.width))
+        valid = embedded.where(is_valid_vector(embedding, self.width) & usable)
         probes = materialize(valid.withColumn("cells", nearest_cells(embedding, self.centroids(), probed_cells)))
-        return search_cells(probes, self.read().select("pk", "cell", "embedding", *columns), k, query_key).drop("cell")
+        hits = search_cells(probes, stored.select("pk", "cell", "embedding").where(usable), k, query_key)
+        if columns:
+            hits = materialize(hits)
+            winning = [cell for (cell,) in hits.select("cell").distinct().collect()]
+            hits = with_details(hits, stored.where(F.col("cell").isin(winning)).select("pk", *columns))
+        return hits.drop("cell")
 
     def _arranged(self, passages: DataFrame) -> DataFrame:
         centroids = self.centroids()

@@ -10,10 +10,10 @@ from lakeworks.functions.text import WORD
 from lakeworks.functions.vectors import l2_distance, squared_norm
 from lakeworks.models.batch import ColumnModel
 from lakeworks.models.embedding import hashed_embedding
-from lakeworks.models.generation import LoadGenerator, load_quoter
+from lakeworks.models.generation import LoadGenerator, Quoter
 from lakeworks.operators import clustering, retrieval
 from lakeworks.operators.chunking import chunk_documents
-from lakeworks.operators.neighbors import TOP_K, search_exact
+from lakeworks.operators.neighbors import TOP_K, search_exact, with_details
 from lakeworks.operators.retrieval import PROMPT_TEMPLATE, valid_vectors
 from lakeworks.operators.vector_store import PROBED_CELLS, VectorIndex, VectorTable
 from lakeworks.sources.filesystem import join_path
@@ -131,20 +131,21 @@ def recall_by_probes(spark: SparkSession, data_dir: str, settings: Sequence[int]
 def build_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Each question's prompt, with its exact nearest passages as the context."""
     questions = _questions(spark, data_dir).where("question IS NOT NULL")
-    contexts = retrieval.with_context(questions, search_exact(questions, _passages(spark, data_dir)))
+    passages = spread(read_table(spark, data_dir, "passage_vectors"), reread=True)
+    contexts = retrieval.with_context(questions, retrieval.nearest_passages(questions, passages))
     prompt = retrieval.fill_template(template).alias("prompt")
     return contexts.select("question_id", F.size("pks").alias("n_hits"), "context", prompt)
 
 
 def retrieve_and_answer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_generator: LoadGenerator = load_quoter
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_generator: LoadGenerator | None = None
 ) -> DataFrame:
     """Index the passages and answer every question from them. The stored ``answers`` also hold each failure."""
     folder = output_folder(spark, output_dir)
     index = VectorIndex(spark, join_path(folder, "index"))
     index.build(_passages(spark, data_dir, reread=True))
     questions = _questions(spark, data_dir).where("question IS NOT NULL")
-    answers = retrieval.answer_from_index(questions, index, load_generator)
+    answers = retrieval.answer_from_index(questions, index, load_generator or Quoter())
     stored = write_parquet(answers, join_path(folder, "answers"))
     return stored.select("question_id", "question", "pks", "context", "prompt", "response")
 
@@ -153,8 +154,13 @@ def retrieve_from_text(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     """For each question to the whole collection, the ``k`` nearest chunks of the raw documents."""
     embed = partial(hashed_embedding, precision="double")
     queries = _embedded_questions(spark, data_dir, embed)
-    chunks = retrieval.with_usable_embedding(chunk_texts(spark, data_dir).drop("start_pos"), embed)
-    return search_exact(queries, chunks, k, keys=["doc_id", "chunk_no"], decimals=DISTANCE_DECIMALS)
+    keys = ["doc_id", "chunk_no"]
+    chunks = retrieval.with_usable_embedding(chunk_texts(spark, data_dir), embed).select(*keys, "embedding")
+    hits = materialize(search_exact(queries, chunks, k, keys=keys, decimals=DISTANCE_DECIMALS))
+    # Only the documents with a winning chunk are cut up again for their text.
+    winners = with_details(hits.select("doc_id").distinct(), _texts(spark, data_dir), ["doc_id"])
+    found = with_details(hits, chunk_documents(winners).select(*keys, "text"), keys)
+    return found.select("question_id", "rank", *keys, "text", "distance")
 
 
 def index_and_answer(
@@ -162,10 +168,11 @@ def index_and_answer(
     data_dir: str,
     output_dir: str | None = None,
     embed: ColumnModel = hashed_embedding,
-    load_generator: LoadGenerator = load_quoter,
+    load_generator: LoadGenerator | None = None,
 ) -> DataFrame:
     """From raw text to answers: index the documents' chunks, and answer each question to the collection from them."""
     index = VectorIndex(spark, output_folder(spark, output_dir), identity=["doc_id", "chunk_no"])
     retrieval.index_documents(_texts(spark, data_dir), index, embed)
-    answers = retrieval.answer_from_index(_embedded_questions(spark, data_dir, embed), index, load_generator)
+    questions = _embedded_questions(spark, data_dir, embed)
+    answers = retrieval.answer_from_index(questions, index, load_generator or Quoter())
     return answers.select("question_id", "question", "context", "response", "error")

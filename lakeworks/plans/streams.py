@@ -12,7 +12,7 @@ from lakeworks.plans.crm import FEED_TABLES
 from lakeworks.plans.metrics import BY_EVENT_TYPE, event_datasets
 from lakeworks.session import run_together
 from lakeworks.sources.filesystem import join_path
-from lakeworks.sources.stored_table import StoredTable
+from lakeworks.sources.stored_table import AppendedTable
 from lakeworks.sources.tables import read_table, table_path
 from lakeworks.sources.workspace import output_folder
 from lakeworks.streaming.crm import LiveStageReport, current_records
@@ -37,11 +37,14 @@ class _Run:
         return replay(self.spark, table_path(self.data_dir, name), join_path(self.folder, "landing", name), schema)
 
 
-def upsert_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The quote table, merged from its change stream."""
+def upsert_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_name: str | None = "current_quotes"
+) -> DataFrame:
+    """The quote table, merged from its change stream. Any reader of the catalog finds it as ``table_name``."""
     run = _Run(spark, data_dir, output_dir)
-    quotes = current_records(spark, run.table)
+    quotes = current_records(spark, run.table, table_name)
     keep_current(run.stream("crm_quotes", feed_schema("Quote")), quotes, run.checkpoint).awaitTermination()
+    quotes.publish()
     return quotes.read()
 
 
@@ -99,6 +102,6 @@ def index_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 def retrieve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nearest passages for each of a stream of questions."""
     run = _Run(spark, data_dir, output_dir)
-    results, passages = StoredTable(spark, run.table), read_table(spark, data_dir, "passage_vectors")
+    results, passages = AppendedTable(spark, run.table), read_table(spark, data_dir, "passage_vectors")
     retrieve_for_arriving_questions(run.stream("questions"), passages, results, run.checkpoint).awaitTermination()
     return results.read()

@@ -72,3 +72,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller itself has written in this run."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)

@@ -1,136 +1,181 @@
-"""Parquet tables that stay readable while they are rewritten."""
+"""Tables of plain files that stay readable while they are rewritten."""
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeworks.operators.joins import broadcast_limit, measured_bytes
 from lakeworks.sources import filesystem
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.tables import MARK_SUCCESS, SUCCESS_FILE
+from lakeworks.sources.workspace import materialize
 
-# A folder holds the whole table, one addition, or all additions since the last whole table.
-Kind = Literal["whole", "added", "gathered"]
-
-FOLDER_NAME = re.compile(r"(?P<number>\d{10})\.(?P<kind>whole|added|gathered)\.(?P<tag>.+)")
+NUMBERED_NAME = re.compile(r"(?:batch=)?(?P<number>\d{10})\.(?P<tag>.+)")
 SCHEMA_FILE = "_schema.json"
 
 
-class Part(NamedTuple):
-    """One finished write."""
-
-    path: str
-    kind: Kind
-    tag: str
-
-
 @dataclass(eq=False)
-class StoredTable:
-    """A table with one writer, kept as numbered folders.
-
-    A write never touches an existing folder, and counts only once Spark has marked its folder complete. A
-    stop at any moment therefore leaves the earlier table in place. Readers see the latest whole table and
-    the additions after it.
+class _Versions:
+    """A table with one writer, kept as numbered folders, of which the latest complete one is the table.
 
-    ``combine`` reduces rows that describe the same record to one. It must keep the schema and give the same
-    result however the rows are batched. ``cluster_by`` names a column whose filters should skip files.
+    That folder is an ordinary one that any reader can open. A new version counts only once Spark has marked it
+    complete, so a stop at any moment leaves the earlier table in place. Of the versions that this object wrote,
+    it keeps the last ``keep_versions``; it never removes what another run left.
     """
 
     spark: SparkSession
     path: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    cluster_by: str | None = None
-    max_additions: int = 32
-    _sizes: dict[Part, int] = field(default_factory=dict, init=False, repr=False)
+    file_format: str = field(default="parquet", kw_only=True)
+    keep_versions: int = field(default=2, kw_only=True)
+    _written: list[str] = field(default_factory=list, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_parts())
+        return self._current() is not None
+
+    def location(self) -> str:
+        """The folder of the current version."""
+        if (current := self._current()) is None:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return current
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        folder = self.location()
+        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, join_path(folder, SCHEMA_FILE))))
+        return self.spark.read.load(folder, self.file_format, schema).to(schema)
+
+    def holds(self, tag: str) -> bool:
+        """Whether the latest write had this tag. Streams use it to recognise a replayed batch."""
+        return self.exists() and self._latest_write().endswith(f".{tag}")
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that no new reader will open, for the owner's retention policy to remove."""
+        current = self._current() or ""
+        return [folder for _, folder in self._numbered(self.path) if folder < current]
+
+    def _numbered(self, parent: str) -> Iterator[tuple[int, str]]:
+        names = filter(None, map(NUMBERED_NAME.fullmatch, filesystem.names_descending(self.spark, parent)))
+        return ((int(name["number"]), join_path(parent, name.string)) for name in names)
+
+    def _next_name(self, parent: str, tag: str | None) -> str:
+        number, _ = next(self._numbered(parent), (0, None))
+        return f"{number + 1:010d}.{tag or uuid.uuid4().hex}"
+
+    def _current(self) -> str | None:
+        folders = (folder for _, folder in self._numbered(self.path))
+        return next((name for name in folders if filesystem.exists(self.spark, join_path(name, SUCCESS_FILE))), None)
+
+    def _latest_write(self) -> str:
+        return self.location()
+
+    def _begin_version(self, schema: StructType, tag: str | None) -> str:
+        folder = join_path(self.path, self._next_name(self.path, tag))
+        filesystem.write_text(self.spark, join_path(folder, SCHEMA_FILE), schema.toNullable().json())
+        return folder
+
+    def _retire_versions_before(self, folder: str) -> None:
+        self._written.append(folder)
+        while len(self._written) > max(self.keep_versions, 1):
+            filesystem.remove(self.spark, self._written.pop(0))
+
+
+@dataclass(eq=False)
+class StoredTable(_Versions):
+    """A table with one row per record, which is written anew on every change.
+
+    ``combine`` reduces rows that describe the same record to one. It must keep the schema, give the same result
+    however the rows are batched, and only ever unite rows with equal ``keys``. With a ``name``, the catalog
+    table of that name is pointed at each new version.
+    """
+
+    combine: Callable[[DataFrame], DataFrame] = DataFrame.distinct
+    keys: Sequence[str] = ()
+    name: str | None = None
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make ``rows``, which may be computed from this table, its whole content."""
+        folder = self._begin_version(rows.schema, tag)
+        rows.write.options(**MARK_SUCCESS).save(folder, self.file_format, "append")
+        self.publish()
+        self._retire_versions_before(folder)
+
+    def add(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Merge ``rows`` into the table. No rows write nothing, and a few shuffle only the records they touch."""
+        if not self.exists():
+            self.replace(self.combine(rows), tag)
+            return
+        stored, changes = self.read(), materialize(self.combine(rows))
+        if not (size := measured_bytes(changes)):
+            return
+        if self.keys and size <= min(broadcast_limit(changes), filesystem.folder_bytes(self.spark, self.location())):
+            # Structs are equal when their nulls are, so a null key is found like any other.
+            touched = F.broadcast(changes.select(F.struct(*self.keys).alias("_touched")))
+            same_key = F.struct(*self.keys) == F.col("_touched")
+            merged = self.combine(stored.join(touched, same_key, "left_semi").unionByName(changes))
+            self.replace(stored.join(touched, same_key, "left_anti").unionByName(merged), tag)
+        else:
+            self.replace(self.combine(stored.unionByName(changes)), tag)
+
+    def publish(self) -> None:
+        """Point the catalog name, if there is one, at the current version. Its columns must not have changed."""
+        if self.name is None:
+            return
+        catalog, location = self.spark.catalog, filesystem.qualified(self.spark, self.location())
+        if not catalog.tableExists(self.name):
+            catalog.createTable(self.name, location, self.file_format, self.read().schema)
+        elif [column.name for column in catalog.listColumns(self.name)] != self.read().columns:
+            raise ValueError(f"the catalog table {self.name} has other columns than {location}")
+        else:
+            literal = location.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", args={"name": self.name})
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``keys``, only the records that match one of its rows."""
-        parts = self._live_parts()
-        rows = self._scan(parts)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        return self.combine(rows) if self.combine and len(parts) > 1 else rows
+
+@dataclass(eq=False)
+class AppendedTable(_Versions):
+    """A table that grows by batches, each a partition of its folder, so that adding one leaves the others alone.
+
+    ``cluster_by`` names a column whose filters should skip files. Beyond ``max_batches`` the batches are rewritten
+    as one. A batch appears by the renaming of a folder, which the file system must do atomically.
+    """
+
+    cluster_by: str | None = None
+    max_batches: int = 256
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest write stored."""
-        return self._scan(self._live_parts()[-1:])
+        return self.spark.read.load(self._latest_write(), self.file_format, self.read().schema)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        self._write(rows, "whole", tag)
+        folder = self._begin_version(rows.schema, tag)
+        self._write_batch(rows, folder, tag)
+        filesystem.write_text(self.spark, join_path(folder, SUCCESS_FILE), "")
+        self._retire_versions_before(folder)
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Merge ``rows`` into the table.
-
-        The table is rewritten only once its additions have reached half its size, so a small batch does not pay
-        for a large table. Until then, additions that grow too many are gathered into one.
-        """
-        parts = self._live_parts()
-        crowded = len(parts) > self.max_additions
-        if not parts:
+        """Append ``rows``."""
+        if not self.exists():
             self.replace(rows, tag)
-        elif (self.combine or crowded) and self._is_outgrown(parts):
-            self.replace(self._scan(parts).unionByName(rows), tag)
-        elif crowded:
-            self._write(self._scan(parts[1:]).unionByName(rows), "gathered", tag)
+        elif next(self._numbered(self.location()))[0] >= self.max_batches:
+            self.replace(self.read().unionByName(rows), tag)
         else:
-            self._write(rows, "added", tag)
-
-    def holds(self, tag: str) -> bool:
-        """Whether a write with this tag has finished. Streams use it to recognise a replayed batch."""
-        return any(part.tag == tag for part in self._live_parts())
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that no new reader will open. Removing them is left to the owner's retention policy."""
-        live = [part.path for part in self._live_parts()]
-        folders = (join_path(self.path, name.string) for name in self._folder_names())
-        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
-
-    def _folder_names(self) -> Iterator[re.Match]:
-        return filter(None, map(FOLDER_NAME.fullmatch, filesystem.names_descending(self.spark, self.path)))
-
-    def _live_parts(self) -> list[Part]:
-        parts: list[Part] = []
-        for name in self._folder_names():
-            part = Part(join_path(self.path, name.string), name["kind"], name["tag"])
-            superseded = parts and parts[0].kind == "gathered" and part.kind != "whole"
-            if not superseded and filesystem.exists(self.spark, join_path(part.path, SUCCESS_FILE)):
-                parts.insert(0, part)
-                if part.kind == "whole":
-                    break
-        return parts
-
-    def _is_outgrown(self, parts: list[Part]) -> bool:
-        self._sizes = {part: self._sizes.get(part) or filesystem.folder_bytes(self.spark, part.path) for part in parts}
-        whole, *additions = self._sizes.values()
-        return 2 * sum(additions) >= whole
-
-    def _scan(self, parts: list[Part]) -> DataFrame:
-        if not parts:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        first, *later = (part.path for part in parts)
-        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, join_path(first, SCHEMA_FILE))))
-        rows = self.spark.read.schema(schema).parquet(first)
-        return rows.unionByName(self.spark.read.schema(schema).parquet(*later)) if later else rows
-
-    def _write(self, rows: DataFrame, kind: Kind, tag: str | None) -> None:
-        number = next((int(name["number"]) for name in self._folder_names()), 0) + 1
-        folder = join_path(self.path, f"{number:010d}.{kind}.{tag or uuid.uuid4().hex}")
-        if self.combine:
-            rows = self.combine(rows)
-        if self.cluster_by:
-            # Rebalancing splits a value that holds too many rows for one task.
-            rows = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
-        # Additions are only sorted: a folder per value would shatter a small batch into tiny files.
-        folders = [self.cluster_by] if self.cluster_by and kind == "whole" else []
-        filesystem.write_text(self.spark, join_path(folder, SCHEMA_FILE), rows.schema.json())
-        rows.write.mode("append").options(**MARK_SUCCESS).parquet(folder, partitionBy=folders)
+            self._write_batch(rows, self.location(), tag)
+
+    def _latest_write(self) -> str:
+        return next(self._numbered(self.location()))[1]
+
+    def _write_batch(self, rows: DataFrame, version: str, tag: str | None) -> None:
+        folders = [self.cluster_by] if self.cluster_by else []
+        # Rebalancing splits a value that holds too many rows for one task.
+        arranged = rows.hint("rebalance", *folders) if folders else rows
+        # Readers pass over names that start with an underscore.
+        hidden = join_path(version, f"_{uuid.uuid4().hex}")
+        arranged.write.save(hidden, self.file_format, partitionBy=folders)
+        filesystem.rename(self.spark, hidden, join_path(version, f"batch={self._next_name(version, tag)}"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.functions.amounts import ledger_columns, ledger_entry, ledger_total
 from lakeworks.operators.crm_reports import union_objects
-from lakeworks.operators.crm_store import VERSION_ORDER, current_rows
+from lakeworks.operators.crm_store import KEY, VERSION_ORDER, current_rows
 from lakeworks.operators.joins import fits_broadcast
 from lakeworks.operators.keyed import latest_per_key
 from lakeworks.sources.filesystem import join_path
@@ -28,9 +28,9 @@ REPORTED = {
 FIGURES = ("records", *ledger_columns("amount"))
 
 
-def current_records(spark: SparkSession, path: str) -> StoredTable:
+def current_records(spark: SparkSession, path: str, name: str | None = None) -> StoredTable:
     """A table that keeps each id's newest version, so that a late change never undoes a newer one."""
-    return StoredTable(spark, path, current_rows)
+    return StoredTable(spark, path, current_rows, KEY, name)
 
 
 def _summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -47,7 +47,7 @@ def _before_and_after(table: StoredTable, incoming: DataFrame, keys: Sequence[st
     if not table.exists():
         return after
     touched = incoming.select(*keys)
-    stored = table.read(F.broadcast(touched) if small else touched)
+    stored = table.read().join(F.broadcast(touched) if small else touched, list(keys), "left_semi")
     return after.unionByName(stored.withColumn("after", F.explode(F.lit([False, True]))))
 
 
@@ -70,18 +70,18 @@ def _stage_moves(deals: DataFrame) -> DataFrame:
 
 
 class LiveStageReport:
-    """The net stage report, updated from the changes in each batch alone.
+    """The net stage report, updated by what each batch changes.
 
     Three tables lie under ``path``: every record's newest version, the totals per opportunity and object, and
     the totals per stage and object. A batch looks up only the records and opportunities that it touches, takes
-    their old figures out and puts their new ones in. The stored tables are scanned but not shuffled.
+    their old figures out and puts their new ones in. The stored tables are scanned and rewritten, but not shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.records = StoredTable(
-            spark, join_path(path, "records"), lambda rows: latest_per_key(rows, RECORD_KEY, VERSION_ORDER)
+            spark, join_path(path, "records"), lambda rows: latest_per_key(rows, RECORD_KEY, VERSION_ORDER), RECORD_KEY
         )
-        self.deals = StoredTable(spark, join_path(path, "deals"), _summed_by(*DEAL_KEY))
+        self.deals = StoredTable(spark, join_path(path, "deals"), _summed_by(*DEAL_KEY), DEAL_KEY)
         self.stages = StoredTable(spark, join_path(path, "stages"), _summed_by("stage_name", "object_name"))
 
     def follow(
@@ -115,9 +115,9 @@ class LiveStageReport:
         moves = materialize(self.deals.combine(_deal_moves(records)))
 
         # Each table is written before those it is computed from, so a replay still finds their earlier state.
-        if not self.stages.holds(tag):
-            self.stages.add(_stage_moves(_before_and_after(self.deals, moves, ["opportunity_id"], small)), tag)
         if not self.deals.holds(tag):
+            if not self.stages.holds(tag):
+                self.stages.add(_stage_moves(_before_and_after(self.deals, moves, ["opportunity_id"], small)), tag)
             self.deals.add(moves, tag)
         self.records.add(changes, tag)
 

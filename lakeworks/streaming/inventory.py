@@ -35,8 +35,8 @@ class ResourceRegister:
     """The register and the failed calls, stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.sightings = StoredTable(spark, join_path(path, "register"), _merge_sightings)
-        self.errors = StoredTable(spark, join_path(path, "errors"), DataFrame.distinct)
+        self.sightings = StoredTable(spark, join_path(path, "register"), _merge_sightings, REGISTER_KEY)
+        self.errors = StoredTable(spark, join_path(path, "errors"), keys=["response_id"])
 
     def follow(self, responses: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start merging a stream of responses."""

@@ -19,7 +19,7 @@ class StandingRequest:
         self.request = replace(request, metrics=["count", *request.metrics])
         keys = ["day", *(name for name, value in request.dimensions.items() if value == GROUP_BY)]
         # A group only ever gains rows, so its answer with the highest count is its latest.
-        self.table = StoredTable(spark, path, lambda rows: latest_per_key(rows, keys, ["row_count"]))
+        self.table = StoredTable(spark, path, lambda rows: latest_per_key(rows, keys, ["row_count"]), keys)
 
     def follow(self, datasets: Mapping[str, Dataset], checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start answering from a dataset whose rows are a stream. No event is too late to count."""

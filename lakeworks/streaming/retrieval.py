@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeworks.models.batch import ColumnModel
 from lakeworks.models.embedding import hashed_embedding
 from lakeworks.operators.chunking import chunk_documents
-from lakeworks.operators.neighbors import TOP_K, search_exact
-from lakeworks.operators.retrieval import valid_vectors, with_context, with_embedding
-from lakeworks.operators.vector_store import VectorTable
-from lakeworks.sources.stored_table import StoredTable
+from lakeworks.operators.clustering import random_directions
+from lakeworks.operators.neighbors import TOP_K
+from lakeworks.operators.retrieval import nearest_passages, valid_vectors, with_context, with_embedding
+from lakeworks.operators.vector_store import VectorIndex, VectorTable
+from lakeworks.sources.stored_table import AppendedTable
 from lakeworks.sources.tables import spread
 from lakeworks.sources.workspace import materialize
 from lakeworks.streaming.runner import for_each_batch
 
+STARTING_CELLS = 64
+
 
 def index_arriving_documents(
     documents: DataFrame,
@@ -21,8 +24,15 @@ def index_arriving_documents(
     checkpoint: str,
     interval: str | None = None,
     embed: ColumnModel = hashed_embedding,
+    cells: int = STARTING_CELLS,
 ) -> StreamingQuery:
-    """Start adding the chunks of a stream of new documents to a vector table."""
+    """Start adding the chunks of a stream of new documents to a vector table.
+
+    An index keeps its centroids while the stream runs, so the first batch, which may be tiny, has no say in them.
+    Give it trained ones with ``set_centroids`` beforehand; otherwise it gets ``cells`` random directions.
+    """
+    if isinstance(table, VectorIndex) and not len(table.centroids()):
+        table.set_centroids(random_directions(cells, table.width))
 
     def append(batch: DataFrame, tag: str) -> None:
         if not table.passages.holds(tag):
@@ -34,7 +44,7 @@ def index_arriving_documents(
 def retrieve_for_arriving_questions(
     questions: DataFrame,
     passages: DataFrame,
-    results: StoredTable,
+    results: AppendedTable,
     checkpoint: str,
     interval: str | None = None,
     k: int = TOP_K,
@@ -44,7 +54,7 @@ def retrieve_for_arriving_questions(
     def retrieve(batch: DataFrame, tag: str) -> None:
         if not results.holds(tag):
             asked = materialize(batch)
-            hits = search_exact(asked, valid_vectors(passages), k)
+            hits = nearest_passages(asked, passages, k)
             results.add(with_context(asked.select("question_id"), hits), tag)
 
     return for_each_batch(valid_vectors(questions).select("question_id", "embedding"), retrieve, checkpoint, interval)

@@ -14,8 +14,9 @@ class HourlyLoad:
     """Utilization per host and hour, stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        keys = ["host", "hour_start"]
         # An hour only ever gains readings, so its row with the most is its latest.
-        self.table = StoredTable(spark, path, lambda rows: latest_per_key(rows, ["host", "hour_start"], ["readings"]))
+        self.table = StoredTable(spark, path, lambda rows: latest_per_key(rows, keys, ["readings"]), keys)
 
     def follow(
         self, polls: DataFrame, checkpoint: str, interval: str | None = None, max_delay: str | None = None
@@ -46,7 +47,7 @@ class DeviceStates:
     """Each device's latest reading and the time when it was last busy, stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, idle_below: int = IDLE_BELOW):
-        self.table = StoredTable(spark, path, _merge_states)
+        self.table = StoredTable(spark, path, _merge_states, ["host", "device"])
         self.idle_below = idle_below
 
     def follow(self, polls: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:

@@ -3,7 +3,7 @@ import pytest
 from lakeworks.operators.joins import BROADCAST_LIMIT_SETTING
 from lakeworks.session import get_session
 from tests.awkward_tables import awkward_tables
-from tests.support import scale_dir, write_tables
+from tests.support import plan_of, scale_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run in one that is far from UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -64,3 +65,21 @@ def no_broadcasts(settings):
 def many_slices(settings):
     """Keep small shuffles in separate partitions, so that keys span several slices."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of everything that the test writes or checkpoints, which the plan of a result no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def recording(action):
+        def record(rows):
+            plans.append(plan_of(rows.select("*")))
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frame, "write", property(recording(write)))
+    monkeypatch.setattr(frame, "checkpoint", recording(checkpoint))
+    return plans

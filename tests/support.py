@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 def scale_dir(name: str) -> str:
     """The folder of one size of the test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -41,6 +43,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A DataFrame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @cache
 def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

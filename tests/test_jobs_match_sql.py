@@ -22,7 +22,7 @@ from lakeworks.plans import (
     uploads,
     uploads_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED_JOBS = {
     crm.sync_and_report: crm_sql.SYNCED_STAGE_REPORT,
@@ -85,11 +85,10 @@ STATED_JOBS = {
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, job, capsys):
+def test_job_matches_its_sql(spark, data_dir, job, stored_plans):
     result = job(spark, data_dir)
     assert_matches_sql(result, data_dir, STATED_JOBS[job])
-    result.explain()
-    plan = capsys.readouterr().out
+    plan = "\n".join([*stored_plans, plan_of(result)])
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 

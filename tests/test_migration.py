@@ -108,3 +108,12 @@ def test_the_census_counts_the_files_that_are_there(spark, tmp_path):
 
     folders = [("split", "odd=0", 5), ("split", "odd=1", 5), ("empty", "", 0)]
     assert_rows(file_census(spark, str(root)), [expected(*folder) for folder in folders])
+
+
+def test_misleading_first_rows_cost_no_second_export(spark, tmp_path, stored_plans):
+    noise = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(salt)), 512) for salt in range(4)))
+    rows = spark.range(0, 6000, 1, 3).withColumn("text", F.when(F.col("id") >= 4000, noise))
+    exported = export_table(rows, str(tmp_path / "an export"), max_file_bytes=100_000)
+    assert_rows(exported, rows_of(rows))
+    assert max(path.stat().st_size for path in tmp_path.rglob("*.parquet")) <= 100_000
+    assert len(stored_plans) > 1 and ["Range (" in plan for plan in stored_plans].count(True) == 1

@@ -13,13 +13,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakeworks.models.batch import batch_model
+from lakeworks.models.generation import Quoter
+from lakeworks.operators import clustering
 from lakeworks.operators.chunking import chunk_text
 from lakeworks.operators.clustering import train_centroids
 from lakeworks.operators.neighbors import closest
-from lakeworks.operators.retrieval import index_directory, index_documents, reindex_documents
+from lakeworks.operators.retrieval import (
+    answer_from_directory_index,
+    index_directory,
+    index_documents,
+    reindex_documents,
+)
 from lakeworks.operators.vector_store import PASSAGE_SCHEMA, VectorIndex, VectorTable
 from lakeworks.plans import retrieval, retrieval_sql
 from lakeworks.sources.tables import read_table
+from lakeworks.streaming.retrieval import index_arriving_documents
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, rows_of, scale_dir, sql_rows, table_rows
 
@@ -214,3 +222,63 @@ def test_raw_documents_are_indexed_and_quoted_in_answers(spark, awkward_dir):
 def test_the_prompt_template_can_be_replaced(spark, awkward_dir):
     for row in rows_of(retrieval.build_prompts(spark, awkward_dir, "{{{context}}} 5%")):
         assert row["prompt"] == "{" + row["context"] + "} 5%"
+
+
+def test_a_long_answer_is_limited_by_its_tokens_and_not_its_bytes():
+    sentence, quoter = "information " * 170 + "ends.", Quoter()
+    prompts = [f"Context: {sentence}\n\nQuestion: information"]
+    assert quoter()(prompts, 1024) == [sentence] and len(sentence) > 2000
+    assert quoter()(prompts, 2) == ["information information"]
+
+
+def test_training_reseeds_empty_cells_and_never_returns_unsettled(spark, monkeypatch):
+    points = spark.range(0, 100, 1, 2).select(F.array(F.col("id").cast("float")).alias("embedding"))
+    monkeypatch.setattr(clustering, "_spread_seeds", lambda _, cells: 1000.0 + np.arange(cells)[:, None])
+    assert clustering.cell_statistics(points, train_centroids(points, max_cells=4)).count() == 4
+    with pytest.raises(RuntimeError, match="not settled"):
+        train_centroids(points, max_passes=1)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_tiny_first_batch_does_not_decide_the_cells(spark, tmp_path, streamed):
+    texts = read_table(spark, scale_dir("sf0.01"), "text_files").select("doc_id", "text")
+    index = VectorIndex(spark, str(tmp_path / "index"), identity=["doc_id", "chunk_no"])
+    for batch in (spark.createDataFrame([(-1, "One short note.")], texts.schema), texts):
+        if streamed:
+            batch.write.mode("append").parquet(str(tmp_path / "landing"))
+            arriving = spark.readStream.schema(texts.schema).parquet(str(tmp_path / "landing"))
+            index_arriving_documents(arriving, index, str(tmp_path / "progress")).awaitTermination()
+        else:
+            index_documents(batch, index)
+    sizes = [row["count"] for row in index.read().groupBy("cell").count().collect()]
+    assert len(sizes) >= 25 and max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize("job", [retrieval.build_prompts, retrieval.retrieve_and_answer, retrieval.retrieve_from_text])
+def test_no_passage_text_enters_a_search(spark, awkward_dir, stored_plans, job):
+    job(spark, awkward_dir)
+    searches = [line for plan in stored_plans for line in plan.splitlines() if "MapInArrow <lambda>" in line]
+    assert searches and not any("text#" in line for line in searches)
+
+
+def test_questions_are_answered_from_a_stored_index_without_changing_it(spark, tmp_path):
+    texts = {"cats.txt": "Cats sleep all day.", "dogs.txt": "Dogs bark.", "marks.txt": "?!"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    questions = spark.createDataFrame([(1, "dogs BARK"), (2, "..."), (3, None)], "question_id long, question string")
+    place = tmp_path / "index"
+    with pytest.raises(FileNotFoundError):
+        answer_from_directory_index(questions, str(place), Quoter())
+    assert not place.exists()
+
+    index_directory(spark, str(tmp_path), str(place))
+    before = set(place.rglob("*"))
+    answers = answer_from_directory_index(questions, str(place), Quoter())
+    assert_rows(
+        answers.select("question_id", "file_names", "chunk_nos", F.get("distances", 0), "context", "response"),
+        [
+            (1, ["dogs.txt", "cats.txt"], [0, 0], 0.0, "Dogs bark. Cats sleep all day.", "Dogs bark."),
+            (2, [], [], None, "", ""),
+        ],
+    )
+    assert set(place.rglob("*")) == before

@@ -1,6 +1,7 @@
 """Stored tables, loose files and the other ways in and out."""
 
 import json
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -14,7 +15,7 @@ from lakeworks.operators.keyed import latest_per_key
 from lakeworks.sources.files import list_data_files, read_text_files, write_files
 from lakeworks.sources.jdbc import read_jdbc_table
 from lakeworks.sources.paged_api import fetch_pages
-from lakeworks.sources.stored_table import StoredTable
+from lakeworks.sources.stored_table import AppendedTable, StoredTable
 from lakeworks.sources.tables import spread, write_json, write_parquet
 from lakeworks.sources.workspace import output_folder, shared_folder
 from tests.support import assert_rows, at
@@ -32,38 +33,43 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert len(table.obsolete_folders()) == 2
 
 
-def test_the_table_is_rewritten_only_once_its_additions_outgrow_it(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), lambda rows: latest_per_key(rows, ["id"], ["version"]), max_additions=2)
-
-    def add(first, stop, version):
-        table.add(spark.range(first, stop).withColumn("version", F.lit(version)), f"batch-{version}")
+def test_plain_readers_see_one_row_per_key_after_every_merge(spark, tmp_path, stored_plans):
+    newest = partial(latest_per_key, keys=["id"], order=["version"])
+    table = StoredTable(spark, str(tmp_path / "it's here"), newest, ["id"], name="merged_versions")
+    for version, (first, stop) in [(0, (0, 50_000)), (2, (0, 4)), (1, (3, 5)), (3, (2, 3))]:
+        rows = spark.range(first, stop).select(F.nullif("id", F.lit(0)).alias("id"), F.lit(version).alias("version"))
+        table.add(rows, f"batch-{version}")
         assert table.holds(f"batch-{version}")
-        return max(tmp_path.iterdir()).name.split(".")[1]
+        assert spark.table("merged_versions").count() == spark.read.parquet(table.location()).count() == 50_000
+    assert_rows(table.read().where("version > 0"), [(None, 2), (1, 2), (2, 3), (3, 2), (4, 1)])
+    assert "LeftAnti" in stored_plans[-1]
 
-    assert [add(0, 50_000, 0), add(2, 4, 2), add(1, 3, 1), add(3, 5, 3)] == ["whole", "added", "added", "gathered"]
-    expected = [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 0)]
-    assert_rows(table.read(spark.range(6)), expected)
-    assert [folder.split(".")[-1] for folder in table.obsolete_folders()] == ["batch-1", "batch-2"]
-    assert [add(10, 60_000, 4), add(7, 8, 5)] == ["added", "whole"]
-    assert_rows(table.read(spark.range(6)), expected)
-    assert table.read().count() == 60_000
+    location = table.location()
+    table.add(table.read().limit(0))
+    assert table.location() == location
 
 
-def test_gathered_additions_count_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), max_additions=2)
-    for rows in (50_000, 1, 1, 1, 1, 1):
-        table.add(spark.range(rows))
-    assert table.read().count() == 50_005
+def test_a_table_retires_only_the_versions_that_it_wrote(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1), "earlier-run")
+    table = StoredTable(spark, str(tmp_path), file_format="orc")
+    for tag in "abcd":
+        table.replace(spark.range(2), tag)
+    assert [path.name.split(".")[1] for path in sorted(tmp_path.iterdir())] == ["earlier-run", "c", "d"]
+    assert spark.read.orc(table.location()).count() == 2
 
 
-def test_a_clustered_table_can_be_empty_and_take_additions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), cluster_by="cell", max_additions=1)
+def test_appended_batches_form_a_plain_partitioned_folder(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), cluster_by="cell", max_batches=3)
     rows = spark.range(4).withColumn("cell", (F.col("id") % 2).cast("int"))
     table.replace(rows.limit(0))
+    with pytest.raises(PySparkException):
+        table.add(rows.where(F.assert_true(F.col("id") < 3).isNull()))
     assert table.read().count() == 0
-    for _ in range(3):
-        table.add(rows)
-    assert_rows(table.read().where("cell = 1"), [(1, 1), (3, 1)] * 3)
+    for batches in range(1, 5):
+        table.add(rows, f"batch-{batches}")
+        assert table.holds(f"batch-{batches}") and spark.read.parquet(table.location()).count() == 4 * batches
+    assert_rows(table.read().where("cell = 1"), [(1, 1), (3, 1)] * 4)
+    assert len(table.obsolete_folders()) == 1
 
 
 def test_default_outputs_go_to_the_shared_folder(spark):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from lakeworks.operators.vector_store import VectorIndex
 from lakeworks.plans import streams, streams_sql
-from lakeworks.sources.stored_table import StoredTable
+from lakeworks.sources.stored_table import AppendedTable, StoredTable
 from lakeworks.streaming.telemetry import HourlyLoad
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, scale_dir, table_rows
@@ -25,14 +25,15 @@ STATED_STREAMS = {
 
 def run_with_stops(job, spark, data_dir, folder, monkeypatch, stop_after):
     """Stop the job right after the numbered table writes, before their batch is recorded, and restart it."""
-    add, writes = StoredTable.add, count(1)
+    adds, writes = {kind: kind.add for kind in (StoredTable, AppendedTable)}, count(1)
 
     def add_then_stop(table, rows, tag=None):
-        add(table, rows, tag)
+        adds[type(table)](table, rows, tag)
         if next(writes) in stop_after:
             raise InterruptedError("stopped by the test")
 
-    monkeypatch.setattr(StoredTable, "add", add_then_stop)
+    for kind in adds:
+        monkeypatch.setattr(kind, "add", add_then_stop)
     for _ in stop_after:
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, data_dir, folder)
