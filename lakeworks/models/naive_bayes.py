@@ -1,17 +1,18 @@
 """Naive Bayes over hashed features (McCallum and Nigam, 1998).
 
-Training is one Spark aggregation. Hashing bounds the model's size whatever the size of the vocabulary.
+Training is one Spark aggregation. Hashing bounds the model's size per class whatever the size of the vocabulary.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_BUCKETS = 1 << 18
-MAX_CLASSES = 64
 # Every example is also counted in this bucket, which gives the classes' sizes in the same pass.
 EXAMPLE_BUCKET = -1
 
@@ -32,15 +33,15 @@ class NaiveBayes:
         A bucket's counts are smoothed towards the classes' overall shares, with the weight of ``smoothing``
         observations. Unlike add-one smoothing, this gives rare classes no advantage on rare features.
         """
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"at most {MAX_CLASSES} classes are supported")
-        per_class = F.array(*(F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0)) for name in classes))
-        table = occurrences.groupBy("bucket").agg(per_class.alias("counts")).toArrow().sort_by("bucket")
-        counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(classes))
+        table = occurrences.groupBy("bucket", "label").agg(F.sum("count").alias("count")).toArrow()
+        table = table.append_column("class", pc.index_in(table["label"], pa.array(classes, pa.string()))).drop_null()
+        buckets, rows = np.unique(table["bucket"].to_numpy(), return_inverse=True)
+        counts = np.zeros((len(buckets), len(classes)))
+        counts[rows, table["class"].to_numpy()] = table["count"].to_numpy()
         sizes, counts = counts[:1].sum(axis=0) + 1.0, counts[1:]
         shares = (counts.sum(axis=0) + 1.0) / (counts.sum() + len(classes))
         weights = np.log1p(counts / (smoothing * shares)).astype(np.float32)
-        return cls(tuple(classes), np.log(sizes / sizes.sum()), table["bucket"].to_numpy()[1:], weights)
+        return cls(tuple(classes), np.log(sizes / sizes.sum()), buckets[1:], weights)
 
     def evidence(self) -> np.ndarray:
         """A row of weights for every bucket. An example's log odds are its buckets' rows plus ``log_priors``."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import WHITE_SPACE, find_all
-from lakeworks.models.naive_bayes import EXAMPLE_BUCKET, FEATURE_BUCKETS, MAX_CLASSES, NaiveBayes
+from lakeworks.models.naive_bayes import EXAMPLE_BUCKET, FEATURE_BUCKETS, NaiveBayes
 
 # A token with the white space before it, so that the matches' lengths add up to offsets.
 SPACED_TOKEN = r"(?U)\G[\s&&[^\n]]*+(?:[\p{L}\p{M}\p{Nd}]++(?:[-'@.][\p{L}\p{M}\p{Nd}]++)*+|\n++|\S)"
@@ -112,7 +112,7 @@ class SpanTagger:
             find_all(F.col("text"), SPACED_TOKEN).alias("tokens"),
             F.array_compact(F.transform(spans, extent)).alias("spans"),
         )
-        labels = labelled.select(F.explode("spans.label")).distinct().take(MAX_CLASSES)
+        labels = labelled.select(F.explode("spans.label")).distinct().collect()
         classes = [OUTSIDE, CONTINUES, *sorted(BEGINS + label for (label,) in labels)]
 
         def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

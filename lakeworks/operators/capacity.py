@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.times import seconds_between, utc_hour
 from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.ordered import asof_join, running_sum, slice_by_order
-from lakeworks.operators.telemetry import (
-    IDLE_BELOW,
-    POLL_ORDER,
-    device_lines,
-    distinct_polls,
-    idle_device_numbers,
-    latest_polls,
-)
+from lakeworks.operators.telemetry import IDLE_BELOW, POLL_ORDER, device_lines, idle_device_numbers, latest_polls
 
 
 def _requests(jobs: DataFrame, *columns: str) -> DataFrame:
@@ -32,14 +25,15 @@ def _servable_counts(idle: Column) -> Column:
 def place_jobs(jobs: DataFrame, polls: DataFrame, idle_below: int = IDLE_BELOW) -> DataFrame:
     """For each job, the lowest idle devices in its host's latest poll at submission, or why it gets none."""
     requests = _requests(jobs, "host", "submitted_at")
-    matched = asof_join(requests, distinct_polls(polls), ["host"], "submitted_at", POLL_ORDER)
+    offers = polls.select("host", *POLL_ORDER, idle_device_numbers(idle_below).alias("idle"))
+    matched = asof_join(requests, offers.distinct(), ["host"], "submitted_at", POLL_ORDER)
     status = (
         F.when(F.col("gpu_count") < 1, "invalid")
         .when(F.col("poll_id").isNull(), "no_poll")
         .when(F.size("idle") >= F.col("gpu_count"), "placed")
         .otherwise("requeued")
     )
-    decided = matched.withColumn("idle", idle_device_numbers(idle_below)).withColumn("status", status)
+    decided = matched.withColumn("status", status)
     devices = F.array_join(F.slice("idle", 1, F.col("gpu_count")).cast("array<string>"), ",")
     return decided.select(
         "job_id", "host", "poll_id", "status", F.when(F.col("status") == "placed", devices).alias("devices")

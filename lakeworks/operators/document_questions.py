@@ -14,10 +14,13 @@ from lakeworks.functions.word_counts import word_count_cosine, word_counts
 from lakeworks.models.answers import best_sentence, worded_sentences
 from lakeworks.models.batch import ColumnModel
 from lakeworks.operators.joins import How, fits_broadcast, salted_join
+from lakeworks.sources.workspace import materialize
 
 SIMILARITY_THRESHOLD = 0.5
 SIMILARITY_DECIMALS = 6
+# A task takes so many questions about a file of the typical length, and fewer about a longer one.
 QUESTIONS_PER_TASK = 500
+TYPICAL_BYTES = 20_000
 
 
 def asked_files(files: DataFrame, questions: DataFrame) -> DataFrame:
@@ -26,9 +29,16 @@ def asked_files(files: DataFrame, questions: DataFrame) -> DataFrame:
     return files.join(F.broadcast(asked), "file_id", "left_semi") if fits_broadcast(asked) else files
 
 
-def _with_document(questions: DataFrame, documents: DataFrame, prepared: Column, how: How, per_task: int) -> DataFrame:
-    """Add to each question its ``document``. A busy file is copied, so that its questions spread over tasks."""
-    return salted_join(questions, documents.select("file_id", prepared.alias("document")), ["file_id"], how, per_task)
+def _texts(documents: DataFrame) -> DataFrame:
+    """The texts, stored so that measuring them opens no file a second time."""
+    return materialize(documents.select("file_id", "text"))
+
+
+def _with_document(questions: DataFrame, texts: DataFrame, prepared: Column, how: How, per_task: int) -> DataFrame:
+    """Add to each question its ``document``. A busy or long file is copied, so that its questions spread over tasks."""
+    cost = F.octet_length("text") / TYPICAL_BYTES
+    offered = texts.select("file_id", prepared.alias("document"), cost.alias("cost"))
+    return salted_join(questions, offered, ["file_id"], how, per_task, cost="cost").drop("cost")
 
 
 def answer_questions(
@@ -42,10 +52,10 @@ def answer_questions(
     asked = questions.select("question_id", "file_id", "question").where("file_id IS NOT NULL")
     question, text, document = F.col("question"), F.col("text"), F.col("document")
     if model:
-        paired = _with_document(asked, documents, F.when(non_blank(text), text), "left", per_task)
+        paired = _with_document(asked, _texts(documents), F.when(non_blank(text), text), "left", per_task)
         found, has_document = model(F.when(non_blank(question), question), document), document.isNotNull()
     else:
-        paired = _with_document(asked, documents, worded_sentences(text), "left", per_task)
+        paired = _with_document(asked, _texts(documents), worded_sentences(text), "left", per_task)
         found, has_document = best_sentence(question, document), F.array_size(document) > 0
     status = F.when(F.col("found").isNotNull(), "ok").when(has_document, "no_answer").otherwise("no_document")
     return paired.withColumn("found", once(found)).select("question_id", "file_id", status.alias("status"), "found.*")
@@ -81,7 +91,7 @@ def search_documents(
         return F.sort_array(F.filter(F.transform(close, sortable), lambda hit: -hit["sort_key"] > threshold))
 
     asked = questions.select("question_id", "file_id", "question").dropna()
-    split = documents.withColumn("texts", sentences(F.col("text")))
+    split = _texts(documents).withColumn("texts", sentences(F.col("text")))
     prepared = F.struct("texts", vectors_of(F.col("texts")).alias("vectors"))
     paired = _with_document(asked, split, prepared, "inner", per_task)
     hits = F.transform(

@@ -13,11 +13,13 @@ from lakeworks.session import run_together
 from lakeworks.sources.files import write_files
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.tables import write_parquet
-from lakeworks.sources.workspace import materialize
 
 
 def extract_images(files: DataFrame, extractor: ColumnModel = page_images) -> DataFrame:
-    """One row per file: its non-empty ``images`` in order, how many entries were ``skipped``, and any ``error``."""
+    """One row per file: its non-empty ``images`` in order, how many entries were ``skipped``, and any ``error``.
+
+    The images' bytes are in ``contents``, a column of their own, so that listing and counting need not read them.
+    """
 
     def placed(images: Column, position: Column) -> Column:
         return F.transform(
@@ -25,11 +27,19 @@ def extract_images(files: DataFrame, extractor: ColumnModel = page_images) -> Da
             lambda image, index: image.withField("page", position + 1).withField("image_index", index),
         )
 
+    def described(image: Column) -> Column:
+        data = image["data"]
+        return image.withField("n_bytes", F.length(data)).withField("sha256", F.sha2(data, 256)).dropFields("data")
+
     every_entry = F.flatten(F.transform("pages", placed)).alias("all")
     entries = open_files(files, extractor).select("file_id", "error", every_entry)
     kept = F.coalesce(F.filter("all", lambda image: F.length(image["data"]) > 0), F.array())
-    return entries.withColumn("images", kept).select(
-        "file_id", "error", "images", F.coalesce(F.array_size("all") - F.size("images"), F.lit(0)).alias("skipped")
+    return entries.withColumn("kept", kept).select(
+        "file_id",
+        "error",
+        F.transform("kept", described).alias("images"),
+        F.col("kept.data").alias("contents"),
+        F.coalesce(F.array_size("all") - F.size("kept"), F.lit(0)).alias("skipped"),
     )
 
 
@@ -39,8 +49,8 @@ def count_images(extracted: DataFrame) -> DataFrame:
         "file_id",
         F.col("error").isNull().alias("readable"),
         F.size("images").alias("n_images"),
-        F.size(F.array_distinct(F.transform("images.data", lambda data: F.sha2(data, 256)))).alias("distinct_images"),
-        array_sum(F.transform("images.data", lambda data: F.length(data)), "long").alias("image_bytes"),
+        F.size(F.array_distinct("images.sha256")).alias("distinct_images"),
+        array_sum(F.col("images.n_bytes"), "long").alias("image_bytes"),
         "skipped",
         "error",
     )
@@ -48,16 +58,16 @@ def count_images(extracted: DataFrame) -> DataFrame:
 
 def image_rows(extracted: DataFrame) -> DataFrame:
     """One row per image, numbered from 0 through its file and named after that number."""
-    images = extracted.select("file_id", F.posexplode("images").alias("image_no", "image"))
+    images = extracted.select("file_id", "contents", F.posexplode("images").alias("image_no", "image"))
     return images.select(
         "file_id",
         "image_no",
         "image.page",
         "image.image_index",
         F.format_string("image_%d.%s", "image_no", F.coalesce("image.ext", F.lit("bin"))).alias("image_name"),
-        F.length("image.data").alias("n_bytes"),
-        F.sha2("image.data", 256).alias("sha256"),
-        "image.data",
+        "image.n_bytes",
+        "image.sha256",
+        F.get("contents", "image_no").alias("data"),
     )
 
 
@@ -65,11 +75,12 @@ def read_images(extracted: DataFrame, reader: ColumnModel = trailing_text) -> Da
     """Read the text in each distinct image once, however many files repeat it, and count its uses."""
 
     def mark_first_uses(ordered: Column) -> Column:
-        return F.transform(ordered, lambda data, i: F.struct(data, ~data.eqNullSafe(F.get(ordered, i - 1))))
+        return F.transform(ordered, lambda use, i: use.withField("first", ~use.eqNullSafe(F.get(ordered, i - 1))))
 
-    uses = extracted.select(F.inline(let(F.sort_array("images.data"), mark_first_uses))).toDF("data", "first_in_file")
+    by_digest = F.sort_array(F.arrays_zip("images.sha256", "contents"))
+    uses = extracted.select(F.inline(let(by_digest, mark_first_uses))).toDF("sha256", "data", "first_in_file")
     # Without a distinct count, each task sends one copy of an image, so a logo that is everywhere costs little.
-    distinct = uses.groupBy(F.sha2("data", 256).alias("sha256")).agg(
+    distinct = uses.groupBy("sha256").agg(
         F.count("*").alias("uses"), F.count_if("first_in_file").alias("files"), F.first("data").alias("data")
     )
     text, error = F.col("read.value"), F.col("read.error")
@@ -89,9 +100,9 @@ def harvest(
     """Save every image as ``images/<file_id>/<image_name>`` and return one row for each, with any text in it.
 
     Beside them, ``files`` reports each file's number of images or error, and ``texts`` each distinct image's
-    text or error.
+    text or error. Each file is opened once, and only saving and reading the images touch their bytes again.
     """
-    extracted = materialize(extract_images(files, extractor))
+    extracted = write_parquet(extract_images(files, extractor), join_path(output_dir, "extracted"))
     images = image_rows(extracted)
     path = [F.col("file_id").cast("string"), F.col("image_name")]
     writes = [

@@ -33,13 +33,15 @@ def count_mentions(documents: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy(F.get("atoms", 0).alias("atom"))
         .agg(F.collect_set(F.size("atoms")).alias("lengths"))
     )
-    longest = names.agg(F.max(F.size(_atoms(F.col("name"))))).first()[0] or 0
+    # However many names there are, their initials are bounded by the alphabet. They rule out most places unshuffled.
+    longest, initials = names.agg(F.max(F.size(_atoms(F.col("name")))), F.collect_set(F.left("name", F.lit(1)))).first()
 
     at, length = F.col("at"), F.col("length")
-    before, run = F.get("atoms", at - 1), F.slice("atoms", at + 1, longest + 1)
+    before, run = F.get("atoms", at - 1), F.slice("atoms", at + 1, (longest or 0) + 1)
     places = (
         documents.select("doc_id", _atoms(F.col("text")).alias("atoms"))
         .select("doc_id", "atoms", F.posexplode_outer("atoms").alias("at", "atom"))
+        .where(F.left("atom", F.lit(1)).isin(initials))
         .select("doc_id", "atom", before.alias("before"), run.alias("run"))
     )
     neighbours = F.concat_ws("", "before", F.get("run", length))
