@@ -1,25 +1,32 @@
 """Answering a whole table of metric requests with one pass over each dataset.
 
 A request is ``(request_no, dataset_id, metrics, dimensions, time_range)``. Its range is cut into aligned blocks
-of time. The dataset is rolled up once for each combination of block length and dimensions in use, and the
-requests look their blocks up in that rollup with an equi-join. The cost of reading a dataset therefore does
-not grow with the number of requests.
+of time. A *cell* is such a block together with the dimensions grouped by and the values demanded. The dataset is
+rolled up once into the cells that any request needs, and the requests look theirs up with an equi-join. The cost
+of reading a dataset therefore does not grow with the number of requests.
 """
 
 from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.parsing import parse_instant
-from lakeworks.operators.joins import fits_broadcast
+from lakeworks.operators.joins import fits_broadcast, lookup_join
 from lakeworks.operators.metrics import GROUP_BY, Dataset
+from lakeworks.operators.ordered import running_sum, slice_by_order
+from lakeworks.session import run_together
 from lakeworks.sources.workspace import materialize
 
 # Block lengths in seconds. Each divides the next.
 GRAINS = (1, 60, 3_600, 86_400, 86_400 * 256)
 EXACT_METRICS = ("count", "sum", "avg", "min", "max")
+SHAPE = ["grain", "grouped", "filtered"]
+CELL = [*SHAPE, "block", "filters"]
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+PAGE_GROUPS = 100
 
 
 def validate_requests(requests: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
@@ -79,10 +86,13 @@ def _shaped(requests: DataFrame, dimensions: list[str]) -> DataFrame:
     )
 
 
-def _rollup(data: Dataset, dimensions: list[str], shapes: DataFrame) -> DataFrame:
-    """For each shape of request: the dataset's totals per block of time, filtered values and group."""
+def _rollup(data: Dataset, dimensions: list[str], cells: DataFrame, small: bool) -> DataFrame:
+    """The dataset's totals per group in the requested ``cells``, and if those are not ``small``, in some others."""
+    seconds = cells.agg(F.min(F.col("block") * F.col("grain")), F.max((F.col("block") + 1) * F.col("grain"))).first()
+    requested_time = data.between(*(EPOCH + timedelta(seconds=bound or 0) for bound in seconds))
+    shapes = cells.groupBy(*SHAPE).agg(F.min("block").alias("first_block"), F.max("block").alias("last_block"))
     texts = [F.col(name).cast("string") for name in dimensions]
-    facts = data.rows.where(F.col(data.time).isNotNull()).select(
+    facts = data.rows.where(requested_time).select(
         F.unix_seconds(data.instant()).alias("second"),
         F.col(data.measure).cast("double").alias("measure"),
         F.array(*texts).cast("array<string>").alias("texts"),
@@ -94,25 +104,20 @@ def _rollup(data: Dataset, dimensions: list[str], shapes: DataFrame) -> DataFram
         F.when(F.col("grouped")[i], F.concat_ws("=", F.lit(name), F.col("texts")[i]))
         for i, name in enumerate(dimensions)
     ]
-    return (
+    placed = (
         facts.select("second", "measure", "texts", F.inline("shapes"))
         .withColumn("block", F.floor(F.col("second") / F.col("grain")))
         .where(F.col("block").between(F.col("first_block"), F.col("last_block")))
-        .groupBy(
-            "grain",
-            "grouped",
-            "filtered",
-            "block",
-            F.array(*filters).cast("array<string>").alias("filters"),
-            F.concat_ws(",", *labels).alias("group_key"),
-        )
-        .agg(
-            F.count("*").alias("count"),
-            F.count("measure").alias("measured"),
-            F.sum("measure").alias("sum"),
-            F.min("measure").alias("min"),
-            F.max("measure").alias("max"),
-        )
+        .withColumn("filters", F.array(*filters).cast("array<string>"))
+    )
+    if small:
+        placed = placed.join(F.broadcast(cells), CELL, "left_semi")
+    return placed.groupBy(*CELL, F.concat_ws(",", *labels).alias("group_key")).agg(
+        F.count("*").alias("count"),
+        F.count("measure").alias("measured"),
+        F.sum("measure").alias("sum"),
+        F.min("measure").alias("min"),
+        F.max("measure").alias("max"),
     )
 
 
@@ -130,12 +135,11 @@ def _partial_results(requests: DataFrame, data: Dataset) -> DataFrame:
         "block",
         F.transform("demanded", lambda values: F.get(values, 0)).alias("filters"),
     )
-    shape = ["grain", "grouped", "filtered"]
-    shapes = lookups.groupBy(*shape).agg(F.min("block").alias("first_block"), F.max("block").alias("last_block"))
-    cell = [*shape, "block", "filters"]
+    lookups = materialize(lookups)
     # Spark would go by the size of the requests, and miss that each has become many blocks.
-    lookups = lookups.hint("broadcast" if fits_broadcast(lookups) else "merge")
-    return lookups.join(_rollup(data, dimensions, shapes), cell).drop(*cell)
+    small = fits_broadcast(lookups)
+    totals = _rollup(data, dimensions, lookups.select(*CELL), small)
+    return lookups.hint("broadcast" if small else "merge").join(totals, CELL).drop(*CELL)
 
 
 def answer_requests(validated: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
@@ -147,7 +151,8 @@ def answer_requests(validated: DataFrame, datasets: Mapping[str, Dataset]) -> Da
     valid = validated.where(F.col("status") == "ok")
     ungrouped = valid.where(~F.array_contains(F.col("dimensions.value"), GROUP_BY))
     partials = [ungrouped.select("request_no", "metrics", F.lit("").alias("group_key"), F.lit(0).alias("count"))]
-    partials += [_partial_results(valid.where(F.col("dataset_id") == name), data) for name, data in datasets.items()]
+    asked = {name: valid.where(F.col("dataset_id") == name) for name in datasets}
+    partials += run_together(validated.sparkSession, lambda name: _partial_results(asked[name], datasets[name]), asked)
     totals = (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), partials)
         .groupBy("request_no", "metrics", "group_key")
@@ -168,7 +173,7 @@ def response_envelopes(validated: DataFrame, results: DataFrame) -> DataFrame:
     """One response per request: its status, its results as one JSON object, a random id and the time.
 
     A response is a single value and has to fit in memory. For requests that group by a dimension with
-    millions of values, hand on the rows of ``answer_requests`` instead.
+    millions of values, use ``response_pages`` instead.
     """
 
     def as_map(key: str, value: str) -> Column:
@@ -186,3 +191,36 @@ def response_envelopes(validated: DataFrame, results: DataFrame) -> DataFrame:
         .fillna({"n_results": 0, "results": "{}"})
         .withColumns({"request_id": F.expr("uuid()"), "processed_at": F.current_timestamp()})
     )
+
+
+def response_pages(validated: DataFrame, results: DataFrame, page_groups: int = PAGE_GROUPS) -> DataFrame:
+    """Every request's whole response, in pages of ``page_groups`` groups in the order of their keys.
+
+    A request without results has one empty page. A request's pages share its status, its numbers of pages and
+    groups, a random id and the time. No task has to hold more than a slice of a request's groups.
+    """
+    if page_groups < 1:
+        raise ValueError("a page must hold at least one group")
+    metrics = F.collect_list(F.struct("group_key", "metric", "value")).alias("results")
+    groups = slice_by_order(results.groupBy("request_no", "group_key").agg(metrics), "request_no", "group_key")
+    ranked = running_sum(groups, "rank", F.lit(1), ["request_no"], ["group_key"])
+    page_no = F.floor((F.col("rank") - 1) / page_groups).cast("int").alias("page_no")
+    first_pages = validated.select("request_no", F.lit(0).alias("page_no"))
+    pages = (
+        ranked.select("request_no", page_no, "results")
+        .unionByName(first_pages, allowMissingColumns=True)
+        .groupBy("request_no", "page_no")
+        .agg(F.sort_array(F.flatten(F.collect_list("results"))).alias("results"))
+    )
+    n_groups = F.coalesce("count", F.lit(0))
+    headers = validated.join(groups.groupBy("request_no").count(), "request_no", "left").select(
+        "request_no",
+        "status",
+        F.greatest(F.ceil(n_groups / page_groups), F.lit(1)).cast("int").alias("n_pages"),
+        n_groups.alias("n_groups"),
+        F.expr("uuid()").alias("request_id"),
+        F.current_timestamp().alias("processed_at"),
+    )
+    return lookup_join(pages, headers, ["request_no"], identity=["page_no"]).select(
+        "request_no", "page_no", "status", "n_pages", "n_groups", "results", "request_id", "processed_at"
+    )

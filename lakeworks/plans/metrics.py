@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.crm_store import current_rows
-from lakeworks.operators.metric_requests import answer_requests, response_envelopes, validate_requests
+from lakeworks.operators.metric_requests import (
+    PAGE_GROUPS,
+    answer_requests,
+    response_envelopes,
+    response_pages,
+    validate_requests,
+)
 from lakeworks.operators.metrics import GROUP_BY, Dataset, MetricRequest, answer_request
 from lakeworks.sources.filesystem import join_path
 from lakeworks.sources.tables import read_table, write_json, write_parquet
@@ -56,3 +62,13 @@ def write_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
     requests = validate_requests(read_table(spark, data_dir, "metric_requests"), datasets)
     responses = response_envelopes(requests, answer_requests(requests, datasets))
     return write_json(responses, join_path(output_folder(spark, output_dir), "responses"))
+
+
+def write_response_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_groups: int = PAGE_GROUPS
+) -> DataFrame:
+    """Write every request's response as JSON pages of bounded size, however many groups it has."""
+    datasets = _served_datasets(spark, data_dir)
+    requests = validate_requests(read_table(spark, data_dir, "metric_requests"), datasets)
+    pages = response_pages(requests, answer_requests(requests, datasets), page_groups)
+    return write_json(pages, join_path(output_folder(spark, output_dir), "pages"))

@@ -10,7 +10,7 @@ import pytest
 
 from lakeworks.operators.metrics import MetricRequest
 from lakeworks.plans import fleet, fleet_sql, inventory, inventory_sql, metrics, metrics_sql
-from tests.support import assert_matches_sql, assert_rows, rows_of, scale_dir, sql_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, scale_dir, sql_rows
 
 
 def is_near_quantile(value, ordered, share):
@@ -103,3 +103,25 @@ def test_polls_without_readings_are_set_aside(spark, awkward_dir, tmp_path):
     fleet.parse_readings(spark, awkward_dir, tmp_path)
     silent = f"SELECT poll_id FROM gpu_polls EXCEPT SELECT poll_id FROM ({fleet_sql.PARSED_READINGS})"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "failed_polls")).select("poll_id"), awkward_dir, silent)
+
+
+def test_requests_read_only_their_time_and_roll_up_only_their_cells(spark):
+    plan = plan_of(metrics.serve_requests(spark, scale_dir("sf0.001")))
+    assert "GreaterThanOrEqual(submitted_at" in plan and "LessThan(submitted_at" in plan
+    assert plan.count("LeftSemi") == 2
+
+
+def test_pages_hold_every_result_once_and_in_order(spark, data_dir, many_slices):
+    results, pages = defaultdict(list), defaultdict(list)
+    for row in sql_rows(data_dir, metrics_sql.SERVED_RESULTS):
+        results[row.pop("request_no")].append(row)
+    for page in rows_of(metrics.write_response_pages(spark, data_dir, page_groups=2).orderBy("page_no")):
+        pages[page["request_no"]].append(page)
+    assert len({own[0]["request_id"] for own in pages.values()}) == len(sql_rows(data_dir, "FROM metric_requests"))
+    for request_no, own in pages.items():
+        ordered = sorted(results[request_no], key=lambda row: (row["group_key"], row["metric"]))
+        keys = list(dict.fromkeys(row["group_key"] for row in ordered))
+        cuts = [keys[first : first + 2] for first in range(0, len(keys) or 1, 2)]
+        shared = own[0] | {"n_pages": len(cuts), "n_groups": len(keys)}
+        listed = ([row for row in ordered if row["group_key"] in cut] for cut in cuts)
+        assert_rows(own, [shared | {"page_no": number, "results": rows} for number, rows in enumerate(listed)])
