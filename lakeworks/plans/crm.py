@@ -20,12 +20,14 @@ SHARED_COLUMNS = {
     "account_id": ("string", ("account_id",)),
     "opportunity_id": ("string", ("opportunity_id",)),
     "amount": ("double", ("amount", "total_price", "total_amount", "annual_revenue")),
+    "status": ("string", ("stage_name", "status")),
     "record_date": ("timestamp", ("close_date", "expiration_date", "effective_date")),
     "is_syncing": ("boolean", ("is_syncing",)),
 }
 
 
-def _shared_column(rows: DataFrame, name: str) -> Column:
+def shared_column(rows: DataFrame, name: str) -> Column:
+    """An object's own column under its name in listings across objects; null if it has none."""
     data_type, candidates = SHARED_COLUMNS[name]
     own = next((F.col(column) for column in candidates if column in rows.columns), F.lit(None))
     return own.cast(data_type).alias(name)
@@ -62,8 +64,9 @@ def ingest_objects(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = ObjectStore(spark, output_folder(spark, output_dir))
     store.ingest(_pages(spark, data_dir))
     tables = {name: store.read(name) for name in crm_ingest.DECLARED_OBJECTS}
+    listed = [column for column in SHARED_COLUMNS if column != "status"]
     return crm_reports.union_objects(
-        {name: rows.select("id", *(_shared_column(rows, c) for c in SHARED_COLUMNS)) for name, rows in tables.items()}
+        {name: rows.select("id", *(shared_column(rows, column) for column in listed)) for name, rows in tables.items()}
     )
 
 
@@ -91,7 +94,7 @@ def recent_changes(spark: SparkSession, data_dir: str, days: float = 7, as_of: d
     """Every delivered version of an opportunity, quote or order that was modified in the last ``days``."""
 
     def recent(feed: DataFrame) -> DataFrame:
-        name = _shared_column(feed, "name")
+        name = shared_column(feed, "name")
         return modified_since(feed, days, as_of).select("record_no", "id", name, "last_modified")
 
     return crm_reports.union_objects({name: recent(feed) for name, feed in _feeds(spark, data_dir).items()})

@@ -1,8 +1,9 @@
 """Fetching the pages of a CRM extract from the executors."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,42 @@ FetchPage = Callable[[str, int], str]
 PAGE_SCHEMA = "response_id bigint, object_name string, fetched_at timestamp, body string, error string"
 
 
+class RecordRequest(NamedTuple):
+    """Which fields of an object to fetch, and from when on; without a time, the full extract."""
+
+    object_name: str
+    fields: Sequence[str]
+    modified_after: datetime | None = None
+
+
+# Answers a request with all its pages, as ``(response_id, object_name, body)`` in the order of the ids.
+RecordSource = Callable[[RecordRequest], DataFrame]
+
+
+class PagedClient(Protocol):
+    """A connection to a service that answers requests in numbered pages."""
+
+    def page_count(self, request: RecordRequest) -> int:
+        """How many pages the answer has."""
+
+    def page(self, request: RecordRequest, number: int) -> str:
+        """The body of one page, numbered from 0."""
+
+
+def paged_source(spark: SparkSession, connect: Callable[[], PagedClient], connections: int = 8) -> RecordSource:
+    """A source that fetches each request's pages from the executors."""
+
+    def answer(request: RecordRequest) -> DataFrame:
+        def connect_for_request() -> FetchPage:
+            client = connect()
+            return lambda _, number: client.page(request, number)
+
+        counts = {request.object_name: connect().page_count(request)}
+        return fetch_pages(spark, connect_for_request, counts, connections)
+
+    return answer
+
+
 def fetch_pages(
     spark: SparkSession, connect: Callable[[], FetchPage], page_counts: Mapping[str, int], connections: int = 8
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from base64 import b64encode
 
 import pytest
 import regex
@@ -14,10 +15,11 @@ from lakeworks.models.sentiment import SENTIMENT_TYPE
 from lakeworks.models.summaries import extractive_summary
 from lakeworks.models.tagger import SpanTagger
 from lakeworks.operators import document_questions, documents
+from lakeworks.operators.document_folder import DocumentModels, process_folder
 from lakeworks.plans import corpus, uploads, uploads_sql
 from lakeworks.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, rows_of, scale_dir, table_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, scale_dir, table_rows, write_tables
 
 
 def test_every_file_is_loaded_or_has_an_error(spark, data_dir):
@@ -232,3 +234,49 @@ def test_tagged_spans_are_ordered_stretches_of_the_text(spark, awkward_dir, job)
             assert span["text"] and span["start_pos"] >= end
             assert texts[doc_id].startswith(span["text"], span["start_pos"])
             end = span["start_pos"] + len(span["text"])
+
+
+def test_a_tagger_learns_a_hundred_labels(spark):
+    rows = [(f"we saw Name{n} today", [(7, f"Name{n}", f"L{n}")]) for n in range(100)] * 3
+    labelled = spark.createDataFrame(rows, "text string, spans array<struct<start_pos:int, text:string, label:string>>")
+    tagger = SpanTagger.fit(labelled, "spans")
+    assert labelled.coalesce(1).where(tagger(F.col("text")) != F.col("spans")).count() == 0
+
+
+def test_only_saving_and_reading_images_scan_their_bytes(spark, awkward_dir, stored_plans):
+    listing = plan_of(uploads.harvest_images(spark, awkward_dir))
+    assert ["contents:array<binary>" in plan for plan in (listing, *stored_plans)].count(True) == 2
+    assert "contents" not in listing
+
+
+def test_a_few_questions_about_a_huge_file_are_spread_over_tasks(spark, many_slices):
+    texts = spark.createDataFrame([(1, "One two three. " * 20_000)], "file_id long, text string")
+    questions = spark.range(8).selectExpr("id AS question_id", "1L AS file_id", "'two' AS question")
+    answers = document_questions.answer_questions(questions, texts, per_task=10)
+    assert len({row["task"] for row in rows_of(answers.withColumn("task", F.spark_partition_id()))}) > 1
+
+
+def test_a_folder_goes_from_files_to_answers_and_images(spark, tmp_path):
+    logo = {"ext": "png", "data": b64encode(b"\x89\0ACME").decode()}
+    pages = [{"text": "Cats sleep. Dogs bark. ", "images": [logo, {"data": "AQID"}]}, {"text": "Mail a@b.example"}]
+    # The cut-off file is made up for the test.
+    files = {"pets.pdf": json.dumps({"pages": pages}), "cut.pdf": '{"pages":[', "idle.pdf": '{"pages":[]}', "x": "x"}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    asked = [(1, "pets.pdf", "dogs bark"), (2, "pets.pdf", "zebra"), (3, "cut.pdf", "dogs"), (4, "gone.pdf", "dogs")]
+    questions = spark.createDataFrame([*asked, (5, None, "all")], "question_id long, file_id string, question string")
+    models = DocumentModels({"sentiment": lambda _: F.lit("neutral")})
+
+    overview = process_folder(str(tmp_path), questions, str(tmp_path / "out"), models)
+    unanswered, counts, nothing = (None, None, None, None, []), (1, 5, 2, 1), (0, 0, 0, 0)
+    expected = [
+        ("pets.pdf", 1, True, 2, "ok", "Dogs bark.", 1.0, 12, 22, [1], *counts),
+        ("pets.pdf", 2, True, 2, "no_answer", *unanswered, *counts),
+        ("cut.pdf", 3, False, None, "no_document", *unanswered, *nothing),
+        ("gone.pdf", 4, False, None, "no_document", *unanswered, *nothing),
+        ("idle.pdf", None, True, 0, *[None] * 6, *nothing),
+    ]
+    assert_rows(overview, expected)
+    assert (tmp_path / "out" / "images" / "pets.pdf" / "image_0.png").read_bytes() == b"\x89\0ACME"
+    searched = process_folder(str(tmp_path), questions, str(tmp_path / "again"), DocumentModels(), steps=["search"])
+    assert searched.columns == ["file_id", "question_id", "loaded", "n_pages", "hits"]
