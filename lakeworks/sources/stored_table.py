@@ -111,13 +111,14 @@ class StoredTable(_Versions):
         if not self.exists():
             self.replace(self.combine(rows), tag)
             return
-        stored, changes = self.read(), materialize(self.combine(rows))
-        if not (size := measured_bytes(changes)):
+        # A hash finds null keys like any others, and a collision only sends one more record through ``combine``.
+        key_hash = F.xxhash64(F.struct(*self.keys))
+        hashed = materialize(self.combine(rows).withColumn("_key_hash", key_hash))
+        if not (size := measured_bytes(hashed)):
             return
+        stored, changes = self.read(), hashed.drop("_key_hash")
         if self.keys and size <= min(broadcast_limit(changes), filesystem.folder_bytes(self.spark, self.location())):
-            # Structs are equal when their nulls are, so a null key is found like any other.
-            touched = F.broadcast(changes.select(F.struct(*self.keys).alias("_touched")))
-            same_key = F.struct(*self.keys) == F.col("_touched")
+            touched, same_key = F.broadcast(hashed.select("_key_hash")), key_hash == F.col("_key_hash")
             merged = self.combine(stored.join(touched, same_key, "left_semi").unionByName(changes))
             self.replace(stored.join(touched, same_key, "left_anti").unionByName(merged), tag)
         else:
