@@ -9,14 +9,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import array_sum
 from lakeworks.llm.components import connected_components
 from lakeworks.llm.hashing import sorted_set
 from lakeworks.llm.partenum import PartEnum, shingle_sets
-from lakeworks.llm.relations import SCOUTING_FRACTION, text_key, unpack, with_findings, with_holders
+from lakeworks.llm.relations import SCOUTING_FRACTION, distinct_texts, text_key, unpack, with_findings, with_holders
 from lakeworks.llm.words import NON_SPACE, map_texts, utf8
 from lakeworks.operators.joins import lookup_join, tile_count
 from lakeworks.sources.workspace import materialize
@@ -70,16 +70,16 @@ def _spanning_links(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     nodes = np.arange(sum(similar.shape))
     labels, rows = nodes, len(similar)
     while True:
-        of_rows = np.where(similar, labels[rows:], len(nodes)).min(axis=1)
-        of_columns = np.where(similar, labels[:rows, None], len(nodes)).min(axis=0)
+        of_rows = np.where(similar, labels[rows:], len(nodes)).min(axis=1, initial=len(nodes))
+        of_columns = np.where(similar, labels[:rows, None], len(nodes)).min(axis=0, initial=len(nodes))
         lowered = np.minimum(labels, np.concatenate([of_rows, of_columns]))
         if (lowered == labels).all():
             return nodes[labels != nodes], labels[labels != nodes]
         labels = lowered[lowered]
 
 
-def _compare(probes: DataFrame, members: DataFrame, texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
-    """Compare every probe with every member of its ``group``, and link the ``node``s of those that connect."""
+def _tiles(probes: DataFrame, members: DataFrame, texts: DataFrame) -> GroupedData:
+    """Tiles of bounded size, in which every probe meets every member of its ``group`` once, with their texts."""
     seats = probes.withColumn("is_probe", F.lit(True)).unionByName(members.withColumn("is_probe", F.lit(False)))
     seats, is_probe = materialize(seats), F.col("is_probe")
     load = F.greatest("n_bytes", F.lit(TILE_BYTES // TILE_TEXTS))
@@ -92,18 +92,29 @@ def _compare(probes: DataFrame, members: DataFrame, texts: DataFrame, scheme: Pa
     for axis, is_own in (("rows", is_probe), ("columns", ~is_probe)):
         one, every = F.array(F.pmod(F.hash("key"), F.col(axis))), F.sequence(F.lit(0), F.col(axis) - 1)
         placed = placed.withColumn(axis, F.explode(F.when(is_own, one).otherwise(every)))
+    return placed.drop("key", "n_bytes").groupBy("group", "rows", "columns")
 
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_probe", "descending")])
-        sets, rows = shingle_sets(tile["data"].to_pylist(), width), sum(tile["is_probe"].to_pylist())
-        first = second = np.zeros(0, int)
-        if 0 < rows < len(sets):
-            sizes = np.array([len(elements) for elements in sets])
-            common = _intersection_sizes(sets[:rows], sets[rows:])
-            first, second = _spanning_links(scheme.is_similar(common, sizes[:rows, None] + sizes[rows:]))
+
+def _compare_tile(tile: pa.Table, scheme: PartEnum, width: int) -> tuple[pa.Table, np.ndarray]:
+    """The tile with its probes first, and which probes are similar to which members."""
+    tile = tile.sort_by([("is_probe", "descending")])
+    probes = sum(tile["is_probe"].to_pylist())
+    if probes in (0, len(tile)):
+        return tile, np.zeros((probes, len(tile) - probes), bool)
+    sets = shingle_sets(tile["data"].to_pylist(), width)
+    sizes = np.array([len(elements) for elements in sets])
+    common = _intersection_sizes(sets[:probes], sets[probes:])
+    return tile, scheme.is_similar(common, sizes[:probes, None] + sizes[probes:])
+
+
+def _links(tiles: GroupedData, scheme: PartEnum, width: int) -> DataFrame:
+    """Links between the ``node``s of the texts that connect within a tile."""
+
+    def link(unordered: pa.Table) -> pa.Table:
+        tile, similar = _compare_tile(unordered, scheme, width)
+        first, second = _spanning_links(similar)
         return pa.table({"first": tile["node"].take(first), "second": tile["node"].take(second)})
 
-    tiles = placed.select("group", "rows", "columns", "is_probe", "node", "data").groupBy("group", "rows", "columns")
     return tiles.applyInArrow(link, "first binary, second binary")
 
 
@@ -121,7 +132,7 @@ def _similar_texts(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     spokes = nearby.where(F.col("key") != F.col("center.key")).withColumn("group", F.col("center.key"))
     hubs = spokes.select("group", "center.key", "center.n_bytes", F.col("group").alias("node")).distinct()
     rims = spokes.select("group", "key", "n_bytes", F.col("key").alias("node"))
-    stars = connected_components(_compare(hubs, rims, texts, scheme, width)).toDF("key", "component")
+    stars = connected_components(_links(_tiles(hubs, rims, texts), scheme, width)).toDF("key", "component")
 
     grouped = lookup_join(members, stars, ["key"], "left").withColumn("node", F.coalesce("component", "key"))
     divided = grouped.groupBy("group").agg(
@@ -129,18 +140,27 @@ def _similar_texts(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     )
     unsettled = lookup_join(grouped, divided.where("divided"), ["group"]).select(*rims.columns, "main")
     outsiders = unsettled.where(F.col("node") != F.col("main"))
-    further = _compare(outsiders.drop("main"), unsettled.drop("main"), texts, scheme, width)
+    further = _links(_tiles(outsiders.drop("main"), unsettled.drop("main"), texts), scheme, width)
     return connected_components(further.union(stars)).toDF("key", "component")
 
 
-def _with_groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The packed documents. Those in a group of several get the ``doc_id`` and ``key`` of its first as ``head``."""
+def _scheme(threshold: float, width: int) -> PartEnum:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle must have a word")
-    components = _similar_texts(docs, PartEnum(Fraction(threshold).limit_denominator(10**6)), width)
+    return PartEnum(Fraction(threshold).limit_denominator(10**6))
+
+
+def _grouped_texts(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+    """Each distinct text with words: its ``key``, smallest ``doc_id``, number of ``copies`` and ``component``."""
+    components = _similar_texts(docs, scheme, width)
     worded = docs.where(F.col("text").rlike(NON_SPACE)).groupBy(text_key().alias("key"))
     texts = worded.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).join(components, "key", "left")
-    texts = materialize(texts.withColumn("component", F.coalesce("component", "key")))
+    return materialize(texts.withColumn("component", F.coalesce("component", "key")))
+
+
+def _with_groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The packed documents. Those in a group of several get the ``doc_id`` and ``key`` of its first as ``head``."""
+    texts = _grouped_texts(docs, _scheme(threshold, width), width)
     groups = texts.groupBy("component").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "copies")).alias("head"),
         F.sum("copies").alias("size"),
@@ -180,3 +200,25 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     single = grouped.where(F.isnull("head") | (is_head & (F.col("head.copies") == 1)))
     maybe_repeated = grouped.where(is_head & (F.col("head.copies") > 1)).dropDuplicates(["key"])
     return unpack(single.unionByName(maybe_repeated), {})
+
+
+def count_links(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """Add ``n_links``: how many other rows a document links with directly, as ``group_near_duplicates`` defines.
+
+    No pair becomes a row, but all distinct texts of a group are compared, which grouping alone avoids.
+    """
+    scheme = _scheme(threshold, shingle_words)
+
+    def count(unordered: pa.Table) -> pa.Table:
+        tile, similar = _compare_tile(unordered, scheme, shingle_words)
+        probes, members = tile[: len(similar)], tile[len(similar) :]
+        return pa.table({"key": probes["node"], "copies": similar @ members["copies"].to_numpy()})
+
+    grouped = _grouped_texts(docs, scheme, shingle_words).select("key", "copies", F.col("component").alias("group"))
+    sized = lookup_join(grouped, grouped.groupBy("group").count().where("count > 1"), ["group"], "left")
+    texts = materialize(distinct_texts(docs, sized.dropna(subset="count")))
+    members = texts.select("group", "key", F.col("key").alias("node"), "copies", F.length("data").alias("n_bytes"))
+    compared = _tiles(members, members, texts).applyInArrow(count, "key binary, copies long")
+    partners = compared.union(sized.where(F.isnull("count")).select("key", "copies")).groupBy("key")
+    counted = with_findings(docs, partners.agg((F.sum("copies") - 1).alias("n_links")))
+    return unpack(counted, {"n_links": F.coalesce("n_links", F.lit(0))})

@@ -11,21 +11,26 @@ from pyspark.sql import functions as F
 from lakeworks.llm import jaccard_join, relations, repeated_bytes
 from lakeworks.llm.components import connected_components
 from lakeworks.llm.count_min import estimated_repeats
-from lakeworks.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
+from lakeworks.llm.jaccard_join import count_links, drop_near_duplicates, group_near_duplicates
 from lakeworks.llm.repeated_bytes import remove_repeated_bytes
 from lakeworks.llm.repeated_passages import remove_repeated_passages
 from tests.llm.corpus import documents, odd_rows, prose, reworded
 from tests.support import assert_rows, rows_of
 
 
+def shingles(text, width):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+
+
+def are_linked(first, second, threshold):
+    return bool(first) and len(first & second) >= Fraction(str(threshold)) * len(first | second)
+
+
 def expected_groups(rows, threshold, width):
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()})
-    groups = [{number} for number in range(len(rows))]
+    sets, groups = [shingles(text, width) for _, text in rows], [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
+        if are_linked(sets[a], sets[b], threshold):
             united = groups[a] | groups[b]
             for member in united:
                 groups[member] = united
@@ -104,6 +109,15 @@ def test_no_link_is_lost_in_hot_groups_that_are_cut_into_tiles(spark, monkeypatc
     assert_groups(spark, list(enumerate(random.Random(0).sample(texts, len(texts)))), 0.9, 3)
 
 
+def test_links_are_counted_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 8)
+    rows = odd_rows() + [(seed, reworded(prose(0, 100), 1 + seed % 3, seed % 25)) for seed in range(80)]
+    sets = [shingles(text, 5) for _, text in rows]
+    links = [max(sum(are_linked(own, other, 0.8) for other in sets) - 1, 0) for own in sets]
+    counted = count_links(documents(spark, rows)).select("doc_id", "n_links")
+    assert_rows(counted, [(doc_id, count) for (doc_id, _), count in zip(rows, links)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, odd_rows()))
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (1, 2, 3, 4, 6, 7, 7, None, None, -8, 9)])
