@@ -100,7 +100,7 @@ def test_ingest_stores_undeclared_objects_and_quarantines_the_rest(spark, awkwar
     crm.ingest_objects(spark, awkward_dir, store.base_path)
     assert_matches_sql(store.quarantine("pages").read().drop("record"), awkward_dir, crm_sql.REJECTED_RECORDS)
     assert store.read("Contact").columns == ["id", "first_name", "last_name", "email", "account_id"]
-    leads = store.read("Lead").select("Id", "id_", "n", "x", "flag", "mixed", F.to_json("nested"))
+    leads = store.read("Lead").select("Id", "id_", "n", "x", "flag", "mixed", "nested")
     expected = [("l", None, 1, 1.0, True, "1", None), (None, "l", -(2**63), 1.0, None, "1", '{"a":1}'), (None,) * 7]
     assert_rows(leads, expected)
     assert store.read("../Odd name").count() == 1

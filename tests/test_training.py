@@ -1,4 +1,4 @@
-"""Tokens, training rows, batches, loss, fine-tuning and generation."""
+"""Tokens, training rows, batches, loss and generation."""
 
 import math
 from collections import Counter, defaultdict
