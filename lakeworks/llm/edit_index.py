@@ -104,6 +104,23 @@ def best_occurrence(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]
     return best
 
 
+def _size_bit(size: int) -> np.uint64:
+    return np.uint64(1 << size % 64)
+
+
+def _possible_starts(pairs: np.ndarray, size: int, edits: int, words: int) -> np.ndarray:
+    """Where an item of ``size`` words can begin, given the places of the word ``pairs`` that such items hold.
+
+    An edit breaks at most two of an item's pairs, so no occurrence starts where too few of them follow.
+    """
+    needed, reach = size - 1 - 2 * edits, size + edits - 1
+    if needed <= 0:
+        return np.arange(words)
+    lasts = pairs[needed - 1 :]
+    stops = pairs[: len(lasts)] + 1
+    return ranges(np.maximum(lasts - reach + 1, np.append(0, stops)[:-1]).clip(max=stops), stops)
+
+
 class _SizeTable(NamedTuple):
     """The sorted keys of all items of one size, and the item of each key."""
 
@@ -119,10 +136,11 @@ class EditIndex:
     def __init__(self, texts: Sequence[bytes], edit_share: float, recall: float):
         words = normal_words(texts)
         self.items = words.by_text(words.hashes())
-        self.pair_shift = 64 - (16 * len(words.starts) + 1).bit_length()
-        self.known_pairs = np.zeros(1 << (64 - self.pair_shift), bool)
+        self.pair_shift = 64 - (4 * len(words.starts) + 1).bit_length()
+        # For each hashed pair of adjacent words, a bit for every size of item that holds it.
+        self.pair_sizes = np.zeros(1 << (64 - self.pair_shift), np.uint64)
         for item in self.items:
-            self.known_pairs[fold_windows(item, 2) >> self.pair_shift] = True
+            self.pair_sizes[fold_windows(item, 2) >> self.pair_shift] |= _size_bit(len(item))
         self.tables = {}
         for size in np.unique(words.counts[words.counts > 0]).tolist():
             # Calibrating at the next power of two errs on the safe side, and takes few calibrations.
@@ -139,14 +157,11 @@ class EditIndex:
         """For each text, the items that occur in it. Every match is verified by its exact edit distance."""
         words = normal_words(texts)
         hashes, found = words.hashes(), [{} for _ in texts]
-        known = self.known_pairs[fold_windows(hashes, 2) >> self.pair_shift]
-        # Beyond the last word the count stays level, so that a window may reach past it.
-        known_before = np.cumsum(np.pad(known, (1, 2 * max(self.tables, default=0))), dtype=np.int32)
+        sizes = self.pair_sizes.take((fold_windows(hashes, 2) >> self.pair_shift).view(np.int64))
+        pairs = np.flatnonzero(sizes)
+        sizes = sizes[pairs]
         for size, table in self.tables.items():
-            # An edit breaks at most two of an item's word pairs, so no occurrence starts where too few follow.
-            reach = size + table.edits - 1
-            following = known_before[reach : reach + len(hashes)] - known_before[: len(hashes)]
-            starts = np.flatnonzero(following >= size - 1 - 2 * table.edits)
+            starts = _possible_starts(pairs[sizes & _size_bit(size) != 0], size, table.edits, len(hashes))
             for item, text, start, stop in self._candidates(words, hashes, starts, size):
                 edits, end = best_occurrence(self.items[item].tolist(), hashes[start:stop].tolist())
                 if edits <= table.edits:
