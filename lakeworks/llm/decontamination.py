@@ -22,7 +22,7 @@ def _leaks(items: list[Row], edit_share: float, recall: float) -> Column:
 
 
 def find_benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99, block_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Add ``leaks``: one ``(edits, item_id, stop_word)`` per benchmark item in the document, fewest edits first.
 
@@ -31,7 +31,7 @@ def find_benchmark_leaks(
     with the most edits allowed, about ``recall`` are.
 
     The documents are never shuffled. The benchmark is indexed in blocks of about ``block_bytes``, each of which
-    is sent to the executors for one pass.
+    is sent to the executors for one pass; an index takes up to twenty times its block.
 
     Null and wordless texts match nothing, on either side. Texts count in full. Document rows are judged one by
     one, whatever their ids. Items with the same text count as one, under their smallest id.

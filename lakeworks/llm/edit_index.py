@@ -3,6 +3,9 @@
 A CGK walk (Chakraborty, Goldenberg and Koucky, 2016) writes out the current word at each step, then moves on or
 stays as a random bit of that word and step says. Walks over two similar sequences fall back into step after each
 edit, so a small edit distance becomes a small Hamming distance. Sampling a few steps of a walk gives an LSH key.
+
+Walks drift apart as edits pile up, so a long item is indexed in pieces. One of them has at most its share of the
+edits, and a hit on any piece is verified against the whole item.
 """
 
 import math
@@ -20,8 +23,10 @@ from lakeworks.llm.words import ALPHANUMERIC_BYTES, Words
 
 SAMPLED_STEPS = 4
 KEYS_PER_WALK = 4
-MAX_WALKS = 64
+PIECE_WORDS = 64
+WALK_COUNTS = (64, 512)
 CALIBRATION_TRIALS = 2000
+TRIALS_PER_BATCH = 100
 # Windows are embedded in batches of about so many words.
 EMBEDDED_WORDS = 1 << 16
 
@@ -78,13 +83,15 @@ def walks_for_recall(size: int, edits: int, recall: float) -> int:
     """How many walks it takes until ``recall`` of all copies with ``edits`` random edits share a key with the item."""
     if edits == 0:
         return 1
-    random, needed = np.random.default_rng(size), []
-    batch = max(1, EMBEDDED_WORDS // size)
-    while len(needed) < min(CALIBRATION_TRIALS, 4 * batch):
-        items = random.integers(1, 2**64, (min(batch, CALIBRATION_TRIALS) // 4 + 1, size), np.uint64)
-        hits = (lsh_keys(items, MAX_WALKS) == lsh_keys(_edited(items, edits, random), MAX_WALKS)).any(axis=2)
-        needed.extend(np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, MAX_WALKS))
-    return int(np.quantile(needed, recall, method="higher"))
+    for walks in WALK_COUNTS:
+        random, needed = np.random.default_rng(size), []
+        while len(needed) < CALIBRATION_TRIALS:
+            items = random.integers(1, 2**64, (TRIALS_PER_BATCH, size), np.uint64)
+            hits = (lsh_keys(items, walks) == lsh_keys(_edited(items, edits, random), walks)).any(axis=2)
+            needed.extend(np.where(hits.any(axis=1), hits.argmax(axis=1), walks) + 1)
+        if (enough := int(np.quantile(needed, recall, method="higher"))) <= walks:
+            return enough
+    raise ValueError(f"a recall of {recall} is out of reach with {edits} edits in {size} words")
 
 
 def best_occurrence(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -105,13 +112,13 @@ def best_occurrence(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]
 
 
 def _size_bit(size: int) -> np.uint64:
-    return np.uint64(1 << size % 64)
+    return np.uint64(1 << size - 1)
 
 
 def _possible_starts(pairs: np.ndarray, size: int, edits: int, words: int) -> np.ndarray:
-    """Where an item of ``size`` words can begin, given the places of the word ``pairs`` that such items hold.
+    """Where a piece of ``size`` words can begin, given the places of the word ``pairs`` that such pieces hold.
 
-    An edit breaks at most two of an item's pairs, so no occurrence starts where too few of them follow.
+    An edit breaks at most two of a piece's pairs, so no occurrence starts where too few of them follow.
     """
     needed, reach = size - 1 - 2 * edits, size + edits - 1
     if needed <= 0:
@@ -122,7 +129,7 @@ def _possible_starts(pairs: np.ndarray, size: int, edits: int, words: int) -> np
 
 
 class _SizeTable(NamedTuple):
-    """The sorted keys of all items of one size, and the item of each key."""
+    """The sorted keys of all pieces of one size, and the item of each key."""
 
     edits: int
     walks: int
@@ -130,28 +137,31 @@ class _SizeTable(NamedTuple):
     items: np.ndarray
 
 
+def _size_table(items: np.ndarray, pieces: np.ndarray, edit_share: float, recall: float) -> _SizeTable:
+    # Calibrating at the next power of two errs on the safe side, and takes few calibrations.
+    rounded, edits = 1 << (pieces.shape[1] - 1).bit_length(), int(pieces.shape[1] * edit_share)
+    walks = walks_for_recall(rounded, math.ceil(rounded * edit_share) if edits else 0, recall)
+    batches = np.array_split(pieces, pieces.size // EMBEDDED_WORDS + 1)
+    keys = np.concatenate([lsh_keys(batch, walks).ravel() for batch in batches])
+    order = np.argsort(keys)
+    return _SizeTable(edits, walks, keys[order], items[order // (walks * KEYS_PER_WALK)].astype(np.int32))
+
+
 class EditIndex:
     """An LSH index of items, each of which may differ from its occurrences in ``edit_share`` of its words."""
 
     def __init__(self, texts: Sequence[bytes], edit_share: float, recall: float):
         words = normal_words(texts)
-        self.items = words.by_text(words.hashes())
+        self.items, self.edit_share = words.by_text(words.hashes()), edit_share
         self.pair_shift = 64 - (4 * len(words.starts) + 1).bit_length()
-        # For each hashed pair of adjacent words, a bit for every size of item that holds it.
+        # For each hashed pair of adjacent words, a bit for every size of piece that holds it.
         self.pair_sizes = np.zeros(1 << (64 - self.pair_shift), np.uint64)
-        for item in self.items:
-            self.pair_sizes[fold_windows(item, 2) >> self.pair_shift] |= _size_bit(len(item))
-        self.tables = {}
-        for size in np.unique(words.counts[words.counts > 0]).tolist():
-            # Calibrating at the next power of two errs on the safe side, and takes few calibrations.
-            rounded, edits = 1 << (size - 1).bit_length(), int(size * edit_share)
-            walks = walks_for_recall(rounded, math.ceil(rounded * edit_share) if edits else 0, recall)
-            items = np.flatnonzero(words.counts == size)
-            sequences = np.stack([self.items[item] for item in items])
-            batches = np.array_split(sequences, sequences.size // EMBEDDED_WORDS + 1)
-            keys = np.concatenate([lsh_keys(batch, walks).ravel() for batch in batches])
-            order = np.argsort(keys)
-            self.tables[size] = _SizeTable(edits, walks, keys[order], items[order // (walks * KEYS_PER_WALK)])
+        pieces = defaultdict(list)
+        for number in np.flatnonzero(words.counts).tolist():
+            for piece in np.array_split(self.items[number], math.ceil(words.counts[number] / PIECE_WORDS)):
+                self.pair_sizes[fold_windows(piece, 2) >> self.pair_shift] |= _size_bit(len(piece))
+                pieces[len(piece)].append((number, piece))
+        self.tables = {size: _size_table(*map(np.array, zip(*own)), edit_share, recall) for size, own in pieces.items()}
 
     def search(self, texts: Sequence[bytes]) -> list[list[Match]]:
         """For each text, the items that occur in it. Every match is verified by its exact edit distance."""
@@ -164,7 +174,7 @@ class EditIndex:
             starts = _possible_starts(pairs[sizes & _size_bit(size) != 0], size, table.edits, len(hashes))
             for item, text, start, stop in self._candidates(words, hashes, starts, size):
                 edits, end = best_occurrence(self.items[item].tolist(), hashes[start:stop].tolist())
-                if edits <= table.edits:
+                if edits <= len(self.items[item]) * self.edit_share:
                     match = Match(item, edits, start + end - int(words.bounds[text]))
                     found[text][item] = min(match, found[text].get(item, match))
         return [sorted(matches.values()) for matches in found]
@@ -185,8 +195,9 @@ class EditIndex:
             hit_items = table.items[ranges(lows, highs)]
             for item in sorted_set(hit_items).tolist():
                 near = starts[np.isin(kinds, hit_kinds[hit_items == item])]
-                heads = run_heads(words.owners[near]) | (np.diff(near, prepend=0) > size)
+                margin = 2 * len(self.items[item])
+                heads = run_heads(words.owners[near]) | (np.diff(near, prepend=0) > margin)
                 firsts, lasts, texts = near[heads], near[np.roll(heads, -1)], words.owners[near[heads]]
-                begins = np.maximum(firsts - size, words.bounds[texts])
-                ends = np.minimum(lasts + 2 * size, words.bounds[texts + 1])
+                begins = np.maximum(firsts - margin, words.bounds[texts])
+                ends = np.minimum(lasts + margin, words.bounds[texts + 1])
                 yield from ([item, *stretch] for stretch in np.stack([texts, begins, ends], axis=1).tolist())

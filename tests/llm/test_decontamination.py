@@ -27,9 +27,9 @@ def test_the_bit_vector_distance_is_exact(item, text):
     assert best_occurrence(item, text)[0] == least_edits(item, text)
 
 
-@pytest.mark.parametrize("size", [3, 10, 16, 45, 64, 200])
+@pytest.mark.parametrize("size", [3, 10, 16, 45, 64, 200, 1000])
 def test_recall_reaches_its_target_at_the_most_edits_allowed(size):
-    items = [prose(seed, size) for seed in range(300)]
+    items = [prose(seed, size) for seed in range(min(300, 60_000 // size))]
     leaks = (reworded(item, size // 5, seed) for seed, item in enumerate(items))
     texts = [f"{prose(1000 + n, n % 7)} {leak} {prose(2000 + n, n % 5)}" for n, leak in enumerate(leaks)]
     index = EditIndex([item.encode() for item in items], edit_share=0.2, recall=0.99)
