@@ -63,7 +63,7 @@ def outer_join_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]
     return matched.unionByName(changes.join(known, keys, "left_anti"), allowMissingColumns=True)
 
 
-def tile_count(rows: Column, tile_rows: int) -> Column:
+def tile_count(rows: Column, tile_rows: Column | int) -> Column:
     """How many tiles of about ``tile_rows`` rows hold ``rows`` rows."""
     return F.greatest(F.ceil(rows / tile_rows), F.lit(1)).cast("int")
 
