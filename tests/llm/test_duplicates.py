@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakeworks.llm import jaccard_join, relations, repeated_bytes
@@ -175,3 +176,20 @@ def test_passages_over_a_tiny_vocabulary(spark, many_slices):
 def test_kept_words_keep_their_spacing(spark):
     cleaned = remove_repeated_passages(documents(spark, [(1, "b c d"), (2, " a\tb  c\nd e\n\nf ")]), 3)
     assert_rows(cleaned.select("kept_text"), [("b c d",), (" a\te\n\nf ",)])
+
+
+def test_tasks_that_are_lost_once_change_no_result(spark, monkeypatch, settings):
+    def failing_once(function):
+        def attempt(*arguments):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+            return function(*arguments)
+
+        return attempt
+
+    settings("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(jaccard_join, "_spanning_links", failing_once(jaccard_join._spanning_links))
+    monkeypatch.setattr(repeated_bytes, "_marks", failing_once(repeated_bytes._marks))
+    rows = [(seed, reworded(prose(seed % 3, 100), 1, seed)) for seed in range(12)]
+    assert_groups(spark, rows)
+    assert_bytes_removed(spark, rows, 200)
