@@ -4,7 +4,6 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from lakeworks.operators.crm_reports import stage_report
 from lakeworks.operators.crm_store import ObjectStore
