@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeworks.llm.edit_index import EditIndex
+from lakeworks.llm.edit_index import index_items
 from lakeworks.llm.words import map_texts, utf8
 from lakeworks.sources.workspace import materialize
 
@@ -13,7 +13,8 @@ ITEM_OVERHEAD_BYTES = 256
 
 
 def _leaks(items: list[Row], edit_share: float, recall: float) -> Column:
-    index, ids = EditIndex([bytes(item.text) for item in items], edit_share, recall), [item.item_id for item in items]
+    index = index_items([bytes(item.text) for item in items], edit_share, recall)
+    ids = [item.item_id for item in items]
 
     def search(texts: list[bytes]) -> list[list[tuple]]:
         return [[(edits, ids[item], stop) for item, edits, stop in matches] for matches in index.search(texts)]

@@ -11,6 +11,7 @@ edits, and a hit on any piece is verified against the whole item.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
@@ -112,7 +113,7 @@ def best_occurrence(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]
 
 
 def _size_bit(size: int) -> np.uint64:
-    return np.uint64(1 << size - 1)
+    return np.uint64(1 << (size - 1))
 
 
 def _possible_starts(pairs: np.ndarray, size: int, edits: int, words: int) -> np.ndarray:
@@ -147,21 +148,18 @@ def _size_table(items: np.ndarray, pieces: np.ndarray, edit_share: float, recall
     return _SizeTable(edits, walks, keys[order], items[order // (walks * KEYS_PER_WALK)].astype(np.int32))
 
 
+@dataclass(frozen=True)
 class EditIndex:
-    """An LSH index of items, each of which may differ from its occurrences in ``edit_share`` of its words."""
+    """An LSH index of items, each of which may differ from its occurrences in ``edit_share`` of its words.
 
-    def __init__(self, texts: Sequence[bytes], edit_share: float, recall: float):
-        words = normal_words(texts)
-        self.items, self.edit_share = words.by_text(words.hashes()), edit_share
-        self.pair_shift = 64 - (4 * len(words.starts) + 1).bit_length()
-        # For each hashed pair of adjacent words, a bit for every size of piece that holds it.
-        self.pair_sizes = np.zeros(1 << (64 - self.pair_shift), np.uint64)
-        pieces = defaultdict(list)
-        for number in np.flatnonzero(words.counts).tolist():
-            for piece in np.array_split(self.items[number], math.ceil(words.counts[number] / PIECE_WORDS)):
-                self.pair_sizes[fold_windows(piece, 2) >> self.pair_shift] |= _size_bit(len(piece))
-                pieces[len(piece)].append((number, piece))
-        self.tables = {size: _size_table(*map(np.array, zip(*own)), edit_share, recall) for size, own in pieces.items()}
+    ``pair_sizes`` has, for each hashed pair of adjacent words, a bit for every size of piece that holds it.
+    """
+
+    items: list[np.ndarray]
+    edit_share: float
+    pair_shift: int
+    pair_sizes: np.ndarray
+    tables: dict[int, _SizeTable]
 
     def search(self, texts: Sequence[bytes]) -> list[list[Match]]:
         """For each text, the items that occur in it. Every match is verified by its exact edit distance."""
@@ -201,3 +199,16 @@ class EditIndex:
                 begins = np.maximum(firsts - margin, words.bounds[texts])
                 ends = np.minimum(lasts + margin, words.bounds[texts + 1])
                 yield from ([item, *stretch] for stretch in np.stack([texts, begins, ends], axis=1).tolist())
+
+
+def index_items(texts: Sequence[bytes], edit_share: float, recall: float) -> EditIndex:
+    """Index the items ``texts``, with as many walks as it takes to find ``recall`` of their most edited copies."""
+    words = normal_words(texts)
+    items, pair_bits = words.by_text(words.hashes()), (4 * len(words.starts) + 1).bit_length()
+    pair_sizes, pieces = np.zeros(1 << pair_bits, np.uint64), defaultdict(list)
+    for number in np.flatnonzero(words.counts).tolist():
+        for piece in np.array_split(items[number], math.ceil(words.counts[number] / PIECE_WORDS)):
+            pair_sizes[fold_windows(piece, 2) >> (64 - pair_bits)] |= _size_bit(len(piece))
+            pieces[len(piece)].append((number, piece))
+    tables = {size: _size_table(*map(np.array, zip(*own)), edit_share, recall) for size, own in pieces.items()}
+    return EditIndex(items, edit_share, 64 - pair_bits, pair_sizes, tables)

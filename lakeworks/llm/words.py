@@ -1,7 +1,6 @@
 """Splitting many texts into words at once, and running such code over a text column."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,10 @@ ALPHANUMERIC_BYTES = bytes(value >= 0x80 or bytes([value]).isalnum() for value i
 
 
 class Words:
-    """The words of several texts, numbered consecutively. Text ``i`` owns ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """The words of several texts, numbered consecutively.
+
+    Text ``i`` has the words ``bounds[i]`` up to ``bounds[i + 1]``, and ``owners`` names each word's text.
+    """
 
     def __init__(self, texts: Sequence[bytes], word_bytes: bytes = NON_SPACE_BYTES):
         self.data = b" ".join([b"", *texts, b""])
@@ -34,11 +36,7 @@ class Words:
         self.text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
-
-    @cached_property
-    def owners(self) -> np.ndarray:
-        """The number of each word's text."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
+        self.owners = np.repeat(np.arange(len(texts)), self.counts)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A hash of each whole word, however long."""

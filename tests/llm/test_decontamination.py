@@ -1,11 +1,15 @@
 """Benchmark leaks, against an edit-distance table."""
 
+import subprocess
+import sys
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from lakeworks.llm.decontamination import find_benchmark_leaks
-from lakeworks.llm.edit_index import EditIndex, best_occurrence
+from lakeworks.llm.edit_index import best_occurrence, index_items
 from tests.llm.corpus import documents, odd_rows, prose, reworded
 from tests.support import assert_rows
 
@@ -32,7 +36,7 @@ def test_recall_reaches_its_target_at_the_most_edits_allowed(size):
     items = [prose(seed, size) for seed in range(min(300, 60_000 // size))]
     leaks = (reworded(item, size // 5, seed) for seed, item in enumerate(items))
     texts = [f"{prose(1000 + n, n % 7)} {leak} {prose(2000 + n, n % 5)}" for n, leak in enumerate(leaks)]
-    index = EditIndex([item.encode() for item in items], edit_share=0.2, recall=0.99)
+    index = index_items([item.encode() for item in items], edit_share=0.2, recall=0.99)
     found = index.search([text.encode() for text in texts])
     assert sum(map(bool, found)) >= 0.97 * len(items)
     for number, matches in list(enumerate(found))[:20]:
@@ -57,3 +61,9 @@ def test_leaks_among_odd_rows(spark, block_bytes):
     marked = find_benchmark_leaks(docs, benchmark, block_bytes=block_bytes)
     assert marked.columns == [*docs.columns, "leaks"]
     assert_rows(marked.select("doc_id", "leaks"), [(row[0], []) for row in odd_rows()] + [row[::2] for row in leaky])
+
+
+def test_an_index_works_on_an_executor_that_cannot_import_the_library():
+    shipped = cloudpickle.dumps(index_items([b"one two"], 0.2, 0.99))
+    script = "import pickle, sys; sys.modules['lakeworks'] = None; index = pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", f"{script}; assert index.search([b'one two'])[0]"], input=shipped, check=True)
