@@ -138,9 +138,10 @@ def _similar_texts(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     divided = grouped.groupBy("group").agg(
         F.max(F.struct("centrality", "node"))["node"].alias("main"), (F.min("node") != F.max("node")).alias("divided")
     )
-    unsettled = lookup_join(grouped, divided.where("divided"), ["group"]).select(*rims.columns, "main")
-    outsiders = unsettled.where(F.col("node") != F.col("main"))
-    further = _links(_tiles(outsiders.drop("main"), unsettled.drop("main"), texts), scheme, width)
+    # The texts of a large group share many neighborhoods. Uniting those with one main group sends each text once.
+    united = lookup_join(grouped, divided.where("divided"), ["group"]).withColumn("group", F.col("main"))
+    unsettled = united.select(*rims.columns).distinct()
+    further = _links(_tiles(unsettled.where(F.col("node") != F.col("group")), unsettled, texts), scheme, width)
     return connected_components(further.union(stars)).toDF("key", "component")
 
 
