@@ -21,9 +21,10 @@ from lakeworks.llm.words import NON_SPACE, map_texts, utf8
 from lakeworks.operators.joins import lookup_join, tile_count
 from lakeworks.sources.workspace import materialize
 
-# Each side of a tile holds about so many bytes of text, or so many texts.
+# Each side of a tile holds up to about so many bytes of text, or so many texts.
 TILE_BYTES = 4 << 20
 TILE_TEXTS = 1024
+MIN_TILE_BYTES = TILE_BYTES // 16
 MATRIX_CELLS = 1 << 22
 
 
@@ -83,10 +84,10 @@ def _tiles(probes: DataFrame, members: DataFrame, texts: DataFrame) -> GroupedDa
     seats = probes.withColumn("is_probe", F.lit(True)).unionByName(members.withColumn("is_probe", F.lit(False)))
     seats, is_probe = materialize(seats), F.col("is_probe")
     load = F.greatest("n_bytes", F.lit(TILE_BYTES // TILE_TEXTS))
-    grids = seats.groupBy("group").agg(
-        tile_count(F.sum(F.when(is_probe, load)), TILE_BYTES).alias("rows"),
-        tile_count(F.sum(F.when(~is_probe, load)), TILE_BYTES).alias("columns"),
-    )
+    loads = {"rows": F.sum(F.when(is_probe, load)), "columns": F.sum(F.when(~is_probe, load))}
+    # Tiles no wider than the lighter side spread a lopsided group finely, and at most double its bytes.
+    side = F.greatest(F.least(*loads.values(), F.lit(TILE_BYTES)), F.lit(MIN_TILE_BYTES))
+    grids = seats.groupBy("group").agg(*(tile_count(total, side).alias(axis) for axis, total in loads.items()))
     sized = lookup_join(seats, grids.where(F.greatest("rows", "columns") > 1), ["group"], "left")
     placed = sized.fillna(1, ["rows", "columns"]).join(texts.select("key", "data"), "key")
     for axis, is_own in (("rows", is_probe), ("columns", ~is_probe)):
