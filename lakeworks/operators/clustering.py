@@ -13,7 +13,7 @@ from lakeworks.models.matrices import to_lists, to_matrix
 from lakeworks.operators.neighbors import closest, nearest_cells
 
 MAX_CELLS = 1024
-SEED_CANDIDATES_PER_CELL = 4
+OVERSAMPLING = 2
 MIN_FILLED_SHARE = 0.9
 
 
@@ -99,44 +99,59 @@ def cell_statistics(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     )
 
 
-def _seed_candidates(vectors: DataFrame, total: int, cells: int) -> np.ndarray:
-    """A bounded number of distinct vectors, chosen by hash; fewer than ``cells`` only if there are no more."""
-    wanted = cells * SEED_CANDIDATES_PER_CELL
+def _uniform_vectors(vectors: DataFrame, total: int, count: int) -> np.ndarray:
+    """``count`` distinct vectors, chosen by hash; fewer only if there are no more."""
     fingerprint = F.xxhash64("embedding")
-    one_in = max(total // (2 * wanted), 1)
+    one_in = max(total // (2 * count), 1)
     while True:
-        drawn = vectors.where(F.pmod(fingerprint, F.lit(one_in)) == 0).distinct().orderBy(fingerprint).limit(wanted)
+        drawn = vectors.where(F.pmod(fingerprint, F.lit(one_in)) == 0).distinct().orderBy(fingerprint).limit(count)
         candidates = drawn.toArrow()["embedding"]
-        if one_in == 1 or len(candidates) >= cells:
+        if one_in == 1 or len(candidates) == count:
             return to_matrix(candidates)
         one_in = max(one_in // 16, 1)
 
 
-def _spread_seeds(candidates: np.ndarray, cells: int) -> np.ndarray:
-    """Draw each seed in proportion to its squared distance from those so far (Arthur and Vassilvitskii, 2007)."""
+def _distant_vectors(vectors: DataFrame, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct vectors, one per hash bucket, drawn by their squared distance from the centroids."""
+
+    def gaps(embeddings: pa.Array) -> pa.Array:
+        return pa.array(closest(to_matrix(embeddings), centroids, 1)[2])
+
+    fingerprint = F.xxhash64("embedding")
+    exponential = -F.log((F.shiftrightunsigned(fingerprint, 32) + 0.5) / 2.0**32)
+    claim = F.arrow_udf(gaps, "double")("embedding") / exponential
+    buckets = vectors.withColumn("claim", claim).groupBy(F.pmod(fingerprint, F.lit(count)).alias("bucket"))
+    winners = buckets.agg(F.max(F.struct("claim", "embedding")).alias("winner")).where("winner.claim > 0")
+    drawn = winners.select("bucket", "winner.embedding").toArrow().sort_by("bucket")
+    return centroid_matrix(drawn["embedding"]).reshape(-1, centroids.shape[1])
+
+
+def _seed_candidates(vectors: DataFrame, total: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """A few points per cell that summarise all vectors, and how many vectors each stands for.
+
+    This is one oversampling step of k-means|| (Bahmani et al., 2012) after a uniform draw, so that a small,
+    distant cluster gets a candidate however rare it is.
+    """
+    uniform = _uniform_vectors(vectors, total, cells)
+    drawn = np.vstack([uniform, _distant_vectors(vectors, uniform, OVERSAMPLING * cells)])
+    sums = cell_statistics(vectors, drawn).toArrow().sort_by("cell")
+    members = sums["members"].to_numpy()
+    return (to_matrix(sums["total"]) / members[:, None]).astype(np.float32).astype(float), members
+
+
+def _spread_seeds(candidates: np.ndarray, weights: np.ndarray, cells: int) -> np.ndarray:
+    """Draw each seed by its weight times its squared distance from those so far (Arthur and Vassilvitskii, 2007)."""
     random = np.random.default_rng(0)
     norms = np.einsum("ij,ij->i", candidates, candidates)
-    chosen, gaps = [0], np.full(len(candidates), np.inf)
+    chosen, gaps = [weights.argmax()], np.full(len(candidates), np.inf)
     while len(chosen) < min(cells, len(candidates)):
         to_last = norms - 2 * (candidates @ candidates[chosen[-1]]) + norms[chosen[-1]]
         gaps = np.minimum(gaps, np.maximum(to_last, np.finfo(float).tiny))
         gaps[chosen[-1]] = 0
-        chosen.append(random.choice(len(candidates), p=gaps / gaps.sum()))
+        chosen.append(random.choice(len(candidates), p=weights * gaps / (weights @ gaps)))
     return candidates[chosen]
 
 
-def _worst_served(vectors: DataFrame, centroids: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` distinct vectors that lie far from every centroid: the farthest of each hash bucket."""
-
-    def gaps(embeddings: pa.Array) -> pa.Array:
-        return pa.array(closest(to_matrix(embeddings), centroids, 1)[2])
-
-    apart = vectors.withColumn("gap", F.arrow_udf(gaps, "double")("embedding")).where("gap > 0")
-    buckets = apart.groupBy(F.pmod(F.xxhash64("embedding"), F.lit(count)).alias("bucket"))
-    farthest = buckets.agg(F.max(F.struct("gap", "embedding"))["embedding"].alias("vector")).toArrow()
-    return centroid_matrix(farthest.sort_by("bucket")["vector"]).reshape(-1, centroids.shape[1])
-
-
 def train_centroids(
     vectors: DataFrame, max_cells: int = MAX_CELLS, tolerance: float = 0.01, max_passes: int = 200
 ) -> np.ndarray:
@@ -144,7 +159,7 @@ def train_centroids(
 
     Training ends when moving every centroid to the mean of its members would lower the total squared error
     by no more than the share ``tolerance``, and nearly all cells have members. Empty cells start again from
-    the worst-served vectors. It raises if ``max_passes`` do not get there. Each pass reads the vectors again, so
+    badly served vectors. It raises if ``max_passes`` do not get there. Each pass reads the vectors again, so
     pass stored ones.
     """
     vectors = vectors.select("embedding")
@@ -152,7 +167,7 @@ def train_centroids(
     if not total:
         return np.empty((0, 0))
     cells = cell_count(total, max_cells)
-    centroids = _spread_seeds(_seed_candidates(vectors, total, cells), cells)
+    centroids = _spread_seeds(*_seed_candidates(vectors, total, cells), cells)
     for _ in range(max_passes):
         sums = cell_statistics(vectors, centroids).toArrow()
         filled, members = sums["cell"].to_numpy(), sums["members"].to_numpy()
@@ -161,7 +176,7 @@ def train_centroids(
         gain = members @ np.square(means - centroids[filled]).sum(axis=1)
         if len(filled) < MIN_FILLED_SHARE * len(centroids):
             kept = means[np.argsort(filled)].astype(float)
-            centroids = np.vstack([kept, _worst_served(vectors, kept, cells - len(kept))])
+            centroids = np.vstack([kept, _distant_vectors(vectors, kept, cells - len(kept))])
         elif gain <= tolerance * sums["squared_error"].to_numpy().sum():
             return centroids
         else:
