@@ -68,7 +68,13 @@ class VectorTable:
             self.passages.add(self._arranged(accepted), tag)
 
     def replace_documents(self, documents: DataFrame, passages: DataFrame) -> None:
-        """In one step, drop every passage that matches a row of ``documents`` and store ``passages``."""
+        """In one step, drop every passage that matches a row of ``documents`` and store ``passages``.
+
+        If none matches, the stored passages are not rewritten.
+        """
+        if self.read().join(documents, documents.columns, "left_semi").isEmpty():
+            self.append_new(passages)
+            return
         accepted, _ = self._admit(passages)
         kept = self.read().join(documents, documents.columns, "left_anti")
         self.passages.replace(kept.unionByName(self._arranged(accepted)))

@@ -187,6 +187,28 @@ def test_there_are_fewer_centroids_only_for_want_of_distinct_vectors(spark):
     assert sorted(train_centroids(copies).ravel()) == [0, 1, 2, 3, 4]
 
 
+def test_rare_distant_clusters_get_their_own_centroids(spark):
+    value = F.when(F.col("id") < 3, (F.col("id") + 1) * 1e4).otherwise(F.col("id") / 50_000)
+    points = spark.range(50_000).select(F.array(value.cast("float")).alias("embedding"))
+    assert sorted(train_centroids(points, max_cells=32).ravel())[-3:] == [1e4, 2e4, 3e4]
+
+
+def test_documents_that_replace_nothing_are_appended(spark, tmp_path):
+    table, schema = VectorTable(spark, str(tmp_path), width=1), f"{PASSAGE_SCHEMA}, name string"
+
+    def save(*rows):
+        passages = spark.createDataFrame(list(rows), schema)
+        table.replace_documents(passages.select("name"), passages)
+
+    table.reset(schema)
+    version = table.passages.location()
+    save((1, "old", [0.0], "a"), (2, "other", [1.0], "b"))
+    save()
+    assert table.passages.location() == version
+    save((3, "new", [2.0], "a"))
+    assert_rows(table.read().select("pk", "text"), [(2, "other"), (3, "new")])
+
+
 def test_the_index_recalls_most_neighbours_and_all_when_every_cell_is_probed(spark, tmp_path, settings, capsys):
     data_dir = scale_dir("sf0.01")
     exact = sql_rows(data_dir, retrieval_sql.EXACT_NEIGHBORS)
@@ -233,7 +255,7 @@ def test_a_long_answer_is_limited_by_its_tokens_and_not_its_bytes():
 
 def test_training_reseeds_empty_cells_and_never_returns_unsettled(spark, monkeypatch):
     points = spark.range(0, 100, 1, 2).select(F.array(F.col("id").cast("float")).alias("embedding"))
-    monkeypatch.setattr(clustering, "_spread_seeds", lambda _, cells: 1000.0 + np.arange(cells)[:, None])
+    monkeypatch.setattr(clustering, "_spread_seeds", lambda candidates, weights, cells: 1e3 + np.arange(cells)[:, None])
     assert clustering.cell_statistics(points, train_centroids(points, max_cells=4)).count() == 4
     with pytest.raises(RuntimeError, match="not settled"):
         train_centroids(points, max_passes=1)
