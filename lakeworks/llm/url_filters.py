@@ -1,20 +1,18 @@
 """Allowing or blocking URLs by written site rules and, where none fits, by rules mined from labeled URLs."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.relations import pack, unpack
 from lakeworks.operators.joins import lookup_join
-from lakeworks.session import shuffle_partitions
 from lakeworks.sources.workspace import materialize
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-VERDICT_MARK = "verdict:"
 
 Verdict = Literal["allow", "block"]
 
@@ -47,51 +45,77 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_union(tagged("host:", url_host(url)), tagged("path:", url_path(url))))
 
 
+def _frequent_patterns(bases: DataFrame, least: float) -> DataFrame:
+    """Each ``prefix`` with one token more, and its examples that have a verdict (``hits``) or another (``misses``)."""
+    steps = bases.select("prefix", "verdict", "weight", F.explode("rest").alias("token"))
+    grown = steps.withColumn("tokens", F.array_append("prefix", F.col("token")))
+    counted = grown.groupBy("tokens", "verdict").agg(F.sum("weight").alias("hits"))
+    hits, holders = F.col("hits"), F.sum("hits").over(Window.partitionBy("tokens"))
+    return counted.withColumns({"misses": holders - hits, "confidence": hits / holders}).where(hits >= least)
+
+
+def _without_idle_tokens(patterns: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The patterns in which every token rules out a miss, and their best confidence ``without`` one of the tokens.
+
+    A token that rules out none cannot raise the confidence of this pattern, nor of any that contains it.
+    """
+    parts = patterns.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    known = shorter.select(F.col("tokens").alias("part"), "verdict", F.struct("misses", "confidence").alias("simpler"))
+    narrowed = lookup_join(parts, known, ["part", "verdict"]).where(F.col("misses") < F.col("simpler.misses"))
+    judged = narrowed.groupBy(*patterns.columns).agg(
+        F.count("*").alias("useful"), F.max("simpler.confidence").alias("without")
+    )
+    return judged.where(F.col("useful") == F.size("tokens")).drop("useful")
+
+
+def _conditional_bases(bases: DataFrame, growing: DataFrame) -> DataFrame:
+    """Per ``growing`` pattern as ``prefix``, the commoner tokens that may still join it. Equal paths are merged."""
+    branches = growing.groupBy(F.slice("tokens", 1, F.size("tokens") - 1).alias("prefix")).agg(
+        F.collect_set(F.element_at("tokens", -1)).alias("branches")
+    )
+    pruned = lookup_join(bases, branches, ["prefix"]).withColumn("rest", F.array_intersect("rest", "branches"))
+    paths = pruned.select(*bases.columns, F.posexplode("rest").alias("place", "token")).select(
+        F.array_append("prefix", F.col("token")).alias("prefix"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "verdict",
+        "weight",
+    )
+    return paths.where(F.size("rest") > 0).groupBy("prefix", "rest", "verdict").agg(F.sum("weight").alias("weight"))
+
+
 def mine_url_rules(
-    labeled: DataFrame,
-    min_support: float = 0.005,
-    min_count: int = 5,
-    min_confidence: float = 0.9,
-    max_tokens: int = 10,
+    labeled: DataFrame, min_support: float = 0.005, min_count: int = 5, min_confidence: float = 0.9
 ) -> DataFrame:
     """Mine ``(tokens, verdict, confidence, support, index_token)`` from the examples ``(url, verdict)``.
 
-    FP-growth finds the token combinations that go with a verdict in ``min_support`` of the examples, and in
+    Pattern growth finds the token combinations that go with a verdict in ``min_support`` of the examples, and in
     ``min_count`` at least. A rule must reach ``min_confidence``, and beat every rule with one token less.
     ``index_token`` is its rarest token.
 
-    The combinations in a URL double with each token, so an example takes part with its ``max_tokens`` rarest
-    frequent ones. Examples with a null are left out, and repeated ones count once.
+    URLs count in full and rules may have any length. Patterns grow over FP-growth's conditional bases, a token per
+    pass, until no longer one can be a rule. Examples with a null are left out, and repeated ones count once.
     """
     examples = materialize(labeled.select("url", "verdict").dropna().distinct())
     total = max(examples.count(), min_count)
     least = max(min_support * total, min_count)
     uses = examples.select("url", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
-    frequent = materialize(uses.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= least))
-    rarest_first = F.sort_array(F.collect_list(F.when(F.isnotnull("uses"), F.struct("uses", "token"))))["token"]
-    items = F.array_append(F.slice(rarest_first, 1, max_tokens), F.concat(F.lit(VERDICT_MARK), "verdict"))
-    baskets = lookup_join(uses, frequent, ["token"], "left").groupBy("url", "verdict").agg(items.alias("items"))
-    miner = FPGrowth(
-        minSupport=least / total, minConfidence=min_confidence, numPartitions=shuffle_partitions(labeled.sparkSession)
-    )
-    outcome = F.col("consequent")[0]
-    rules = materialize(
-        miner.fit(materialize(baskets.select("items")))
-        .associationRules.where(outcome.startswith(VERDICT_MARK))
-        .select(
-            F.array_sort("antecedent").alias("tokens"),
-            F.substr(outcome, F.lit(len(VERDICT_MARK) + 1)).alias("verdict"),
-            "confidence",
-            "support",
-        )
-    )
-    parts = lookup_join(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
-    simpler = rules.select(F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("without"))
-    shortened = parts.withColumn("rest", F.array_remove("tokens", F.col("token")))
-    judged = shortened.join(simpler, ["rest", "verdict"], "left").groupBy(*rules.columns).agg(
-        F.min(F.struct("uses", "token"))["token"].alias("index_token"), F.max("without").alias("without")
+    frequent = uses.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= least)
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
+    baskets = lookup_join(uses, frequent, ["token"]).groupBy("url", "verdict").agg(rarest_first.alias("rest"))
+    merged = baskets.groupBy("rest", "verdict").agg(F.count("*").alias("weight"))
+    bases = materialize(merged.withColumn("prefix", F.array().cast("array<string>")))
+    levels = [materialize(_frequent_patterns(bases, least).withColumn("without", F.lit(0.0)))]
+    while not (growing := levels[-1].where(F.col("misses") > 0)).isEmpty():
+        bases = materialize(_conditional_bases(bases, growing))
+        levels.append(materialize(_without_idle_tokens(_frequent_patterns(bases, least), growing)))
+    patterns, confidence = reduce(DataFrame.unionByName, levels), F.col("confidence")
+    return patterns.where((confidence >= min_confidence) & (confidence > F.col("without"))).select(
+        F.array_sort("tokens").alias("tokens"),
+        "verdict",
+        "confidence",
+        (F.col("hits") / total).alias("support"),
+        F.col("tokens")[0].alias("index_token"),
     )
-    return judged.where(F.isnull("without") | (F.col("confidence") > F.col("without"))).drop("without")
 
 
 def _best_mined_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Quality, URL and license filters."""
 
+import random
+import re
+from collections import Counter
 from dataclasses import dataclass
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,7 +89,59 @@ def test_mining_keeps_the_shortest_confident_and_supported_rules(mined):
 
 def test_long_repeated_urls_do_not_blow_up_the_mining(spark):
     rows = [(f"http://a.test/{prose(0, 300).replace(' ', '/')}/{page}", "block") for page in range(10)]
-    assert mine_url_rules(spark.createDataFrame(rows, "url string, verdict string")).count() == 10
+    tokens = {"host:a", "host:test", *(f"path:{word}" for word in prose(0, 300).split())}
+    rules = mine_url_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    assert_rows(rules, [([token], "block", 1.0, 1.0, token) for token in tokens])
+
+
+def rules_by_brute_force(rows):
+    holders, hits = Counter(), Counter()
+    for url, verdict in rows:
+        parts = zip(("host", "path"), url.split("/", 3)[2:])
+        tokens = sorted({f"{tag}:{word}" for tag, part in parts for word in re.findall("[a-z]+", part)})
+        subsets = [subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
+        holders.update(subsets)
+        hits.update((subset, verdict) for subset in subsets)
+    rules = []
+    for (tokens, verdict), count in hits.items():
+        confidence = count / holders[tokens]
+        simpler = (hits[part, verdict] / holders[part] for part in combinations(tokens, len(tokens) - 1) if part)
+        if count >= max(0.005 * len(rows), 5) and confidence >= 0.9 and all(confidence > other for other in simpler):
+            rarest = min(tokens, key=lambda token: holders[(token,)])
+            rules.append((list(tokens), verdict, confidence, count / len(rows), rarest))
+    return rules
+
+
+def test_long_urls_count_with_all_their_tokens(spark):
+    # Made-up sites: a hot one with templated paths, and "shop" in a few short bad URLs and many long good ones.
+    rows = [(f"http://hot.test/a/b/c/d/e/f/g/h/i/j/{page}", "block") for page in range(20)]
+    rows += [(f"http://hot.test/k/l/m/n/o/p/q/r/s/t/{page}", "block") for page in range(20)]
+    rows += [(f"http://shop.test/{page}", "block") for page in range(5)]
+    rows += [(f"http://shop.test/aa/bb/cc/dd/ee/ff/gg/hh/ii/jj/{page}", "allow") for page in range(45)]
+    rules = mine_url_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    pages = spark.createDataFrame([(1, "http://hot.test/new"), (2, "http://shop.test/new")], "page_id long, url string")
+    verdicts = judge_urls(pages, [], rules).select("verdict", "mined_rule", "confidence")
+    assert_rows(verdicts, [("block", "host:hot", 1.0), ("allow", "host:shop", 0.9)])
+    assert_rows(rules, rules_by_brute_force(rows))
+
+
+def test_a_rule_is_as_long_as_it_needs_to_be(spark):
+    # Made-up URLs that are bad only with all twelve words.
+    words = "abcdefghijkl"
+    rows = [(f"http://test/{'/'.join(words)}/{page}", "block") for page in range(5)]
+    rows += [(f"http://test/{'/'.join(words.replace(word, ''))}", "allow") for word in words]
+    rules = mine_url_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    assert_rows(rules, [([f"path:{word}" for word in words], "block", 1.0, 5 / 17, "path:a")])
+
+
+def test_rules_from_noisy_labels_match_brute_force(spark, no_broadcasts):
+    # Made-up URLs, mostly bad if they hold both "a" and "b".
+    draw, rows = random.Random(0), [("http://10.0.0.1/", "allow")]
+    for page in range(300):
+        words = draw.sample("abcdefg", draw.randint(1, 4))
+        is_bad = ({"a", "b"} <= set(words)) != (draw.random() < 0.08)
+        rows.append((f"http://test/{'/'.join(words)}/{page}", "block" if is_bad else "allow"))
+    assert_rows(mine_url_rules(spark.createDataFrame(rows, "url string, verdict string")), rules_by_brute_force(rows))
 
 
 def test_site_rules_come_before_mined_rules(spark, mined, no_broadcasts):
