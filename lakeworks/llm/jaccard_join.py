@@ -160,22 +160,41 @@ def _grouped_texts(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     return materialize(texts.withColumn("component", F.coalesce("component", "key")))
 
 
-def _with_groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The packed documents. Those in a group of several get the ``doc_id`` and ``key`` of its first as ``head``."""
-    texts = _grouped_texts(docs, _scheme(threshold, width), width)
+def _heads(texts: DataFrame) -> DataFrame:
+    """Per ``key`` in a group of several rows: its ``size``, and the ``doc_id`` and ``key`` of its first as ``head``."""
     groups = texts.groupBy("component").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "copies")).alias("head"),
         F.sum("copies").alias("size"),
     )
     heads = lookup_join(texts.select("key", "component"), groups.where(F.col("size") > 1), ["component"])
-    return with_findings(docs, heads.select("key", "head", "size"))
+    return heads.select("key", "head", "size")
 
 
-def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def _link_counts(docs: DataFrame, texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+    """``(key, n_links)`` of each of the grouped ``texts`` whose rows have a link."""
+
+    def count(unordered: pa.Table) -> pa.Table:
+        tile, similar = _compare_tile(unordered, scheme, width)
+        probes, members = tile[: len(similar)], tile[len(similar) :]
+        return pa.table({"key": probes["node"], "copies": similar @ members["copies"].to_numpy()})
+
+    grouped = texts.select("key", "copies", F.col("component").alias("group"))
+    sized = lookup_join(grouped, grouped.groupBy("group").count().where("count > 1"), ["group"], "left")
+    linked = materialize(distinct_texts(docs, sized.dropna(subset="count")))
+    members = linked.select("group", "key", F.col("key").alias("node"), "copies", F.length("data").alias("n_bytes"))
+    compared = _tiles(members, members, linked).applyInArrow(count, "key binary, copies long")
+    partners = compared.union(sized.where(F.isnull("count")).select("key", "copies")).groupBy("key")
+    return partners.agg((F.sum("copies") - 1).alias("n_links")).where(F.col("n_links") > 0)
+
+
+def group_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, with_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``component_size`` to each document.
 
     Words are the runs between ASCII white space, with A-Z lower-cased. Two documents link when the Jaccard
     similarity of their shingle sets reaches ``threshold``; ``component_id`` is the smallest id reachable by links.
+    ``with_links`` also adds the ``n_links`` of ``count_links``, without grouping the documents a second time.
 
     A text shorter than a shingle is one shingle. A null or wordless text links with nothing. Texts count in full,
     and so does every row, repeated or not. A null id names no component, unless the component has no other.
@@ -184,12 +203,18 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words
     def count(batch: list[bytes]) -> list[int]:
         return [len(elements) for elements in shingle_sets(batch, shingle_words)]
 
+    scheme = _scheme(threshold, shingle_words)
+    texts = _grouped_texts(docs, scheme, shingle_words)
+    findings = _heads(texts)
     added = {
         "n_shingles": map_texts(count, "long", "row.text"),
         "component_id": F.coalesce("head.doc_id", "doc_id"),
         "component_size": F.coalesce("size", F.lit(1)),
     }
-    return unpack(_with_groups(docs, threshold, shingle_words), added)
+    if with_links:
+        findings = findings.join(_link_counts(docs, texts, scheme, shingle_words), "key", "left")
+        added["n_links"] = F.coalesce("n_links", F.lit(0))
+    return unpack(with_findings(docs, findings), added)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -197,7 +222,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
     It is that with the smallest id, null last. Equal ids are ordered by a hash of the text.
     """
-    grouped = _with_groups(docs, threshold, shingle_words)
+    grouped = with_findings(docs, _heads(_grouped_texts(docs, _scheme(threshold, shingle_words), shingle_words)))
     is_head = (F.col("key") == F.col("head.key")) & F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
     single = grouped.where(F.isnull("head") | (is_head & (F.col("head.copies") == 1)))
     maybe_repeated = grouped.where(is_head & (F.col("head.copies") > 1)).dropDuplicates(["key"])
@@ -210,17 +235,5 @@ def count_links(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5)
     No pair becomes a row, but all distinct texts of a group are compared, which grouping alone avoids.
     """
     scheme = _scheme(threshold, shingle_words)
-
-    def count(unordered: pa.Table) -> pa.Table:
-        tile, similar = _compare_tile(unordered, scheme, shingle_words)
-        probes, members = tile[: len(similar)], tile[len(similar) :]
-        return pa.table({"key": probes["node"], "copies": similar @ members["copies"].to_numpy()})
-
-    grouped = _grouped_texts(docs, scheme, shingle_words).select("key", "copies", F.col("component").alias("group"))
-    sized = lookup_join(grouped, grouped.groupBy("group").count().where("count > 1"), ["group"], "left")
-    texts = materialize(distinct_texts(docs, sized.dropna(subset="count")))
-    members = texts.select("group", "key", F.col("key").alias("node"), "copies", F.length("data").alias("n_bytes"))
-    compared = _tiles(members, members, texts).applyInArrow(count, "key binary, copies long")
-    partners = compared.union(sized.where(F.isnull("count")).select("key", "copies")).groupBy("key")
-    counted = with_findings(docs, partners.agg((F.sum("copies") - 1).alias("n_links")))
-    return unpack(counted, {"n_links": F.coalesce("n_links", F.lit(0))})
+    counts = _link_counts(docs, _grouped_texts(docs, scheme, shingle_words), scheme, shingle_words)
+    return unpack(with_findings(docs, counts), {"n_links": F.coalesce("n_links", F.lit(0))})

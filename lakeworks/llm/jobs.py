@@ -82,9 +82,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its group under links of 0.9 Jaccard similarity between sets of three-word shingles."""
-    grouped = group_near_duplicates(read_documents(spark, data_dir), threshold=0.9, shingle_words=3)
-    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+    """Per document, its group and its number of links, at 0.9 Jaccard similarity of three-word shingle sets."""
+    grouped = group_near_duplicates(read_documents(spark, data_dir), threshold=0.9, shingle_words=3, with_links=True)
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

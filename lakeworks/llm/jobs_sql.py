@@ -14,10 +14,12 @@ shingles AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FRO
 links AS (
     SELECT a.doc_id AS here, b.doc_id AS there FROM shingles a JOIN shingles b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))),
+partners AS (SELECT here AS doc_id, count(*) AS others FROM links WHERE here <> there GROUP BY here),
 reachable(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, there FROM reachable JOIN links ON other = here)
-SELECT doc_id, any_value(len(members)) AS n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM sets JOIN reachable USING (doc_id) GROUP BY doc_id
+SELECT doc_id, any_value(len(members)) AS n_shingles, min(other) AS component_id, count(*) AS component_size,
+    coalesce(any_value(others), 0) AS n_links
+FROM sets JOIN reachable USING (doc_id) LEFT JOIN partners USING (doc_id) GROUP BY doc_id
 """
 
 REPEATED_PASSAGES = f"""

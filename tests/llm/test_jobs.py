@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeworks.llm import jobs, jobs_sql
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_matches_sql, assert_rows, rows_of, scale_dir, sql_rows, table_rows, write_tables
 
 REPORTS = [
@@ -50,6 +50,18 @@ def test_job_matches_its_sql(spark, tables, job, sql, open_columns):
     assert_matches_sql(job(spark, tables).drop(*open_columns), tables, sql)
 
 
+def test_components_come_with_each_documents_direct_links(spark, tmp_path):
+    # Made-up texts: a chain whose ends are too far apart to link, two copies, a loner and two blanks.
+    words = prose(0, 110).split()
+    texts = [" ".join(words[start : start + 100]) for start in (0, 4, 4, 8)] + ["twin", "twin", "alone", "", None]
+    rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in enumerate(texts)]
+    folder = write_tables(tmp_path, {"documents": rows})
+    found = sorted(rows_of(jobs.shingle_components(spark, folder)), key=lambda row: row["doc_id"])
+    assert [row["component_size"] for row in found] == [4, 4, 4, 4, 2, 2, 1, 1, 1]
+    assert [row["n_links"] for row in found] == [2, 3, 3, 2, 1, 1, 0, 0, 0]
+    assert_rows(found, sql_rows(folder, jobs_sql.SHINGLE_COMPONENTS))
+
+
 def test_the_verbatim_leaks_are_the_reported_ones(spark, tables):
     leaks = jobs.benchmark_leaks(spark, tables).where("contaminated").select("doc_id")
     assert_rows(leaks, sql_rows(tables, jobs_sql.VERBATIM_LEAKS))
