@@ -26,6 +26,9 @@ PROMPT_TEMPLATE = (
     "Context: {context}\n\nQuestion: {question}\n\nBased on the context, provide a detailed and accurate response:"
 )
 MAX_ANSWER_TOKENS = 1024
+# Probes are tuned on so many questions. The aim leaves a margin, so that the other questions still reach 0.9.
+TUNING_QUESTIONS = 256
+TUNING_RECALL = 0.95
 
 
 def with_embedding(rows: DataFrame, embed: ColumnModel = hashed_embedding, column: str = "text") -> DataFrame:
@@ -105,15 +108,37 @@ def _respond(contexts: DataFrame, load_generator: LoadGenerator, template: str,
     return generate(prompts.withColumn("prompt", fill_template(template)), load_generator, max_tokens)
 
 
+def probes_for_recall(
+    questions: DataFrame, index: VectorIndex, recall: float = TUNING_RECALL, sample_size: int = TUNING_QUESTIONS
+) -> int:
+    """How many cells to probe, ``PROBED_CELLS`` at least, to find the share ``recall`` of the true nearest passages.
+
+    A true neighbour is found if and only if its cell is probed, so one exact search settles this. It is made for
+    ``sample_size`` of the ``(question_id, embedding)``, drawn by their ids' hashes.
+    """
+    centroids = index.centroids()
+    if len(centroids) <= PROBED_CELLS:
+        return PROBED_CELLS
+    drawn = valid_vectors(questions).orderBy(F.xxhash64("question_id")).limit(sample_size)
+    in_order = nearest_cells(F.col("embedding"), centroids, len(centroids))
+    sample = materialize(drawn.select("question_id", "embedding", in_order.alias("in_order")))
+    exact = search_exact(sample, index.read().select("pk", "embedding", F.col("cell").alias("home")))
+    placed = exact.join(F.broadcast(sample.drop("embedding")), "question_id")
+    needed = [place for (place,) in placed.select(F.array_position("in_order", F.col("home"))).collect()]
+    return max(PROBED_CELLS, int(np.quantile(needed or [0], recall, method="inverted_cdf")))
+
+
 def answer_from_index(
     questions: DataFrame,
     index: VectorIndex,
     load_generator: LoadGenerator,
     template: str = PROMPT_TEMPLATE,
     max_tokens: int = MAX_ANSWER_TOKENS,
+    probed_cells: int = PROBED_CELLS,
 ) -> DataFrame:
     """For each ``(question_id, question, embedding)``: its context, ``prompt`` and ``response`` or ``error``."""
-    contexts = with_context(questions.drop("embedding"), index.search(questions, columns=["text"]))
+    hits = index.search(questions, probed_cells=probed_cells, columns=["text"])
+    contexts = with_context(questions.drop("embedding"), hits)
     return _respond(contexts, load_generator, template, max_tokens)
 
 

@@ -170,9 +170,13 @@ def index_and_answer(
     embed: ColumnModel = hashed_embedding,
     load_generator: LoadGenerator | None = None,
 ) -> DataFrame:
-    """From raw text to answers: index the documents' chunks, and answer each question to the collection from them."""
+    """From raw text to answers: index the documents' chunks, and answer each question to the collection from them.
+
+    The search probes as many cells as its recall against exact search calls for, so more in a larger collection.
+    """
     index = VectorIndex(spark, output_folder(spark, output_dir), identity=["doc_id", "chunk_no"])
     retrieval.index_documents(_texts(spark, data_dir), index, embed)
     questions = _embedded_questions(spark, data_dir, embed)
-    answers = retrieval.answer_from_index(questions, index, load_generator or Quoter())
+    probed_cells = retrieval.probes_for_recall(questions, index)
+    answers = retrieval.answer_from_index(questions, index, load_generator or Quoter(), probed_cells=probed_cells)
     return answers.select("question_id", "question", "context", "response", "error")

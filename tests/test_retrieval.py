@@ -241,6 +241,16 @@ def test_raw_documents_are_indexed_and_quoted_in_answers(spark, awkward_dir):
     assert {row["response"] for row in answers if "vendor" in row["question"]} == {"Was the good vendor paid?"}
 
 
+def test_contexts_from_raw_documents_hold_nine_in_ten_of_the_nearest_chunks(spark, tmp_path):
+    answers = rows_of(retrieval.index_and_answer(spark, scale_dir("sf0.1"), tmp_path))
+    chunks = rows_of(VectorIndex(spark, str(tmp_path)).read().orderBy("pk"))
+    vectors, found = np.array([chunk["embedding"] for chunk in chunks]), []
+    for answer in answers:
+        distances = brute_force.squared_distances(brute_force.embedding(answer["question"]), vectors)
+        found += [chunks[place]["text"] in answer["context"] for place in np.argsort(distances, kind="stable")[:3]]
+    assert np.mean(found) >= 0.9
+
+
 def test_the_prompt_template_can_be_replaced(spark, awkward_dir):
     for row in rows_of(retrieval.build_prompts(spark, awkward_dir, "{{{context}}} 5%")):
         assert row["prompt"] == "{" + row["context"] + "} 5%"
