@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeworks.functions.pieces import MATRIX_BYTES, in_pieces, piecewise_udf
 from lakeworks.models.matrices import positions_in_runs, to_lists, to_matrix
 from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.probing import probe
@@ -80,12 +81,12 @@ def nearest_cells(embedding: Column, centroids: np.ndarray, count: int) -> Colum
     """The numbers of the ``count`` centroids nearest to a valid vector, nearest first."""
 
     def find_cells(vectors: pa.Array) -> pa.Array:
-        if not (len(vectors) and len(centroids)):
+        if not len(centroids):
             return pa.array([[]] * len(vectors), pa.list_(pa.int32()))
         _, cells, _ = closest(to_matrix(vectors), centroids, count)
         return to_lists(cells.astype(np.int32).reshape(len(vectors), -1))
 
-    return F.arrow_udf(find_cells, "array<int>")(embedding)
+    return piecewise_udf(find_cells, "array<int>", MATRIX_BYTES)(embedding)
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class _BestOfTask:
         best = points = None
         cells = queries["cells"].combine_chunks()
         asker, asked_cell = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, MATRIX_BYTES):
             points = to_matrix(queries["embedding"]) if points is None else points
             rows = pa.Table.from_batches([batch]).sort_by([(name, "ascending") for name in self.keys])
             vectors, cell_of_row = to_matrix(rows["embedding"]), rows["cell"].to_numpy()
