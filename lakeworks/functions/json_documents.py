@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from lakeworks.functions.pieces import in_pieces, piecewise_udf
+
 
 class Numeral(str):
     """A JSON number, spelled as in its document."""
@@ -47,11 +49,16 @@ def _converter(data_type: DataType) -> Callable[[object], object]:
     return json_text
 
 
-def json_list(document: Column, field: str, entry_type: str, convert: Callable | None = None) -> Column:
+def json_list(
+    document: Column, field: str, entry_type: str, convert: Callable | None = None, share_worker: bool = False
+) -> Column:
     """The list in a top-level field of a JSON object; null if there is none or the document is malformed.
 
     ``entry_type`` is made of structs, arrays and strings, unless ``convert`` says how to reach it from a parsed
     entry. An entry of the wrong shape is null and spoils no other. Of repeated keys the last counts.
+
+    Documents are parsed a few at a time and handed straight back, which takes a Python worker for each reader.
+    Many readers in one projection can ``share_worker``; their results then wait, in Arrow form, for a batch's end.
     """
     list_type = ArrayType(DataType.fromDDL(entry_type))
     arrow_type, convert = to_arrow_type(list_type), convert or _converter(list_type.elementType)
@@ -69,4 +76,8 @@ def json_list(document: Column, field: str, entry_type: str, convert: Callable |
 
         return pa.array(map(entries, documents.to_pylist()), arrow_type)
 
-    return F.arrow_udf(read, list_type)(document.cast("binary"))
+    def read_batch(documents: pa.Array) -> pa.Array:
+        return pa.chunked_array(map(read, in_pieces([documents])), arrow_type).combine_chunks()
+
+    reader = F.arrow_udf(read_batch, list_type) if share_worker else piecewise_udf(read, list_type)
+    return reader(document.cast("binary"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from functools import reduce
 from typing import NamedTuple
 
@@ -39,11 +40,12 @@ class Service:
 
     def entries(self, payload: Column) -> Column:
         """The payload's resources as ``struct<resource_id, kind, state>``; null if it does not hold the list."""
+        read = partial(json_list, payload, self.list_field, share_worker=True)
         if self.inner_list:
-            groups = json_list(payload, self.list_field, f"struct<{self.inner_list}:array<{self.entry_schema}>>")
+            groups = read(f"struct<{self.inner_list}:array<{self.entry_schema}>>")
             listed = F.flatten(F.array_compact(groups[self.inner_list]))
         else:
-            listed = json_list(payload, self.list_field, self.entry_schema)
+            listed = read(self.entry_schema)
 
         def uniform(entry: Column) -> Column:
             absent = F.lit(None).cast("string")

@@ -1,5 +1,6 @@
 """A full Arrow batch gives whole results in little working memory. All texts, pages and vectors here are made up."""
 
+import json
 import tracemalloc
 from functools import partial
 
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.pieces import PIECE_BYTES, PIECE_ROWS, in_pieces, piecewise_udf
 from lakeworks.models.matrices import to_lists
+from lakeworks.operators.crm_ingest import unwrap_pages
 from lakeworks.operators.neighbors import nearest_cells, search_exact
+from lakeworks.sources.cloud_services import SERVICES
+from lakeworks.sources.paged_api import PAGE_SCHEMA
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -91,3 +95,20 @@ def test_exact_search_takes_little_memory_and_settles_ties_across_pieces(spark,
     ]
     assert_rows(hits, expected)
     assert peak < 32 * MB
+
+
+def test_many_small_pages_are_parsed_in_little_memory(spark, run_last_task):
+    pages = [[f"{page}-{place}" for place in range(8)] if page % 100 else None for page in range(FULL_BATCH)]
+    bodies = [json.dumps({"records": [{"Id": key} for key in keys]}) if keys else "{" for keys in pages]
+    unwrap_pages(spark.createDataFrame([], PAGE_SCHEMA))
+    records, peak = run_last_task(pa.array(bodies, pa.binary()))
+    assert records == [keys and [[("Id", {"kind": "string", "text": key})] for key in keys] for keys in pages]
+    assert peak < 8 * MB
+
+
+def test_cloud_payloads_are_parsed_in_little_memory(run_last_task):
+    lists = [[f"cluster-{page}-{place}" for place in range(20)] for page in range(FULL_BATCH)]
+    SERVICES["EKS"].entries(F.col("payload"))
+    entries, peak = run_last_task(pa.array([json.dumps({"clusters": names}) for names in lists], pa.binary()))
+    assert entries == lists
+    assert peak < 4 * MB
