@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.pieces import PIECE_BYTES, PIECE_ROWS, in_pieces, piecewise_udf
 from lakeworks.models.matrices import to_lists
+from lakeworks.operators.crm_fetch import fetch_records
 from lakeworks.operators.crm_ingest import unwrap_pages
 from lakeworks.operators.neighbors import nearest_cells, search_exact
 from lakeworks.sources.cloud_services import SERVICES
@@ -112,3 +113,12 @@ def test_cloud_payloads_are_parsed_in_little_memory(run_last_task):
     entries, peak = run_last_task(pa.array([json.dumps({"clusters": names}) for names in lists], pa.binary()))
     assert entries == lists
     assert peak < 4 * MB
+
+
+def test_a_few_long_fetched_pages_are_parsed_in_little_memory(spark, run_last_task):
+    pages = [[f"{page}-{place}" for place in range(2000)] for page in range(60)]
+    bodies = [json.dumps({"records": [{"Id": key} for key in keys]}) for keys in pages]
+    fetch_records(lambda _: spark.createDataFrame([], PAGE_SCHEMA).limit(0), "Quote", [])
+    records, peak = run_last_task(pa.array(bodies, pa.binary()))
+    assert records == [[[("Id", {"kind": "string", "text": key})] for key in keys] for keys in pages]
+    assert peak < 8 * MB
