@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from lakeworks.functions.pieces import piecewise_udf
 from lakeworks.functions.text import words
 from lakeworks.functions.vectors import VECTOR_WIDTH
 from lakeworks.models.matrices import to_lists
@@ -36,4 +36,4 @@ def hashed_embedding(
         vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
         return to_lists(vectors.astype(np.float32 if precision == "float" else np.float64), texts.is_null())
 
-    return F.arrow_udf(scatter_words, f"array<{precision}>")(words(text))
+    return piecewise_udf(scatter_words, f"array<{precision}>")(words(text))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.functions.pieces import piecewise_udf
 from lakeworks.functions.text import SLICE_LENGTH, WHITE_SPACE, fixed_slices, located_sentences
 
 # The longest chunk, and the most that two chunks share, in characters.
@@ -75,7 +76,7 @@ def chunk_documents(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int =
         chunk = pa.struct([("start_pos", pa.int32()), ("text", pa.string())])
         return pa.array([chunk_text(text or "", size, overlap) for text in texts.to_pylist()], pa.list_(chunk))
 
-    chunks = F.arrow_udf(chunk_texts, "array<struct<start_pos:int, text:string>>")("text")
+    chunks = piecewise_udf(chunk_texts, "array<struct<start_pos:int, text:string>>")("text")
     numbered = documents.select(*_others(documents), F.posexplode(chunks).alias("chunk_no", "chunk"))
     return numbered.select(*_others(documents), "chunk_no", "chunk.*")
 

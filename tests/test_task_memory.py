@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.functions.pieces import PIECE_BYTES, PIECE_ROWS, in_pieces, piecewise_udf
+from lakeworks.models.embedding import hashed_embedding
 from lakeworks.models.matrices import to_lists
+from lakeworks.operators.chunking import chunk_documents
 from lakeworks.operators.crm_fetch import fetch_records
 from lakeworks.operators.crm_ingest import unwrap_pages
 from lakeworks.operators.neighbors import nearest_cells, search_exact
@@ -41,7 +43,8 @@ def run_last_task(spark, monkeypatch):
     def run(batch):
         tracemalloc.start()
         try:
-            results = list(steps[-1](iter([batch])))
+            # Spark sends each result off as it comes. Here it is copied to Arrow's memory, which is not traced.
+            results = [result.take(np.arange(len(result))) for result in steps[-1](iter([batch]))]
             _, peak = tracemalloc.get_traced_memory()
         finally:
             tracemalloc.stop()
@@ -122,3 +125,20 @@ def test_a_few_long_fetched_pages_are_parsed_in_little_memory(spark, run_last_ta
     records, peak = run_last_task(pa.array(bodies, pa.binary()))
     assert records == [[[("Id", {"kind": "string", "text": key})] for key in keys] for keys in pages]
     assert peak < 8 * MB
+
+
+def test_documents_are_chunked_in_little_memory(spark, run_last_task):
+    paragraphs = [f"{number:0400d}" for number in range(FULL_BATCH)]
+    chunk_documents(spark.createDataFrame([], "text string"))
+    chunks, peak = run_last_task(pa.array([None, *(f"{text}\n\n{text}" for text in paragraphs)]))
+    assert chunks == [[], *([{"start_pos": start, "text": text} for start in (0, 402)] for text in paragraphs)]
+    assert peak < 4 * MB
+
+
+def test_texts_are_embedded_in_little_memory(run_last_task):
+    texts = [[f"w{word}" for word in range(n, n + n % 7)] if n % 100 else None for n in range(FULL_BATCH)]
+    hashed_embedding(F.col("text"), precision="double")
+    embedded, peak = run_last_task(pa.array(texts))
+    for words, vector in zip(texts, embedded, strict=True):
+        assert vector is None if words is None else np.allclose(vector, brute_force.embedding(" ".join(words)))
+    assert peak < 16 * MB
