@@ -4,7 +4,7 @@
 input column and returns one result per row. Rows with a null input skip the model and give null.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from lakeworks.functions.pieces import in_pieces
+
 Predict = Callable[..., Sequence]
 Load = Callable[[], Predict]
 ColumnModel = Callable[..., Column]
@@ -20,9 +22,9 @@ ColumnModel = Callable[..., Column]
 BATCH_SIZE = 64
 
 
-def _in_batches(predict: Predict, rows: list[tuple], batch_size: int) -> Iterator:
-    for start in range(0, len(rows), batch_size):
-        batch = rows[start : start + batch_size]
+def _in_batches(predict: Predict, rows: Iterable[tuple], batch_size: int) -> Iterator:
+    rows = iter(rows)
+    while batch := list(islice(rows, batch_size)):
         results = predict(*map(list, zip(*batch)))
         if len(results) != len(batch):
             raise ValueError(f"the model returned {len(results)} results for {len(batch)} rows")
@@ -39,9 +41,13 @@ def batch_model(load: Load, result_type: str, batch_size: int = BATCH_SIZE) -> C
         def run_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             predict = load()
             for batch in batches:
-                rows = [tuple(row.values()) for row in batch.to_pylist()]
-                results = _in_batches(predict, [row for row in rows if None not in row], batch_size)
-                yield pa.array([None if None in row else next(results) for row in rows], arrow_type)
+                pieces = list(in_pieces([batch]))
+                # Rows are converted only as the model asks for them, and its batches may span several pieces.
+                rows = (tuple(row.values()) for piece in pieces for row in piece.to_pylist())
+                results = _in_batches(predict, (row for row in rows if None not in row), batch_size)
+                for piece in pieces:
+                    given = zip(*(column.is_valid().to_pylist() for column in piece.flatten()))
+                    yield pa.array([next(results) if all(row) else None for row in given], arrow_type)
 
         packed = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
         return F.arrow_udf(run_model, spark_type)(packed)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.functions.pieces import PIECE_BYTES, PIECE_ROWS, in_pieces, piecewise_udf
+from lakeworks.models.batch import batch_model
 from lakeworks.models.embedding import hashed_embedding
 from lakeworks.models.matrices import to_lists
+from lakeworks.models.tokenizer import Tokenizer
 from lakeworks.operators.chunking import chunk_documents
 from lakeworks.operators.crm_fetch import fetch_records
 from lakeworks.operators.crm_ingest import unwrap_pages
@@ -142,3 +144,22 @@ def test_texts_are_embedded_in_little_memory(run_last_task):
     for words, vector in zip(texts, embedded, strict=True):
         assert vector is None if words is None else np.allclose(vector, brute_force.embedding(" ".join(words)))
     assert peak < 16 * MB
+
+
+def test_ids_are_decoded_in_little_memory(run_last_task):
+    tokenizer = Tokenizer.from_file()
+    encode = tokenizer.processor().encode
+    texts = [f"{number}{' plain words' * 200}" if number % 100 else None for number in range(1500)]
+    tokenizer.decode(F.col("ids"))
+    row_type = pa.struct([("input_0", pa.list_(pa.int32()))])
+    decoded, peak = run_last_task(pa.array([(text and encode(text),) for text in texts], row_type))
+    assert decoded == texts
+    assert peak < 8 * MB
+
+
+def test_a_model_gets_full_batches_across_pieces(run_last_task):
+    rows = [{"number": n if n % 3 else None, "text": "x" * (PIECE_BYTES // 2) if n % 5 else None} for n in range(30)]
+    model = batch_model(lambda: lambda numbers, _: [[n, len(numbers)] for n in numbers], "array<int>", batch_size=8)
+    model(F.col("number"), F.col("text"))
+    results, _ = run_last_task(pa.array(rows))
+    assert results == [[n, 8] if n % 3 and n % 5 else None for n in range(30)]
