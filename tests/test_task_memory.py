@@ -18,6 +18,7 @@ from lakeworks.operators.chunking import chunk_documents
 from lakeworks.operators.crm_fetch import fetch_records
 from lakeworks.operators.crm_ingest import unwrap_pages
 from lakeworks.operators.neighbors import nearest_cells, search_exact
+from lakeworks.operators.training_data import validation_loss
 from lakeworks.sources.cloud_services import SERVICES
 from lakeworks.sources.paged_api import PAGE_SCHEMA
 from tests import brute_force
@@ -163,3 +164,13 @@ def test_a_model_gets_full_batches_across_pieces(run_last_task):
     model(F.col("number"), F.col("text"))
     results, _ = run_last_task(pa.array(rows))
     assert results == [[n, 8] if n % 3 and n % 5 else None for n in range(30)]
+
+
+def test_texts_are_encoded_for_the_loss_in_little_memory(spark, run_last_task):
+    tokenizer = Tokenizer.from_file()
+    encode = tokenizer.processor().encode
+    texts = [f"{number}{' plain words' * 300}" if number % 100 else None for number in range(1000)]
+    validation_loss(spark.createDataFrame([], "split string, text string"), tokenizer)
+    encoded, peak = run_last_task(pa.array(texts))
+    assert encoded == [text and [tokenizer.start_id, *encode(text)] for text in texts]
+    assert peak < 8 * MB
