@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.pieces import MATRIX_BYTES, in_pieces, piecewise_udf
 from lakeworks.functions.vectors import sum_vectors
 from lakeworks.models.matrices import to_lists, to_matrix
 from lakeworks.operators.neighbors import closest, nearest_cells
@@ -78,7 +79,7 @@ def cell_statistics(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, MATRIX_BYTES):
             more = _cell_sums(to_matrix(batch["embedding"]), centroids)
             sums = more if sums is None else list(map(np.add, sums, more))
         if sums is not None:
@@ -119,7 +120,7 @@ def _distant_vectors(vectors: DataFrame, centroids: np.ndarray, count: int) -> n
 
     fingerprint = F.xxhash64("embedding")
     exponential = -F.log((F.shiftrightunsigned(fingerprint, 32) + 0.5) / 2.0**32)
-    claim = F.arrow_udf(gaps, "double")("embedding") / exponential
+    claim = piecewise_udf(gaps, "double", MATRIX_BYTES)("embedding") / exponential
     buckets = vectors.withColumn("claim", claim).groupBy(F.pmod(fingerprint, F.lit(count)).alias("bucket"))
     winners = buckets.agg(F.max(F.struct("claim", "embedding")).alias("winner")).where("winner.claim > 0")
     drawn = winners.select("bucket", "winner.embedding").toArrow().sort_by("bucket")

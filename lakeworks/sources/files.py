@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.pieces import in_pieces
 from lakeworks.sources.filesystem import folder_bytes, join_path, qualified, safe_name
 
 BYTES_PER_TASK = 16 << 20
@@ -63,7 +64,7 @@ def write_files(rows: DataFrame, folder: str, segments: list[Column], content: C
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
+        for batch in in_pieces(batches):
             for row in batch.to_pylist():
                 path = join_path(root, *map(safe_name, row["segments"]))
                 filesystem.create_dir(dirname(path))

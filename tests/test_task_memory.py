@@ -15,6 +15,7 @@ from lakeworks.models.embedding import hashed_embedding
 from lakeworks.models.matrices import to_lists
 from lakeworks.models.tokenizer import Tokenizer
 from lakeworks.operators.chunking import chunk_documents
+from lakeworks.operators.clustering import cell_statistics
 from lakeworks.operators.crm_fetch import fetch_records
 from lakeworks.operators.crm_ingest import unwrap_pages
 from lakeworks.operators.neighbors import nearest_cells, search_exact
@@ -174,3 +175,16 @@ def test_texts_are_encoded_for_the_loss_in_little_memory(spark, run_last_task):
     encoded, peak = run_last_task(pa.array(texts))
     assert encoded == [text and [tokenizer.start_id, *encode(text)] for text in texts]
     assert peak < 8 * MB
+
+
+def test_cells_are_summed_in_little_memory(spark, run_last_task, vectors):
+    centroids = vectors[:8].astype(float)
+    cell_statistics(spark.createDataFrame([], "embedding array<float>"), centroids)
+    sums, peak = run_last_task(pa.record_batch({"embedding": to_lists(vectors)}))
+    distances = np.array([brute_force.squared_distances(centroid, vectors) for centroid in centroids])
+    members = [distances.argmin(axis=0) == cell for cell in range(len(centroids))]
+    assert [tuple(row.values()) for row in sums] == [
+        (cell, own.sum(), distances[cell, own].sum(), vectors[own].sum(axis=0).tolist())
+        for cell, own in enumerate(members)
+    ]
+    assert peak < 16 * MB
