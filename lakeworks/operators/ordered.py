gpu_idle_spells: shuffle polls instead of readings

Symptom: Finding idle spells wrote 114 MB of shuffle and read 133 MB for 32 MB of polls.
Evidence: 71 MB were 3.6 million per-device readings on their way to one window; removing copies wrote another 19 MB, which range sampling read twice.
Fix: Find runs, and count copies once, inside each slice of a host's history; only the runs at a slice's edge go on to the running sum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 447 -> 426 s, shuffle 1.69 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 638 -> 103 MB; at 6 GB of input CPU 1263 -> 918 s, shuffle 7.02 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 201 MB; with hot keys, at 1 GB of input CPU 398 -> 527 s, shuffle 1.71 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 107 MB.

@@ -15,8 +15,8 @@ from lakeworks.sources.workspace import materialize
 SLICE = "order_slice"
 
 
-def slice_by_order(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Number evenly sized slices of ``order``, however skewed its values.
+def slice_by_order(rows: DataFrame, *order: int | Column | str) -> DataFrame:
+    """Number evenly sized slices of ``order``, however skewed its values. A leading number says how many.
 
     The boundaries come from a random sample, so the result is stored to let every reader see the same ones.
     """

@@ -6,13 +6,15 @@ line ``utilization, memory_used, memory_total`` per device. Rows that share a ``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.sketches import approx_quantile
 from lakeworks.functions.text import non_blank, strip
 from lakeworks.operators.keyed import latest_per_key
-from lakeworks.operators.ordered import running_sum, slice_by_order
+from lakeworks.operators.ordered import SLICE, running_sum, slice_by_order
+from lakeworks.session import shuffle_partitions
+from lakeworks.sources.workspace import materialize
 
 # A device is idle below this utilization, in percent.
 IDLE_BELOW = 50
@@ -78,35 +80,75 @@ def idle_devices(polls: DataFrame, idle_below: int = IDLE_BELOW) -> DataFrame:
     return idle.select("host", "device", "polled_at", "utilization", "available_memory")
 
 
+def _turning_points(sliced: DataFrame) -> DataFrame:
+    """The first and last reading of each stretch of a slice's polls in which a device's flag stays the same.
+
+    Over a stretch, ``readings`` adds up to its length. Copies of a poll share a ``place``, and so count once.
+    """
+    history = Window.partitionBy("host", SLICE).orderBy(*POLL_ORDER, "flags")
+    polls = sliced.select(
+        "*",
+        F.dense_rank().over(history).alias("place"),
+        F.lag("flags").over(history).alias("before"),
+        F.lead("flags").over(history).alias("after"),
+    )
+    opens, closes = (~F.get(neighbor, "device").eqNullSafe(F.col("idle")) for neighbor in ("before", "after"))
+    length = F.when(closes, F.col("place") + 1).otherwise(0) - F.when(opens, F.col("place")).otherwise(0)
+    readings = polls.select("*", F.posexplode("flags").alias("device", "idle"))
+    return readings.where(opens | closes).withColumn("readings", length)
+
+
+def _unite(parts: DataFrame, *keys: Column | str) -> DataFrame:
+    """One row for all the parts of a device's history that agree in ``keys``."""
+    return parts.groupBy("host", "device", *keys).agg(
+        F.min("first").alias("first"), F.max("ended_at").alias("ended_at"), F.sum("readings").alias("readings")
+    )
+
+
+def _runs_within_slices(points: DataFrame) -> DataFrame:
+    """For each device and slice, one row per idle run, and one for the first interruption if there is any.
+
+    A run is ``enclosed`` if its slice interrupts it on both sides, so that it cannot go on in another.
+    """
+    history = Window.partitionBy("host", "device", SLICE).orderBy("place")
+    interruptions = F.count_if(~F.col("idle"))
+    counted = points.select(
+        "*",
+        interruptions.over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("so_far"),
+        interruptions.over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+    )
+    parts = counted.where(F.col("idle") | (F.col("so_far") == 1))
+    parts = parts.withColumns({"first": F.struct(*POLL_ORDER, "place"), "ended_at": F.col("polled_at")})
+    enclosed = F.col("idle") & (F.col("so_far") > 0) & (F.col("so_far") < F.col("total"))
+    return _unite(parts, SLICE, "idle", "so_far", enclosed.alias("enclosed"))
+
+
 def idle_spells(polls: DataFrame, idle_below: int = IDLE_BELOW) -> DataFrame:
     """Every unbroken run of idle readings of a device.
 
-    The readings of one run have the same number of non-idle readings after them, and that number is zero
-    for a run that is still going on.
+    Runs are found within slices of each host's history, and only those at a slice's edge are shuffled again. The
+    parts of one run have the same number of interruptions after them, which is zero if it is still going on.
     """
-    newest_first = [F.desc(name) for name in POLL_ORDER]
-    flagged = polls.select("host", *POLL_ORDER, idle_flags(idle_below).alias("flags")).distinct()
-    readings = slice_by_order(flagged, "host", *newest_first).select("*", F.posexplode("flags").alias("device", "idle"))
-    interrupts = (~F.col("idle")).cast("int")
-    counted = running_sum(readings, "later_interruptions", interrupts, ["host", "device"], newest_first)
-    spells = (
-        counted.where("idle")
-        .groupBy("host", "device", "later_interruptions")
-        .agg(
-            F.min(F.struct(*POLL_ORDER)).alias("first"),
-            F.max("polled_at").alias("ended_at"),
-            F.count("*").alias("readings"),
-        )
-    )
-    return spells.select(
+    # Slicing reads its input twice, and the texts should be parsed once.
+    flagged = materialize(polls.select("host", *POLL_ORDER, idle_flags(idle_below).alias("flags")))
+    # A poll becomes a row per device only after the shuffle, so slices are cut finer than Spark would cut them.
+    slices = 2 * shuffle_partitions(polls.sparkSession)
+    sliced = slice_by_order(flagged.where(F.size("flags") > 0), slices, "host", *map(F.desc, POLL_ORDER))
+    runs = materialize(_runs_within_slices(_turning_points(sliced.repartitionById(slices, SLICE))))
+    # As a struct, the key is not null even if the host is.
+    edges = runs.where(~F.col("enclosed")).withColumn("key", F.struct("host", "device"))
+    counted = running_sum(edges, "later_interruptions", (~F.col("idle")).cast("int"), ["key"], [F.desc("first")])
+    joined = _unite(counted.where("idle"), "later_interruptions")
+    columns = [
         "host",
         "device",
         F.col("first.poll_id").alias("first_poll_id"),
         F.col("first.polled_at").alias("started_at"),
         "ended_at",
         "readings",
-        (F.col("later_interruptions") == 0).alias("ongoing"),
-    )
+    ]
+    enclosed = runs.where("enclosed").select(*columns, F.lit(False).alias("ongoing"))
+    return enclosed.union(joined.select(*columns, (F.col("later_interruptions") == 0).alias("ongoing")))
 
 
 def load_quantiles(readings: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from lakeworks.operators.joins import BROADCAST_LIMIT_SETTING
 from lakeworks.session import get_session
 from tests.awkward_tables import awkward_tables
-from tests.support import plan_of, scale_dir, write_tables
+from tests.support import plan_of, rows_per_shuffle, scale_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +83,18 @@ def stored_plans(spark, monkeypatch):
     monkeypatch.setattr(frame, "write", property(recording(write)))
     monkeypatch.setattr(frame, "checkpoint", recording(checkpoint))
     return plans
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """How many rows each shuffle wrote, for everything that the test checkpoints."""
+    counts, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        stored = checkpoint(rows)
+        counts.extend(rows_per_shuffle(rows))
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    return counts

@@ -48,6 +48,21 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_shuffle(frame: DataFrame) -> list[int]:
+    """How many rows each shuffle of an executed DataFrame wrote."""
+
+    def below(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [rows for number in range(children.size()) for rows in below(children.apply(number))]
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @cache
 def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
