inventory_changes: compare scans after one shuffle of the pages

Symptom: Listing changes wrote and read 56 MB of shuffle for 8 MB of responses, and broadcast 29 MB.
Evidence: Finding comparable scans shuffled 10 MB and the exploded entries 29 MB; once that lookup outgrows a broadcast, all pages are shuffled as well.
Fix: Shuffle pages once by account, service and region, and check and compare them there; an account's large services are still dealt out by resource.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 485 s, shuffle 0.84 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 224 -> 103 MB; at 6 GB of input CPU 1179 -> 908 s, shuffle 3.57 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 730 -> 252 MB; with hot keys, at 1 GB of input CPU 391 -> 397 s, shuffle 0.61 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 180 -> 103 MB.

@@ -1,7 +1,8 @@
 """An inventory of cloud resources, built from landed API responses.
 
 A response is one page of one call: ``(response_id, cloud_account, scan_no, service, region_name, fetched_at,
-payload, error_text)``. Rows that share a ``response_id`` are copies. A *page* is a parsed response.
+payload, error_text)``. Rows that share a ``response_id`` are copies. A *page* is a parsed response, and a
+*place* is one account's service in one region.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import once
 from lakeworks.operators.joins import lookup_join, spread_join
+from lakeworks.session import shuffle_partitions
 from lakeworks.sources.cloud_services import SERVICES, Services
 from lakeworks.sources.workspace import materialize
 
 GLOBAL_REGION = "global"
 SCAN = ("cloud_account", "scan_no")
 RESOURCE = (*SCAN, "service", "region", "resource_id")
+PLACE = ("cloud_account", "service", "region")
+# An account's service with more pages and entries than this, over all scans, is too large to compare in one task.
+LARGE_SERVICE = 100_000
 
 
 def _by_service(values: dict[str, Column]) -> Column:
@@ -118,50 +123,43 @@ def coverage(pages: DataFrame, services: Services = SERVICES) -> DataFrame:
     return expected.join(made, call, "left").fillna(0, ["pages", "bad_pages", "entries"]).withColumn("status", status)
 
 
-def _comparable_scans(pages: DataFrame) -> DataFrame:
-    """For each scan, service and region read completely: whether the scans before and after it were too."""
+def _consecutive_scans(pages: DataFrame) -> DataFrame:
+    """Each scan with the ``earlier_scan_no`` that its account had just before."""
     by_scan = Window.partitionBy("cloud_account").orderBy("scan_no")
-    by_place = Window.partitionBy("cloud_account", "service", "region").orderBy("scan_no")
-    sequence = pages.select(*SCAN).distinct().withColumn("step", F.row_number().over(by_scan))
-    complete = (
-        pages.groupBy(*SCAN, "service", "region", "region_name")
-        .agg(F.every(F.col("entries").isNotNull()).alias("readable"))
-        .where("readable")
-        .select(*SCAN, "service", "region")
-        .distinct()
-        .join(sequence, list(SCAN))
-    )
-    precedes_next = F.lead("step").over(by_place) == F.col("step") + 1
-    return complete.select(
-        *SCAN,
-        "service",
-        "region",
-        (F.lag("step").over(by_place) == F.col("step") - 1).alias("follows_previous"),
-        F.when(precedes_next, F.lead("scan_no").over(by_place)).alias("next_scan_no"),
-    )
+    return pages.select(*SCAN).distinct().withColumn("earlier_scan_no", F.lag("scan_no").over(by_scan))
 
 
-def changes(pages: DataFrame) -> DataFrame:
-    """Resources added, removed or changed from one scan of an account to the next.
+def _comparable_scans(calls: DataFrame) -> DataFrame:
+    """The rows of the scans that read their place completely, which takes a region whose calls are all ``readable``.
 
-    A service and region are compared only where both scans read them completely, so that a failed call is
-    never mistaken for a deletion.
+    ``previous_scan_no`` and ``next_scan_no`` are the place's neighbouring scans, where those are complete too.
     """
-    pages = materialize(pages.select("response_id", *SCAN, "service", "region", "region_name", "entries"))
+    complete = F.every("readable").over(Window.partitionBy(*PLACE, "scan_no", "region_name"))
+    step = F.dense_rank().over(Window.partitionBy(*PLACE).orderBy("scan_no"))
+    steps = calls.withColumn("complete", complete).withColumn("step", step)
+    by_step, complete_scan = Window.partitionBy(*PLACE).orderBy("step"), F.when(F.col("complete"), F.col("scan_no"))
+    offsets = {"previous_scan_no": -1, "own_scan_no": 0, "next_scan_no": 1}
+    scans = {name: F.max(complete_scan).over(by_step.rangeBetween(offset, offset)) for name, offset in offsets.items()}
+    return steps.withColumns(scans).dropna(subset="own_scan_no").drop("complete", "step", "own_scan_no")
+
+
+def _differences(comparable: DataFrame) -> DataFrame:
+    """The resources that differ between the pages of ``earlier_scan_no`` and those of ``scan_no``."""
+
+    def role(earlier: str, later: str, is_new: bool) -> Column:
+        scans = F.col(earlier).alias("earlier_scan_no"), F.col(later).alias("compared_in")
+        return F.struct(*scans, F.lit(is_new).alias("is_new"))
+
     # A page is the new side of its own scan's comparison, and the old side of the next scan's.
-    roles = F.array(
-        F.struct(F.when(F.col("follows_previous"), F.col("scan_no")).alias("compared_in"), F.lit(True).alias("is_new")),
-        F.struct(F.col("next_scan_no").alias("compared_in"), F.lit(False).alias("is_new")),
-    )
+    roles = F.array(role("previous_scan_no", "scan_no", True), role("scan_no", "next_scan_no", False))
     compared = (
-        lookup_join(pages, _comparable_scans(pages), [*SCAN, "service", "region"])
-        .select("*", F.inline(roles))
-        .dropna(subset="compared_in")
+        comparable.select("*", F.inline(roles))
+        .dropna(subset=["earlier_scan_no", "compared_in"])
         .withColumn("scan_no", F.col("compared_in"))
     )
     sides = (
         listings(compared)
-        .groupBy(*RESOURCE)
+        .groupBy(*RESOURCE, "earlier_scan_no")
         .agg(
             F.max(F.when(~F.col("is_new"), _listing())).alias("old"),
             F.max(F.when(F.col("is_new"), _listing())).alias("new"),
@@ -173,4 +171,36 @@ def changes(pages: DataFrame) -> DataFrame:
         .when(F.struct("old.kind", "old.state") != F.struct("new.kind", "new.state"), "changed")
     )
     details = (F.col(side)[field].alias(f"{side}_{field}") for side in ("old", "new") for field in ("kind", "state"))
-    return sides.select(*RESOURCE, change.alias("change"), *details).dropna(subset="change")
+    return sides.select(*RESOURCE, "earlier_scan_no", change.alias("change"), *details).dropna(subset="change")
+
+
+def _differences_by_place(pages: DataFrame) -> DataFrame:
+    """Compare each place's whole history in one task, after a single shuffle of its pages."""
+    # A page becomes up to two rows per entry only after the shuffle, so partitions are finer than Spark would cut them.
+    places = pages.repartition(2 * shuffle_partitions(pages.sparkSession), *PLACE)
+    # This order serves the windows over calls and over scans, which would otherwise each sort the pages.
+    return _differences(_comparable_scans(places.sortWithinPartitions(*PLACE, "scan_no", "region_name")))
+
+
+def _differences_by_resource(pages: DataFrame) -> DataFrame:
+    """Compare places of any size, by dealing their resources over all tasks."""
+    calls = pages.select(*PLACE, "scan_no", "region_name", "readable").distinct()
+    scans = _comparable_scans(calls).drop("region_name", "readable").distinct()
+    return _differences(lookup_join(pages, scans, [*PLACE, "scan_no"]))
+
+
+def changes(pages: DataFrame, large_service: int = LARGE_SERVICE) -> DataFrame:
+    """Resources added, removed or changed from one scan of an account to the next.
+
+    A service and region are compared only where both scans read them completely, so that a failed call is
+    never mistaken for a deletion. ``large_service`` decides only how the work is shared among tasks.
+    """
+    pages = materialize(pages.select("response_id", *SCAN, "service", "region", "region_name", "entries"))
+    service = ["cloud_account", "service"]
+    sizes = pages.groupBy(*service).agg(F.sum(1 + F.coalesce(F.array_size("entries"), F.lit(0))).alias("size"))
+    placed = pages.dropna(subset=[*PLACE, "scan_no"]).withColumn("readable", F.col("entries").isNotNull())
+    sized = lookup_join(placed, sizes.where(F.col("size") > large_service), service, "left")
+    small, large = sized.where(F.col("size").isNull()), sized.where(F.col("size").isNotNull())
+    found = materialize(_differences_by_place(small).unionByName(_differences_by_resource(large)))
+    # Neighbouring scans of a place are not consecutive if a scan between them left the place out.
+    return lookup_join(found, _consecutive_scans(pages), [*SCAN, "earlier_scan_no"]).drop("earlier_scan_no")
