@@ -98,3 +98,34 @@ def test_late_polls_count_unless_a_delay_bounds_the_state(spark, tmp_path, max_d
         stream = spark.readStream.schema(schema).parquet(landing)
         figures.follow(stream, str(tmp_path / "progress"), max_delay=max_delay).awaitTermination()
     assert_rows(figures.read().select("hour_start", "polls"), [(at(1), polls_of_first_hour), (at(9), 1)])
+
+
+def follow_polls(spark, folder, *batches):
+    """Restart the hourly figures for each batch of polls. Returns them and the progress of the last batch."""
+    schema = "poll_id long, host string, polled_at timestamp, exit_code int, raw_text string"
+    landing, figures = str(folder / "landing"), HourlyLoad(spark, str(folder / "table"))
+    for polls in batches:
+        spark.createDataFrame(polls, schema).coalesce(1).write.mode("append").parquet(landing)
+        query = figures.follow(spark.readStream.schema(schema).parquet(landing), str(folder / "progress"))
+        query.awaitTermination()
+    return figures.read(), query.lastProgress
+
+
+def test_the_state_is_looked_up_once_per_poll_and_once_per_hour(spark, tmp_path):
+    polls = [(number, "h", at(1, number % 5), 0, "1, 2, 3") for number in range(40)]
+    _, progress = follow_polls(spark, tmp_path, polls)
+    assert sorted(state.customMetrics["rocksdbGetCount"] for state in progress.stateOperators) == [5, 40]
+
+
+def test_hourly_figures_of_null_empty_and_repeated_polls(spark, tmp_path):
+    # The broken monitor output is made up for the test.
+    first = [
+        (1, "h", at(1), 0, "10, 5, 9\n\n[N/A], 7"),
+        (2, None, at(1), 0, "80, 1, 9"),
+        (3, "h", None, 0, "1, 1, 9"),
+        (4, "h", at(1), 0, None),
+        (5, "h", at(2), 0, " \n"),
+        (6, "h", at(2), None, "1, 1, 9"),
+    ]
+    figures, _ = follow_polls(spark, tmp_path, first * 2, [], [*first, (7, "h", at(1, 0, 30), 0, "60, , 9")])
+    assert_rows(figures, [("h", at(1), 2, 4, 1, 35.0, 7), (None, at(1), 1, 1, 0, 80.0, 1)])
